@@ -19,7 +19,7 @@ from vigilake.functions.calls import ADMIN_USER, by_admin, event_date, failed, i
 from vigilake.functions.logic import any_true
 from vigilake.functions.text import sorted_list
 from vigilake.functions.times import MINUTE, seconds
-from vigilake.operators.timeline import sliding_counts, sliding_distinct, within_spans
+from vigilake.operators.timeline import first_varied_windows, sliding_counts, within_spans
 
 
 def brute_force(log: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
@@ -29,7 +29,7 @@ def brute_force(log: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) ->
 
 def suspicious_ip(log: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """One finding per user who tried to log in from several addresses in a short time."""
-    windows = window_addresses(distinct_logins(log), thresholds)
+    windows = window_addresses(logins(log), thresholds)
     return windows.select(*suspicious_ip_finding(thresholds))
 
 
@@ -64,23 +64,10 @@ def logins(log: DataFrame) -> DataFrame:
     return log.where(is_login() & known("user_name", "ip_address", "event_time"))
 
 
-def distinct_logins(log: DataFrame) -> DataFrame:
-    return logins(log).select("user_name", "ip_address", "event_time").distinct()
-
-
 def first_suspicious_windows(attempts: DataFrame, thresholds: Thresholds) -> DataFrame:
-    """Per user, the earliest window with enough addresses in the rows of `distinct_logins`."""
+    """Per user, the earliest window with enough addresses among the `logins` in `attempts`."""
     width = thresholds.address_minutes * MINUTE
-    return (
-        sliding_distinct(attempts, ["user_name"], "ip_address", {"addresses": width})
-        .where(F.col("addresses") >= thresholds.addresses)
-        .groupBy("user_name")
-        .agg(
-            F.min("event_time").alias("window_start"),
-            F.min_by("addresses", "event_time").alias("addresses"),
-        )
-        .withColumn("window_end", F.col("window_start") + seconds(width))
-    )
+    return first_varied_windows(attempts, ["user_name"], "ip_address", thresholds.addresses, width)
 
 
 def window_addresses(attempts: DataFrame, thresholds: Thresholds) -> DataFrame:
@@ -89,9 +76,10 @@ def window_addresses(attempts: DataFrame, thresholds: Thresholds) -> DataFrame:
     Addresses are gathered only here, for the one window per user whose finding prints them.
     """
     windows = first_suspicious_windows(attempts, thresholds)
+    distinct = attempts.select("user_name", "ip_address", "event_time").distinct()
     addresses = F.collect_set("ip_address")
     return (
-        within_spans(attempts, windows, ["user_name"], "window_start", "window_end")
+        within_spans(distinct, windows, ["user_name"], "window_start", "window_end")
         .groupBy("user_name", "window_start")
         .agg(F.size(addresses).alias("addresses"), sorted_list(addresses).alias("address_list"))
     )

@@ -1,12 +1,11 @@
 """All rules together."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from vigilake.detection.activity_rules import admin_overuse, brute_force, suspicious_ip
 from vigilake.detection.catalog import DEFAULT_THRESHOLDS, Thresholds
 from vigilake.detection.resource_rules import resource_findings
 from vigilake.functions.calls import by_admin, failed, is_login
-from vigilake.workspace import materialize
 
 
 def detect(
@@ -24,14 +23,10 @@ def detect(
     )
 
 
-def rule_evidence(log: DataFrame) -> DataFrame:
-    """The small part of `log` that the rules read, computed once.
+def matters_to_rules() -> Column:
+    """Whether any rule reads this call, which only a small part of a log is.
 
-    Each activity rule scans the log for itself, which is cheap in Parquet. Pass a log that has to
-    be parsed or flattened through here first.
+    Each activity rule scans the log for itself, which is cheap in Parquet. A log that has to be
+    parsed or flattened is better cut down to these calls and stored once.
     """
-    return materialize(
-        log.where(failed() | is_login() | by_admin()).select(
-            "event_time", "user_name", "ip_address", "action", "status"
-        )
-    )
+    return failed() | is_login() | by_admin()

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigilake.detection.activity_rules import admin_calls_by_date, distinct_logins, user_failures
+from vigilake.detection.activity_rules import admin_calls_by_date, logins, user_failures
 from vigilake.detection.catalog import ADMIN_OVERUSE, BRUTE_FORCE, SUSPICIOUS_IP, Rule
 from vigilake.functions.times import DAY, MINUTE
 from vigilake.operators.timeline import sliding_counts, sliding_distinct
@@ -39,9 +39,8 @@ def threshold_sweep(
     A rule runs once for its whole grid: each user's peak per window decides every threshold.
     """
     failure_counts = sliding_counts(user_failures(log), ["user_name"], failures.windows())
-    address_counts = sliding_distinct(
-        distinct_logins(log), ["user_name"], "ip_address", addresses.windows()
-    )
+    attempts = logins(log).select("user_name", "ip_address", "event_time").distinct()
+    address_counts = sliding_distinct(attempts, ["user_name"], "ip_address", addresses.windows())
     daily = Grid(admin_calls, [DAY // MINUTE])
     admin_days = admin_calls_by_date(log).select("calls").toDF(*daily.windows())
     return (

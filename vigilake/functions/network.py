@@ -18,18 +18,19 @@ def address_number(text: Column) -> Column:
     return F.when(text.rlike(rf"\A{_ADDRESS}\z"), number)
 
 
-def block_number(address: Column, prefix_length: Column) -> Column:
-    """A number that names the block of this prefix length which holds the numeric `address`.
+def block_number(address: Column, length: Column) -> Column:
+    """A number that names the block with this prefix `length` which holds the numeric `address`.
 
     It consists of a leading one and the prefix bits, so blocks of different sizes never collide.
     """
-    return F.call_function("shiftright", address + 2**ADDRESS_BITS, ADDRESS_BITS - prefix_length)
+    return F.call_function("shiftright", address + 2**ADDRESS_BITS, ADDRESS_BITS - length)
 
 
-def cidr_block(text: Column) -> Column:
+def prefix_length(cidr: Column) -> Column:
+    return F.substring_index(cidr, "/", -1).try_cast("int")
+
+
+def cidr_block(cidr: Column) -> Column:
     """The `block_number` of a range such as 10.1.0.0/16, ignoring host bits; null if malformed."""
-    address = address_number(F.substring_index(text, "/", 1))
-    prefix_length = F.substring_index(text, "/", -1).try_cast("int")
-    return F.when(
-        text.rlike(rf"\A{_ADDRESS}/{_PREFIX_LENGTH}\z"), block_number(address, prefix_length)
-    )
+    block = block_number(address_number(F.substring_index(cidr, "/", 1)), prefix_length(cidr))
+    return F.when(cidr.rlike(rf"\A{_ADDRESS}/{_PREFIX_LENGTH}\z"), block)

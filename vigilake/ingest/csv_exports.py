@@ -8,7 +8,7 @@ its own header here.
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from vigilake.functions.delimited import csv_fields, csv_lines
@@ -23,15 +23,19 @@ from vigilake.workspace import materialize
 logger = logging.getLogger(__name__)
 
 
-def load_log(files: DataFrame, quarantine: Quarantine) -> DataFrame:
-    """The access log in CSV `files`, with each line's `file_id`.
+def load_log(files: DataFrame, quarantine: Quarantine, only: Column | None = None) -> DataFrame:
+    """The access log in CSV `files`, or the calls in it that meet `only`, with their `file_id`.
 
     A line with an unreadable time stays in the log, undated, and is copied to the quarantine.
     """
-    lines = materialize(decode_log(columns_by_header(files, LOG_HEADER)))
-    unreadable = quarantine.put("unreadable_times", lines.where(has_unreadable_time()))
-    logger.info("Quarantined %d CSV lines with unreadable times", unreadable)
-    return lines.select("file_id", *LOG_COLUMNS)
+    observation = Observation()
+    lines = decode_log(columns_by_header(files, LOG_HEADER)).observe(
+        observation, F.count("*").alias("lines")
+    )
+    wanted = materialize(lines if only is None else lines.where(only | has_unreadable_time()))
+    unreadable = quarantine.put("unreadable_times", wanted.where(has_unreadable_time()))
+    logger.info("Read %d log lines, %d with unreadable times", observation.get["lines"], unreadable)
+    return (wanted if only is None else wanted.where(only)).select("file_id", *LOG_COLUMNS)
 
 
 def load_resources(files: DataFrame) -> DataFrame:

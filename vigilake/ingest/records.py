@@ -9,6 +9,7 @@ from vigilake.functions.text import empty_to_null, has_text, strip
 from vigilake.functions.times import HOUR, parse_iso_time, seconds
 from vigilake.schemas import LOG_COLUMNS, UNKNOWN
 from vigilake.sources.quarantine import Quarantine
+from vigilake.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -55,11 +56,19 @@ def is_late(after_seconds: int = LATE_AFTER_SECONDS) -> Column:
     return F.col("delivered_at") - F.col("event_time") > seconds(after_seconds)
 
 
-def normalize_records(records: DataFrame, quarantine: Quarantine) -> DataFrame:
-    """The access log, after reporting skipped records and quarantining unreadable times."""
-    flat = flatten_records(records)
+def normalize_records(
+    records: DataFrame, quarantine: Quarantine, only: Column | None = None
+) -> DataFrame:
+    """The access log, after reporting skipped records and quarantining unreadable times.
+
+    With `only`, just the calls that meet it are returned, stored from a single scan.
+    """
     observation = Observation()
+    flat = flatten_records(records)
     counted = flat.observe(observation, F.count_if(~F.col("kept")).alias("skipped"))
+    if only is not None:
+        counted = materialize(counted.where(F.col("kept") & (only | has_unreadable_time())))
+        flat = counted.where(only)
     quarantine.put("unreadable_times", unreadable_times(counted))
     logger.info("Skipped %d records without a user or an address", observation.get["skipped"])
     return flat.where("kept").select(*LOG_COLUMNS)

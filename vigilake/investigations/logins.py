@@ -62,32 +62,28 @@ def brute_force_without_success(
 
 def takeovers(log: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Users whose first window of logins from several addresses has a success after a failure."""
-    attempts = (
-        logins(log)
-        .groupBy("user_name", "ip_address", "event_time")
-        .agg(F.count_if(failed()).alias("failures"), any_true(succeeded()).alias("got_in"))
-    )
-    windows = first_suspicious_windows(attempts.drop("failures", "got_in"), thresholds)
-    window = ["user_name", "window_start", "addresses"]
-    instants = (
+    attempts = _tally_instants(logins(log))
+    windows = first_suspicious_windows(logins(log), thresholds)
+    inside = materialize(
         timeline.within_spans(attempts, windows, ["user_name"], "window_start", "window_end")
-        .groupBy(*window, "event_time")
-        .agg(
-            F.sum("failures").alias("failures"),
-            F.min(F.when(F.col("got_in"), F.col("ip_address"))).alias("success_ip"),
-        )
+    )
+    window = ["user_name", "window_start"]
+    instants = inside.groupBy(*window, "event_time").agg(
+        F.sum("failures").alias("failures"),
+        F.min(F.when(F.col("got_in"), F.col("ip_address"))).alias("success_ip"),
     )
     # A user's partition holds only the instants of that one window.
     in_window = Window.partitionBy(*window).orderBy("event_time")
     failures_before = F.sum("failures").over(in_window.rowsBetween(Window.unboundedPreceding, -1))
     success = F.struct(F.col("event_time").alias("success_time"), "success_ip", "failures_before")
-    return (
+    successes = (
         instants.withColumn("failures_before", failures_before)
         .where(known("success_ip") & (F.col("failures_before") > 0))
         .groupBy(*window)
         .agg(F.min(success).alias("success"))
-        .select(*window, "success.*")
     )
+    addresses = inside.groupBy(*window).agg(F.count_distinct("ip_address").alias("addresses"))
+    return addresses.join(successes, window).select(*addresses.columns, "success.*")
 
 
 def stuffing_sources(log: DataFrame, least_users: int = 5, window_minutes: int = 30) -> DataFrame:
@@ -163,16 +159,19 @@ def campaigns(log: DataFrame) -> DataFrame:
     return lookup(members, totals, ["component"]).drop("component")
 
 
+def _tally_instants(attempts: DataFrame) -> DataFrame:
+    """Per user, address and instant: the number of `failures`, and whether an attempt `got_in`."""
+    return attempts.groupBy("user_name", "ip_address", "event_time").agg(
+        F.count_if(failed()).alias("failures"), any_true(succeeded()).alias("got_in")
+    )
+
+
 def _logins_after_failures(log: DataFrame, users: Checkpoint) -> DataFrame:
     attempts = log.where(
         known("user_name", "ip_address", "event_time") & (failed() | (is_login() & succeeded()))
     ).select("user_name", "ip_address", "event_time", "status")
-    instants = (
-        having_keys(attempts, users.select("user_name"))
-        .groupBy("user_name", "ip_address", "event_time")
-        .agg(F.count_if(failed()).alias("failures"), any_true(succeeded()).alias("got_in"))
-        .select("*", event_date())
-    )
+    of_users = having_keys(attempts, users.select("user_name"))
+    instants = _tally_instants(of_users).select("*", event_date())
     day = ["user_name", "ip_address", "event_date"]
     history = timeline.running(
         instants,

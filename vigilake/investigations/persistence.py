@@ -8,6 +8,7 @@ from vigilake.ingest.records import access_log
 from vigilake.ingest.resources import ADMIN_POLICIES
 from vigilake.operators.graph import trace_roots
 from vigilake.operators.joins import lookup
+from vigilake.operators.timeline import running
 from vigilake.workspace import materialize
 
 
@@ -53,6 +54,35 @@ def backdoor_grants(log: DataFrame) -> DataFrame:
     )
 
 
+def admin_grant_lifetimes(log: DataFrame) -> DataFrame:
+    """Each period in which a role held an admin policy, from a `log_with_policies`.
+
+    Rights that are granted, used and taken back between two snapshots never show in an inventory.
+    A period runs from an attachment to the next detachment; `revoked_at` is null if none follows.
+    """
+    grant = ["resource_id", "policy_arn"]
+    is_admin_policy = F.col("policy_arn").isin(*ADMIN_POLICIES)
+    changes = materialize(
+        log.where(took_effect("AttachRolePolicy", "DetachRolePolicy") & is_admin_policy)
+        .groupBy(*grant, "event_time", action_in("DetachRolePolicy").alias("revokes"))
+        .agg(F.min("user_name").alias("user_name"))
+    )
+    granted_at = F.when(~F.col("revokes"), F.col("event_time"))
+    revoked_at = F.when(F.col("revokes"), F.col("event_time"))
+    return (
+        running(changes, grant, ties=["revokes"], period=(F.max, revoked_at))
+        .groupBy(*grant, "period")
+        .agg(
+            F.min(granted_at).alias("granted_at"),
+            F.min_by("user_name", granted_at).alias("granted_by"),
+            F.min(revoked_at).alias("revoked_at"),
+            F.min_by("user_name", revoked_at).alias("revoked_by"),
+        )
+        .where(known("granted_at"))
+        .drop("period")
+    )
+
+
 def lineage(log: DataFrame) -> DataFrame:
     """Each created user with its creator, and the original account at the top of that chain."""
     creation = F.struct(F.col("event_time").alias("created_at"), F.col("user_name").alias("parent"))

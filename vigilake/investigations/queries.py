@@ -64,6 +64,12 @@ def admin_backdoor_grants(spark: SparkSession, data_dir: str) -> DataFrame:
     return persistence.backdoor_grants(persistence.log_with_policies(records))
 
 
+def admin_grant_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When roles got and lost admin policies, and from whom."""
+    records = read_table(spark, data_dir, "audit_records")
+    return persistence.admin_grant_lifetimes(persistence.log_with_policies(records))
+
+
 def account_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each created user traced back to the original account."""
     return persistence.lineage(read_log(spark, data_dir))

@@ -7,14 +7,14 @@ from vigilake.functions.calls import event_date, known
 from vigilake.functions.times import HOUR, slice_number
 from vigilake.operators.joins import lookup
 from vigilake.sources.tables import write_table
-from vigilake.workspace import materialize
+from vigilake.workspace import checkpoint, materialize
 
 _DAY = ("user_name", "event_date")
 
 
 def surprise_by_day(log: DataFrame, out: str) -> DataFrame:
     """Learn the chain from the whole log, store it in `out`/transitions and score every day."""
-    steps = materialize(daily_steps(log))
+    steps = daily_steps(log)
     return score(steps, write_table(learn(steps), f"{out}/transitions"))
 
 
@@ -49,44 +49,45 @@ def daily_steps(log: DataFrame) -> DataFrame:
         Window.partitionBy(*_DAY).orderBy("hour").rangeBetween(Window.unboundedPreceding, -1)
     )
     closing_action = F.when(F.col("ends_hour"), F.col("action"))
-    across = (
+    across = materialize(
         hours.where(starts_hour | F.col("ends_hour"))
         .withColumn("carried", F.last(closing_action, ignorenulls=True).over(earlier_hours))
         .where(starts_hour)
+        .select(*_DAY, "carried", "action", "count")
     )
-    return (
-        hours.where(~starts_hour)
-        .select(*_DAY, "previous", "action", "count")
-        .union(hours.where(F.col("repeats") > 0).select(*_DAY, "action", "action", "repeats"))
-        .union(across.select(*_DAY, "carried", "action", "count"))
+    within = F.array(
+        F.struct("previous", "action", F.when(~starts_hour, F.col("count")).alias("count")),
+        F.struct(F.col("action").alias("previous"), "action", F.col("repeats").alias("count")),
     )
+    return hours.select(*_DAY, F.inline(within)).where(F.col("count") > 0).union(across)
 
 
 def learn(steps: DataFrame) -> DataFrame:
-    """The `probability` of each seen step, with one added to every count.
+    """The `probability` of an `action` after a `previous` one, with one added to every count.
 
-    `unseen_probability` is that of any other action after the same previous one.
+    Null stands for any action, or any previous action, that has no row of its own.
     """
     pairs = materialize(steps.groupBy("previous", "action").agg(F.sum("count").alias("seen")))
-    actions = pairs.select("action").distinct().count()
-    totals = pairs.groupBy("previous").agg((F.sum("seen") + actions).alias("total"))
-    return pairs.join(totals, "previous").select(
-        "previous",
-        "action",
-        ((F.col("seen") + 1) / F.col("total")).alias("probability"),
-        (1 / F.col("total")).alias("unseen_probability"),
-    )
+    actions = max(pairs.select("action").distinct().count(), 1)
+    seen_after = F.when(known("previous"), F.sum("seen")).otherwise(0)
+    totals = checkpoint(pairs.groupBy("previous").agg((seen_after + actions).alias("total")))
+    listed = lookup(pairs, totals, ["previous"]).unionByName(totals.frame, allowMissingColumns=True)
+    probability = (F.zeroifnull("seen") + 1) / F.col("total")
+    return listed.select("previous", "action", probability.alias("probability"))
 
 
 def score(steps: DataFrame, model: DataFrame) -> DataFrame:
-    """The mean and the greatest surprise of each day's steps, which the model must have seen."""
-    surprises = model.select("previous", "action", (-F.log("probability")).alias("surprise"))
+    """The mean and the greatest surprise of each day's `daily_steps` under a learned model."""
+    stored = checkpoint(model, uniform=F.max(F.when(~known("previous"), F.col("probability"))))
+    unseen = stored.where(~known("action")).select("previous", F.col("probability").alias("unseen"))
+    rated = lookup(steps.where(known("previous")), stored, ["previous", "action"], "left")
+    surprise = -F.log(F.coalesce("probability", "unseen", F.lit(stored.metrics["uniform"])))
     return (
-        lookup(steps.where(known("previous")), surprises, ["previous", "action"])
+        lookup(rated, unseen, ["previous"], "left")
         .groupBy(*_DAY)
         .agg(
             F.sum("count").alias("transitions"),
-            (F.sum(F.col("surprise") * F.col("count")) / F.sum("count")).alias("mean_surprise"),
-            F.max("surprise").alias("max_surprise"),
+            (F.sum(surprise * F.col("count")) / F.sum("count")).alias("mean_surprise"),
+            F.max(surprise).alias("max_surprise"),
         )
     )

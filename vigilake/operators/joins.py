@@ -27,8 +27,9 @@ def lookup(
 
 
 def having_keys(rows: DataFrame, keys: Checkpoint) -> DataFrame:
-    """The rows that agree with some row of `keys` in all of its columns."""
-    return lookup(rows, keys, keys.frame.columns, "semi").select(*rows.columns)
+    """The rows that agree with some row of `keys`, which may repeat, in all of its columns."""
+    table = keys if _fits_broadcast(keys) else keys.frame.distinct()
+    return lookup(rows, table, keys.frame.columns, "semi").select(*rows.columns)
 
 
 def thin_out(rows: DataFrame, keys: Checkpoint) -> DataFrame:

@@ -78,6 +78,26 @@ def sliding_distinct(
     )
 
 
+def first_varied_windows(
+    events: DataFrame, keys: Sequence[str], value: str, least: int, width_seconds: int
+) -> DataFrame:
+    """Per key, the earliest window from an event on that holds at least `least` distinct values.
+
+    `events` must be dated and have a value. The result has `window_start` and `window_end`.
+    """
+    if least == 2:
+        starts = _mixed_windows(events, keys, value, width_seconds)
+    else:
+        distinct = events.select(*keys, value, "event_time").distinct()
+        counts = sliding_distinct(distinct, keys, value, {"values": width_seconds})
+        starts = counts.where(F.col("values") >= least)
+    return (
+        starts.groupBy(*keys)
+        .agg(F.min("event_time").alias("window_start"))
+        .withColumn("window_end", F.col("window_start") + seconds(width_seconds))
+    )
+
+
 def running(
     rows: DataFrame, keys: Sequence[str], ties: Sequence[str] = (), **totals: tuple[Fold, Column]
 ) -> DataFrame:
@@ -147,6 +167,27 @@ def within_spans(
     )
 
 
+def _mixed_windows(
+    events: DataFrame, keys: Sequence[str], value: str, width_seconds: int
+) -> DataFrame:
+    """The instants whose window holds two values or more.
+
+    That is so exactly if the value changes somewhere in the window, which takes half the shuffles
+    of counting the values.
+    """
+    instants = events.groupBy(*keys, "event_time").agg(
+        F.when(F.min(value) == F.max(value), F.min(value)).alias("_only")
+    )
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy("_at")
+    changes = F.count_if("_changed")
+    return (
+        _overlapping_slices(instants, width_seconds)
+        .withColumn("_changed", ~is_true(F.col("_only") == F.lag("_only").over(in_slice)))
+        .withColumn("_ahead", changes.over(_until(in_slice, width_seconds)) - changes.over(in_slice))
+        .where("_own AND (_only IS NULL OR _ahead > 0)")
+    )
+
+
 def _overlapping_slices(events: DataFrame, reach_seconds: int) -> DataFrame:
     """Put each event in its own slice, and in the one before if windows from there reach it."""
     width = max(2 * reach_seconds, MINUTE)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from vigilake.detection.catalog import DEFAULT_THRESHOLDS, Thresholds
-from vigilake.detection.findings import detect, rule_evidence
+from vigilake.detection.findings import detect, matters_to_rules
 from vigilake.ingest import csv_exports, json_files
 from vigilake.ingest.records import normalize_records
 from vigilake.reporting.listing import explained_listing, write_listing
@@ -42,8 +42,13 @@ def run_audit(
         quarantine=quarantine_in(out),
         newest_only=True,
     )
-    log = rule_evidence(flat_csv.read_log_csv(spark, log_csv))
+    log = materialize(flat_csv.read_log_csv(spark, log_csv).where(matters_to_rules()))
     findings = detect(log, flat_csv.read_resource_csv(spark, inventory_csv), thresholds)
+    return publish(findings, guide, out)
+
+
+def publish(findings: DataFrame, guide: DataFrame, out: str) -> Report:
+    """Store findings as the JSON report `out`/report and the readable `out`/listing."""
     report = store_report(findings, f"{out}/report")
     write_listing(explained_listing(report.findings, guide), f"{out}/listing")
     return report
@@ -85,7 +90,8 @@ def detect_in_csv(
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
     """Apply all rules to CSV exports of any column order, and store the table `out`/findings."""
-    log = csv_exports.load_log(files.read_csv_files(spark, log_csv, "logs"), quarantine_in(out))
+    log_files = files.read_csv_files(spark, log_csv, "logs")
+    log = csv_exports.load_log(log_files, quarantine_in(out), only=matters_to_rules())
     resources = csv_exports.load_resources(files.read_csv_files(spark, inventory_csv, "resources"))
     return _store_findings(detect(log, materialize(resources), thresholds), out)
 
@@ -97,7 +103,7 @@ def audit_records(
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
     """Audit nested records and a flat inventory, storing `out`/inventory and `out`/findings."""
-    log = rule_evidence(normalize_records(records, quarantine_in(out)))
+    log = normalize_records(records, quarantine_in(out), only=matters_to_rules())
     stored_resources = write_table(resources, f"{out}/inventory")
     return _store_findings(detect(log, stored_resources, thresholds), out)
 

@@ -52,7 +52,7 @@ class FindingsHistory(BatchJob):
         )
         recent = self._sightings.read().where(F.col("file_id") >= ends.metrics["lowest_file"])
         changes = _link_changes(lookup(recent, ends, ["account_id", "file_id"]))
-        accounts = ends.keys("account_id")
+        accounts = ends.select("account_id")
         stored = self.table.read(batch_id, only=lambda rows: having_keys(rows, accounts))
         self.table.upsert(batch_id, _apply_changes(stored, changes))
 

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from vigilake import schemas
 from vigilake.ingest.records import flatten_records
-from vigilake.operators.joins import thin_out
+from vigilake.operators.joins import lookup, thin_out
 from vigilake.plans.batches import BatchJob
 from vigilake.sources.batch_tables import BatchTable, DatedTable
-from vigilake.workspace import checkpoint, materialize
+from vigilake.workspace import checkpoint
 
 
 class DeliveryLedger:
@@ -25,8 +25,9 @@ class DeliveryLedger:
         """The earliest delivery of each event that no earlier batch had. Records their ids."""
         earliest = F.min_by(F.struct(*deliveries.columns), "delivered_at").alias("earliest")
         events = checkpoint(deliveries.groupBy("event_id").agg(earliest).select("earliest.*"))
-        seen = thin_out(self._ids.read(before=batch_id), events.select("event_id"))
-        new = materialize(events.frame.join(seen, "event_id", "anti"))
+        ids = events.select("event_id")
+        earlier = thin_out(self._ids.read(before=batch_id), ids)
+        new = lookup(events.frame, ids.frame.join(earlier, "event_id", "semi"), ["event_id"], "anti")
         self._ids.append(batch_id, new)
         return new
 

@@ -3,16 +3,26 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigilake.functions.calls import known, names_resource, succeeded
+from vigilake.functions.calls import known, names_resource, succeeded, took_effect
 from vigilake.functions.logic import any_true
 from vigilake.operators.joins import thin_out
 from vigilake.operators.timeline import running
 from vigilake.schemas import SETTING_COLUMNS
 from vigilake.workspace import checkpoint, materialize
 
+# The calls that can alter a security setting of the resource that they name.
+SETTING_ACTIONS = (
+    "AttachRolePolicy",
+    "DeleteBucketPolicy",
+    "DetachRolePolicy",
+    "ModifyInstanceAttribute",
+    "PutBucketAcl",
+    "PutBucketPolicy",
+)
+
 
 def setting_changes(listings: DataFrame) -> DataFrame:
-    """One row per security setting that differs from the resource's previous listing."""
+    """One row per security setting that differs from the resource's listing at `previous_at`."""
     resource = ["account_id", "resource_type", "resource_id"]
     states = materialize(
         listings.where(names_resource())
@@ -29,14 +39,42 @@ def setting_changes(listings: DataFrame) -> DataFrame:
         )
         for setting in SETTING_COLUMNS
     ]
+    previous_at = F.col("previous.event_time").alias("previous_at")
     return (
         running(states, resource, ties=["file_id"], previous=(F.max, state))
         .where(known("previous"))
-        .select(*resource, "file_id", F.inline(F.array(*comparisons)))
+        .select(*resource, "file_id", F.inline(F.array(*comparisons)), previous_at)
         .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
     )
 
 
+def attribute_changes(changes: DataFrame, log: DataFrame) -> DataFrame:
+    """Add the likely cause to `setting_changes`: `changed_at`, `changed_by` and `action`.
+
+    That is the resource's last call of `SETTING_ACTIONS` between the two snapshots. Without one
+    the three are null, and the change was made out of the log's sight.
+    """
+    cause = F.struct(
+        F.col("event_time").alias("changed_at"), F.col("user_name").alias("changed_by"), "action"
+    )
+    calls = (
+        log.where(took_effect(*SETTING_ACTIONS))
+        .groupBy("resource_id", "event_time")
+        .agg(F.max(cause).alias("call"))
+    )
+    noticed = changes.withColumn("event_time", F.col("collected_at"))
+    # Calls have no file and so come first: one at the snapshot's own instant still counts.
+    merged = running(
+        materialize(noticed.unionByName(calls, allowMissingColumns=True)),
+        ["resource_id"],
+        ties=["file_id"],
+        latest=(F.max, F.col("call")),
+    )
+    in_between = F.when(F.col("latest.changed_at") > F.col("previous_at"), F.col("latest"))
+    explained = merged.where(known("file_id")).withColumn("cause", in_between)
+    return explained.select(*changes.columns, "cause.*")
+
+
 def calls_while_public(log: DataFrame, listings: DataFrame) -> DataFrame:
     """Per snapshot in which a bucket was public, its successful calls until the next snapshot.
 
@@ -50,7 +88,7 @@ def calls_while_public(log: DataFrame, listings: DataFrame) -> DataFrame:
     )
     usable = log.where(succeeded() & known("event_time") & names_resource())
     calls = materialize(
-        thin_out(usable, states.where("is_public").keys("resource_id"))
+        thin_out(usable, states.where("is_public").select("resource_id"))
         .groupBy("resource_id", "event_time", "user_name")
         .count()
     )

@@ -14,6 +14,7 @@ from vigilake.functions.calls import names_resource
 from vigilake.functions.logic import any_true, has_elements, is_true
 from vigilake.functions.text import empty_to_null, has_text
 from vigilake.ingest.resources import flatten_buckets, flatten_roles
+from vigilake.operators.joins import lookup
 
 _COUNTED_TYPES = {"bucket_count": "S3", "instance_count": "EC2", "role_count": "IAM"}
 
@@ -87,6 +88,34 @@ def public_unlogged_buckets(buckets: DataFrame) -> DataFrame:
     )
 
 
+def unsafe_log_targets(buckets: DataFrame) -> DataFrame:
+    """Raw buckets that keep access logs where those cannot be relied on.
+
+    The `problem` is the first that applies: no bucket has the target's name (`missing`), the
+    target is the bucket `itself`, or some listing of the target is `public` or `unencrypted`.
+    """
+    rows = flatten_buckets(buckets, "Name", "Logging")
+    target = F.col("log_target")
+    sources = rows.select("resource_id", "Name", "Logging.TargetBucket").toDF(
+        "resource_id", "bucket_name", "log_target"
+    )
+    targets = rows.groupBy(F.col("Name").alias("log_target")).agg(
+        any_true(PUBLIC_STORAGE.broken()).alias("is_public"),
+        any_true(NO_ENCRYPTION.broken()).alias("is_unencrypted"),
+    )
+    problem = (
+        F.when(F.col("is_public").isNull(), "missing")
+        .when(target == F.col("bucket_name"), "itself")
+        .when(F.col("is_public"), "public")
+        .when(F.col("is_unencrypted"), "unencrypted")
+    )
+    return (
+        lookup(sources.where(has_text(target)).distinct(), targets, ["log_target"], "left")
+        .select(*sources.columns, problem.alias("problem"))
+        .where(F.col("problem").isNotNull())
+    )
+
+
 def undocumented_admin_roles(roles: DataFrame) -> DataFrame:
     """Raw roles with admin rights that have neither tags nor a description."""
     documented = has_elements(F.col("Tags")) | has_text(F.col("Description"))

@@ -3,15 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigilake.detection.catalog import OPEN_SSH, OVERPRIVILEGED_ROLE
+from vigilake.detection.catalog import OPEN_SSH
 from vigilake.functions.calls import known
 from vigilake.functions.logic import any_true, is_true
-from vigilake.functions.network import WHOLE_INTERNET, address_number, block_number, cidr_block
-from vigilake.functions.text import fill, has_text
+from vigilake.functions.network import WHOLE_INTERNET
+from vigilake.functions.text import has_text
 from vigilake.ingest.resources import flatten_instances, permissions
-from vigilake.operators.graph import least_labels
 from vigilake.operators.timeline import number_chains
-from vigilake.workspace import checkpoint
 
 SSH_PORT = 22
 HIGHEST_PORT = 65535
@@ -23,7 +21,7 @@ def world_open_ranges(instances: DataFrame) -> DataFrame:
     """The merged TCP port ranges that each public machine opens to the whole internet."""
     # One range per first port leaves a machine at most 65,536 rows, however often it is listed.
     ranges = (
-        _openings(instances)
+        openings(instances)
         .where(_from_internet())
         .groupBy("resource_id", "from_port")
         .agg(F.max("to_port").alias("to_port"))
@@ -41,13 +39,13 @@ def world_open_ranges(instances: DataFrame) -> DataFrame:
 def ssh_rule_disagreements(instances: DataFrame) -> DataFrame:
     """Machines that the lowest-port rule has `missed`, or flags as a `false_alarm`."""
     exposed = (
-        _openings(instances)
-        .where(_from_internet() & _admits_ssh())
+        openings(instances)
+        .where(_from_internet() & admits_ssh())
         .groupBy("resource_id")
         .agg(F.lit(True).alias("exposed"))
     )
     judged = (
-        _machine_rows(instances)
+        machine_rows(instances)
         .where("public_access")
         .groupBy("resource_id")
         .agg(any_true(OPEN_SSH.broken()).alias("flagged"), F.min("port_open").alias("lowest_port"))
@@ -60,53 +58,11 @@ def ssh_rule_disagreements(instances: DataFrame) -> DataFrame:
     )
 
 
-def ssh_reach(instances: DataFrame) -> DataFrame:
-    """Every machine that SSH hops can reach from the internet, with the fewest `hops`.
-
-    Machines are never paired, since a network that admits itself would pair them all. The address
-    ranges of a network are nodes too: a machine leads to the ranges that hold its address, and a
-    range to the machines that admit it.
-    """
-    machine_node, range_node = fill("machine {resource_id}"), fill("range {block} {VpcId}")
-    prefix_length = F.substring_index("cidr", "/", -1).try_cast("int")
-    doors = checkpoint(
-        _openings(instances).where(_admits_ssh()).withColumn("block", cidr_block(F.col("cidr"))),
-        lengths=F.collect_set(F.when(known("block"), prefix_length)),
-    )
-    lengths_in_use = F.lit(list(doors.metrics["lengths"])).cast("array<int>")
-    memberships = (
-        _machine_rows(instances, "VpcId", "PrivateIpAddress")
-        .withColumn("address", address_number(F.col("PrivateIpAddress")))
-        .withColumn("length", F.explode(lengths_in_use))
-        .withColumn("block", block_number(F.col("address"), F.col("length")))
-    )
-    edges = (
-        memberships.select(machine_node, range_node, F.lit(0))
-        .union(doors.frame.select(range_node, machine_node, F.lit(1)))
-        .toDF("source", "target", "cost")
-        .where(known("source", "target"))
-    )
-    entries = doors.frame.where(_from_internet()).select(machine_node, F.lit(0))
-    reached = least_labels(
-        entries.toDF("node", "label"), edges.distinct(), lambda hops: hops + F.col("cost")
-    )
-    machines = (
-        _machine_rows(instances)
-        .groupBy("resource_id")
-        .agg(any_true(OVERPRIVILEGED_ROLE.broken()).alias("is_admin"))
-    )
-    return (
-        machines.withColumn("node", machine_node)
-        .join(reached, "node")
-        .select("resource_id", F.col("label").alias("hops"), "is_admin")
-    )
-
-
-def _machine_rows(instances: DataFrame, *keep: str) -> DataFrame:
+def machine_rows(instances: DataFrame, *keep: str) -> DataFrame:
     return flatten_instances(instances.where(known("InstanceId")), *keep)
 
 
-def _openings(instances: DataFrame) -> DataFrame:
+def openings(instances: DataFrame) -> DataFrame:
     """One row per listing, permission and admitted `cidr`, with the TCP ports that it opens."""
     protocol, low, high = F.col("IpProtocol"), F.col("FromPort"), F.col("ToPort")
     everything = protocol == _ALL_TRAFFIC
@@ -128,9 +84,9 @@ def _openings(instances: DataFrame) -> DataFrame:
     )
 
 
-def _from_internet() -> Column:
-    return F.col("is_public") & (F.col("cidr") == WHOLE_INTERNET)
+def admits_ssh() -> Column:
+    return F.lit(SSH_PORT).between(F.col("from_port"), F.col("to_port"))
 
 
-def _admits_ssh() -> Column:
-    return F.lit(SSH_PORT).between(F.col("from_port"), F.col("to_port"))
+def _from_internet() -> Column:
+    return F.col("is_public") & (F.col("cidr") == WHOLE_INTERNET)

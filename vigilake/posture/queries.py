@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vigilake.ingest import json_files
 from vigilake.ingest.resources import inventory
-from vigilake.posture import history, hygiene, network, usage
+from vigilake.posture import history, hygiene, lateral, network, usage
 from vigilake.sources.tables import read_table, read_tables, write_table_by_date
 from vigilake.workspace import scratch_path
 
@@ -35,6 +35,11 @@ def public_unlogged(spark: SparkSession, data_dir: str) -> DataFrame:
     return hygiene.public_unlogged_buckets(read_table(spark, data_dir, "s3_buckets"))
 
 
+def unsafe_log_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buckets whose access logs go to a missing, public or unencrypted bucket, or to themselves."""
+    return hygiene.unsafe_log_targets(read_table(spark, data_dir, "s3_buckets"))
+
+
 def undocumented_admin_role(spark: SparkSession, data_dir: str) -> DataFrame:
     """Admin roles with neither tags nor a description."""
     return hygiene.undocumented_admin_roles(read_table(spark, data_dir, "iam_roles"))
@@ -76,24 +81,33 @@ def ssh_rule_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ssh_lateral_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """The machines that SSH hops can reach from the internet."""
-    return network.ssh_reach(read_table(spark, data_dir, "ec2_instances"))
+    return lateral.ssh_reach(read_table(spark, data_dir, "ec2_instances"))
 
 
 def config_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change of a security setting from one snapshot to the next."""
-    return history.setting_changes(_listings(spark, data_dir))
+    return history.setting_changes(_listings(spark, data_dir)).drop("previous_at")
+
+
+def drift_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change of a security setting with the call that probably made it."""
+    changes = history.setting_changes(_listings(spark, data_dir))
+    return history.attribute_changes(changes, _file_log(spark, data_dir))
 
 
 def access_while_public(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calls on buckets while they were public."""
-    log = json_files.parse_audit_files(read_table(spark, data_dir, "audit_files")).where("kept")
-    return history.calls_while_public(log, _listings(spark, data_dir))
+    return history.calls_while_public(_file_log(spark, data_dir), _listings(spark, data_dir))
 
 
 def _log_and_resources(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read_tables(spark, data_dir, "access_logs", "resource_rows")
 
 
+def _file_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return json_files.parse_audit_files(read_table(spark, data_dir, "audit_files")).where("kept")
+
+
 def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
     files = read_table(spark, data_dir, "resource_files")
     return json_files.listings(json_files.parse_snapshots(files))

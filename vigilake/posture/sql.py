@@ -51,6 +51,16 @@ SELECT resource_id, name AS bucket_name, bucketacl AS bucket_acl,
 FROM ({ingest.BUCKETS_WITH_ROWS}) WHERE public_access AND logging IS NULL
 """
 
+UNSAFE_LOG_TARGETS = f"""
+SELECT s.resource_id, s.name AS bucket_name, s.logging.TargetBucket AS log_target,
+    CASE WHEN count(t.name) = 0 THEN 'missing' WHEN bool_or(t.name = s.name) THEN 'itself'
+        WHEN bool_or(t.public_access) THEN 'public'
+        WHEN bool_or(NOT t.encryption) THEN 'unencrypted' END AS problem
+FROM ({ingest.BUCKETS_WITH_ROWS}) s
+LEFT JOIN ({ingest.BUCKETS_WITH_ROWS}) t ON t.name = s.logging.TargetBucket
+WHERE s.logging.TargetBucket <> '' GROUP BY 1, 2, 3 HAVING problem IS NOT NULL
+"""
+
 UNDOCUMENTED_ADMIN_ROLES = f"""
 SELECT resource_id, rolename AS role_name, arn AS role_arn,
     maxsessionduration AS max_session_seconds
@@ -162,9 +172,10 @@ SELECT id AS resource_id, hops,
 FROM reached JOIN ec2_instances ON instanceid = id GROUP BY 1, 2
 """
 
-SETTING_CHANGES = f"""
+DATED_SETTING_CHANGES = f"""
 SELECT account_id, resource_type, resource_id, file_id, setting, collected_at,
-    lag(new_value) OVER history AS old_value, new_value
+    lag(new_value) OVER history AS old_value, new_value,
+    lag(collected_at) OVER history AS previous_at
 FROM (
     SELECT *,
         unnest(['public_access', 'port_open', 'iam_role', 'encryption', 'monitoring_enabled'])
@@ -179,6 +190,20 @@ WINDOW history AS (
 QUALIFY row_number() OVER history > 1 AND old_value IS DISTINCT FROM new_value
 """
 
+SETTING_CHANGES = f"SELECT * EXCLUDE (previous_at) FROM ({DATED_SETTING_CHANGES})"
+
+ATTRIBUTED_CHANGES = f"""
+SELECT c.*, event_time AS changed_at, user_name AS changed_by, action
+FROM ({DATED_SETTING_CHANGES}) c LEFT JOIN (
+    SELECT * FROM ({ingest.FILE_LOG})
+    WHERE status = 'success' AND user_name IS NOT NULL AND action IN ('AttachRolePolicy',
+        'DeleteBucketPolicy', 'DetachRolePolicy', 'ModifyInstanceAttribute', 'PutBucketAcl',
+        'PutBucketPolicy')
+) l ON l.resource_id = c.resource_id AND event_time > previous_at AND event_time <= collected_at
+QUALIFY row_number() OVER (PARTITION BY c.file_id, resource_type, c.resource_id, setting
+    ORDER BY event_time DESC, user_name DESC, action DESC) = 1
+"""
+
 CALLS_WHILE_PUBLIC = f"""
 SELECT s.resource_id, collected_at, count(*) AS calls, count(DISTINCT user_name) AS users,
     min(event_time) AS first_call, max(event_time) AS last_call

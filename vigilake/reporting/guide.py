@@ -1,12 +1,72 @@
 """Advice on findings, from the rule guide table."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigilake.detection import catalog
 from vigilake.operators.joins import lookup
+from vigilake.schemas import TABLES
 
 PRIORITIES = ("Immediate", "Urgent", "High", "Medium")
 
+# Per rule: its priority, what to do now, why it is dangerous, and the lasting fix.
+_DEFAULT_ADVICE = {
+    catalog.PUBLIC_STORAGE: (
+        "Immediate",
+        "Block public access, then check what was fetched or changed.",
+        "The data needs no credentials to reach.",
+        "Block public access for the whole account and share through signed links.",
+    ),
+    catalog.OPEN_SSH: (
+        "Immediate",
+        "Close port 22 to all but known networks.",
+        "A single weak key or password gives a stranger a shell.",
+        "Reach machines through a bastion or a session service.",
+    ),
+    catalog.OVERPRIVILEGED_ROLE: (
+        "High",
+        "Replace the admin policy with the permissions that the log shows in use.",
+        "Whoever takes this resource takes the account with it.",
+        "Make admin rights temporary and subject to approval.",
+    ),
+    catalog.NO_ENCRYPTION: (
+        "High",
+        "Move the data to encrypted storage, sensitive data first.",
+        "A leaked disk, snapshot or backup can be read as it is.",
+        "Turn encryption on by default and refuse unencrypted writes.",
+    ),
+    catalog.BRUTE_FORCE: (
+        "Urgent",
+        "Check whether a login followed, and reset the password if so.",
+        "Someone is guessing this user's password.",
+        "Require a second factor and limit the rate of attempts.",
+    ),
+    catalog.SUSPICIOUS_IP: (
+        "Immediate",
+        "End the user's sessions, replace the credentials and audit the later calls.",
+        "The credentials are probably in more than one pair of hands.",
+        "Require a second factor and allow logins from known networks only.",
+    ),
+    catalog.ADMIN_OVERUSE: (
+        "Urgent",
+        "Account for every busy session of the admin account.",
+        "Misuse hides among the routine work of a shared account.",
+        "Give people their own accounts and keep this one for emergencies.",
+    ),
+    catalog.MONITORING_DISABLED: (
+        "Medium",
+        "Turn detailed monitoring on, starting with machines that have other findings.",
+        "Abuse of the machine shows late or not at all.",
+        "Turn it on in the launch templates.",
+    ),
+}
+
+
+def default_guide(spark: SparkSession) -> DataFrame:
+    """A rule guide for teams that keep none of their own."""
+    rows = [(rule.name, *advice) for rule, advice in _DEFAULT_ADVICE.items()]
+    return spark.createDataFrame(rows, TABLES["rule_guide"])
+
 
 def with_advice(rows: DataFrame, guide: DataFrame, *columns: str) -> DataFrame:
     """Add the guide's `columns` for each row's `rule`; null where the guide is silent."""

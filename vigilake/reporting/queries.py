@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vigilake.detection.catalog import NO_ENCRYPTION, RULES
 from vigilake.detection.queries import all_findings
-from vigilake.reporting import dashboard, guide, listing, report, triage
+from vigilake.reporting import dashboard, guide, listing, report, summary, triage
 from vigilake.sources.tables import read_log, read_table
 from vigilake.workspace import scratch_path
 
@@ -20,6 +20,17 @@ def write_report(spark: SparkSession, data_dir: str, out: str | None = None) ->
     return report.recount(_stored_report(spark, data_dir, out))
 
 
+def report_document(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Export the stored report as one JSON document and return its lines."""
+    out = out or scratch_path(spark, "report")
+    return report.export_document(_stored_report(spark, data_dir, out), f"{out}/report_document")
+
+
+def findings_by_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of findings of each severity."""
+    return summary.count_by_severity(all_findings(spark, data_dir))
+
+
 def report_listing(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write the readable listing and return its entries."""
     out = out or scratch_path(spark, "listing")

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from vigilake import schemas
-from vigilake.operators.ordering import sort_evenly
+from vigilake.detection.catalog import SEVERITIES
+from vigilake.operators.ordering import numbered, sort_evenly
 from vigilake.reporting.summary import report_order, summary_counts
 from vigilake.sources import folders
 
@@ -60,6 +61,30 @@ def read_report(spark: SparkSession, path: str) -> Report:
     return Report(head.select(generated_at, "summary.*"), findings)
 
 
+def document_lines(report: Report) -> DataFrame:
+    """The report as one JSON document, cut into rows of `line` number and `text`."""
+    head = F.to_json(F.struct("generated_at", F.struct("total", *SEVERITIES).alias("summary")))
+    opening = F.concat(F.regexp_replace(head, r"\}$", ""), F.lit(',"findings":['))
+    separator = F.when(F.col("line") > 1, ",").otherwise("")
+    entry = F.concat(separator, F.to_json(F.struct(*schemas.FINDING_COLUMNS)))
+    return (
+        numbered(report.findings, report_order(), "line")
+        .select("line", entry.alias("text"))
+        .union(report.summary.select(F.lit(0), opening))
+        .union(report.summary.select(F.col("total") + 1, F.lit("]}")))
+    )
+
+
+def export_document(report: Report, path: str) -> DataFrame:
+    """Write and return the `document_lines`, for readers that need the report in a single file.
+
+    The files at `path`, joined in the order of their names, are that file.
+    """
+    lines = document_lines(report)
+    lines.orderBy("line").select("text").write.mode("overwrite").text(path)
+    return lines
+
+
 def recount(report: Report) -> DataFrame:
     """The stored summary beside `stored_findings`, the number of findings really there."""
     rows = report.summary.unionByName(

@@ -12,6 +12,12 @@ SELECT count(*) AS total, count(*) FILTER (severity = 'HIGH') AS high,
 FROM ({ALL_FINDINGS})
 """
 
+COUNT_BY_SEVERITY = f"""
+SELECT severity, count(rule) AS findings
+FROM unnest(['HIGH', 'MEDIUM', 'LOW']) t(severity) LEFT JOIN ({ALL_FINDINGS}) USING (severity)
+GROUP BY severity
+"""
+
 EXPLAINED_LISTING = f"""
 SELECT
     row_number() OVER (ORDER BY {_SEVERITY_ORDER},

@@ -20,3 +20,13 @@ def summary_counts() -> list[Column]:
 def summarize(findings: DataFrame) -> DataFrame:
     """One row of `summary_counts`, all 0 if there are no findings."""
     return findings.agg(*summary_counts())
+
+
+def count_by_severity(findings: DataFrame) -> DataFrame:
+    """One row per severity, the gravest first: always the three known ones, then any others."""
+    zeros = findings.sparkSession.range(1, numPartitions=1).select(
+        F.explode(F.lit(list(SEVERITIES))), F.lit(0)
+    )
+    counts = findings.groupBy("severity").count().union(zeros)
+    totals = counts.groupBy("severity").agg(F.sum("count").alias("findings"))
+    return totals.orderBy(severity_order(), "severity")

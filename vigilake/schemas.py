@@ -73,8 +73,7 @@ TABLES = {
     "resource_rows": RESOURCES,
     "audit_records": f"{AUDIT_RECORD}, delivered_at timestamp_ntz",
     "s3_buckets": (
-        f"{BUCKET}, {_TAGS}, Name string, BucketAcl string, Versioning string, "
-        "Logging struct<TargetBucket string>"
+        f"{BUCKET}, {_TAGS}, Name string, BucketAcl string, Logging struct<TargetBucket string>"
     ),
     "ec2_instances": f"{INSTANCE}, {_TAGS}, VpcId string, PrivateIpAddress string",
     "iam_roles": (

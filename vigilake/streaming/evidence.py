@@ -34,7 +34,7 @@ class Evidence:
         width = max(2 * self._reach, MINUTE)
         time, reach = F.col("event_time"), seconds(self._reach)
         reached = F.sequence(slice_number(time - reach, width), slice_number(time + reach, width))
-        slices = dated.select(*self._keys, F.explode(reached).alias("_slice")).distinct()
+        slices = dated.select(*self._keys, F.explode(reached).alias("_slice"))
         earlier = self._events.read_dates(self._around(arrived.metrics["dates"]), before=batch_id)
         nearby = having_keys(
             earlier.withColumn("_slice", slice_number(time, width)),

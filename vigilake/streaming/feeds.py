@@ -120,7 +120,7 @@ class SessionFeed(BatchJob):
         pieces = checkpoint(sessions.pieces(batch, self._gap), horizon=horizon)
         # A stored session's end only moves forward, so this never hides just its latest version.
         in_reach = F.col("session_end") > F.lit(pieces.metrics["horizon"]).cast("timestamp_ntz")
-        users = pieces.keys("user_name")
+        users = pieces.select("user_name")
         stored = self.table.read(batch_id, lambda rows: having_keys(rows.where(in_reach), users))
         parts = pieces.frame.withColumn("is_new", F.lit(True)).unionByName(
             stored.withColumn("is_new", F.lit(False))

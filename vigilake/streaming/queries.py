@@ -7,41 +7,41 @@ goes on where that run stopped.
 from pyspark.sql import DataFrame, SparkSession
 
 from vigilake.plans.batches import BatchJob
-from vigilake.sources.tables import read_table
+from vigilake.schemas import TABLES
+from vigilake.sources.tables import read_table, table_path
 from vigilake.streaming import alerts, feeds, rules
-from vigilake.streaming.runner import FILE_ORDER, replay
+from vigilake.streaming.runner import replay, replay_in_order
 from vigilake.workspace import scratch_path
 
 
 def stream_audit_files(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """JSON audit files ingested continuously into a log that holds each event once."""
     out = out or scratch_path(spark, "audit-file-feed")
-    files = read_table(spark, data_dir, "audit_files")
-    return replay(feeds.AuditFileFeed(spark, out), files, "delivered_at", out)
+    return _replay(feeds.AuditFileFeed(spark, out), data_dir, "audit_files", out)
 
 
 def stream_brute_force(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Brute-force findings with current failure counts."""
     out = out or scratch_path(spark, "brute-force-watch")
-    return _replay_log(rules.BruteForceWatch(spark, out), spark, data_dir, out)
+    return _replay(rules.BruteForceWatch(spark, out), data_dir, "access_logs", out)
 
 
 def stream_suspicious_ip(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Findings on logins from several addresses, corrected by late logins."""
     out = out or scratch_path(spark, "suspicious-ip-watch")
-    return _replay_log(rules.SuspiciousIpWatch(spark, out), spark, data_dir, out)
+    return _replay(rules.SuspiciousIpWatch(spark, out), data_dir, "access_logs", out)
 
 
 def stream_admin_overuse(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The admin account's daily findings with current counts."""
     out = out or scratch_path(spark, "admin-overuse-watch")
-    return _replay_log(rules.AdminOveruseWatch(spark, out), spark, data_dir, out)
+    return _replay(rules.AdminOveruseWatch(spark, out), data_dir, "access_logs", out)
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The busy sessions of every user."""
     out = out or scratch_path(spark, "session-feed")
-    return _replay_log(feeds.SessionFeed(spark, out), spark, data_dir, out)
+    return _replay(feeds.SessionFeed(spark, out), data_dir, "access_logs", out)
 
 
 def stream_role_then_attach(
@@ -49,7 +49,7 @@ def stream_role_then_attach(
 ) -> DataFrame:
     """Alerts on roles that got a policy from their creator within an hour."""
     out = out or scratch_path(spark, "role-grant-watch")
-    return _replay_log(alerts.RoleGrantWatch(spark, out), spark, data_dir, out)
+    return _replay(alerts.RoleGrantWatch(spark, out), data_dir, "access_logs", out)
 
 
 def stream_public_bucket_access(
@@ -58,22 +58,21 @@ def stream_public_bucket_access(
     """Alerts on the use of objects in public buckets."""
     out = out or scratch_path(spark, "public-bucket-watch")
     job = alerts.PublicBucketWatch(spark, out, read_table(spark, data_dir, "resource_rows"))
-    return _replay_log(job, spark, data_dir, out)
+    return _replay(job, data_dir, "access_logs", out)
 
 
 def stream_failure_monitor(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Calls and failures per five minutes, without redeliveries and late records."""
     out = out or scratch_path(spark, "failure-monitor")
     records = read_table(spark, data_dir, "audit_records")
-    return replay(feeds.FailureMonitor(spark, out), records, "delivered_at", out)
+    return replay_in_order(feeds.FailureMonitor(spark, out), records, "delivered_at", out)
 
 
 def stream_open_findings(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The resource findings that are open in each account's newest snapshot."""
     out = out or scratch_path(spark, "open-findings-watch")
-    files = read_table(spark, data_dir, "resource_files")
-    return replay(rules.OpenFindingsWatch(spark, out), files, "file_id", out)
+    return _replay(rules.OpenFindingsWatch(spark, out), data_dir, "resource_files", out)
 
 
-def _replay_log(job: BatchJob, spark: SparkSession, data_dir: str, out: str) -> DataFrame:
-    return replay(job, read_table(spark, data_dir, "access_logs"), FILE_ORDER, out)
+def _replay(job: BatchJob, data_dir: str, table: str, out: str) -> DataFrame:
+    return replay(job, table_path(data_dir, table), TABLES[table], out)

@@ -43,7 +43,7 @@ class BruteForceWatch(BatchJob):
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         arrived, nearby = self._failures.add(batch, batch_id)
-        users = arrived.keys("user_name")
+        users = arrived.select("user_name")
         stored = self.table.read(batch_id, only=lambda rows: having_keys(rows, users))
         bursts = activity_rules.failure_totals(arrived.frame.unionByName(nearby), self._thresholds)
         totals = (
@@ -82,9 +82,9 @@ class SuspiciousIpWatch(BatchJob):
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         arrived, nearby = self._logins.add(batch, batch_id)
-        users = arrived.keys("user_name")
+        users = arrived.select("user_name")
         stored = self.table.read(batch_id, only=lambda rows: having_keys(rows, users))
-        attempts = arrived.frame.unionByName(nearby).distinct()
+        attempts = arrived.frame.unionByName(nearby)
         found = activity_rules.window_addresses(attempts, self._thresholds).select(
             "user_name",
             "window_start",

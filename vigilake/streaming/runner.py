@@ -6,9 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 from vigilake.plans.batches import DEFAULT_BATCHES, BatchJob, split
 from vigilake.sources.batch_tables import BatchTable
 
-# For tables that have no arrival column but lie in their files in order of arrival.
-FILE_ORDER = "_metadata.row_index"
-
 
 def read_inbox(spark: SparkSession, folder: str, schema: str, **options: str) -> DataFrame:
     """A stream of the Parquet files that appear anywhere under `folder`."""
@@ -37,9 +34,29 @@ def follow(
 
 
 def replay(
+    job: BatchJob, table: str, schema: str, out: str, batches: int = DEFAULT_BATCHES
+) -> DataFrame:
+    """Backfill `job` by streaming the Parquet table at `table` to it; return its result.
+
+    The table's own files are streamed, oldest first. Only a table with too few files to make
+    `batches` batches is first cut into more, in `out`/inbox.
+    """
+    spark = job.table.spark
+    rows = spark.read.schema(schema).parquet(table)
+    files = len(rows.inputFiles())
+    if files < batches:
+        inbox = BatchTable(spark, f"{out}/inbox", schema)
+        inbox.append(0, rows.repartitionByRange(batches, "_metadata.row_index"))
+        table, files = inbox.path, batches
+    stream = read_inbox(spark, table, schema, maxFilesPerTrigger=str(files // batches))
+    follow(job, stream, f"{out}/progress").awaitTermination()
+    return job.result()
+
+
+def replay_in_order(
     job: BatchJob, rows: DataFrame, arrival: str, out: str, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
-    """Backfill `job` by streaming stored `rows` to it in order of `arrival`; return its result.
+    """As `replay`, for a job whose batches must follow the order of the column `arrival`.
 
     The rows land in `out`/inbox one delivery at a time, and the stream is resumed for each, which
     keeps them in order however many files a delivery has.

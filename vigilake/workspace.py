@@ -48,10 +48,6 @@ class Checkpoint:
         """Some of the rows, for which `size` remains an upper bound."""
         return Checkpoint(self.frame.where(condition), self.size)
 
-    def keys(self, *columns: str) -> "Checkpoint":
-        """The distinct values of some columns, for which `size` remains an upper bound."""
-        return Checkpoint(self.frame.select(*columns).distinct(), self.size)
-
 
 def row_bytes(frame: DataFrame) -> Column:
     """The uncompressed size of each row of `frame`."""
