@@ -95,5 +95,6 @@ def _assign_groups(shares: DataFrame, groups: int) -> DataFrame:
         .agg(F.map_from_entries(F.collect_list(F.struct("coordinate", "share"))).alias("profile"))
         .select("user_name", array_to_vector(dense).alias("features"))
     )
-    model = KMeans(k=groups, seed=_SEED, maxIter=100, predictionCol="cluster").fit(profiles)
-    return model.transform(profiles).select("user_name", "cluster")
+    # The block solver fails if there are fewer distinct profiles than groups.
+    kmeans = KMeans(k=groups, seed=_SEED, maxIter=100, solver="row", predictionCol="cluster")
+    return kmeans.fit(profiles).transform(profiles).select("user_name", "cluster")
