@@ -35,7 +35,8 @@ def arrow_table(records: Iterable[tuple | dict], schema: str) -> pa.Table:
 
 def frame(records: Iterable[tuple | dict], schema: str) -> DataFrame:
     """A frame with the DDL `schema`, or with the schema of the input table of that name."""
-    return SparkSession.active().createDataFrame(arrow_table(records, TABLES.get(schema, schema)))
+    schema = TABLES.get(schema, schema)
+    return SparkSession.active().createDataFrame(arrow_table(records, schema), schema)
 
 
 def call(seconds, user="ana", ip="a", action="GetObject", target="unknown", status="success"):

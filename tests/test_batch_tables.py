@@ -49,13 +49,16 @@ def test_late_and_undated_events_have_their_own_folders(spark, tmp_path):
     assert rows(table.read_dates([at(-1).date()])) == []
 
 
-@pytest.mark.parametrize("compact_every", [2, 16])
-def test_upserts_and_removals(spark, tmp_path, compact_every):
-    table = KeyedTable(spark, str(tmp_path / "table"), PAIRS, ["key"], compact_every)
+@pytest.mark.parametrize("compact_after", [3, 16])
+def test_upserts_and_removals(spark, tmp_path, compact_after):
+    table = KeyedTable(spark, str(tmp_path / "table"), PAIRS, ["key"], compact_after)
     table.upsert(0, pairs(a=1, b=1, c=1))
     table.upsert(1, pairs(a=2, b=None), remove=pairs(b=1, c=1))
     assert rows(table.read()) == [("a", 2), ("b", None)]
-    table.upsert(2, pairs(d=4), remove=pairs(a=2))
-    table.upsert(3, pairs(c=5))
+    table.upsert(2, pairs(d=4))
+    table.upsert(3, pairs(), remove=pairs(a=2))
+    table.upsert(4, pairs(c=5))
     assert rows(table.read()) == [("b", None), ("c", 5), ("d", 4)]
     assert rows(table.read(before=2)) == [("a", 2), ("b", None)]
+    reads_first_batch = any("batch=0" in name for name in table.read().inputFiles())
+    assert reads_first_batch == (compact_after == 16)

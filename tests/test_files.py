@@ -1,4 +1,4 @@
-"""JSON files and CSV exports. All file contents, the damaged ones too, are made up for the tests."""
+"""JSON files and CSV exports. All contents, the damaged ones too, are made up for the tests."""
 
 import csv
 import io
@@ -8,6 +8,7 @@ import re
 from datetime import datetime
 
 import pyarrow.parquet as pq
+import pytest
 
 from tests.support import (
     arrow_table,
@@ -27,6 +28,8 @@ from vigilake.detection.sql import ALL_FINDINGS
 from vigilake.ingest import csv_exports, json_files, queries
 from vigilake.plans.queries import detect_from_csv
 from vigilake.sources import flat_csv
+from vigilake.sources.csv_lines import read_csv_lines, split_bodies
+from vigilake.sources.files import read_audit_files
 from vigilake.sources.quarantine import Quarantine
 
 RECORD = '{"userIdentity": {"userName": "ana"}, "sourceIPAddress": "a"}'
@@ -39,7 +42,17 @@ def ingest(tmp_path, *bodies):
 
 
 def exports(*bodies):
-    return frame([(number, "", body) for number, body in enumerate(bodies)], "csv_files")
+    return split_bodies(frame([(n, "", body) for n, body in enumerate(bodies)], "csv_files"))
+
+
+@pytest.fixture(params=["packed", "loose"])
+def either_exports(request, spark, tmp_path):
+    def loose(*bodies):
+        for number, body in enumerate(bodies):
+            (tmp_path / f"{number}.csv").write_bytes(body.encode())
+        return read_csv_lines(spark, str(tmp_path), "logs")
+
+    return loose if request.param == "loose" else exports
 
 
 def test_anything_but_one_complete_object_is_broken(spark, tmp_path):
@@ -71,13 +84,13 @@ def test_files_without_a_list_of_records_are_valid_and_empty(tmp_path):
 
 
 def test_a_wrong_shape_spoils_nothing_else(tmp_path):
-    good = json.loads(RECORD)
+    good, parameters = json.loads(RECORD), {"instancesSet": 3, "roleName": "r"}
     records = [
         7,
         None,
         [good],
         {**good, "userIdentity": '{"userName": "text"}'},
-        {**good, "responseElements": [1], "requestParameters": {"instancesSet": 3, "roleName": "r"}},
+        {**good, "responseElements": [1], "requestParameters": parameters},
     ]
     flat, counts = ingest(tmp_path, json.dumps({"Records": records}, indent=2))
     assert rows(flat, "user_name", "resource_id", "status") == [("ana", "r", "success")]
@@ -89,6 +102,13 @@ def test_escapes_are_read_and_a_repeated_key_takes_its_last_value(tmp_path):
     assert column(ingest(tmp_path, body)[0], "user_name") == ["zoë"]
 
 
+def test_a_broken_json_line_spoils_no_other(spark, tmp_path):
+    (tmp_path / "log.jsonl").write_text(f"{RECORD}\n{RECORD[:-1]}\n\n{RECORD}\n")
+    lines = read_audit_files(spark, f"{tmp_path}/*.jsonl")
+    flat, counts = json_files.ingest_log(lines, Quarantine(str(tmp_path)))
+    assert (column(flat, "user_name"), counts.files_broken) == (["ana", "ana"], 1)
+
+
 def test_every_list_element_is_a_resource():
     body = json.dumps({"S3Buckets": [None], "EC2Instances": [{"Monitoring": "on"}], "IAMRoles": 1})
     snapshots = json_files.parse_snapshots(frame([(1, 1, at(0), body)], "resource_files"))
@@ -96,19 +116,15 @@ def test_every_list_element_is_a_resource():
     assert listed == [("unknown", "EC2"), ("unknown", "S3")]
 
 
-def test_each_csv_file_is_read_by_its_own_header():
-    files = exports(
+def test_each_csv_file_is_read_by_its_own_header(either_exports):
+    lines = either_exports(
         "a,b\r\n1,2\r\n\r\n3\r\n", '\ufeffx,"b",y,a\n,5,,4,extra', "b\n null\n", "a,b\r\n", ""
     )
-    assert rows(csv_exports.columns_by_header(files, ["a", "b"])) == [
-        (0, "1", "2"),
-        (0, "3", None),
-        (1, "4", "5"),
-        (2, None, " null"),
-    ]
+    read = rows(csv_exports.columns_by_header(lines, "ab"), *"ab")
+    assert read == [(None, " null"), ("1", "2"), ("3", None), ("4", "5")]
 
 
-def test_csv_quoting_agrees_with_the_standard_library():
+def test_csv_quoting_agrees_with_the_standard_library(either_exports):
     draw = random.Random(5)
     lines = [
         ["".join(draw.choices('a,"\n\r\\ é', k=draw.randint(0, 6))) for _ in "abc"]
@@ -117,12 +133,14 @@ def test_csv_quoting_agrees_with_the_standard_library():
     lines.append(["x", '"' * 50_000, ",\n" * 50_000])
     body = io.StringIO()
     csv.writer(body).writerows([list("abc"), *lines])
-    read = csv_exports.columns_by_header(exports(body.getvalue()), "abc")
+    read = csv_exports.columns_by_header(either_exports(body.getvalue()), "abc")
+    if either_exports is not exports:
+        lines = [[field.replace("\r\n", "\n") for field in line] for line in lines]
     assert rows(read, *"abc") == in_order([field or None for field in line] for line in lines)
 
 
-def test_a_quote_inside_a_plain_field_is_text():
-    read = csv_exports.columns_by_header(exports('a,b\n5" disk,1\n3" disk,2\n'), "ab")
+def test_a_quote_inside_a_plain_field_is_text(either_exports):
+    read = csv_exports.columns_by_header(either_exports('a,b\n5" disk,1\n3" disk,2\n'), "ab")
     assert rows(read, *"ab") == [('3" disk', "2"), ('5" disk', "1")]
 
 
@@ -154,6 +172,14 @@ def test_written_csv_has_the_documented_form(tmp_path):
     assert read_text(tmp_path / "inventory") == f"{header}\r\nr,EC2,True,22,admin,False,\r\n"
 
 
+def test_a_folder_with_other_files_is_never_replaced(tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    for location in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            flat_csv.write_log_csv(log(), str(location))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_written_csv_reads_back_unchanged(spark, tmp_path):
     texts = [" pad ", "a\nb", "a\r\nb", "a\rb", '"', "a\\", '\\",', "#x", "null", "ж", "x" * 99_999]
     original = log(call(None, None), *(call(9000, text, target=text) for text in texts))

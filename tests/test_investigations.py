@@ -33,7 +33,8 @@ def test_each_brute_forced_user_either_got_in_or_did_not():
         login(60, "out", "elsewhere"),
         login(86400, "out"),
     )
-    assert rows(logins.brute_force_successes(calls)) == [("in", "a", at(0).date(), at(0), at(20), 2)]
+    successes = rows(logins.brute_force_successes(calls))
+    assert successes == [("in", "a", at(0).date(), at(0), at(20), 2)]
     assert rows(logins.brute_force_without_success(calls)) == [("out", 5, at(40))]
 
 
@@ -124,8 +125,9 @@ def test_a_whole_breach_is_told_in_three_scenarios(spark, tmp_path):
         "IamInstanceProfile": {"Arn": "admin"},
         "Monitoring": {"State": "enabled"},
     }
+    admin = [{"PolicyArn": ADMIN_POLICIES[0]}]
     roles = [
-        {"RoleId": role_id, "RoleName": name, "AttachedPolicies": [{"PolicyArn": ADMIN_POLICIES[0]}]}
+        {"RoleId": role_id, "RoleName": name, "AttachedPolicies": admin}
         for role_id, name in (("r1", "web-deployer"), ("r2", "specialist"))
     ]
     told = narratives.scenarios(

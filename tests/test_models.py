@@ -150,7 +150,8 @@ def test_a_stored_anomaly_model_scores_later_days(tmp_path):
     usual = log(*(call(day * DAY) for day in range(9)), *[failure(0)] * 3)
     anomaly.train(user_days(usual), str(tmp_path / "model"))
     later = log(call(50 * DAY, "calm"), *[failure(50 * DAY, "wild")] * 500)
-    scores = dict(rows(anomaly.score(user_days(later), str(tmp_path / "model")), "user_name", "score"))
+    scored = anomaly.score(user_days(later), str(tmp_path / "model"))
+    scores = dict(rows(scored, "user_name", "score"))
     assert scores["calm"] == 0 and 0 < scores["wild"] < math.inf
 
 
@@ -182,7 +183,8 @@ def test_held_out_verdicts_and_later_calls_do_not_leak(tmp_path):
 
 def test_a_stored_chain_scores_steps_that_it_never_saw():
     def steps(actions):
-        return sequences.daily_steps(log(*(call(n * 5000, action=a) for n, a in enumerate(actions))))
+        calls = [call(number * 5000, action=action) for number, action in enumerate(actions)]
+        return sequences.daily_steps(log(*calls))
 
     model = sequences.learn(steps("aab"))
     ((*_, transitions, mean, greatest),) = rows(sequences.score(steps("abazb"), model))

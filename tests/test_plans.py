@@ -57,7 +57,8 @@ def test_sliding_windows_are_partitioned_by_time_slice(plan, query):
 )
 def test_no_single_task_and_no_nested_loop(plan, query):
     text = plan(query)
-    assert not any(word in text for word in ("SinglePartition", "Cartesian", "NestedLoop", "Python"))
+    for operator in ("SinglePartition", "Cartesian", "NestedLoop", "Python"):
+        assert operator not in text
 
 
 def test_each_json_file_is_parsed_once(plan):

@@ -126,12 +126,13 @@ def test_totals_exist_for_an_empty_environment():
 def test_a_call_belongs_to_the_snapshot_in_force():
     listings = bucket_listings((1, 0, True), (2, 0, False), (3, 90000, False))
     calls = log(*(call(time, target="b") for time in (-1, 0, 0, 89999, 90000)))
-    assert rows(history.calls_while_public(calls, listings)) == [("b", at(0), 3, 1, at(0), at(89999))]
+    counted = rows(history.calls_while_public(calls, listings))
+    assert counted == [("b", at(0), 3, 1, at(0), at(89999))]
 
 
 def test_changes_are_laid_to_the_last_call_between_the_snapshots():
     listings = bucket_listings((3, 0, False), (1, 100, False), (1, 100, True), (2, 9000, False))
-    calls = log(*(call(t, user, "a", "PutBucketAcl", "b") for t, user in [(50, "ana"), (100, "bo")]))
+    calls = log(call(50, "al", "a", "PutBucketAcl", "b"), call(100, "bo", "a", "PutBucketAcl", "b"))
     attributed = history.attribute_changes(history.setting_changes(listings), calls)
     assert rows(attributed, "file_id", "old_value", "new_value", "changed_by") == [
         (1, "false", "true", "bo"),

@@ -1,14 +1,28 @@
 """Loads and streams that are stopped in the middle of a batch, and rows that come late."""
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.crowded import Crowd
-from tests.support import assert_matches, at, call, column, database, failure, frame, log, login, rows
+from tests.support import (
+    assert_matches,
+    at,
+    call,
+    column,
+    database,
+    failure,
+    frame,
+    log,
+    login,
+    rows,
+)
 from tests.test_against_sql import STATEMENTS
 from vigilake.plans import queries as plans
 from vigilake.plans.findings_history import FindingsHistory
 from vigilake.plans.inventory_load import InventoryLoad
+from vigilake.plans.log_load import LogLoad
 from vigilake.schemas import ACCESS_LOG
 from vigilake.sources import folders
 from vigilake.streaming import alerts, feeds, rules
@@ -31,7 +45,9 @@ STOPS = {
     streaming.stream_open_findings: "findings",
 }
 
-OPEN_BUCKET = '{"S3Buckets": [{"BucketId": "b", "ServerSideEncryptionConfiguration": {"Rules": [1]}}]}'
+OPEN_BUCKET = json.dumps(
+    {"S3Buckets": [{"BucketId": "b", "ServerSideEncryptionConfiguration": {"Rules": [{}]}}]}
+)
 
 
 def stop_and_resume(spark, tmp_path, monkeypatch, query, after_marker):
@@ -67,6 +83,11 @@ def results(job, *batches):
         yield job.result()
 
 
+def record(event_id, time, delivered):
+    caller = {"userIdentity": {"userName": "ana"}, "sourceIPAddress": "a"}
+    return {**caller, "eventID": event_id, "eventTime": time, "delivered_at": at(delivered)}
+
+
 def snapshot(file_id, time, body):
     return frame([(file_id, 1, at(time), body)], "resource_files")
 
@@ -83,7 +104,8 @@ def test_late_logins_correct_a_finding(spark, tmp_path):
     job = rules.SuspiciousIpWatch(spark, str(tmp_path))
     batches = [log(login(0), login(9, ip="b")), log(login(1800, ip="c")), log(login(-1800, ip="d"))]
     found = [column(result, "reason") for result in results(job, *batches)]
-    assert [reason.split(": ")[1].split(".")[0] for (reason,) in found] == ["a, b", "a, b, c", "a, d"]
+    address_lists = [reason.split(": ")[1].split(".")[0] for (reason,) in found]
+    assert address_lists == ["a, b", "a, b, c", "a, d"]
 
 
 def test_a_late_call_joins_two_sessions(spark, tmp_path):
@@ -100,11 +122,14 @@ def test_an_alert_is_stored_once_with_the_second_call_to_arrive(spark, tmp_path)
     assert list(stored) == [[], *[[("ana", "r", at(-1), at(3599))]] * 2]
 
 
-def test_late_and_undated_events_are_set_aside(spark, tmp_path):
-    def record(event_id, time, delivered):
-        caller = {"userIdentity": {"userName": "ana"}, "sourceIPAddress": "a"}
-        return {**caller, "eventID": event_id, "eventTime": time, "delivered_at": at(delivered)}
+@pytest.mark.parametrize("redelivery_days, stored", [(None, 1), (9, 1), (8, 2)])
+def test_redeliveries_are_recognised_as_far_back_as_asked(spark, tmp_path, redelivery_days, stored):
+    batches = [frame([record("e", None, day * 86400)], "audit_records") for day in (0, 9)]
+    *_, loaded = results(LogLoad(spark, str(tmp_path), redelivery_days), *batches)
+    assert loaded.count() == stored
+
 
+def test_late_and_undated_events_are_set_aside(spark, tmp_path):
     time = at(299).isoformat()
     first = [record("prompt", time, 3899), record("late", time, 3900), record("undated", "", 0)]
     again = [record("prompt", time, 9999), record("undated", at(9999).isoformat(), 9999)]
@@ -116,7 +141,8 @@ def test_late_and_undated_events_are_set_aside(spark, tmp_path):
 
 def test_a_late_scan_rewrites_the_history(spark, tmp_path):
     open_twice = snapshot(1, 0, OPEN_BUCKET).union(snapshot(2, 20, OPEN_BUCKET))
-    batches = [open_twice, snapshot(3, 40, "{}"), snapshot(4, 10, "{}").union(snapshot(5, 30, "{}"))]
+    late = snapshot(4, 10, "{}").union(snapshot(5, 30, "{}"))
+    batches = [open_twice, snapshot(3, 40, "{}"), late]
     histories = results(FindingsHistory(spark, str(tmp_path)), *batches, open_twice)
     assert [rows(history, "times_opened", "resolved_at") for history in histories] == [
         [(1, None)],

@@ -37,7 +37,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("vigilake").setLevel(logging.INFO)
     try:
         options.run(build_session(), options)
-    except FileNotFoundError as error:
+    except (FileExistsError, FileNotFoundError) as error:
         raise SystemExit(str(error)) from None
 
 
@@ -61,14 +61,8 @@ def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _parse(spark: SparkSession, options: argparse.Namespace) -> None:
     """Turn raw JSON files into flat CSV."""
-    audit.parse_to_csv(
-        spark,
-        options.logs,
-        options.inventory,
-        f"{options.out}/access_log_csv",
-        f"{options.out}/inventory_csv",
-        quarantine=quarantine_in(options.out),
-    ).show()
+    inputs, out = (options.logs, options.inventory), options.out
+    audit.parse_to_csv(spark, *inputs, out, out, quarantine=quarantine_in(out)).show()
 
 
 def _detect(spark: SparkSession, options: argparse.Namespace) -> None:

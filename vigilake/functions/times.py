@@ -33,6 +33,12 @@ def format_plain_time(time: Column) -> Column:
     return F.substring(time.cast("string"), 1, _PLAIN_LENGTH)
 
 
+def utc_wall_clock(instant: Column) -> Column:
+    """A zoned timestamp as the wall clock in UTC."""
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    return epoch + F.expr(_MICROSECOND) * F.unix_micros(instant)
+
+
 def seconds(count: int) -> Column:
     """An interval to add to or compare with times."""
     return F.expr(f"INTERVAL '{count:d}' SECOND")

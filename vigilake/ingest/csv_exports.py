@@ -1,9 +1,4 @@
-"""Loading CSV exports whose columns differ from file to file.
-
-Spark's CSV reader maps columns by position and takes one header for all files. Exports from
-different sources and years order their columns differently or lack some, so each file is read by
-its own header here.
-"""
+"""Loading the lines of CSV exports as a typed log and inventory."""
 
 import logging
 from collections.abc import Sequence
@@ -11,11 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from vigilake.functions.delimited import csv_fields, csv_lines
 from vigilake.functions.text import empty_to_null
 from vigilake.ingest.records import has_unreadable_time
 from vigilake.schemas import LOG_COLUMNS, RESOURCE_COLUMNS
-from vigilake.sources.files import spread
 from vigilake.sources.flat_csv import LOG_HEADER, decode_log, decode_resources
 from vigilake.sources.quarantine import Quarantine
 from vigilake.workspace import materialize
@@ -23,41 +16,31 @@ from vigilake.workspace import materialize
 logger = logging.getLogger(__name__)
 
 
-def load_log(files: DataFrame, quarantine: Quarantine, only: Column | None = None) -> DataFrame:
-    """The access log in CSV `files`, or the calls in it that meet `only`, with their `file_id`.
+def load_log(lines: DataFrame, quarantine: Quarantine, only: Column | None = None) -> DataFrame:
+    """The access log in CSV `lines`, or the calls in it that meet `only`, with their `file_id`.
 
     A line with an unreadable time stays in the log, undated, and is copied to the quarantine.
     """
     observation = Observation()
-    lines = decode_log(columns_by_header(files, LOG_HEADER)).observe(
+    calls = decode_log(columns_by_header(lines, LOG_HEADER)).observe(
         observation, F.count("*").alias("lines")
     )
-    wanted = materialize(lines if only is None else lines.where(only | has_unreadable_time()))
+    wanted = materialize(calls if only is None else calls.where(only | has_unreadable_time()))
     unreadable = quarantine.put("unreadable_times", wanted.where(has_unreadable_time()))
     logger.info("Read %d log lines, %d with unreadable times", observation.get["lines"], unreadable)
     return (wanted if only is None else wanted.where(only)).select("file_id", *LOG_COLUMNS)
 
 
-def load_resources(files: DataFrame) -> DataFrame:
-    """The inventory in CSV `files`, with each line's `file_id`."""
-    return decode_resources(columns_by_header(files, RESOURCE_COLUMNS))
+def load_resources(lines: DataFrame) -> DataFrame:
+    """The inventory in CSV `lines`, with each line's `file_id`."""
+    return decode_resources(columns_by_header(lines, RESOURCE_COLUMNS))
 
 
-def columns_by_header(files: DataFrame, names: Sequence[str]) -> DataFrame:
-    """One row per data line: `file_id` and the text columns `names`, null if empty or absent."""
-    split = spread(files).select("file_id", csv_lines(F.col("body")).alias("lines"))
-    places = F.array(*(F.array_position("header", name) - 1 for name in names))
-    lines = (
-        split.withColumn("header", csv_fields(F.get("lines", 0)))
-        .withColumn("places", places.cast("array<int>"))
-        .select("file_id", "places", F.posexplode_outer("lines").alias("number", "line"))
-        .where(F.col("number") > 0)
-        .withColumn("fields", csv_fields(F.col("line")))
-    )
-    return lines.select(
-        "file_id",
-        *(
-            empty_to_null(F.get("fields", F.col("places")[index])).alias(name)
-            for index, name in enumerate(names)
-        ),
-    )
+def columns_by_header(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """For each of `read_csv_lines`: `file_id` and the texts `names`, null if empty or absent."""
+
+    def field(name: str) -> Column:
+        place = F.array_position("header", name).cast("int") - 1
+        return empty_to_null(F.get("fields", place)).alias(name)
+
+    return lines.select("file_id", *map(field, names))

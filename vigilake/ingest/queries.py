@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from vigilake.ingest import csv_exports, json_files, records, resources
-from vigilake.sources.files import read_csv_files
+from vigilake.sources.csv_lines import read_csv_lines
 from vigilake.sources.quarantine import quarantine_in
 from vigilake.sources.tables import read_table, read_tables, table_path, write_table
 from vigilake.workspace import scratch_path
@@ -58,14 +58,14 @@ def ingest_resource_files(spark: SparkSession, data_dir: str, out: str | None =
 def load_log_csv(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """CSV log exports as a typed access log."""
     out = out or scratch_path(spark, "log-csv")
-    files = read_csv_files(spark, table_path(data_dir, "csv_files"), "logs")
-    return csv_exports.load_log(files, quarantine_in(out))
+    lines = read_csv_lines(spark, table_path(data_dir, "csv_files"), "logs")
+    return csv_exports.load_log(lines, quarantine_in(out))
 
 
 def load_resource_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """CSV inventory exports as typed resource rows."""
-    files = read_csv_files(spark, table_path(data_dir, "csv_files"), "resources")
-    return csv_exports.load_resources(files)
+    lines = read_csv_lines(spark, table_path(data_dir, "csv_files"), "resources")
+    return csv_exports.load_resources(lines)
 
 
 def ingest_quality_by_day(spark: SparkSession, data_dir: str) -> DataFrame:

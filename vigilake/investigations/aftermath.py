@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigilake.functions.calls import failed, known, names_resource, took_effect
+from vigilake.functions.calls import failed, is_login, known, names_resource, took_effect
+from vigilake.investigations import logins
 from vigilake.operators.graph import least_labels
 from vigilake.operators.joins import lookup
 from vigilake.posture.hygiene import admin_role_ids, exposed_buckets
@@ -40,12 +41,12 @@ def escalations(log: DataFrame, takeovers: DataFrame, roles: DataFrame) -> DataF
     """Per taken user, the first of the raw admin `roles` that was assumed after the takeover."""
     assumed = log.where(took_effect("AssumeRole")).select("user_name", "event_time", "resource_id")
     admin = lookup(assumed, admin_role_ids(roles), ["resource_id"], "semi")
-    step = F.struct(F.col("event_time").alias("escalated_at"), F.col("resource_id").alias("role_id"))
     return (
         calls_after(admin, takeovers)
         .groupBy("user_name", "success_time")
-        .agg(F.min(step).alias("first"))
+        .agg(F.min(F.struct("event_time", "resource_id")).alias("first"))
         .select("user_name", "success_time", "first.*")
+        .withColumnsRenamed({"event_time": "escalated_at", "resource_id": "role_id"})
     )
 
 
@@ -65,6 +66,12 @@ def exposed_reads(log: DataFrame, escalated: DataFrame, buckets: DataFrame) -> D
     )
 
 
+def breach_paths(log: DataFrame, roles: DataFrame, buckets: DataFrame) -> DataFrame:
+    """The `exposed_reads` of every takeover that escalated, in two scans of the log."""
+    sign_ins = materialize(log.where(is_login() | took_effect("AssumeRole")))
+    return exposed_reads(log, escalations(sign_ins, logins.takeovers(sign_ins), roles), buckets)
+
+
 def reached_accounts(log: DataFrame, takeovers: DataFrame) -> DataFrame:
     """The taken users, and all whom a reached user afterwards created or gave an access key."""
     sources = materialize(takeovers.select("user_name", "success_time").toDF("node", "label"))

@@ -26,11 +26,15 @@ from vigilake.investigations.logins import takeovers
 from vigilake.operators.joins import lookup
 from vigilake.posture.usage import resource_profiles
 from vigilake.reporting.guide import priority_order, with_advice
+from vigilake.sources.tables import write_text
 from vigilake.workspace import materialize
 
 # Words in a role's name that mark it as used by a build or release pipeline.
-DEPLOYMENT_ROLE = r"(?i)(?<![a-z])(ci|cd|cicd|build(er)?|deploy\w*|pipeline|release|runner)(?![a-z])"
+DEPLOYMENT_ROLE = (
+    r"(?i)(?<![a-z])(ci|cd|cicd|build(er)?|deploy\w*|pipeline|release|runner)(?![a-z])"
+)
 
+# When a step of a scenario applies, its sentence, and the rule behind it.
 Step = tuple[Column, str, Rule | None]
 
 
@@ -73,7 +77,7 @@ def write_scenarios(told: DataFrame, path: str) -> None:
         fill("**{priority}:** {recommended_fix}"),
     )
     order = ["evidence", priority_order().asc_nulls_last(), F.desc("steps"), "scenario", "subject"]
-    told.orderBy(*order).select(F.concat(text, F.lit("\n"))).write.mode("overwrite").text(path)
+    write_text(told.orderBy(*order).select(F.concat(text, F.lit("\n"))), path)
 
 
 def _takeover_paths(
@@ -94,7 +98,10 @@ def _takeover_paths(
     back_doors = (
         persistence.backdoor_grants(intrusions)
         .groupBy("user_name")
-        .agg(F.count("*").alias("doors"), F.min(F.struct("granted_at", "resource_id")).alias("door"))
+        .agg(
+            F.count("*").alias("doors"),
+            F.min(F.struct("granted_at", "resource_id")).alias("door"),
+        )
     )
     paths = (
         taken.join(escalated.drop("success_time"), "user_name", "left")
@@ -220,7 +227,7 @@ def _intruders_by_target(intrusions: DataFrame) -> DataFrame:
 def _tell(
     scenario: str, paths: DataFrame, subject: str, observed_at: str, steps: list[Step]
 ) -> DataFrame:
-    """Word `paths`. A step is when it applies, its sentence and its rule; the first is the way in."""
+    """Put `paths` into words. The first of the `steps` is the way in."""
     sentences = F.array_compact(F.array(*(F.when(when, fill(text)) for when, text, _ in steps)))
     lines = F.transform("sentences", lambda text, index: fill("{n}. {s}", n=index + 1, s=text))
     rules = [F.when(when, rule.name) for when, _, rule in steps if rule]

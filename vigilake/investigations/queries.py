@@ -92,9 +92,7 @@ def compromise_to_sensitive_data(spark: SparkSession, data_dir: str) -> DataFram
     records, roles, buckets = read_tables(
         spark, data_dir, "audit_records", "iam_roles", "s3_buckets"
     )
-    log = access_log(records)
-    escalated = aftermath.escalations(log, logins.takeovers(log), roles)
-    return aftermath.exposed_reads(log, escalated, buckets)
+    return aftermath.breach_paths(access_log(records), roles, buckets)
 
 
 def attack_narratives(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

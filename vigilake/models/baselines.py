@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigilake.functions.calls import by_admin, event_date, known
-from vigilake.functions.times import HOUR, seconds, slice_start
+from vigilake.functions.times import DAY, HOUR, seconds, slice_start
 from vigilake.workspace import checkpoint
 
 WEEK_DAYS = 7
-WEEK_HOURS = WEEK_DAYS * 24
 
 # How much a week counts in the forecast compared with the week after it.
 _WEEKLY_DECAY = 0.85
@@ -70,9 +69,10 @@ def forecast_last_week(log: DataFrame) -> DataFrame:
     day = F.col("hour_start").cast("date")
     weeks_back = F.floor(F.datediff(F.lit(last), day) / WEEK_DAYS)
     weight = F.when(weeks_back > 0, F.pow(_WEEKLY_DECAY, weeks_back))
+    in_last_week = F.col("hour_start") + seconds(WEEK_DAYS * DAY) * weeks_back
     week = (
         _every_hour(hourly.frame, min(first, week_start), last)
-        .groupBy((F.col("hour_start") + seconds(WEEK_HOURS * HOUR) * weeks_back).alias("hour_start"))
+        .groupBy(in_last_week.alias("hour_start"))
         .agg(
             F.sum(F.when(weeks_back == 0, F.col("calls"))).alias("calls"),
             F.try_divide(F.sum(weight * F.col("calls")), F.sum(weight)).alias("usual"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from vigilake.functions.calls import event_date, known
 from vigilake.models.features import FEATURES, user_days
 from vigilake.operators.joins import lookup, thin_out
+from vigilake.sources.folders import replaceable
 from vigilake.workspace import checkpoint, materialize
 
 logger = logging.getLogger(__name__)
@@ -60,7 +61,8 @@ def train(described: DataFrame, path: str) -> None:
         *(F.lit(0) for _ in FEATURES), F.col("id").cast("double"), F.lit(_PRIOR_WEIGHT)
     )
     learner = LogisticRegression(regParam=_REGULARIZATION, weightCol="weight", tol=1e-4)
-    learner.fit(_with_vector(examples.union(prior))).write().overwrite().save(path)
+    model = learner.fit(_with_vector(examples.union(prior)))
+    model.write().overwrite().save(replaceable(described.sparkSession, path))
 
 
 def score(described: DataFrame, path: str) -> DataFrame:
@@ -83,7 +85,7 @@ def report_quality(scored: DataFrame, path: str) -> None:
         F.lit(compromised).alias("compromised_cases"),
         F.lit(clean).alias("clean_cases"),
         F.lit(area).cast("double").alias("roc_area"),
-    ).write.json(path, mode="overwrite")
+    ).write.json(replaceable(scored.sparkSession, path), mode="overwrite")
 
 
 def _with_vector(rows: DataFrame) -> DataFrame:

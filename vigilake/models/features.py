@@ -10,7 +10,13 @@ from vigilake.functions.logic import is_true
 _STAGES = {
     "lookups": ("GetCallerIdentity", "GetRole", "GetUser", "ListRoles"),
     "role_switches": ("AssumeRole",),
-    "grants": ("AttachRolePolicy", "AttachUserPolicy", "CreateAccessKey", "CreateRole", "CreateUser"),
+    "grants": (
+        "AttachRolePolicy",
+        "AttachUserPolicy",
+        "CreateAccessKey",
+        "CreateRole",
+        "CreateUser",
+    ),
     "reads": ("GetObject",),
 }
 

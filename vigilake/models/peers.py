@@ -27,9 +27,7 @@ def similar_users(
     return pairs.withColumnsRenamed({"owner_a": "user_a", "owner_b": "user_b"})
 
 
-def behaviour_groups(
-    log: DataFrame, out: str, groups: int = 5, least_calls: int = 20
-) -> DataFrame:
+def behaviour_groups(log: DataFrame, out: str, groups: int = 5, least_calls: int = 20) -> DataFrame:
     """Put each active user in a `cluster` by the share of each action in the user's calls.
 
     The groups' mean profiles are stored in `out`/mean_profiles. `distance` is the Euclidean
@@ -44,7 +42,7 @@ def behaviour_groups(
         grouped.groupBy("cluster", "action")
         .agg(F.sum("share").alias("total"))
         .join(F.broadcast(sizes), "cluster")
-        .select("cluster", "users", "action", (F.col("total") / F.col("users")).alias("mean_share")),
+        .selectExpr("cluster", "users", "action", "total / users AS mean_share"),
         f"{out}/mean_profiles",
     )
 

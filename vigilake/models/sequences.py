@@ -79,7 +79,7 @@ def learn(steps: DataFrame) -> DataFrame:
 def score(steps: DataFrame, model: DataFrame) -> DataFrame:
     """The mean and the greatest surprise of each day's `daily_steps` under a learned model."""
     stored = checkpoint(model, uniform=F.max(F.when(~known("previous"), F.col("probability"))))
-    unseen = stored.where(~known("action")).select("previous", F.col("probability").alias("unseen"))
+    unseen = stored.where(~known("action")).select("previous", unseen="probability")
     rated = lookup(steps.where(known("previous")), stored, ["previous", "action"], "left")
     surprise = -F.log(F.coalesce("probability", "unseen", F.lit(stored.metrics["uniform"])))
     return (

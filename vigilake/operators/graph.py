@@ -10,10 +10,9 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vigilake.functions.logic import is_true
 from vigilake.operators import contraction
 from vigilake.operators.joins import lookup
-from vigilake.workspace import Checkpoint, checkpoint, materialize, row_bytes
+from vigilake.workspace import Measured, checkpoint, materialize, value_bytes
 
 # Send that code along with its tasks, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(contraction)
@@ -35,12 +34,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
             F.struct("source", "target"),
             F.struct(F.col("target").alias("source"), F.col("source").alias("target")),
         )
-        contract = partial(contraction.contract_blocks, len(passes))
+        find_leaders = partial(contraction.contract_blocks, len(passes))
         leaders = (
             edges.select(F.inline(both_ways))
             .distinct()
             .orderBy("source", "target")
-            .mapInPandas(contract, "node string, leader string")
+            .mapInPandas(find_leaders, "node string, leader string")
             .withColumn("component", F.min("leader").over(Window.partitionBy("node")))
         )
         links_leaders = F.col("leader") != F.col("component")
@@ -79,14 +78,12 @@ def trace_roots(parents: DataFrame) -> DataFrame:
     open_before = None
     while state.metrics["open"] not in (0, open_before):
         open_before = state.metrics["open"]
-        above = state.select(
-            F.col("node").alias("ancestor"), F.struct("ancestor", "depth", "settled").alias("above")
-        )
+        above = state.select(ancestor="node", higher="ancestor", rest="depth", at_root="settled")
         climbed = lookup(state.frame.where(~settled), above, ["ancestor"], "left").select(
             "node",
-            F.coalesce("above.ancestor", "ancestor"),
-            F.col("depth") + F.zeroifnull("above.depth"),
-            F.coalesce("above.settled", F.lit(True)),
+            F.coalesce("higher", "ancestor"),
+            F.col("depth") + F.zeroifnull("rest"),
+            F.coalesce("at_root", F.lit(True)),
         )
         state = checkpoint(
             state.frame.where(settled).union(climbed).hint("rebalance", "node"),
@@ -99,7 +96,9 @@ def trace_roots(parents: DataFrame) -> DataFrame:
     )
 
 
-def least_labels(seeds: DataFrame, edges: DataFrame, offer: Callable[[Column], Column]) -> DataFrame:
+def least_labels(
+    seeds: DataFrame, edges: DataFrame, offer: Callable[[Column], Column]
+) -> DataFrame:
     """Spread labels from `seeds` (`node`, `label`) along directed edges (`source`, `target`).
 
     `offer(label)` is what an edge's target gets from a source with that label, or null if the
@@ -108,23 +107,24 @@ def least_labels(seeds: DataFrame, edges: DataFrame, offer: Callable[[Column], C
     that improved in one pass make offers in the next.
     """
     edges = materialize(edges)
-    offers = seeds.select("node", "label", F.lit(True).alias("improved"))
+    label, improved = F.col("label"), F.col("improved")
+    offers = seeds.select("node", label, F.lit(True).alias("is_new"))
     while True:
+        standing = F.min(F.when(~F.col("is_new"), label))
         best = offers.groupBy("node").agg(
-            F.min("label").alias("label"),
-            F.min(F.when(~F.col("improved"), F.col("label"))).alias("before"),
-        )
-        best = best.select(
-            "node", "label", (~is_true(F.col("before") == F.col("label"))).alias("improved")
+            F.min(label).alias("label"), (~standing.eqNullSafe(F.min(label))).alias("improved")
         )
-        state = checkpoint(best, frontier=F.sum(F.when(F.col("improved"), row_bytes(best))))
-        if state.metrics["frontier"] is None:
+        row_bytes = sum(map(value_bytes, best.schema))
+        state = checkpoint(best, frontier_bytes=F.sum(F.when(improved, row_bytes)))
+        if not state.metrics["frontier_bytes"]:
             return state.frame.drop("improved")
-        frontier = Checkpoint(
-            state.frame.where("improved").select(F.col("node").alias("source"), "label"),
-            state.metrics["frontier"],
+        frontier = Measured(
+            state.frame.where(improved).select(F.col("node").alias("source"), label),
+            state.metrics["frontier_bytes"],
         )
-        offered = lookup(edges, frontier, ["source"]).select(
-            "target", offer(F.col("label")).alias("label"), F.lit(True)
+        offered = lookup(edges, frontier, ["source"]).select("target", offer(label), F.lit(True))
+        offers = (
+            state.frame.select("node", label, F.lit(False).alias("is_new"))
+            .union(offered)
+            .where(label.isNotNull())
         )
-        offers = state.frame.withColumn("improved", F.lit(False)).union(offered.dropna())

@@ -5,17 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigilake.workspace import Checkpoint, checkpoint
+from vigilake.workspace import Measured, checkpoint
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame | Checkpoint, on: Sequence[str], how: str = "inner"
+    rows: DataFrame, table: DataFrame | Measured, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join `rows` to `table`; `how` is `inner`, `left`, `semi` or `anti`.
 
-    The table is measured first, unless it is a checkpoint already. A small one is broadcast, so
+    The table is measured first, unless it has been already. A small one is broadcast, so
     `rows` does not move. A large one, or any if the session has turned broadcasts off, goes
     through `salted_join`.
     """
@@ -26,13 +26,13 @@ def lookup(
     return salted_join(rows, table.frame, on, how)
 
 
-def having_keys(rows: DataFrame, keys: Checkpoint) -> DataFrame:
+def having_keys(rows: DataFrame, keys: Measured) -> DataFrame:
     """The rows that agree with some row of `keys`, which may repeat, in all of its columns."""
     table = keys if _fits_broadcast(keys) else keys.frame.distinct()
     return lookup(rows, table, keys.frame.columns, "semi").select(*rows.columns)
 
 
-def thin_out(rows: DataFrame, keys: Checkpoint) -> DataFrame:
+def thin_out(rows: DataFrame, keys: Measured) -> DataFrame:
     """As `having_keys` if that takes no shuffle, else all rows: a saving ahead of a later join."""
     return having_keys(rows, keys) if _fits_broadcast(keys) else rows
 
@@ -68,6 +68,6 @@ def salted_join(
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
-def _fits_broadcast(table: Checkpoint) -> bool:
+def _fits_broadcast(table: Measured) -> bool:
     threshold = table.frame.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
     return table.size <= BROADCAST_LIMIT_BYTES and not threshold.startswith("-")

@@ -180,10 +180,11 @@ def _mixed_windows(
     )
     in_slice = Window.partitionBy(*keys, "_slice").orderBy("_at")
     changes = F.count_if("_changed")
+    changes_ahead = changes.over(_until(in_slice, width_seconds)) - changes.over(in_slice)
     return (
         _overlapping_slices(instants, width_seconds)
         .withColumn("_changed", ~is_true(F.col("_only") == F.lag("_only").over(in_slice)))
-        .withColumn("_ahead", changes.over(_until(in_slice, width_seconds)) - changes.over(in_slice))
+        .withColumn("_ahead", changes_ahead)
         .where("_own AND (_only IS NULL OR _ahead > 0)")
     )
 

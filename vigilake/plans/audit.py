@@ -12,12 +12,16 @@ from vigilake.ingest.records import normalize_records
 from vigilake.reporting.listing import explained_listing, write_listing
 from vigilake.reporting.report import Report, store_report
 from vigilake.sources import files, flat_csv
+from vigilake.sources.csv_lines import read_csv_lines
 from vigilake.sources.quarantine import Quarantine, quarantine_in
 from vigilake.sources.tables import write_table
 from vigilake.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
+LOG_CSV = "access_log_csv"
+INVENTORY_CSV = "inventory_csv"
+
 
 def run_audit(
     spark: SparkSession,
@@ -32,18 +36,12 @@ def run_audit(
     Under `out` it replaces `access_log_csv`, `inventory_csv`, `quarantine`, `report` and
     `listing`. The rules run on the stored CSV, so those files alone reproduce the report.
     """
-    log_csv, inventory_csv = f"{out}/access_log_csv", f"{out}/inventory_csv"
     parse_to_csv(
-        spark,
-        log_files,
-        inventory_files,
-        log_csv,
-        inventory_csv,
-        quarantine=quarantine_in(out),
-        newest_only=True,
+        spark, log_files, inventory_files, out, out, quarantine=quarantine_in(out), newest_only=True
     )
-    log = materialize(flat_csv.read_log_csv(spark, log_csv).where(matters_to_rules()))
-    findings = detect(log, flat_csv.read_resource_csv(spark, inventory_csv), thresholds)
+    log = flat_csv.read_log_csv(spark, f"{out}/{LOG_CSV}")
+    resources = flat_csv.read_resource_csv(spark, f"{out}/{INVENTORY_CSV}")
+    findings = detect(materialize(log.where(matters_to_rules())), resources, thresholds)
     return publish(findings, guide, out)
 
 
@@ -58,16 +56,17 @@ def parse_to_csv(
     spark: SparkSession,
     log_files: str,
     inventory_files: str,
-    log_csv: str,
-    inventory_csv: str,
+    log_out: str,
+    inventory_out: str,
     *,
     quarantine: Quarantine,
     newest_only: bool = False,
 ) -> DataFrame:
     """Turn raw JSON files into two folders of flat CSV and account for every file and item.
 
-    Returns one row for `logs` and one for `resources`. With `newest_only`, all snapshots are read
-    but only the newest valid one of each account is written.
+    The folders are `log_out`/access_log_csv and `inventory_out`/inventory_csv. Returns one row for
+    `logs` and one for `resources`. With `newest_only`, all snapshots are read but only the newest
+    valid one of each account is written.
     """
     log, log_counts = json_files.ingest_log(files.read_audit_files(spark, log_files), quarantine)
     snapshots, inventory_counts = json_files.ingest_snapshots(
@@ -75,8 +74,9 @@ def parse_to_csv(
     )
     if newest_only:
         snapshots = json_files.newest_snapshots(snapshots)
-    log_rows = flat_csv.write_log_csv(log, log_csv)
-    inventory_rows = flat_csv.write_resource_csv(json_files.listings(snapshots), inventory_csv)
+    log_rows = flat_csv.write_log_csv(log, f"{log_out}/{LOG_CSV}")
+    resources = json_files.listings(snapshots)
+    inventory_rows = flat_csv.write_resource_csv(resources, f"{inventory_out}/{INVENTORY_CSV}")
     return _account(spark, "logs", log_counts, log_rows).union(
         _account(spark, "resources", inventory_counts, inventory_rows)
     )
@@ -90,9 +90,9 @@ def detect_in_csv(
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
     """Apply all rules to CSV exports of any column order, and store the table `out`/findings."""
-    log_files = files.read_csv_files(spark, log_csv, "logs")
-    log = csv_exports.load_log(log_files, quarantine_in(out), only=matters_to_rules())
-    resources = csv_exports.load_resources(files.read_csv_files(spark, inventory_csv, "resources"))
+    log_lines = read_csv_lines(spark, log_csv, "logs")
+    log = csv_exports.load_log(log_lines, quarantine_in(out), only=matters_to_rules())
+    resources = csv_exports.load_resources(read_csv_lines(spark, inventory_csv, "resources"))
     return _store_findings(detect(log, materialize(resources), thresholds), out)
 
 

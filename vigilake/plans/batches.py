@@ -1,5 +1,6 @@
 """Jobs that keep stored tables current as their input comes in batches."""
 
+import logging
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
@@ -7,6 +8,8 @@ from pyspark.sql import functions as F
 
 from vigilake.sources.batch_tables import BatchTable
 
+logger = logging.getLogger(__name__)
+
 DEFAULT_BATCHES = 3
 
 
@@ -30,6 +33,7 @@ class BatchJob(ABC):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one prepared batch, unless it is done already. Batch numbers must rise."""
         if batch_id not in self.table.batches():
+            logger.info("Merging batch %d into %s", batch_id, self.table.path)
             self.merge(batch, batch_id)
 
     def result(self) -> DataFrame:

@@ -70,7 +70,7 @@ class InventoryLoad(BatchJob):
             .agg(F.min("first_seen").alias("first_seen"), F.max(latest).alias("latest"))
             .select(*_RESOURCE_KEY, "first_seen", "latest.*")
         )
-        newest_files = newest.select("account_id", F.col("file_id").alias("newest_file_id"))
+        newest_files = newest.select("account_id", newest_file_id="file_id")
         marked = lookup(merged, newest_files, ["account_id"]).withColumn(
             "is_present", F.col("file_id") == F.col("newest_file_id")
         )

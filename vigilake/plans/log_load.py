@@ -15,20 +15,30 @@ class DeliveryLedger:
     """The ids of all events delivered so far. Batches must come in order of delivery.
 
     The ledger is kept apart from the log, because a redelivery must be recognised even if its
-    content differs or its first delivery was skipped.
+    content differs or its first delivery was skipped. By default all of it is searched. If the
+    collector never redelivers after more than `redelivery_days`, older files are passed over.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._ids = BatchTable(spark, path, "event_id string")
+    def __init__(self, spark: SparkSession, path: str, redelivery_days: int | None = None) -> None:
+        self._ids = BatchTable(spark, path, "event_id string, delivery_date date")
+        self._redelivery_days = redelivery_days
 
     def first_deliveries(self, deliveries: DataFrame, batch_id: int) -> DataFrame:
         """The earliest delivery of each event that no earlier batch had. Records their ids."""
         earliest = F.min_by(F.struct(*deliveries.columns), "delivered_at").alias("earliest")
-        events = checkpoint(deliveries.groupBy("event_id").agg(earliest).select("earliest.*"))
+        delivery_date = F.col("delivered_at").cast("date")
+        events = checkpoint(
+            deliveries.groupBy("event_id").agg(earliest).select("earliest.*"),
+            since=F.min(delivery_date),
+        )
+        earlier = self._ids.read(before=batch_id)
+        if self._redelivery_days is not None:
+            horizon = F.date_sub(F.lit(events.metrics["since"]), self._redelivery_days)
+            earlier = earlier.where(F.col("delivery_date") >= horizon)
         ids = events.select("event_id")
-        earlier = thin_out(self._ids.read(before=batch_id), ids)
-        new = lookup(events.frame, ids.frame.join(earlier, "event_id", "semi"), ["event_id"], "anti")
-        self._ids.append(batch_id, new)
+        redelivered = ids.frame.join(thin_out(earlier, ids), "event_id", "semi")
+        new = lookup(events.frame, redelivered, ["event_id"], "anti")
+        self._ids.append(batch_id, new.withColumn("delivery_date", delivery_date))
         return new
 
 
@@ -40,10 +50,10 @@ def flat_deliveries(records: DataFrame) -> DataFrame:
 class LogLoad(BatchJob):
     """Keeps `out`/access_log, stored by event date: the first delivery of every kept event."""
 
-    def __init__(self, spark: SparkSession, out: str) -> None:
+    def __init__(self, spark: SparkSession, out: str, redelivery_days: int | None = None) -> None:
         schema = f"event_id string, delivered_at timestamp_ntz, {schemas.ACCESS_LOG}"
         self.table = DatedTable(spark, f"{out}/access_log", schema)
-        self._ledger = DeliveryLedger(spark, f"{out}/delivered_ids")
+        self._ledger = DeliveryLedger(spark, f"{out}/delivered_ids", redelivery_days)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return flat_deliveries(rows)

@@ -35,8 +35,8 @@ def parse_raw_files(spark: SparkSession, data_dir: str, out: str | None = None)
         spark,
         table_path(data_dir, "audit_files"),
         table_path(data_dir, "resource_files"),
-        f"{out}/access_log_csv",
-        f"{out}/inventory_csv",
+        log_out=out,
+        inventory_out=out,
         quarantine=quarantine_in(out),
     )
 

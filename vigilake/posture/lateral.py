@@ -49,7 +49,7 @@ def ssh_reach(instances: DataFrame, many_networks: int = MANY_NETWORKS) -> DataF
     inward = checkpoint(_edges(doors.frame, listens_on, address_range, machine, hops=1))
     outward = having_keys(
         _edges(homes, sends_on, machine, address_range, hops=0),
-        inward.select(F.col("source").alias("target")),
+        inward.select(target="source"),
     )
 
     machines = machine_rows(instances).groupBy("resource_id").agg(

@@ -46,11 +46,11 @@ def panels(report: Report, selection: Selection = EVERYTHING) -> DataFrame:
     """
     tally = materialize(report.findings.groupBy("severity", "rule").count())
     chosen = tally.where(selection.matches())
-    severity_counts = [sum_if(F.col("severity") == name, "count").alias(name) for name in SEVERITIES]
+    bars = [sum_if(F.col("severity") == name, "count").alias(name) for name in SEVERITIES]
     parts = {
         "card": report.summary.unpivot([], ["total", *SEVERITIES], "label", "findings"),
         "rule_option": tally.select(F.col("rule").alias("label")).distinct(),
-        "by_severity": chosen.agg(*severity_counts).unpivot([], None, "label", "findings"),
+        "by_severity": chosen.agg(*bars).unpivot([], None, "label", "findings"),
         "by_rule": chosen.groupBy(F.col("rule").alias("label")).agg(
             F.min_by("severity", severity_order()).alias("severity"),
             F.sum("count").alias("findings"),

@@ -10,6 +10,7 @@ from vigilake.operators.ordering import numbered
 from vigilake.reporting.guide import with_advice
 from vigilake.reporting.summary import report_order, summarize
 from vigilake.schemas import FINDING_COLUMNS
+from vigilake.sources.tables import write_text
 
 # A red, a yellow and a blue disc.
 _MARKS = {"HIGH": "🔴", "MEDIUM": "🟡", "LOW": "🔵"}
@@ -41,7 +42,7 @@ def write_listing(listing: DataFrame, path: str) -> None:
     )
     heading = summarize(listing).select(F.lit(0).alias("position"), head.alias("text"))
     blocks = heading.union(listing.select("position", entry))
-    blocks.orderBy("position").select("text").write.mode("overwrite").text(path)
+    write_text(blocks.orderBy("position").select("text"), path)
 
 
 def _label() -> Column:

@@ -16,6 +16,7 @@ from vigilake.detection.catalog import SEVERITIES
 from vigilake.operators.ordering import numbered, sort_evenly
 from vigilake.reporting.summary import report_order, summary_counts
 from vigilake.sources import folders
+from vigilake.sources.tables import write_text
 
 logger = logging.getLogger(__name__)
 
@@ -34,15 +35,17 @@ def store_report(findings: DataFrame, path: str) -> Report:
     The summary is counted while the findings are written, so it describes exactly those rows.
     """
     spark = findings.sparkSession
+    findings_path = folders.replaceable(spark, f"{path}/findings")
+    summary_path = folders.replaceable(spark, f"{path}/summary")
     written = Observation()
     ordered = sort_evenly(findings.select(*schemas.FINDING_COLUMNS), report_order())
-    ordered.observe(written, *summary_counts()).write.json(f"{path}/findings", mode="overwrite")
+    ordered.observe(written, *summary_counts()).write.json(findings_path, mode="overwrite")
     counts = written.get
     summary = spark.range(1, numPartitions=1).select(
         F.lit(datetime.now(timezone.utc).isoformat()).alias("generated_at"),
         F.struct(*(F.lit(count).alias(name) for name, count in counts.items())).alias("summary"),
     )
-    summary.write.json(f"{path}/summary", mode="overwrite")
+    summary.write.json(summary_path, mode="overwrite")
     logger.info("Stored the report at %s: %s", path, counts)
     return read_report(spark, path)
 
@@ -81,7 +84,7 @@ def export_document(report: Report, path: str) -> DataFrame:
     The files at `path`, joined in the order of their names, are that file.
     """
     lines = document_lines(report)
-    lines.orderBy("line").select("text").write.mode("overwrite").text(path)
+    write_text(lines.orderBy("line").select("text"), path)
     return lines
 
 

@@ -27,11 +27,8 @@ def overlapping_rules(findings: DataFrame, least_rules: int = 2) -> DataFrame:
 def risk_ranking(findings: DataFrame, log: DataFrame) -> DataFrame:
     """Rank subjects by their numbers of high, medium and low rules, then by their calls."""
     levels = {severity.lower(): severity for severity in SEVERITIES}
-    subjects = (
-        _broken_rules(findings)
-        .groupBy("resource_id")
-        .agg(*(F.count_if(F.col("severity") == name).alias(level) for level, name in levels.items()))
-    )
+    counts = [F.count_if(F.col("severity") == name).alias(level) for level, name in levels.items()]
+    subjects = _broken_rules(findings).groupBy("resource_id").agg(*counts)
     target = F.when(~F.col("resource_id").startswith(USER_PREFIX), F.col("resource_id"))
     calls = (
         log.select(F.explode(F.array(user_subject(), target)).alias("resource_id"))

@@ -22,44 +22,50 @@ _WHOLE = ".whole"
 class BatchTable:
     """A table to which each batch adds rows."""
 
-    _partitions = "batch bigint"
+    _bookkeeping = "batch bigint"
 
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str, **write_options: str) -> None:
         self.spark = spark
         self.path = path
-        self._schema = f"{schema}, {self._partitions}"
         self.columns = StructType.fromDDL(schema).names
+        self._schema = f"{schema}, {self._bookkeeping}"
+        self._write_options = write_options
+        self._done = f"{path}/_done"
+        self._known_markers: set[str] = set()
 
-    def batches(self) -> list[int]:
-        """The finished batches, in ascending order."""
-        return sorted(int(marker.removesuffix(_WHOLE)) for marker in self._markers())
+    def batches(self, before: int | None = None) -> list[int]:
+        """The finished batches, or those below the number `before`, in ascending order."""
+        numbers = sorted(int(marker.removesuffix(_WHOLE)) for marker in self._markers())
+        return [batch for batch in numbers if before is None or batch < before]
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
-        self._write(batch_id, rows.select(*self.columns))
+        self._commit(batch_id, rows.select(*self.columns))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all finished batches, or of those below the number `before`."""
-        return self._scan(self._finished(before), [self.path]).select(*self.columns)
+        return self._scan(self.batches(before), [self.path]).select(*self.columns)
 
-    def _markers(self) -> list[str]:
-        return folders.entries(self.spark, f"{self.path}/_done")
+    def _markers(self) -> set[str]:
+        # Markers are only ever added, so the same number of them means the same ones.
+        if folders.count_entries(self.spark, self._done) != len(self._known_markers):
+            self._known_markers = set(folders.entries(self.spark, self._done))
+        return self._known_markers
 
-    def _finished(self, before: int | None) -> list[int]:
-        return [batch for batch in self.batches() if before is None or batch < before]
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.path}/batch={batch_id}"
 
-    def _write(self, batch_id: int, rows: DataFrame, *partitions: str, suffix: str = "") -> None:
+    def _commit(self, batch_id: int, rows: DataFrame, suffix: str = "") -> None:
         finished = self.batches()
         if batch_id in finished:
             return
         if finished and batch_id < finished[-1]:
             raise ValueError(f"Batch {batch_id} cannot follow batch {finished[-1]} in {self.path}.")
-        (
-            rows.withColumn("batch", F.lit(batch_id))
-            .write.partitionBy(*partitions, "batch")
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(self.path, mode="overwrite")
-        )
-        folders.touch(self.spark, f"{self.path}/_done/{batch_id}{suffix}")
+        self._write(batch_id, rows)
+        folders.touch(self.spark, f"{self._done}/{batch_id}{suffix}")
+        self._known_markers.add(f"{batch_id}{suffix}")
+
+    def _write(self, batch_id: int, rows: DataFrame) -> None:
+        rows.write.options(**self._write_options).parquet(self._folder(batch_id), mode="overwrite")
 
     def _scan(self, batches: Sequence[int], paths: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(self._schema)
@@ -72,28 +78,33 @@ class BatchTable:
 class DatedTable(BatchTable):
     """A batch table of events in one folder per date, so that late rows join their own date."""
 
-    _partitions = "event_date date, batch bigint"
-
-    def append(self, batch_id: int, rows: DataFrame) -> None:
-        dated = rows.select(*self.columns, event_date()).hint("rebalance", "event_date")
-        self._write(batch_id, dated, "event_date")
+    _bookkeeping = "event_date date, batch bigint"
 
     def read_dates(self, dates: Collection[date | None], before: int | None = None) -> DataFrame:
         """As `read`, opening only the folders of `dates`; None stands for the undated rows."""
         wanted = {f"event_date={day or _UNDATED}" for day in dates}
         present = sorted(wanted.intersection(folders.entries(self.spark, self.path)))
         paths = [f"{self.path}/{name}" for name in present]
-        return self._scan(self._finished(before), paths).select(*self.columns)
+        return self._scan(self.batches(before), paths).select(*self.columns)
+
+    def _write(self, batch_id: int, rows: DataFrame) -> None:
+        (
+            rows.select("*", event_date(), F.lit(batch_id).alias("batch"))
+            .hint("rebalance", "event_date")
+            .write.options(partitionOverwriteMode="dynamic", **self._write_options)
+            .parquet(self.path, mode="overwrite", partitionBy=["event_date", "batch"])
+        )
 
 
 class KeyedTable(BatchTable):
     """A batch table with one current row per key.
 
     A batch stores only the rows that it changes, and reading takes the latest row of each key.
-    Every `compact_every` batches the table is stored whole, and older batches are no longer read.
+    Once at least `compact_after` batches have piled up and their changes outweigh the rest, the
+    table is stored whole and older batches are no longer read.
     """
 
-    _partitions = "_removed boolean, batch bigint"
+    _bookkeeping = "_removed boolean, batch bigint"
 
     def __init__(
         self,
@@ -101,27 +112,26 @@ class KeyedTable(BatchTable):
         path: str,
         schema: str,
         keys: Sequence[str],
-        compact_every: int = 16,
+        compact_after: int = 16,
     ) -> None:
         super().__init__(spark, path, schema)
-        self.keys = list(keys)
-        self._compact_every = compact_every
+        self._keys = keys
+        self._compact_after = compact_after
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
         self.upsert(batch_id, rows)
 
     def upsert(self, batch_id: int, rows: DataFrame, remove: DataFrame | None = None) -> None:
-        """Take out the stored rows `remove`, then store `rows` in place of those with their keys."""
+        """Take out the stored rows `remove`, then put `rows` in place of those with their keys."""
         changes = rows.select(*self.columns, F.lit(False).alias("_removed"))
         if remove is not None:
             changes = changes.union(remove.select(*self.columns, F.lit(True)))
         live = self._live(batch_id)
-        if len(live) < self._compact_every:
-            self._write(batch_id, changes)
-            return
-        stored = self._scan(live, [self.path])
-        whole = self._latest(stored.unionByName(changes.withColumn("batch", F.lit(batch_id))))
-        self._write(batch_id, whole, suffix=_WHOLE)
+        if self._worth_compacting(live):
+            versions = self._versions(live).union(changes.withColumn("batch", F.lit(batch_id)))
+            self._commit(batch_id, self._latest(versions), _WHOLE)
+        else:
+            self._commit(batch_id, changes)
 
     def read(
         self, before: int | None = None, only: Callable[[DataFrame], DataFrame] | None = None
@@ -131,20 +141,26 @@ class KeyedTable(BatchTable):
         `only` picks the keys of interest ahead of the shuffle that settles their latest rows.
         """
         live = self._live(before)
-        stored = self._scan(live, [self.path])
-        if only and live:
-            stored = only(stored)
-        current = self._latest(stored) if len(live) > 1 else stored.where(~F.col("_removed"))
+        versions = only(self._versions(live)) if only and live else self._versions(live)
+        current = self._latest(versions) if len(live) > 1 else versions.where("NOT _removed")
         return current.select(*self.columns)
 
     def _live(self, before: int | None) -> list[int]:
         """The finished batches from the last whole one on."""
-        markers = set(self._markers())
-        batches = self._finished(before)
+        batches, markers = self.batches(before), self._markers()
         starts = [place for place, batch in enumerate(batches) if f"{batch}{_WHOLE}" in markers]
         return batches[max(starts, default=0) :]
 
+    def _versions(self, batches: Sequence[int]) -> DataFrame:
+        return self._scan(batches, [self._folder(batch) for batch in batches])
+
     def _latest(self, versions: DataFrame) -> DataFrame:
-        recency = F.col("batch") * 2 - F.col("_removed").cast("int")
+        recency = F.struct("batch", ~F.col("_removed"))
         latest = F.max_by(F.struct(*self.columns, "_removed"), recency).alias("latest")
-        return versions.groupBy(*self.keys).agg(latest).select("latest.*").where(~F.col("_removed"))
+        return versions.groupBy(*self._keys).agg(latest).select("latest.*").where("NOT _removed")
+
+    def _worth_compacting(self, live: Sequence[int]) -> bool:
+        if len(live) < self._compact_after:
+            return False
+        base, *changes = (folders.size(self.spark, self._folder(batch)) for batch in live)
+        return sum(changes) >= base

@@ -9,12 +9,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigilake import schemas
+from vigilake.functions.text import fill
+from vigilake.functions.times import utc_wall_clock
 
 
 def read_audit_files(spark: SparkSession, location: str) -> DataFrame:
-    """JSON audit log files. A loose file counts as delivered when it was last modified."""
-    if _is_table(location):
-        return _packed_files(spark, location, "audit_files")
+    """JSON audit log files. A loose file counts as delivered when it was last modified.
+
+    A location that ends in `.jsonl` holds one record per line instead, in files of any size. Each
+    line is then treated as a file of its own, so a broken one spoils no other.
+    """
+    if is_table(location):
+        return packed_files(spark, location, "audit_files")
+    if location.rstrip("/").endswith(".jsonl"):
+        lines = _loose_files(spark, location, whole=False, delivered_at=_modified_at())
+        return lines.withColumn("body", fill('{{"Records":[{body}]}}'))
     return _loose_files(spark, location, delivered_at=_modified_at())
 
 
@@ -24,40 +33,41 @@ def read_resource_files(spark: SparkSession, location: str) -> DataFrame:
     Loose files in one folder are snapshots of one account, taken when they were last modified.
     The folder's name is the account id if it is a number; otherwise the id is a hash of its path.
     """
-    if _is_table(location):
-        return _packed_files(spark, location, "resource_files")
+    if is_table(location):
+        return packed_files(spark, location, "resource_files")
     folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "")
     account = F.coalesce(F.substring_index(folder, "/", -1).try_cast("bigint"), F.xxhash64(folder))
     return _loose_files(spark, location, account_id=account, collected_at=_modified_at())
 
 
-def read_csv_files(spark: SparkSession, location: str, kind: str) -> DataFrame:
-    """CSV exports of one kind, `logs` or `resources`."""
-    if _is_table(location):
-        return _packed_files(spark, location, "csv_files").where(F.col("kind") == kind)
-    return _loose_files(spark, location, kind=F.lit(kind))
-
-
 def spread(files: DataFrame) -> DataFrame:
     """Share out a scan that has fewer splits than there are cores, since parsing is the cost.
 
     Larger inputs are left alone, so that their bodies are never shuffled.
     """
     cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(cores, "file_id") if files.rdd.getNumPartitions() < cores else files
+    if files.rdd.getNumPartitions() >= cores:
+        return files
+    return files.repartition(cores, "file_id", "body")
 
 
-def _is_table(location: str) -> bool:
+def is_table(location: str) -> bool:
     return location.rstrip("/").endswith(".parquet")
 
 
-def _packed_files(spark: SparkSession, location: str, table: str) -> DataFrame:
+def packed_files(spark: SparkSession, location: str, table: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[table]).parquet(location)
 
 
-def _loose_files(spark: SparkSession, location: str, **details: Column) -> DataFrame:
-    return spark.read.text(location, wholetext=True, recursiveFileLookup=True).select(
-        F.xxhash64("_metadata.file_path").alias("file_id"),
+def loose_file_id() -> Column:
+    return F.xxhash64("_metadata.file_path").alias("file_id")
+
+
+def _loose_files(
+    spark: SparkSession, location: str, whole: bool = True, **details: Column
+) -> DataFrame:
+    return spark.read.text(location, wholetext=whole, recursiveFileLookup=True).select(
+        loose_file_id(),
         F.col("_metadata.file_path").alias("path"),
         *(detail.alias(name) for name, detail in details.items()),
         F.col("value").alias("body"),
@@ -65,4 +75,4 @@ def _loose_files(spark: SparkSession, location: str, **details: Column) -> DataF
 
 
 def _modified_at() -> Column:
-    return F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+    return utc_wall_clock(F.col("_metadata.file_modification_time"))

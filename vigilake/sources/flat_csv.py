@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from vigilake.functions.delimited import format_flag, parse_flag, parse_port
 from vigilake.functions.times import format_plain_time, parse_plain_time
 from vigilake.schemas import LOG_COLUMNS, RESOURCE_COLUMNS
+from vigilake.sources.folders import replaceable
 
 LOG_HEADER = ("timestamp", "user", "ip_address", "action", "resource_id", "status")
 
@@ -49,7 +50,7 @@ def decode_resources(text: DataFrame) -> DataFrame:
 def _write(text: DataFrame, path: str) -> int:
     written = Observation()
     text.observe(written, F.count("*").alias("rows")).write.csv(
-        path,
+        replaceable(text.sparkSession, path),
         mode="overwrite",
         header=True,
         escape='"',

@@ -1,7 +1,12 @@
 """Looking into folders on any file system that Spark can read."""
 
+import re
+
 from pyspark.sql import SparkSession
 
+# What Spark leaves in the folder of a table or of a model.
+_OUTPUT_ENTRY = re.compile(r"part-\d{5}.*|_.*|\..*\.crc|event_date=.*|data|metadata")
+
 
 def exists(spark: SparkSession, location: str) -> bool:
     file_system, path = _resolve(spark, location)
@@ -15,10 +20,29 @@ def is_file(spark: SparkSession, location: str) -> bool:
 
 def entries(spark: SparkSession, folder: str) -> list[str]:
     """The names in `folder`; none if it does not exist."""
+    return [status.getPath().getName() for status in _listing(spark, folder)]
+
+
+def count_entries(spark: SparkSession, folder: str) -> int:
+    """The number of `entries`, without fetching each of them from the JVM."""
+    return len(_listing(spark, folder))
+
+
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files under `folder`."""
     file_system, path = _resolve(spark, folder)
-    if not file_system.exists(path):
-        return []
-    return [status.getPath().getName() for status in file_system.listStatus(path)]
+    return file_system.getContentSummary(path).getLength()
+
+
+def replaceable(spark: SparkSession, location: str) -> str:
+    """Return `location` if it is free or holds only an earlier output, and fail otherwise.
+
+    Spark's overwrite mode empties whatever it is pointed at, so every output passes this check.
+    """
+    foreign = [name for name in entries(spark, location) if not _OUTPUT_ENTRY.fullmatch(name)]
+    if foreign:
+        raise FileExistsError(f"Not replacing {location}: {foreign[0]} is no output of a job.")
+    return location
 
 
 def touch(spark: SparkSession, location: str) -> None:
@@ -27,6 +51,11 @@ def touch(spark: SparkSession, location: str) -> None:
     file_system.createNewFile(path)
 
 
+def _listing(spark: SparkSession, folder: str):
+    file_system, path = _resolve(spark, folder)
+    return file_system.listStatus(path) if file_system.exists(path) else []
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

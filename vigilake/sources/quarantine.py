@@ -5,6 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from vigilake.sources.tables import write_table
+
 
 @dataclass(frozen=True)
 class Quarantine:
@@ -18,7 +20,7 @@ class Quarantine:
         partition = "" if self.batch_id is None else f"/batch={self.batch_id}"
         written = Observation()
         counted = rows.observe(written, F.count("*").alias("rows"))
-        counted.write.parquet(f"{self.path}/{kind}{partition}", mode="overwrite")
+        write_table(counted, f"{self.path}/{kind}{partition}")
         return written.get["rows"]
 
 

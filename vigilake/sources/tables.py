@@ -1,9 +1,10 @@
-"""Parquet tables."""
+"""Reading the input tables, and storing results as Parquet or text."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vigilake import schemas
 from vigilake.functions.calls import event_date
+from vigilake.sources.folders import replaceable
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -25,7 +26,7 @@ def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Store `rows` in place of the table at `path` and return the stored table."""
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.parquet(replaceable(rows.sparkSession, path), mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -39,6 +40,11 @@ def write_table_by_date(rows: DataFrame, path: str) -> DataFrame:
         dated.hint("rebalance", "event_date")
         .write.partitionBy("event_date")
         .option("partitionOverwriteMode", "static")
-        .parquet(path, mode="overwrite")
+        .parquet(replaceable(rows.sparkSession, path), mode="overwrite")
     )
     return rows.sparkSession.read.schema(dated.schema).parquet(path).drop("event_date")
+
+
+def write_text(lines: DataFrame, path: str) -> None:
+    """Store a frame of one text column in place of the text folder at `path`."""
+    lines.write.mode("overwrite").text(replaceable(lines.sparkSession, path))

@@ -11,7 +11,7 @@ from vigilake.functions.calls import event_date, known
 from vigilake.functions.times import DAY, MINUTE, seconds, slice_number
 from vigilake.operators.joins import having_keys
 from vigilake.sources.batch_tables import DatedTable
-from vigilake.workspace import Checkpoint, checkpoint
+from vigilake.workspace import Checkpoint, Measured, checkpoint
 
 
 class Evidence:
@@ -38,7 +38,7 @@ class Evidence:
         earlier = self._events.read_dates(self._around(arrived.metrics["dates"]), before=batch_id)
         nearby = having_keys(
             earlier.withColumn("_slice", slice_number(time, width)),
-            Checkpoint(slices, 2 * arrived.size),
+            Measured(slices, 2 * arrived.size),
         )
         return arrived, nearby.drop("_slice")
 

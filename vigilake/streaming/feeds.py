@@ -59,12 +59,13 @@ class FailureMonitor(BatchJob):
         out: str,
         window_seconds: int = 5 * MINUTE,
         late_after_seconds: int = LATE_AFTER_SECONDS,
+        redelivery_days: int | None = None,
     ) -> None:
         counts = "window_start timestamp_ntz, calls bigint, failures bigint, failed_logins bigint"
         events = f"event_id string, delivered_at timestamp_ntz, {schemas.ACCESS_LOG}"
         self.table = KeyedTable(spark, f"{out}/counts", counts, ["window_start"])
         self.set_aside = BatchTable(spark, f"{out}/set_aside", events)
-        self._ledger = DeliveryLedger(spark, f"{out}/delivered_ids")
+        self._ledger = DeliveryLedger(spark, f"{out}/delivered_ids", redelivery_days)
         self._window = window_seconds
         self._late_after = late_after_seconds
 
@@ -106,8 +107,8 @@ class SessionFeed(BatchJob):
         gap_seconds: int = sessions.GAP_SECONDS,
         least_calls: int = sessions.BUSY_CALLS,
     ) -> None:
-        key = ["user_name", "session_start"]
-        self.table = KeyedTable(spark, f"{out}/sessions", sessions.SESSIONS, key)
+        schema = f"{sessions.SESSIONS}, end_date date"
+        self.table = KeyedTable(spark, f"{out}/sessions", schema, ["user_name", "session_start"])
         self._gap = gap_seconds
         self._least_calls = least_calls
 
@@ -116,20 +117,21 @@ class SessionFeed(BatchJob):
         return usable.select("user_name", "event_time", "status")
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        horizon = (F.min("session_start") - seconds(self._gap)).cast("string")
+        horizon = (F.min("session_start") - seconds(self._gap)).cast("date")
         pieces = checkpoint(sessions.pieces(batch, self._gap), horizon=horizon)
         # A stored session's end only moves forward, so this never hides just its latest version.
-        in_reach = F.col("session_end") > F.lit(pieces.metrics["horizon"]).cast("timestamp_ntz")
+        in_reach = F.col("end_date") >= pieces.metrics["horizon"]
         users = pieces.select("user_name")
         stored = self.table.read(batch_id, lambda rows: having_keys(rows.where(in_reach), users))
         parts = pieces.frame.withColumn("is_new", F.lit(True)).unionByName(
-            stored.withColumn("is_new", F.lit(False))
+            stored.withColumn("is_new", F.lit(False)), allowMissingColumns=True
         )
         grown = F.bool_or("is_new").over(Window.partitionBy("user_name", "chain"))
         changed = materialize(
             sessions.chain(parts, self._gap).withColumn("grown", grown).where("grown")
         )
-        self.table.upsert(batch_id, sessions.fold(changed), remove=changed.where(~F.col("is_new")))
+        merged = sessions.fold(changed).withColumn("end_date", F.col("session_end").cast("date"))
+        self.table.upsert(batch_id, merged, remove=changed.where(~F.col("is_new")))
 
     def result(self) -> DataFrame:
-        return self.table.read().where(F.col("calls") >= self._least_calls)
+        return self.table.read().where(F.col("calls") >= self._least_calls).drop("end_date")

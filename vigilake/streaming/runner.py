@@ -1,5 +1,7 @@
 """Running a batch job as a Structured Streaming query."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -45,10 +47,12 @@ def replay(
     rows = spark.read.schema(schema).parquet(table)
     files = len(rows.inputFiles())
     if files < batches:
-        inbox = BatchTable(spark, f"{out}/inbox", schema)
-        inbox.append(0, rows.repartitionByRange(batches, "_metadata.row_index"))
-        table, files = inbox.path, batches
-    stream = read_inbox(spark, table, schema, maxFilesPerTrigger=str(files // batches))
+        rows_per_file = math.ceil(rows.count() / (2 * batches))
+        inbox = BatchTable(spark, f"{out}/inbox", schema, maxRecordsPerFile=str(rows_per_file))
+        inbox.append(0, rows)
+        table, files = inbox.path, len(inbox.read().inputFiles())
+    per_batch = max(min(math.ceil(files / batches), (files - 1) // max(batches - 1, 1)), 1)
+    stream = read_inbox(spark, table, schema, maxFilesPerTrigger=str(per_batch))
     follow(job, stream, f"{out}/progress").awaitTermination()
     return job.result()
 

@@ -3,14 +3,14 @@
 import tempfile
 import uuid
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
-_WORD_BYTES = 8
+_BYTES_PER_VALUE = 16
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -33,44 +33,50 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 @dataclass(frozen=True)
-class Checkpoint:
-    """A stored frame, the bytes that its rows take uncompressed, and any further measurements."""
+class Measured:
+    """A frame whose rows are known to take at most `size` bytes uncompressed."""
 
     frame: DataFrame
     size: int
-    metrics: Mapping[str, Any] = field(default_factory=dict)
 
-    def select(self, *columns: Column | str) -> "Checkpoint":
-        """Some of the columns, for which `size` remains an upper bound."""
-        return Checkpoint(self.frame.select(*columns), self.size)
+
+@dataclass(frozen=True)
+class Checkpoint(Measured):
+    """A stored frame with the bytes of each column and any further measurements."""
+
+    column_sizes: Mapping[str, int]
+    metrics: Mapping[str, Any]
+
+    def select(self, *names: str, **renamed: str) -> "Checkpoint":
+        """Some of the columns; `new="old"` also renames one."""
+        sources = {**{name: name for name in names}, **renamed}
+        sizes = {name: self.column_sizes[source] for name, source in sources.items()}
+        frame = self.frame.select(*sources.values()).toDF(*sources)
+        return Checkpoint(frame, sum(sizes.values()), sizes, self.metrics)
 
     def where(self, condition: Column | str) -> "Checkpoint":
-        """Some of the rows, for which `size` remains an upper bound."""
-        return Checkpoint(self.frame.where(condition), self.size)
+        """Some of the rows, for which the sizes remain upper bounds."""
+        return replace(self, frame=self.frame.where(condition))
 
 
-def row_bytes(frame: DataFrame) -> Column:
-    """The uncompressed size of each row of `frame`."""
-    size = F.lit(_WORD_BYTES * (len(frame.columns) + 1)).cast("long")
-    for column in frame.schema:
-        if isinstance(column.dataType, (StringType, BinaryType)):
-            size += F.zeroifnull(F.octet_length(column.name))
-        elif isinstance(column.dataType, (ArrayType, MapType, StructType)):
-            size += F.zeroifnull(F.octet_length(F.to_json(column.name)))
-    return size
+def value_bytes(column: StructField) -> Column:
+    """The memory that each value of `column` takes, with a share of its row's overhead."""
+    if isinstance(column.dataType, (StringType, BinaryType)):
+        return F.zeroifnull(F.octet_length(column.name)) + _BYTES_PER_VALUE
+    if isinstance(column.dataType, (ArrayType, MapType, StructType)):
+        return F.zeroifnull(F.octet_length(F.to_json(column.name))) + _BYTES_PER_VALUE
+    return F.lit(_BYTES_PER_VALUE)
 
 
 def checkpoint(frame: DataFrame, **metrics: Column) -> Checkpoint:
     """Compute `frame` once into the shared folder, taking the aggregates `metrics` on the way."""
-    shared_dir(frame.sparkSession)
     observation = Observation()
-    stored = frame.observe(
-        observation,
-        F.sum(row_bytes(frame)).alias("_size"),
-        *(metric.alias(name) for name, metric in metrics.items()),
-    ).checkpoint()
+    sizes = {f"_bytes_{column.name}": F.sum(value_bytes(column)) for column in frame.schema}
+    aggregates = [aggregate.alias(name) for name, aggregate in {**sizes, **metrics}.items()]
+    stored = materialize(frame.observe(observation, *aggregates))
     measured = observation.get
-    return Checkpoint(stored, measured.pop("_size") or 0, measured)
+    column_sizes = {name: measured.pop(f"_bytes_{name}") or 0 for name in frame.columns}
+    return Checkpoint(stored, sum(column_sizes.values()), column_sizes, measured)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
