@@ -88,8 +88,8 @@ def test_ssh_hops_stay_within_networks_and_pool_listings():
     ]
 
 
-@pytest.mark.parametrize("many_networks", [0, 1])
-def test_ids_in_many_networks_reach_the_same_machines(many_networks):
+@pytest.mark.parametrize("many", [0, 1])
+def test_ids_in_many_reach_the_same_machines(many):
     draw = random.Random(4)
     items = [machine("m0", permission(), vpc="v0", address="10.0.0.1")] + [
         machine(
@@ -102,7 +102,7 @@ def test_ids_in_many_networks_reach_the_same_machines(many_networks):
     ]
     tables = duckdb.connect()
     tables.register("ec2_instances", arrow_table(items, schemas.TABLES["ec2_instances"]))
-    reached = lateral.ssh_reach(machines(*items), many_networks)
+    reached = lateral.ssh_reach(machines(*items), many)
     assert_matches(reached, tables.sql(SSH_REACH))
     assert reached.where("hops > 2").count() > 0
 

@@ -4,6 +4,7 @@ _LISTED = """(
     SELECT *, coalesce(resource_id, 'unknown') AS id, coalesce(resource_type, 'unknown') AS type
     FROM resource_rows)"""
 
+# The report's fixed wording is spelled out again here, so that the tests check it too.
 PUBLIC_STORAGE = f"""
 SELECT 'HIGH' AS severity, 'Public Storage' AS rule, id AS resource_id,
     'S3 bucket ' || id || ' has public access enabled. '

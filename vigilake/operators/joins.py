@@ -4,11 +4,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from vigilake.workspace import Measured, checkpoint
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
+# Salts are hashed to partitions, so smaller pieces even out better.
+_SALTS_PER_SHARE = 4
+
 
 def lookup(
     rows: DataFrame, table: DataFrame | Measured, on: Sequence[str], how: str = "inner"
@@ -48,19 +52,21 @@ def salted_join(
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Counting by hash treats null like any other key. A collision only spreads one key more.
-    key_hash = F.xxhash64(*on).alias("_key_hash")
+    keys = [F.col(key).cast(rows.schema[key].dataType) for key in on]
+    key_hash = F.xxhash64(*keys).alias("_key_hash")
     counts = checkpoint(rows.groupBy(key_hash).count(), rows=F.sum("count"))
     fair_share = max((counts.metrics["rows"] or 0) / partitions, 1)
     hot_keys = counts.frame.where(F.col("count") > fair_share).select(
-        "_key_hash", F.ceil(F.col("count") * 4 / fair_share).alias("_ways")
+        "_key_hash", F.ceil(F.col("count") * _SALTS_PER_SHARE / fair_share).alias("_ways")
     )
 
     def with_ways(side: DataFrame) -> DataFrame:
         return side.select("*", key_hash).join(F.broadcast(hot_keys), "_key_hash", "left")
 
     ways = F.coalesce("_ways", F.lit(1))
+    content = [column.name for column in rows.schema if isinstance(column.dataType, AtomicType)]
     # The partition id spreads identical rows, and a retried task draws the same salts again.
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), ways)
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *content), ways)
     salted = with_ways(rows).select(*rows.columns, salt.alias("_salt"))
     copied = with_ways(table).select(
         *table.columns, F.explode(F.sequence(F.lit(0), ways - 1)).alias("_salt")

@@ -21,6 +21,8 @@ class BatchJob(ABC):
     """
 
     table: BatchTable
+    # For a job that aggregates in `prepare`: how many partitions a stream's state needs.
+    state_partitions: int | None = None
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         """Narrow the input row by row. A stream does this first, so that it reaches the scan."""

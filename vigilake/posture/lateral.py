@@ -1,8 +1,8 @@
 """How far an intruder could get by SSH hops. All listings of one machine count together.
 
-Machines are never paired, since a network that admits itself would pair them all. The address
-ranges of a network are nodes too: a machine leads to the ranges that hold its address, and a
-range to the machines that admit it.
+Machines are never paired, since a network that admits itself would pair them all. The search
+runs over address ranges instead, of which there are far fewer: one range leads to another if a
+machine admits the first and lies in the second. The internet is the range where it starts.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -24,65 +24,83 @@ from vigilake.operators.joins import having_keys, lookup
 from vigilake.posture.network import admits_ssh, machine_rows, openings
 from vigilake.workspace import Checkpoint, checkpoint
 
-# An id in more networks than this is not copied into each of them; see `_networks`.
-MANY_NETWORKS = 16
+# A faulty export can repeat one id everywhere. An id in more networks or ranges than this is
+# routed through nodes of its own, so that its rows add up instead of multiplying.
+MANY = 32
 
+_ID = ["resource_id"]
+_INTERNET = "internet"
 
-def ssh_reach(instances: DataFrame, many_networks: int = MANY_NETWORKS) -> DataFrame:
+
+def ssh_reach(instances: DataFrame, many: int = MANY) -> DataFrame:
     """Every raw machine that SSH can reach from the internet, with the fewest `hops`."""
     cidr = F.col("cidr")
     doors = checkpoint(
         openings(instances)
         .where(admits_ssh())
-        .select("resource_id", cidr, cidr_block(cidr).alias("block"))
-        .where(known("block")),
-        lengths=F.collect_set(prefix_length(cidr)),
+        .select("resource_id", cidr, cidr_block(cidr).alias("block")),
+        lengths=F.collect_set(F.when(known("block"), prefix_length(cidr))),
     )
-    homes = (
-        machine_rows(instances, "PrivateIpAddress")
-        .withColumn("address", address_number(F.col("PrivateIpAddress")))
-        .withColumn("length", F.explode(F.lit(list(doors.metrics["lengths"])).cast("array<int>")))
-        .select("resource_id", block_number(F.col("address"), F.col("length")).alias("block"))
-    )
-    sends_on, listens_on = _networks(instances, many_networks)
-    machine, address_range = fill("machine {resource_id}"), fill("{block} {network}")
-    inward = checkpoint(_edges(doors.frame, listens_on, address_range, machine, hops=1))
-    outward = having_keys(
-        _edges(homes, sends_on, machine, address_range, hops=0),
-        inward.select(target="source"),
+    machines = (
+        machine_rows(instances)
+        .groupBy("resource_id")
+        .agg(
+            any_true(F.col("public_access")).alias("is_public"),
+            any_true(OVERPRIVILEGED_ROLE.broken()).alias("is_admin"),
+        )
     )
+    open_to_all = doors.frame.where(cidr == WHOLE_INTERNET).select(_ID).distinct()
+    entries = machines.where("is_public").join(open_to_all, _ID)
 
-    machines = machine_rows(instances).groupBy("resource_id").agg(
-        any_true(F.col("public_access")).alias("is_public"),
-        any_true(OVERPRIVILEGED_ROLE.broken()).alias("is_admin"),
-    )
-    open_to_all = doors.frame.where(cidr == WHOLE_INTERNET).select("resource_id").distinct()
-    entries = machines.where("is_public").join(open_to_all, "resource_id")
-    reached = least_labels(
-        entries.select(machine.alias("node"), F.lit(0).alias("label")),
-        inward.frame.union(outward).distinct(),
-        lambda hops: hops + F.col("hops"),
+    sends_on, listens_on = _networks(instances, many)
+    admits = checkpoint(
+        _ranges(doors.frame, listens_on).union(entries.select(*_ID, F.lit(_INTERNET)))
     )
+    homes = _ranges(_address_blocks(instances, doors.metrics["lengths"]), sends_on)
+    lies_in = checkpoint(having_keys(homes, admits.select("node")).distinct())
+
+    start = instances.sparkSession.range(1).select(F.lit(_INTERNET), F.lit(0)).toDF("node", "label")
+    steps = _steps(admits.frame, lies_in.frame, many)
+    reached = least_labels(start, steps, lambda hops: hops + F.col("hops"))
+    hops = lookup(admits.frame, reached, ["node"]).groupBy(_ID).agg(F.min("label").alias("hops"))
+    return hops.join(machines.drop("is_public"), _ID)
+
+
+def _address_blocks(instances: DataFrame, lengths: list[int]) -> DataFrame:
+    """The `block` of each of these prefix lengths that holds a machine's private address."""
     return (
-        machines.withColumn("node", machine)
-        .join(reached, "node")
-        .select("resource_id", F.col("label").alias("hops"), "is_admin")
+        machine_rows(instances, "PrivateIpAddress")
+        .withColumn("address", address_number(F.col("PrivateIpAddress")))
+        .withColumn("length", F.explode(F.lit(lengths).cast("array<int>")))
+        .select("resource_id", block_number(F.col("address"), F.col("length")).alias("block"))
     )
 
 
-def _edges(
-    blocks: DataFrame, networks: Checkpoint, source: Column, target: Column, hops: int
-) -> DataFrame:
-    placed = lookup(blocks, networks, ["resource_id"])
-    return placed.select(source.alias("source"), target.alias("target"), F.lit(hops).alias("hops"))
+def _ranges(blocks: DataFrame, networks: Checkpoint) -> DataFrame:
+    """Each machine's blocks within each of its networks, named by `node`."""
+    placed = lookup(blocks.where(known("block")), networks, _ID)
+    return placed.select("resource_id", fill("{block} {network}").alias("node"))
+
+
+def _steps(admits: DataFrame, lies_in: DataFrame, many: int) -> DataFrame:
+    """The edges from each range that a machine admits to each that it lies in."""
+    relays = _ids_with_more_rows(lies_in, many).select("*", _own_name("via").alias("relay"))
+    exits = lookup(lies_in, relays, _ID, "left")
+    onward = exits.select("resource_id", F.coalesce("relay", "node").alias("target")).distinct()
+    return (
+        lookup(admits, onward, _ID)
+        .select("node", "target", F.lit(1))
+        .union(exits.where(known("relay")).select("relay", "node", F.lit(0)))
+        .toDF("source", "target", "hops")
+        .distinct()
+    )
 
 
 def _networks(instances: DataFrame, many: int) -> tuple[Checkpoint, Checkpoint]:
     """The `network`s on which each machine sends, and those on which it listens.
 
-    Normally both are its private networks. An id that a faulty export repeats everywhere would
-    multiply all its addresses by all networks. It gets two networks of its own instead, `from` and
-    `to` it, which every machine that shares a private network with it joins.
+    Normally both are its private networks. An id in many of them gets two of its own instead,
+    `from` and `to` it, which every machine that shares a private network with it joins.
     """
     placed = checkpoint(
         machine_rows(instances, "VpcId")
@@ -90,18 +108,25 @@ def _networks(instances: DataFrame, many: int) -> tuple[Checkpoint, Checkpoint]:
         .select("resource_id", fill("in {VpcId}").alias("network"))
         .distinct()
     )
-    hubs = checkpoint(placed.frame.groupBy("resource_id").count().where(F.col("count") > many))
+    hubs = checkpoint(_ids_with_more_rows(placed.frame, many))
     if not hubs.size:
         return placed, placed
-    hub_ids = hubs.select("resource_id")
-    ordinary = lookup(placed.frame, hub_ids, ["resource_id"], "anti")
-    hub_networks = having_keys(placed.frame, hub_ids).toDF("hub", "network")
-    neighbours = lookup(placed.frame, hub_networks, ["network"]).select("resource_id", "hub")
-
-    def side(as_hub: str, as_neighbour: str) -> Checkpoint:
-        return checkpoint(
-            ordinary.union(hubs.frame.select("resource_id", fill(as_hub + " {resource_id}")))
-            .union(neighbours.distinct().select("resource_id", fill(as_neighbour + " {hub}")))
-        )
+    ordinary = lookup(placed.frame, hubs, _ID, "anti")
+    neighbours = lookup(
+        placed.frame.toDF("neighbour", "network"), having_keys(placed.frame, hubs), ["network"]
+    )
+
+    def side(of_hub: str, of_neighbour: str) -> Checkpoint:
+        own = hubs.frame.select("resource_id", _own_name(of_hub))
+        joined = neighbours.select("neighbour", _own_name(of_neighbour)).distinct()
+        return checkpoint(ordinary.union(own).union(joined))
 
     return side("from", "to"), side("to", "from")
+
+
+def _ids_with_more_rows(rows: DataFrame, many: int) -> DataFrame:
+    return rows.groupBy(_ID).count().where(F.col("count") > many).select(_ID)
+
+
+def _own_name(kind: str) -> Column:
+    return fill(kind + " {resource_id}")

@@ -68,10 +68,10 @@ class BatchTable:
         rows.write.options(**self._write_options).parquet(self._folder(batch_id), mode="overwrite")
 
     def _scan(self, batches: Sequence[int], paths: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(self._schema)
         if not batches or not paths:
-            return reader.parquet().where(F.lit(False))
-        stored = reader.option("basePath", self.path).parquet(*paths)
+            no_rows = F.array().cast(f"array<struct<{self._schema}>>")
+            return self.spark.range(1).select(F.inline(no_rows)).where("false")
+        stored = self.spark.read.schema(self._schema).option("basePath", self.path).parquet(*paths)
         return stored.where(f"batch IN ({', '.join(map(str, batches))})")
 
 

@@ -104,9 +104,11 @@ class SuspiciousIpWatch(BatchJob):
 class AdminOveruseWatch(BatchJob):
     """Keeps one finding per busy date. It runs only on a stream, whose state holds the counts.
 
-    That state is one number per calendar date, so it needs no watermark.
+    That state is one number per calendar date, so it needs no watermark and few partitions.
     """
 
+    state_partitions = 4
+
     def __init__(
         self, spark: SparkSession, out: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
     ) -> None:

@@ -8,6 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 from vigilake.plans.batches import DEFAULT_BATCHES, BatchJob, split
 from vigilake.sources.batch_tables import BatchTable
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def read_inbox(spark: SparkSession, folder: str, schema: str, **options: str) -> DataFrame:
     """A stream of the Parquet files that appear anywhere under `folder`."""
@@ -25,14 +27,23 @@ def follow(
     must therefore stay with the job's tables.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
+    writer = (
         job.prepare(stream)
         .writeStream.outputMode("update")
         .foreachBatch(job.apply)
         .option("checkpointLocation", progress)
         .trigger(**trigger)
-        .start()
     )
+    if job.state_partitions is None:
+        return writer.start()
+    # A query copies the session's settings as it starts, and keeps one state store per partition.
+    conf = stream.sparkSession.conf
+    usual = conf.get(_SHUFFLE_PARTITIONS)
+    conf.set(_SHUFFLE_PARTITIONS, job.state_partitions)
+    try:
+        return writer.start()
+    finally:
+        conf.set(_SHUFFLE_PARTITIONS, usual)
 
 
 def replay(
