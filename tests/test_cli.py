@@ -83,6 +83,12 @@ def test_the_dashboard_filters_and_a_missing_report_ends_the_run(out, capsys):
         main(["dashboard", "--report", str(out / "absent")])
 
 
+def test_a_missing_input_is_named(tmp_path):
+    absent = str(tmp_path / "absent")
+    with pytest.raises(SystemExit, match="no input at .*absent"):
+        main(["parse", "--logs", absent, "--inventory", absent, "--out", str(tmp_path)])
+
+
 def test_a_report_is_exported_as_one_document(out):
     main(["export", "--report", str(out / "report"), "--out", str(out)])
     assert len(json.loads(read_text(out / "report_document"))["findings"]) == 9

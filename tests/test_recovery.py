@@ -27,7 +27,7 @@ from vigilake.schemas import ACCESS_LOG
 from vigilake.sources import folders
 from vigilake.streaming import alerts, feeds, rules
 from vigilake.streaming import queries as streaming
-from vigilake.streaming.runner import replay
+from vigilake.streaming.runner import follow, read_inbox, replay
 
 # Each job with the table after whose files, but before whose marker, it is stopped in batch 1.
 STOPS = {
@@ -170,3 +170,10 @@ def test_a_table_of_many_files_is_streamed_in_place(spark, tmp_path):
     job = rules.AdminOveruseWatch(spark, out)
     assert column(replay(job, table, ACCESS_LOG, out), "calls") == [60]
     assert job.table.batches() == [0, 1, 2] and not (tmp_path / "out" / "inbox").exists()
+
+
+def test_a_stream_does_not_start_anew_on_stored_batches(spark, tmp_path):
+    job = feeds.SessionFeed(spark, str(tmp_path / "out"))
+    job.apply(job.prepare(log(call(0))), 0)
+    with pytest.raises(FileNotFoundError, match="progress"):
+        follow(job, read_inbox(spark, str(tmp_path), ACCESS_LOG), str(tmp_path / "lost"))

@@ -4,6 +4,7 @@ import json
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import column, frame, read_text, rows
 from vigilake.detection.catalog import RULES
@@ -67,6 +68,15 @@ def test_the_exported_parts_join_into_a_readable_document(spark, tmp_path, conte
     assert rows(reopened.summary) == rows(stored.summary)
 
 
+def test_a_failed_rewrite_leaves_no_stale_summary(spark, findings, tmp_path):
+    store_report(findings, str(tmp_path))
+    failing = findings.repartition(2).withColumn("reason", F.raise_error("rule").cast("string"))
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        store_report(failing, str(tmp_path))
+    with pytest.raises(FileNotFoundError):
+        read_report(spark, str(tmp_path))
+
+
 def test_a_missing_report_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="Run the audit first"):
         read_report(spark, str(tmp_path / "absent"))

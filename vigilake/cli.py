@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields
 from importlib import import_module
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from vigilake.detection.catalog import Thresholds
@@ -30,6 +31,14 @@ _QUERY_PACKAGES = (
     "streaming",
 )
 
+_THRESHOLD_HELP = {
+    "failures": "failed calls that make a brute-force burst",
+    "failure_minutes": "the window in which they are counted",
+    "addresses": "login addresses that make a user suspicious",
+    "address_minutes": "the window in which they are counted",
+    "admin_calls": "calls on one date that make the admin account overused",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
@@ -39,6 +48,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options.run(build_session(), options)
     except (FileExistsError, FileNotFoundError) as error:
         raise SystemExit(str(error)) from None
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise SystemExit(f"There is no input at {error.getMessageParameters()['path']}.") from None
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -123,8 +136,13 @@ def _parser() -> argparse.ArgumentParser:
     rules = argparse.ArgumentParser(add_help=False)
     rules.add_argument("--guide", help="a Parquet rule guide to use instead of the built-in one")
     for field in fields(Thresholds):
-        flag = "--" + field.name.replace("_", "-")
-        rules.add_argument(flag, type=_positive, default=field.default, help="default: %(default)s")
+        rules.add_argument(
+            "--" + field.name.replace("_", "-"),
+            type=_positive,
+            default=field.default,
+            metavar="N",
+            help=f"{_THRESHOLD_HELP[field.name]}; default: %(default)s",
+        )
 
     def command(name: str, run: Callable, *shared: argparse.ArgumentParser):
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=shared)

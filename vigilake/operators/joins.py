@@ -10,6 +10,7 @@ from vigilake.workspace import Measured, checkpoint
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
+_BUCKETS_PER_PARTITION = 32
 # Salts are hashed to partitions, so smaller pieces even out better.
 _SALTS_PER_SHARE = 4
 
@@ -46,22 +47,21 @@ def salted_join(
 ) -> DataFrame:
     """A shuffle join that spreads each hot key of `rows` over as many tasks as it can fill.
 
-    A key is hot if it has more than one partition's fair share of the rows. There are therefore
-    fewer hot keys than partitions, which bounds their broadcast, and only their rows of `table`
-    are copied. `rows` is read twice, the first time for its keys alone.
+    A first pass over the keys of `rows` counts them in hash buckets. A bucket is hot if it has
+    more than one partition's fair share, so there are fewer hot buckets than partitions, which
+    bounds their broadcast. Only the rows of `table` in those buckets are copied.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Counting by hash treats null like any other key. A collision only spreads one key more.
     keys = [F.col(key).cast(rows.schema[key].dataType) for key in on]
-    key_hash = F.xxhash64(*keys).alias("_key_hash")
-    counts = checkpoint(rows.groupBy(key_hash).count(), rows=F.sum("count"))
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(partitions * _BUCKETS_PER_PARTITION)).alias("_bucket")
+    counts = checkpoint(rows.groupBy(bucket).count(), rows=F.sum("count"))
     fair_share = max((counts.metrics["rows"] or 0) / partitions, 1)
-    hot_keys = counts.frame.where(F.col("count") > fair_share).select(
-        "_key_hash", F.ceil(F.col("count") * _SALTS_PER_SHARE / fair_share).alias("_ways")
+    hot_buckets = counts.frame.where(F.col("count") > fair_share).select(
+        "_bucket", F.ceil(F.col("count") * _SALTS_PER_SHARE / fair_share).alias("_ways")
     )
 
     def with_ways(side: DataFrame) -> DataFrame:
-        return side.select("*", key_hash).join(F.broadcast(hot_keys), "_key_hash", "left")
+        return side.select("*", bucket).join(F.broadcast(hot_buckets), "_bucket", "left")
 
     ways = F.coalesce("_ways", F.lit(1))
     content = [column.name for column in rows.schema if isinstance(column.dataType, AtomicType)]

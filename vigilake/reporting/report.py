@@ -32,11 +32,14 @@ class Report:
 def store_report(findings: DataFrame, path: str) -> Report:
     """Store `findings` in place of the report at `path` and return the stored report.
 
-    The summary is counted while the findings are written, so it describes exactly those rows.
+    The summary is counted while the findings are written, so it describes exactly those rows. An
+    earlier summary is emptied first: a run that is cut short leaves no report, not a mixed one.
     """
     spark = findings.sparkSession
     findings_path = folders.replaceable(spark, f"{path}/findings")
     summary_path = folders.replaceable(spark, f"{path}/summary")
+    if _has_summary(spark, path):
+        spark.range(0).write.json(summary_path, mode="overwrite")
     written = Observation()
     ordered = sort_evenly(findings.select(*schemas.FINDING_COLUMNS), report_order())
     ordered.observe(written, *summary_counts()).write.json(findings_path, mode="overwrite")
@@ -55,7 +58,7 @@ def read_report(spark: SparkSession, path: str) -> Report:
     if folders.is_file(spark, path):
         head = spark.read.json(path, schemas.REPORT_DOCUMENT, multiLine=True, mode="FAILFAST")
         findings = head.select(F.inline("findings"))
-    elif folders.exists(spark, f"{path}/summary"):
+    elif _has_summary(spark, path):
         head = spark.read.json(f"{path}/summary", schemas.REPORT_SUMMARY, mode="FAILFAST")
         findings = spark.read.json(f"{path}/findings", schemas.FINDINGS, mode="FAILFAST")
     else:
@@ -97,3 +100,7 @@ def recount(report: Report) -> DataFrame:
         *(F.max(name).alias(name.lower()) for name in report.summary.columns),
         F.count("finding").alias("stored_findings"),
     )
+
+
+def _has_summary(spark: SparkSession, path: str) -> bool:
+    return folders.exists(spark, f"{path}/summary") and folders.size(spark, f"{path}/summary") > 0

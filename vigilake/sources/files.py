@@ -2,7 +2,7 @@
 
 A location that ends in `.parquet` already is such a table, which is the efficient way to keep
 millions of small files. Any other location is a file, a folder or a glob of the files themselves,
-plain or compressed.
+plain or compressed; Spark passes over those of zero bytes.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

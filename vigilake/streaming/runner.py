@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from vigilake.plans.batches import DEFAULT_BATCHES, BatchJob, split
+from vigilake.sources import folders
 from vigilake.sources.batch_tables import BatchTable
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -26,6 +27,11 @@ def follow(
     what is there and ends. It resumes from the folder `progress`, which numbers the batches and
     must therefore stay with the job's tables.
     """
+    if job.table.batches() and not folders.exists(job.table.spark, progress):
+        raise FileNotFoundError(
+            f"{job.table.path} holds batches, but their progress is not at {progress}. "
+            "Starting anew would take new rows for batches that are done."
+        )
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = (
         job.prepare(stream)
@@ -62,7 +68,9 @@ def replay(
         inbox = BatchTable(spark, f"{out}/inbox", schema, maxRecordsPerFile=str(rows_per_file))
         inbox.append(0, rows)
         table, files = inbox.path, len(inbox.read().inputFiles())
-    per_batch = max(min(math.ceil(files / batches), (files - 1) // max(batches - 1, 1)), 1)
+    per_batch = math.ceil(files / batches)
+    if per_batch * (batches - 1) >= files:
+        per_batch = max(files // batches, 1)
     stream = read_inbox(spark, table, schema, maxFilesPerTrigger=str(per_batch))
     follow(job, stream, f"{out}/progress").awaitTermination()
     return job.result()
