@@ -35,12 +35,15 @@ def failure_episodes(log: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS
         .groupBy(*user, "chain")
         .agg(F.min("start").alias("started_at"), F.max("end").alias("ended_at"))
     )
+    tallies = failures.groupBy(*user, "ip_address", "event_time").agg(
+        F.count("*").alias("failures"), F.count_if(is_login()).alias("failed_logins")
+    )
     return (
-        timeline.within_spans(failures, episodes, user, "started_at", "ended_at")
+        timeline.within_spans(tallies, episodes, user, "started_at", "ended_at")
         .groupBy(*user, "started_at", "ended_at")
         .agg(
-            F.count("*").alias("failures"),
-            F.count_if(is_login()).alias("failed_logins"),
+            F.sum("failures").alias("failures"),
+            F.sum("failed_logins").alias("failed_logins"),
             F.count_distinct("ip_address").alias("addresses"),
         )
     )
@@ -88,7 +91,7 @@ def takeovers(log: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> Da
 
 def stuffing_sources(log: DataFrame, least_users: int = 5, window_minutes: int = 30) -> DataFrame:
     """Addresses that fail logins for many users in a short time, which per-user rules miss."""
-    attempts = (
+    attempts = materialize(
         logins(log).where(failed()).groupBy("ip_address", "user_name", "event_time").count()
     )
     peaks = (

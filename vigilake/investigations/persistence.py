@@ -62,7 +62,7 @@ def admin_grant_lifetimes(log: DataFrame) -> DataFrame:
     """
     grant = ["resource_id", "policy_arn"]
     is_admin_policy = F.col("policy_arn").isin(*ADMIN_POLICIES)
-    changes = materialize(
+    changes = (
         log.where(took_effect("AttachRolePolicy", "DetachRolePolicy") & is_admin_policy)
         .groupBy(*grant, "event_time", action_in("DetachRolePolicy").alias("revokes"))
         .agg(F.min("user_name").alias("user_name"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from vigilake.functions.logic import is_true
 from vigilake.functions.times import HOUR, MICROS_PER_SECOND, MINUTE, micros, seconds, slice_number
+from vigilake.workspace import materialize
 
 Fold = Callable[[str], Column]
 
@@ -105,14 +106,16 @@ def running(
 
     Rows are ordered by `event_time`, then by the columns `ties`. A total is a pair of `F.sum`,
     `F.min` or `F.max` and the column to fold. Every hour of a key is folded by itself, and
-    starts from one row that carries in the total of all hours before it.
+    starts from one row that carries in the total of all hours before it. Both steps read `rows`,
+    which is therefore stored first.
     """
 
     def folded(window: WindowSpec) -> dict[str, Column]:
         return {name: fold(name).over(_earlier(window)) for name, (fold, _) in totals.items()}
 
     terms = {name: term for name, (_, term) in totals.items()}
-    sliced = rows.withColumns({"_slice": slice_number(F.col("event_time"), HOUR), **terms})
+    hour = slice_number(F.col("event_time"), HOUR)
+    sliced = materialize(rows).withColumns({"_slice": hour, **terms})
     carried_in = (
         sliced.groupBy(*keys, "_slice")
         .agg(*(fold(name).alias(name) for name, (fold, _) in totals.items()))

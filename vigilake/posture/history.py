@@ -8,7 +8,7 @@ from vigilake.functions.logic import any_true
 from vigilake.operators.joins import thin_out
 from vigilake.operators.timeline import running
 from vigilake.schemas import SETTING_COLUMNS
-from vigilake.workspace import checkpoint, materialize
+from vigilake.workspace import checkpoint
 
 # The calls that can alter a security setting of the resource that they name.
 SETTING_ACTIONS = (
@@ -24,7 +24,7 @@ SETTING_ACTIONS = (
 def setting_changes(listings: DataFrame) -> DataFrame:
     """One row per security setting that differs from the resource's listing at `previous_at`."""
     resource = ["account_id", "resource_type", "resource_id"]
-    states = materialize(
+    states = (
         listings.where(names_resource())
         .groupBy(*resource, "file_id", F.col("collected_at").alias("event_time"))
         .agg(F.max_by(F.struct(*SETTING_COLUMNS), "position").alias("settings"))
@@ -65,7 +65,7 @@ def attribute_changes(changes: DataFrame, log: DataFrame) -> DataFrame:
     noticed = changes.withColumn("event_time", F.col("collected_at"))
     # Calls have no file and so come first: one at the snapshot's own instant still counts.
     merged = running(
-        materialize(noticed.unionByName(calls, allowMissingColumns=True)),
+        noticed.unionByName(calls, allowMissingColumns=True),
         ["resource_id"],
         ties=["file_id"],
         latest=(F.max, F.col("call")),
@@ -87,7 +87,7 @@ def calls_while_public(log: DataFrame, listings: DataFrame) -> DataFrame:
         .agg(any_true(F.col("public_access")).alias("is_public"))
     )
     usable = log.where(succeeded() & known("event_time") & names_resource())
-    calls = materialize(
+    calls = (
         thin_out(usable, states.where("is_public").select("resource_id"))
         .groupBy("resource_id", "event_time", "user_name")
         .count()
