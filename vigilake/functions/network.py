@@ -13,9 +13,7 @@ _PREFIX_LENGTH = r"(?:3[0-2]|[12]?\d)"
 
 def address_number(text: Column) -> Column:
     """A dotted IPv4 address as a number; null if it is malformed."""
-    octets = F.split(text, r"\.").cast("array<bigint>")
-    number = F.aggregate(octets, F.lit(0).cast("bigint"), lambda high, octet: high * 256 + octet)
-    return F.when(text.rlike(rf"\A{_ADDRESS}\z"), number)
+    return F.when(text.rlike(rf"\A{_ADDRESS}\z"), _dotted_value(text))
 
 
 def block_number(address: Column, length: Column) -> Column:
@@ -32,5 +30,13 @@ def prefix_length(cidr: Column) -> Column:
 
 def cidr_block(cidr: Column) -> Column:
     """The `block_number` of a range such as 10.1.0.0/16, ignoring host bits; null if malformed."""
-    block = block_number(address_number(F.substring_index(cidr, "/", 1)), prefix_length(cidr))
+    block = block_number(_dotted_value(F.substring_index(cidr, "/", 1)), prefix_length(cidr))
     return F.when(cidr.rlike(rf"\A{_ADDRESS}/{_PREFIX_LENGTH}\z"), block)
+
+
+def _dotted_value(text: Column) -> Column:
+    value = F.lit(0)
+    for place in range(1, 5):
+        octet = F.substring_index(F.substring_index(text, ".", place), ".", -1)
+        value = value * 256 + octet.try_cast("smallint").cast("bigint")
+    return value

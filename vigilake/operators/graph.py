@@ -85,10 +85,9 @@ def trace_roots(parents: DataFrame) -> DataFrame:
             F.col("depth") + F.zeroifnull("rest"),
             F.coalesce("at_root", F.lit(True)),
         )
-        state = checkpoint(
-            state.frame.where(settled).union(climbed).hint("rebalance", "node"),
-            open=F.count_if(~settled),
-        )
+        # Without the shuffle, the union would double the number of partitions every pass.
+        nodes = state.frame.where(settled).union(climbed).repartition("node")
+        state = checkpoint(nodes, open=F.count_if(~settled))
     return state.frame.select(
         "node",
         F.when(settled, F.col("ancestor")).alias("root"),

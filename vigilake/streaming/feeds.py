@@ -51,8 +51,6 @@ class FailureMonitor(BatchJob):
     depend on how the stream happens to be batched.
     """
 
-    _COUNTS = ("calls", "failures", "failed_logins")
-
     def __init__(
         self,
         spark: SparkSession,
@@ -89,7 +87,10 @@ class FailureMonitor(BatchJob):
         current = (
             added.unionByName(self.table.read(before=batch_id), allowMissingColumns=True)
             .groupBy("window_start")
-            .agg(*(F.sum(n).alias(n) for n in self._COUNTS), F.bool_or("changed").alias("changed"))
+            .agg(
+                *(F.sum(name).alias(name) for name in ("calls", "failures", "failed_logins")),
+                F.bool_or("changed").alias("changed"),
+            )
         )
         self.table.upsert(batch_id, current.where("changed"))
 
