@@ -11,7 +11,7 @@ from vigilake.session import build_session
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     session = build_session(
-        "local[4]",
+        "local[4,2]",
         {
             "spark.sql.shuffle.partitions": "4",
             "spark.driver.memory": "4g",

@@ -1,5 +1,6 @@
 """Flattening audit records. The records, and their damaged fields, are made up for the tests."""
 
+import json
 import logging
 from datetime import date, datetime
 
@@ -90,7 +91,8 @@ def test_unreadable_times_stay_in_the_log_and_are_quarantined(spark, tmp_path, c
         log = normalize_records(records, Quarantine(str(tmp_path)), only)
         assert column(log, "user_name") == users
         assert column(spark.read.parquet(f"{tmp_path}/unreadable_times"), "raw_time") == ["soon"]
-        assert "Skipped 1 records" in caplog.text
+        counts = json.loads((tmp_path / "counts" / "audit_records.json").read_text())
+        assert counts == {"items_read": 3, "items_skipped": 1} and str(counts) in caplog.text
 
 
 def test_quality_counts_a_redelivery_on_its_own_date():

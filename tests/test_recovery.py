@@ -1,8 +1,9 @@
-"""Loads and streams that are stopped in the middle of a batch, and rows that come late."""
+"""Jobs that are stopped in mid-batch, tasks that fail, and rows that come late."""
 
 import json
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.crowded import Crowd
@@ -19,12 +20,16 @@ from tests.support import (
     rows,
 )
 from tests.test_against_sql import STATEMENTS
+from vigilake.ingest.json_files import ingest_log
 from vigilake.plans import queries as plans
 from vigilake.plans.findings_history import FindingsHistory
 from vigilake.plans.inventory_load import InventoryLoad
 from vigilake.plans.log_load import LogLoad
+from vigilake.posture.usage import enrich
 from vigilake.schemas import ACCESS_LOG
 from vigilake.sources import folders
+from vigilake.sources.quarantine import quarantine_in
+from vigilake.sources.tables import read_tables
 from vigilake.streaming import alerts, feeds, rules
 from vigilake.streaming import queries as streaming
 from vigilake.streaming.runner import follow, read_inbox, replay
@@ -76,6 +81,27 @@ def test_stream_state_catches_up_with_a_batch_that_was_stored(spark, tmp_path, m
     stop_and_resume(spark, tmp_path, monkeypatch, streaming.stream_admin_overuse, after_marker=True)
 
 
+def failing_once(source):
+    """`source`, read by tasks whose first attempt fails after giving all its rows."""
+
+    def pass_on(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("failed by the test")
+
+    return source.repartition(4).mapInArrow(pass_on, source.schema)
+
+
+def test_retried_tasks_change_neither_rows_nor_counts(spark, data_root, tmp_path, as_if_large):
+    names = ("audit_files", "access_logs", "resource_rows")
+    files, calls, resources = read_tables(spark, f"{data_root}/sf0.001", *names)
+    (plain, counts), (retried, counts_retried) = (
+        ingest_log(source, quarantine_in(str(tmp_path))) for source in (files, failing_once(files))
+    )
+    assert (rows(retried), counts_retried) == (rows(plain), counts)
+    assert rows(enrich(failing_once(calls), resources)) == rows(enrich(calls, resources))
+
+
 def results(job, *batches):
     """The job's result after each batch."""
     for batch_id, batch in enumerate(batches):
@@ -153,6 +179,7 @@ def test_a_late_scan_rewrites_the_history(spark, tmp_path):
 
 
 def test_only_a_newer_valid_snapshot_changes_what_is_present(spark, tmp_path):
+    # File 3 is made up to look cut off.
     stale = snapshot(2, 0, "{}").union(snapshot(3, 99, "{"))
     batches = [snapshot(1, 10, OPEN_BUCKET), stale, snapshot(4, 10, "{}")]
     inventories = results(InventoryLoad(spark, str(tmp_path / "a")), *batches)

@@ -1,6 +1,5 @@
 """Loading the lines of CSV exports as a typed log and inventory."""
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -13,8 +12,6 @@ from vigilake.sources.flat_csv import LOG_HEADER, decode_log, decode_resources
 from vigilake.sources.quarantine import Quarantine
 from vigilake.workspace import materialize
 
-logger = logging.getLogger(__name__)
-
 
 def load_log(lines: DataFrame, quarantine: Quarantine, only: Column | None = None) -> DataFrame:
     """The access log in CSV `lines`, or the calls in it that meet `only`, with their `file_id`.
@@ -23,11 +20,11 @@ def load_log(lines: DataFrame, quarantine: Quarantine, only: Column | None = Non
     """
     observation = Observation()
     calls = decode_log(columns_by_header(lines, LOG_HEADER)).observe(
-        observation, F.count("*").alias("lines")
+        observation, F.count("*").alias("items_read")
     )
     wanted = materialize(calls if only is None else calls.where(only | has_unreadable_time()))
     unreadable = quarantine.put("unreadable_times", wanted.where(has_unreadable_time()))
-    logger.info("Read %d log lines, %d with unreadable times", observation.get["lines"], unreadable)
+    quarantine.report("log_csv", **observation.get, unreadable_times=unreadable)
     return (wanted if only is None else wanted.where(only)).select("file_id", *LOG_COLUMNS)
 
 

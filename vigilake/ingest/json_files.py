@@ -4,7 +4,6 @@ A file is broken unless it is one complete JSON object. A broken file gives no r
 first ones, and goes whole to a quarantine so that it can be fetched again.
 """
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -19,8 +18,6 @@ from vigilake.sources.files import spread
 from vigilake.sources.quarantine import Quarantine
 from vigilake.workspace import checkpoint
 
-logger = logging.getLogger(__name__)
-
 _SECTIONS = {"S3Buckets": bucket_row, "EC2Instances": instance_row, "IAMRoles": role_row}
 
 
@@ -100,9 +97,9 @@ def ingest_log(files: DataFrame, quarantine: Quarantine) -> tuple[DataFrame, Ing
     )
     quarantine.put("broken_audit_files", broken_files(parsed.frame))
     quarantine.put("unreadable_times", unreadable_times(valid_files(parsed.frame)))
-    counts = IngestCounts(**parsed.metrics)
-    logger.info("Audit files: %s", counts)
-    return parsed.frame.where("kept").select("file_id", "event_id", *LOG_COLUMNS), counts
+    quarantine.report("audit_files", **parsed.metrics)
+    log = parsed.frame.where("kept").select("file_id", "event_id", *LOG_COLUMNS)
+    return log, IngestCounts(**parsed.metrics)
 
 
 def ingest_snapshots(files: DataFrame, quarantine: Quarantine) -> tuple[DataFrame, IngestCounts]:
@@ -117,9 +114,8 @@ def ingest_snapshots(files: DataFrame, quarantine: Quarantine) -> tuple[DataFram
         items_read=F.zeroifnull(F.sum(F.size("resources"))),
     )
     quarantine.put("broken_resource_files", broken_files(parsed.frame))
-    counts = IngestCounts(**parsed.metrics)
-    logger.info("Inventory files: %s", counts)
-    return valid_files(parsed.frame), counts
+    quarantine.report("resource_files", **parsed.metrics)
+    return valid_files(parsed.frame), IngestCounts(**parsed.metrics)
 
 
 def _documents(files: DataFrame, schema: str) -> DataFrame:

@@ -1,7 +1,5 @@
 """Flattening nested audit records into the access log."""
 
-import logging
-
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -11,8 +9,6 @@ from vigilake.schemas import LOG_COLUMNS, UNKNOWN
 from vigilake.sources.quarantine import Quarantine
 from vigilake.workspace import materialize
 
-logger = logging.getLogger(__name__)
-
 LATE_AFTER_SECONDS = HOUR
 
 # The request parameters that can name a call's target, in order of precedence.
@@ -65,12 +61,16 @@ def normalize_records(
     """
     observation = Observation()
     flat = flatten_records(records)
-    counted = flat.observe(observation, F.count_if(~F.col("kept")).alias("skipped"))
+    counted = flat.observe(
+        observation,
+        F.count("*").alias("items_read"),
+        F.count_if(~F.col("kept")).alias("items_skipped"),
+    )
     if only is not None:
         counted = materialize(counted.where(F.col("kept") & (only | has_unreadable_time())))
         flat = counted.where(only)
     quarantine.put("unreadable_times", unreadable_times(counted))
-    logger.info("Skipped %d records without a user or an address", observation.get["skipped"])
+    quarantine.report("audit_records", **observation.get)
     return flat.where("kept").select(*LOG_COLUMNS)
 
 

@@ -1,6 +1,7 @@
-"""Looking into folders on any file system that Spark can read."""
+"""Folders and single small files on any file system that Spark can read."""
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -51,6 +52,13 @@ def touch(spark: SparkSession, location: str) -> None:
     file_system.createNewFile(path)
 
 
+def write_file(spark: SparkSession, location: str, text: str) -> None:
+    """Store a short text as one file, without the cost of a Spark job."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.create(path)) as stream:
+        stream.write(text.encode())
+
+
 def _listing(spark: SparkSession, folder: str):
     file_system, path = _resolve(spark, folder)
     return file_system.listStatus(path) if file_system.exists(path) else []

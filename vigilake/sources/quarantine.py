@@ -1,12 +1,17 @@
 """Where input that needs a person's attention is set aside."""
 
+import json
+import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from vigilake.sources.folders import write_file
 from vigilake.sources.tables import write_table
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Quarantine:
@@ -23,6 +28,12 @@ class Quarantine:
         write_table(counted, f"{self.path}/{kind}{partition}")
         return written.get["rows"]
 
+    def report(self, source: str, **counts: int) -> None:
+        """Log what became of the input `source`, and keep the figures as JSON under `counts`."""
+        name = source if self.batch_id is None else f"{source}-{self.batch_id}"
+        logger.info("%s: %s", name, counts)
+        write_file(SparkSession.active(), f"{self.path}/counts/{name}.json", json.dumps(counts))
+
 
 def quarantine_in(out: str, batch_id: int | None = None) -> Quarantine:
     """The quarantine of the job whose outputs lie under `out`."""
