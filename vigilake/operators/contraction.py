@@ -18,7 +18,7 @@ def contract_blocks(draw: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.D
     while block := list(islice(batches, _BATCHES_PER_BLOCK)):
         edges = pd.concat(block)
         codes, nodes = pd.factorize(np.concatenate([edges["source"], edges["target"]]))
-        by_hash = np.argsort(pd.util.hash_array(nodes, hash_key=f"{draw:016d}"), kind="stable")
+        by_hash = np.argsort(pd.util.hash_array(pd.util.hash_array(nodes) + draw), kind="stable")
         sources, targets = np.argsort(by_hash)[codes].reshape(2, -1)
         nodes = nodes[by_hash]
         yield pd.DataFrame({"node": nodes, "leader": nodes[_lowest_linked(sources, targets)]})

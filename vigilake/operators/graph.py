@@ -19,7 +19,7 @@ cloudpickle.register_pickle_by_value(contraction)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For the undirected text edges `source`, `target`: each `node` and its `component`.
+    """For the undirected edges `source`, `target`: each `node` and its `component`.
 
     A component is named after one of its nodes, not a particular one.
 
@@ -28,6 +28,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     leaders connects them, and those links are the smaller graph of the next pass. Leaders are
     drawn by a fresh hash every pass, which shrinks even a long chain by a constant factor.
     """
+    kind = edges.schema["source"].dataType.simpleString()
     passes = []
     while True:
         both_ways = F.array(
@@ -39,7 +40,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             edges.select(F.inline(both_ways))
             .distinct()
             .orderBy("source", "target")
-            .mapInPandas(find_leaders, "node string, leader string")
+            .mapInPandas(find_leaders, f"node {kind}, leader {kind}")
             .withColumn("component", F.min("leader").over(Window.partitionBy("node")))
         )
         links_leaders = F.col("leader") != F.col("component")
