@@ -21,6 +21,21 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterato
             yield batch.slice(start, stop - start)
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """Move the cuts between batches so that none falls within a run of equal `column`."""
+    held = None
+    for batch in batches:
+        if held is not None:
+            continued = np.count_nonzero(batch[column].to_numpy() == held[column][-1].as_py())
+            held, batch = pa.concat_batches([held, batch[:continued]]), batch[continued:]
+            if not len(batch):
+                continue
+            yield held
+        held = batch
+    if held is not None:
+        yield held
+
+
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of `texts`, and bounds such that text i is `bytes[bounds[i]:bounds[i + 1]]`."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")
@@ -85,6 +100,15 @@ def window_hashes(symbols: np.ndarray, width: int) -> np.ndarray:
     return scramble(hashes)
 
 
+def window_minima(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of every `width` consecutive values, in about log2(width) passes."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = np.minimum(values[:-step], values[step:]), covered + step
+    return values
+
+
 def lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
     """The Arrow lists `values[bounds[i]:bounds[i + 1]]`."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)

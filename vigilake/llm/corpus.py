@@ -1,12 +1,19 @@
 """What the operators share: the identity of a row, stable draws and bounded samples."""
 
+from collections.abc import Callable, Sequence
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from vigilake.llm import arrays
 
 ROW_KEY = ["row_id", "row_hash"]
 DRAW_BITS = 60
 
 _LAST_ID = 2**63 - 1
+_SLICE_BYTES = 2 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -38,15 +45,59 @@ def attach(docs: DataFrame, results: DataFrame) -> DataFrame:
     They replace columns of the same names. Spark moves only the columns that are used afterwards.
     """
     added = [name for name in results.columns if name not in ROW_KEY]
-    own = [name for name in docs.columns if name.lower() not in added]
-    hidden = [f"own_{place}" for place in range(len(own))]
-    rows = docs.select(*row_key(), *map(quoted, own)).toDF(*ROW_KEY, *hidden)
-    return rows.join(results, ROW_KEY, "left").select(*hidden, *added).toDF(*own, *added)
+    own = SetAside(docs, added)
+    return own.restore(own.select(*row_key()).join(results, ROW_KEY, "left"))
+
+
+def choose(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """One row of `docs` for each row key in `keys`."""
+    own = SetAside(docs)
+    return own.restore(own.select(*row_key()).join(keys, ROW_KEY, "semi").dropDuplicates(ROW_KEY))
+
+
+def with_results(
+    docs: DataFrame,
+    text: Column,
+    analyse: Callable[[pa.Array], list[pa.Array]],
+    schema: str,
+    **added: Column,
+) -> DataFrame:
+    """Add columns that are computed from one text at a time, without a shuffle.
+
+    `analyse` turns a few megabytes of `text` into the columns of `schema`. The `added` columns are
+    expressions on those, and replace any of the same names in `docs`.
+    """
+    fields = StructType.fromDDL(schema)
+    names = fields.names
+
+    def in_slices(texts: pa.Array) -> pa.Array:
+        parts = arrays.slices([pa.record_batch({"text": texts})], "text", _SLICE_BYTES)
+        return pa.concat_arrays([pa.StructArray.from_arrays(analyse(p[0]), names) for p in parts])
+
+    # Marked like this, the function is not run again for a filter on its results.
+    results = F.arrow_udf(in_slices, fields).asNondeterministic()(text)
+    own = SetAside(docs, list(added))
+    return own.restore(own.select(results.alias("found")).select("*", "found.*").withColumns(added))
+
+
+class SetAside:
+    """Carries the columns of `rows` through an operator under names that clash with none."""
+
+    def __init__(self, rows: DataFrame, added: Sequence[str] = ()):
+        hidden = [f"own_{place}" for place in range(len(rows.columns))]
+        self._rows, self._added = rows, added
+        self._names = {
+            alias: name for alias, name in zip(hidden, rows.columns) if name.lower() not in added
+        }
 
+    def select(self, *inputs: Column | str) -> DataFrame:
+        quoted = {alias: name.replace("`", "``") for alias, name in self._names.items()}
+        own = [F.col(f"`{name}`").alias(alias) for alias, name in quoted.items()]
+        return self._rows.select(*own, *inputs)
 
-def quoted(name: str) -> str:
-    """A column name in a form that may hold dots and backticks."""
-    return "`" + name.replace("`", "``") + "`"
+    def restore(self, result: DataFrame) -> DataFrame:
+        """The columns of `rows` under their own names, followed by the added ones."""
+        return result.select(*self._names, *self._added).toDF(*self._names.values(), *self._added)
 
 
 def draw(*values: Column | str) -> Column:

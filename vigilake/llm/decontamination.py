@@ -7,8 +7,8 @@ between two spaces, so one scan of a text finds all of them, and only at word bo
 
 import math
 import string
-from collections.abc import Iterator, Sequence
-from functools import partial, reduce
+from collections.abc import Sequence
+from functools import reduce
 
 import ahocorasick
 import numpy as np
@@ -16,19 +16,21 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from vigilake.llm import arrays
-from vigilake.llm.corpus import ROW_KEY, keyed_texts
+from vigilake.llm.corpus import ROW_KEY, SetAside, attach, keyed_texts, text_or_empty, with_results
 from vigilake.llm.expressions import covered, let, merged
-from vigilake.llm.scratch import Scratch
+from vigilake.llm.scratch import Scratch, keep
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _SPACE = ord(" ")
 _FOLDED = bytes(b if b > 127 or chr(b).isalnum() else _SPACE for b in range(256)).lower()
 
-_SPANS = "array<struct<start: long, end: long>>"
-_ARROW_SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-_FOUND = f"n_words long, hit_words {_SPANS}, spans {_SPANS}, item_ids array<string>"
+_SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
+_FOUND = pa.schema(
+    {"n_words": pa.int64(), "hit_words": _SPANS, "spans": _SPANS, "item_ids": pa.list_(pa.string())}
+)
 
 
 def find_contamination(
@@ -39,7 +41,7 @@ def find_contamination(
     least_percent: int = 5,
     automaton_bytes: int = 8 << 20,
 ) -> DataFrame:
-    """Per row of `docs`: `doc_id`, `n_words`, `n_hit`, `spans`, `item_ids` and `contaminated`.
+    """Every row of `docs` with `n_words`, `n_hit`, `spans`, `item_ids` and `contaminated`.
 
     `items` has an `item_id` and the text columns `fields`, such as a question and its answer. A
     window is `window_words` consecutive words of one field, or all of a shorter one. Words inside
@@ -52,23 +54,21 @@ def find_contamination(
 
     Null and empty texts have no words and are clean. An item without an id still contaminates but
     is not listed. Repeated items count once. Rows of `docs` are judged one by one, whatever their
-    ids, and other columns are ignored.
+    ids, and the five columns replace any of the same names.
     """
-    texts = keyed_texts(docs)
-    key_schema = texts.drop("text").schema.toDDL()
-    scans = [
-        texts.mapInArrow(partial(_scan, automaton), f"{key_schema}, {_FOUND}")
-        for automaton in _automata(_windows(items, fields, window_words), automaton_bytes)
-    ]
-    found = scans[0] if len(scans) == 1 else _combine(scans)
-    hit, words = F.col("n_hit"), F.col("n_words")
-    return found.select(
-        "doc_id",
-        words,
-        covered(merged(F.col("hit_words"))).alias("n_hit"),
-        merged(F.col("spans")).alias("spans"),
-        F.sort_array(F.array_distinct("item_ids")).alias("item_ids"),
-    ).withColumn("contaminated", (hit > 0) & (100 * hit >= least_percent * words))
+    automata = _automata(_windows(items, fields, window_words), automaton_bytes)
+    own = SetAside(docs, ["n_words", "n_hit", "spans", "item_ids", "contaminated"])
+    texts = own.select("doc_id", "text")
+    found = _scan(texts, *automata) if len(automata) == 1 else _scan_in_turns(texts, automata)
+    found = found.withColumns(
+        {
+            "n_hit": covered(merged(F.col("hit_words"))),
+            "spans": merged(F.col("spans")),
+            "item_ids": F.sort_array(F.array_distinct("item_ids")),
+        }
+    )
+    enough = 100 * F.col("n_hit") >= least_percent * F.col("n_words")
+    return own.restore(found.withColumn("contaminated", (F.col("n_hit") > 0) & enough))
 
 
 def _windows(items: DataFrame, fields: Sequence[str], width: int) -> DataFrame:
@@ -113,15 +113,21 @@ def _compile(patterns: list[tuple[str, list[str]]]) -> ahocorasick.Automaton | N
     return automaton if patterns else None
 
 
-def _scan(automaton: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    types = (pa.int64(), _ARROW_SPANS, _ARROW_SPANS, pa.list_(pa.string()))
-    for batch in arrays.slices(batches, "text", 4 << 20):
-        texts = batch["text"].cast("binary").to_pylist()
-        columns = zip(*(_search(automaton.value, text) for text in texts))
-        result = batch.drop_columns("text")
-        for name, values, kind in zip(("n_words", "hit_words", "spans", "item_ids"), columns, types):
-            result = result.append_column(name, pa.array(values, kind))
-        yield result
+def _scan(texts: DataFrame, automaton: Broadcast) -> DataFrame:
+    def search_all(batch: pa.Array) -> list[pa.Array]:
+        found = [_search(automaton.value, text) for text in batch.cast("binary").to_pylist()]
+        return pa.array(found, pa.struct(_FOUND)).flatten()
+
+    added = {name: F.col(name) for name in _FOUND.names}
+    return with_results(texts, text_or_empty(), search_all, from_arrow_schema(_FOUND).toDDL(), **added)
+
+
+def _scan_in_turns(texts: DataFrame, automata: list[Broadcast]) -> DataFrame:
+    """As `_scan`, putting together what each automaton finds in a stage of its own."""
+    scans = [keep(_scan(keyed_texts(texts), automaton).drop("text")) for automaton in automata]
+    lists = [F.flatten(F.collect_set(name)).alias(name) for name in _FOUND.names[1:]]
+    per_row = reduce(DataFrame.union, scans).groupBy(*ROW_KEY, "n_words").agg(*lists)
+    return attach(texts, per_row)
 
 
 def _search(automaton: ahocorasick.Automaton | None, text: bytes) -> tuple[int, list, list, list]:
@@ -152,9 +158,3 @@ def _search(automaton: ahocorasick.Automaton | None, text: bytes) -> tuple[int,
     )
 
 
-def _combine(scans: list[DataFrame]) -> DataFrame:
-    """Put together what each automaton found in a row, keeping repeated rows apart."""
-    lists = [F.flatten(F.collect_set(name)).alias(name) for name in ("hit_words", "spans", "item_ids")]
-    repeats = (F.count("*") / len(scans)).cast("int").alias("repeats")
-    rows = reduce(DataFrame.union, scans).groupBy(*ROW_KEY, "doc_id", "n_words").agg(*lists, repeats)
-    return rows.withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats")))

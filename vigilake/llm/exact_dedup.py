@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vigilake.llm.corpus import ROW_KEY, attach, keyed_texts, shuffle_partitions
+from vigilake.llm.corpus import ROW_KEY, attach, choose, keyed_texts, shuffle_partitions
 from vigilake.llm.scratch import Scratch, keep
 from vigilake.operators.joins import salted_join
 
@@ -28,6 +28,15 @@ def exact_duplicates(docs: DataFrame, block_bytes: int = 4096) -> DataFrame:
     has one. Repeated rows each count in `group_size` and get the same answer. The four columns
     replace any of the same names, and an empty table gives no rows.
     """
+    return attach(docs, _verdicts(docs, block_bytes))
+
+
+def drop_exact_duplicates(docs: DataFrame, block_bytes: int = 4096) -> DataFrame:
+    """One row per distinct text: that which `exact_duplicates` keeps, once if it is repeated."""
+    return choose(docs, _verdicts(docs, block_bytes).where("kept"))
+
+
+def _verdicts(docs: DataFrame, block_bytes: int) -> DataFrame:
     with Scratch(docs.sparkSession, "exact-dedup") as scratch:
         named = _identities(scratch, keyed_texts(docs), block_bytes)
         groups = named.groupBy("identity").agg(
@@ -35,8 +44,7 @@ def exact_duplicates(docs: DataFrame, block_bytes: int = 4096) -> DataFrame:
         )
         kept = F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")
         verdicts = salted_join(named, groups, ["identity"])
-        verdicts = keep(verdicts.select(*ROW_KEY, "identity", "keep_id", "group_size", kept))
-    return attach(docs, verdicts)
+        return keep(verdicts.select(*ROW_KEY, "identity", "keep_id", "group_size", kept))
 
 
 def _identities(scratch: Scratch, texts: DataFrame, block_bytes: int) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vigilake.llm.corpus import DRAW_BITS, draw, text_or_empty
+from vigilake.llm.corpus import DRAW_BITS, SetAside, draw, text_or_empty
 from vigilake.operators.joins import lookup
 from vigilake.operators.ordering import numbered
 from vigilake.workspace import Checkpoint, checkpoint, materialize
@@ -69,11 +69,10 @@ def apply_mix(docs: DataFrame, plan: Checkpoint) -> DataFrame:
 
     `source_size` and `target` are added too. These four replace columns of the same names.
     """
-    rows = docs.select(_source_key(), draw("doc_id").alias("draw"), F.struct("*").alias("doc"))
+    own = SetAside(docs, ["budget", "source_size", "target", "copies"])
+    rows = own.select(_source_key(), draw("doc_id").alias("draw"))
     copies = F.col("epochs") + (F.col("draw") < F.col("threshold")).cast("long")
-    added = ["budget", "source_size", "target", "copies"]
-    own = [F.col("doc")[name].alias(name) for name in docs.columns if name.lower() not in added]
-    return lookup(rows, plan, ["source_key"]).withColumn("copies", copies).select(*own, *added)
+    return own.restore(lookup(rows, plan, ["source_key"]).withColumn("copies", copies))
 
 
 def repeat_copies(mixed: DataFrame) -> DataFrame:

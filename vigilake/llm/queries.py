@@ -10,6 +10,15 @@ from vigilake.llm import mixing
 from vigilake.llm.corpus import read_table, text_or_empty
 from vigilake.llm.decontamination import find_contamination
 from vigilake.llm.exact_dedup import exact_duplicates
+from vigilake.llm.expressions import covered
+from vigilake.llm.jaccard_join import near_duplicates
+from vigilake.llm.language import fit_languages, identify_languages
+from vigilake.llm.line_dedup import remove_repeated_lines
+from vigilake.llm.pii import find_pii, fit_pii
+from vigilake.llm.pii_candidates import BASE_KINDS
+from vigilake.llm.pii_surrogates import surrogate_documents
+from vigilake.llm.repeats import remove_repeats
+from vigilake.llm.toxicity import fit_toxicity, score_toxicity
 from vigilake.llm.url_filter import judge_urls
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -43,6 +52,45 @@ def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the strings of 400 bytes that occur twice."""
+    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.octet_length(text_or_empty()).cast("long").alias("n_bytes"),
+        covered(F.col("removed")).alias("n_removed"),
+        _count("removed").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, by a model that has not seen those `held_out`."""
+    docs = read_table(spark, data_dir, "documents")
+    model = fit_languages(docs.where(~_held_out()))
+    identified = identify_languages(docs, model)
+    return identified.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score")
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of each document, by a model that has not seen the labels `held_out`."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    scored = score_toxicity(docs, fit_toxicity(docs, labels.where(~_held_out())))
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted")
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the lines that an earlier line nearly equals."""
+    cleaned = remove_repeated_lines(read_table(spark, data_dir, "documents"))
+    digest = F.sha2(F.coalesce("kept_text", F.lit("")), 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_lines", "n_removed", digest)
+
+
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, its group of near duplicates by five-word shingles."""
+    grouped = near_duplicates(read_table(spark, data_dir, "documents"))
+    return grouped.select("doc_id", "n_shingles", "component_id")
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one with the same text that stays."""
     docs = read_table(spark, data_dir, "documents")
@@ -50,11 +98,36 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in each document: counts of the certain spans, and a list of all."""
+    found = find_pii(read_table(spark, data_dir, "documents"), fit_pii(surrogate_documents(spark)))
+    certain = F.filter("pii", lambda span: span["certain"])
+
+    def counted(kind: str) -> Column:
+        return _count(F.filter(certain, lambda span: span["kind"] == kind)).alias(f"n_{kind}")
+
+    def listed(spans: Column | str) -> Column:
+        each = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(each, ",")
+
+    return found.select(
+        "doc_id",
+        *map(counted, BASE_KINDS),
+        F.sha2(listed(certain), 256).alias("base_sha256"),
+        listed("pii").alias("spans"),
+    )
+
+
 def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rule and the verdict for the URL of each page."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return judge_urls(read_table(spark, data_dir, "pages"), rules)
 
 
+def _held_out() -> Column:
+    """The quarter of the documents that models are judged on and never learn from."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
 def _count(values: Column | str) -> Column:
     return F.size(values).cast("long")

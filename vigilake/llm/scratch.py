@@ -48,13 +48,18 @@ class Scratch:
         path = f"{self._folder}/{next(self._steps)}"
         observation = Observation()
         aggregates = [value.alias(name) for name, value in {"rows": F.count("*"), **metrics}.items()]
-        with _releasing_shuffles(self._spark):
-            frame.observe(observation, *aggregates).write.options(**_PARQUET_OPTIONS).parquet(path)
+        stored = write_table(frame.observe(observation, *aggregates), path)
         measured = observation.get
-        stored = self._spark.read.schema(frame.schema).parquet(path)
         return Table(stored, measured.pop("rows"), measured)
 
 
+def write_table(frame: DataFrame, path: str) -> DataFrame:
+    """Store `frame` as Parquet in a folder that does not exist yet, and read it back."""
+    with _releasing_shuffles(frame.sparkSession):
+        frame.write.options(**_PARQUET_OPTIONS).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def keep(frame: DataFrame) -> DataFrame:
     """Checkpoint `frame`, so that it no longer depends on any scratch table."""
     with _releasing_shuffles(frame.sparkSession):
