@@ -21,7 +21,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from vigilake.llm import arrays
 from vigilake.llm.corpus import ROW_KEY, SetAside, attach, keyed_texts, text_or_empty, with_results
 from vigilake.llm.expressions import covered, let, merged
-from vigilake.llm.scratch import Scratch, keep
+from vigilake.llm.scratch import Scratch
+from vigilake.workspace import materialize
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _SPACE = ord(" ")
@@ -92,7 +93,7 @@ def _automata(windows: DataFrame, most_bytes: int) -> list[Broadcast]:
     """Measure the windows, then broadcast them as automata of about `most_bytes` at most."""
     spark = windows.sparkSession
     size = F.sum(F.octet_length(F.concat_ws(" ", "window", "item_id")))
-    with Scratch(spark, "benchmark") as scratch:
+    with Scratch(windows, "benchmark") as scratch:
         stored = scratch.store(windows, size=size)
         shards = math.ceil((stored.metrics["size"] or 1) / most_bytes)
         patterns = stored.frame.groupBy("window").agg(F.collect_list("item_id"))
@@ -124,7 +125,8 @@ def _scan(texts: DataFrame, automaton: Broadcast) -> DataFrame:
 
 def _scan_in_turns(texts: DataFrame, automata: list[Broadcast]) -> DataFrame:
     """As `_scan`, putting together what each automaton finds in a stage of its own."""
-    scans = [keep(_scan(keyed_texts(texts), automaton).drop("text")) for automaton in automata]
+    keyed = keyed_texts(texts)
+    scans = [materialize(_scan(keyed, automaton).drop("text")) for automaton in automata]
     lists = [F.flatten(F.collect_set(name)).alias(name) for name in _FOUND.names[1:]]
     per_row = reduce(DataFrame.union, scans).groupBy(*ROW_KEY, "n_words").agg(*lists)
     return attach(texts, per_row)
@@ -156,5 +158,3 @@ def _search(automaton: ahocorasick.Automaton | None, text: bytes) -> tuple[int,
         list(zip(word_starts[firsts].tolist(), word_ends[stops - 1].tolist())),
         list(set().union(*item_ids)),
     )
-
-

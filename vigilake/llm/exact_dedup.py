@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigilake.llm.corpus import ROW_KEY, attach, choose, keyed_texts, shuffle_partitions
-from vigilake.llm.scratch import Scratch, keep
+from vigilake.llm.scratch import Scratch
 from vigilake.operators.joins import salted_join
 
 _SORT_BUCKETS = 1 << 22
@@ -37,14 +37,14 @@ def drop_exact_duplicates(docs: DataFrame, block_bytes: int = 4096) -> DataFrame
 
 
 def _verdicts(docs: DataFrame, block_bytes: int) -> DataFrame:
-    with Scratch(docs.sparkSession, "exact-dedup") as scratch:
+    with Scratch(docs, "exact-dedup") as scratch:
         named = _identities(scratch, keyed_texts(docs), block_bytes)
         groups = named.groupBy("identity").agg(
             F.max("doc_id").alias("keep_id"), F.sum("repeats").alias("group_size")
         )
         kept = F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")
         verdicts = salted_join(named, groups, ["identity"])
-        return keep(verdicts.select(*ROW_KEY, "identity", "keep_id", "group_size", kept))
+        return scratch.keep(verdicts.select(*ROW_KEY, "identity", "keep_id", "group_size", kept))
 
 
 def _identities(scratch: Scratch, texts: DataFrame, block_bytes: int) -> DataFrame:

@@ -22,7 +22,7 @@ from vigilake.llm import arrays
 from vigilake.llm.corpus import ROW_KEY, attach, row_key, text_or_empty
 from vigilake.llm.expressions import gaps, let, merged, span
 from vigilake.llm.packed import Entries, shared_entries
-from vigilake.llm.scratch import Scratch, keep
+from vigilake.llm.scratch import Scratch
 from vigilake.llm.suffix_array import END, sort_suffixes
 from vigilake.operators.joins import lookup
 from vigilake.workspace import checkpoint
@@ -47,10 +47,10 @@ def remove_repeats(docs: DataFrame, length: int = 400, shard_bytes: int = 1 << 2
     """
     content = text_or_empty().cast("binary")
     texts = docs.select(*row_key(), F.lit(0).cast("long").alias("offset"), content.alias("bytes"))
-    with Scratch(docs.sparkSession, "repeats") as scratch:
+    with Scratch(docs, "repeats") as scratch:
         lonely = _lonely_windows(scratch, texts, length, length // 2, shard_bytes)
         runs = merged(F.collect_list(F.struct("start", "end")))
-        per_row = keep(lonely.groupBy(*ROW_KEY).agg(runs.alias("removed")))
+        per_row = scratch.keep(lonely.groupBy(*ROW_KEY).agg(runs.alias("removed")))
     repeated = _other_windows(F.col("removed"), F.octet_length(content), length)
     covering = F.transform(repeated, lambda run: span(run["start"], run["end"] + length - 1))
     return (

@@ -9,11 +9,13 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from vigilake.llm.corpus import shuffle_partitions
 from vigilake.workspace import materialize, scratch_path
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Readers can split a file only between row groups, and a writer holds one in memory.
 _PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": str(8 << 20)}
+_SOURCE_BYTES_PER_FILE, _FEWEST_FILES = 4 << 20, 8
 
 
 @dataclass(frozen=True)
@@ -32,10 +34,12 @@ class Scratch:
     folder, so whatever the operator returns must first pass through `keep`.
     """
 
-    def __init__(self, spark: SparkSession, purpose: str):
-        self._spark = spark
-        self._folder = scratch_path(spark, purpose)
+    def __init__(self, source: DataFrame, purpose: str):
+        self._spark = source.sparkSession
+        self._folder = scratch_path(self._spark, purpose)
         self._steps = count()
+        estimate = source._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        self._files = max(estimate // _SOURCE_BYTES_PER_FILE, _FEWEST_FILES)
 
     def __enter__(self) -> "Scratch":
         return self
@@ -48,10 +52,20 @@ class Scratch:
         path = f"{self._folder}/{next(self._steps)}"
         observation = Observation()
         aggregates = [value.alias(name) for name, value in {"rows": F.count("*"), **metrics}.items()]
-        stored = write_table(frame.observe(observation, *aggregates), path)
+        stored = write_table(self._compact(frame).observe(observation, *aggregates), path)
         measured = observation.get
         return Table(stored, measured.pop("rows"), measured)
 
+    def keep(self, frame: DataFrame) -> DataFrame:
+        """Checkpoint `frame`, so that it no longer depends on any of the tables."""
+        with _releasing_shuffles(self._spark):
+            return materialize(self._compact(frame).select("*"))
+
+    def _compact(self, frame: DataFrame) -> DataFrame:
+        """Avoid a swarm of tiny files where the session's partitions are meant for far more data."""
+        wasteful = shuffle_partitions(self._spark) > 4 * self._files
+        return frame.repartition(self._files) if wasteful else frame
+
 
 def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Store `frame` as Parquet in a folder that does not exist yet, and read it back."""
@@ -60,12 +74,6 @@ def write_table(frame: DataFrame, path: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def keep(frame: DataFrame) -> DataFrame:
-    """Checkpoint `frame`, so that it no longer depends on any scratch table."""
-    with _releasing_shuffles(frame.sparkSession):
-        return materialize(frame.select("*"))
-
-
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop a step's shuffle files as soon as its result is safely stored."""

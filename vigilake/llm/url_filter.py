@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigilake.llm.scratch import keep
+from vigilake.workspace import materialize
 
 # Ends the host within a key; it occurs in neither the host nor the path of a URL.
 _HOST_END = "?"
@@ -46,7 +46,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     depths = sorted(found for (found,) in rules.select(depth).distinct().collect())
     intervals = rules.select(_key(depth), F.concat("host", "path").alias("rule"), "verdict")
     probes = _probes(pages, depths or [1])
-    ordered = keep(
+    ordered = materialize(
         intervals.unionByName(probes, allowMissingColumns=True)
         .orderBy("key", F.asc_nulls_last("verdict"), "page_id")
         .withColumn("part", F.spark_partition_id())
