@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -32,6 +33,17 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def staging(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new `scratch_path`, whose folder is removed again when the `with` block ends."""
+    location = scratch_path(spark, purpose)
+    try:
+        yield location
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(location)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 @dataclass(frozen=True)
 class Measured:
     """A frame whose rows are known to take at most `size` bytes uncompressed."""
