@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from vigilake.llm import arrays
 from vigilake.llm.corpus import ROW_KEY, SetAside, attach, keyed_texts, text_or_empty, with_results
 from vigilake.llm.expressions import covered, let, merged
-from vigilake.llm.scratch import Scratch
+from vigilake.llm.scratch import scratch_tables
 from vigilake.workspace import materialize
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -93,7 +93,7 @@ def _automata(windows: DataFrame, most_bytes: int) -> list[Broadcast]:
     """Measure the windows, then broadcast them as automata of about `most_bytes` at most."""
     spark = windows.sparkSession
     size = F.sum(F.octet_length(F.concat_ws(" ", "window", "item_id")))
-    with Scratch(windows, "benchmark") as scratch:
+    with scratch_tables(windows, "benchmark") as scratch:
         stored = scratch.store(windows, size=size)
         shards = math.ceil((stored.metrics["size"] or 1) / most_bytes)
         patterns = stored.frame.groupBy("window").agg(F.collect_list("item_id"))

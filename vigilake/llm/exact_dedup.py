@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigilake.llm.corpus import ROW_KEY, attach, choose, keyed_texts, shuffle_partitions
-from vigilake.llm.scratch import Scratch
+from vigilake.llm.scratch import Scratch, scratch_tables
 from vigilake.operators.joins import salted_join
 
 _SORT_BUCKETS = 1 << 22
@@ -37,7 +37,7 @@ def drop_exact_duplicates(docs: DataFrame, block_bytes: int = 4096) -> DataFrame
 
 
 def _verdicts(docs: DataFrame, block_bytes: int) -> DataFrame:
-    with Scratch(docs, "exact-dedup") as scratch:
+    with scratch_tables(docs, "exact-dedup") as scratch:
         named = _identities(scratch, keyed_texts(docs), block_bytes)
         groups = named.groupBy("identity").agg(
             F.max("doc_id").alias("keep_id"), F.sum("repeats").alias("group_size")

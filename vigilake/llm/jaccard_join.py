@@ -28,7 +28,7 @@ from vigilake.llm.linking import (
     with_both_sides,
     with_component,
 )
-from vigilake.llm.scratch import Scratch
+from vigilake.llm.scratch import Scratch, scratch_tables
 from vigilake.llm.shingles import with_frequencies
 from vigilake.operators.joins import salted_join
 
@@ -65,7 +65,7 @@ def _group(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Per row key: `doc_id`, `n_shingles` and `component_id`."""
     if not 0 < percent <= 100:
         raise ValueError("The least similarity must be above 0 and at most 100 percent.")
-    with Scratch(docs, "jaccard-join") as scratch:
+    with scratch_tables(docs, "jaccard-join") as scratch:
         described = with_frequencies(keyed_texts(docs), width, partial(_order, percent), _SET)
         sets = scratch.store(described).frame
         joining = sets.where(F.col("digest").isNotNull())

@@ -24,7 +24,7 @@ from vigilake.llm.linking import (
     with_both_sides,
 )
 from vigilake.llm.packed import Entries, shared_entries
-from vigilake.llm.scratch import Scratch, Table
+from vigilake.llm.scratch import Scratch, Table, scratch_tables
 from vigilake.operators.joins import lookup
 
 _PLACE = [*ROW_KEY, "number"]
@@ -60,7 +60,7 @@ def remove_repeated_lines(docs: DataFrame, likeness: Likeness = Likeness()) -> D
     lines = keyed_texts(docs).select(*ROW_KEY, F.posexplode(_lines()).alias("number", "line"))
     lines = lines.withColumn("line", _trimmed(F.col("line"))).where(F.col("line") != "")
     firsts = lines.groupBy("line").agg(F.min(F.struct(*_PLACE)).alias("place"))
-    with Scratch(docs, "line-dedup") as scratch:
+    with scratch_tables(docs, "line-dedup") as scratch:
         distinct = scratch.store(numbered_nodes(firsts, "line"))
         members = distinct.frame.join(_alike(scratch, distinct, likeness), "node", "left")
         staying = members.groupBy(F.coalesce("component", "node")).agg(F.min("place").alias("place"))

@@ -61,9 +61,11 @@ _FORMATS = (
 _FILLERS = (" ", " ", " and then ", ". It was ", ", as noted before, ", "\n", " (see below) ")
 
 
-def surrogate_documents(spark: SparkSession, count: int = 6000) -> DataFrame:
+def surrogate_documents(spark: SparkSession, count: int = 6000, seed: int = 0) -> DataFrame:
     """`count` rows of `text` and its personal data `pii`, as spans (`kind`, `start`, `end`)."""
-    rows = spark.range(count).select("id", F.lit("").alias("text"), F.array().alias("pii"))
+    rows = spark.range(count).select(
+        draw("id", F.lit(seed)).alias("id"), F.lit("").alias("text"), F.array().alias("pii")
+    )
     for slot in range(2):
         value = F.col("value")
         lead = F.concat("text", _pick(F.lit(list(_FILLERS)), slot, "filler"), value["cue"])

@@ -22,7 +22,7 @@ from vigilake.llm import arrays
 from vigilake.llm.corpus import ROW_KEY, attach, row_key, text_or_empty
 from vigilake.llm.expressions import gaps, let, merged, span
 from vigilake.llm.packed import Entries, shared_entries
-from vigilake.llm.scratch import Scratch
+from vigilake.llm.scratch import Scratch, scratch_tables
 from vigilake.llm.suffix_array import END, sort_suffixes
 from vigilake.operators.joins import lookup
 from vigilake.workspace import checkpoint
@@ -47,7 +47,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, shard_bytes: int = 1 << 2
     """
     content = text_or_empty().cast("binary")
     texts = docs.select(*row_key(), F.lit(0).cast("long").alias("offset"), content.alias("bytes"))
-    with Scratch(docs, "repeats") as scratch:
+    with scratch_tables(docs, "repeats") as scratch:
         lonely = _lonely_windows(scratch, texts, length, length // 2, shard_bytes)
         runs = merged(F.collect_list(F.struct("start", "end")))
         per_row = scratch.keep(lonely.groupBy(*ROW_KEY).agg(runs.alias("removed")))
@@ -115,11 +115,18 @@ def _lonely_windows(
 def _anchor_segments(
     length: int, reach: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Entries]:
-    """Cut each text's windows into runs with one anchor, of at most `reach + 1` windows."""
+    """Cut each text's windows into runs with one anchor, of at most `reach + 1` windows.
+
+    In periodic text an anchor recurs within its run. Cutting the run after the first occurrence
+    makes the anchor count as shared, so that the windows are compared with each other.
+    """
     for batch in arrays.slices(batches, "bytes", _SLICE_BYTES):
         data, bounds = arrays.flat_bytes(batch["bytes"])
-        anchors = arrays.window_minima(arrays.window_hashes(data, length - reach), reach + 1)
+        hashes = arrays.window_hashes(data, length - reach)
+        anchors = arrays.window_minima(hashes, reach + 1)
         cuts = np.concatenate([arrays.runs(anchors)[0], bounds[:-1], bounds[1:] - length + 1])
+        passed = np.append(np.flatnonzero(hashes[: len(anchors)] == anchors) + 1, len(anchors))
+        cuts = np.append(cuts, passed.take(passed.searchsorted(cuts, "right"), mode="clip"))
         cuts = arrays.distinct(cuts)
         parts = -(-np.diff(cuts) // (reach + 1))
         starts = cuts[:-1].repeat(parts) + arrays.ranges(0 * parts, parts) * (reach + 1)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from vigilake.llm.corpus import shuffle_partitions
-from vigilake.workspace import materialize, scratch_path
+from vigilake.workspace import materialize, staging
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Readers can split a file only between row groups, and a writer holds one in memory.
@@ -27,27 +27,26 @@ class Table:
     metrics: Mapping[str, Any]
 
 
-class Scratch:
-    """The steps of one operator, as Parquet in a new folder under `spark.checkpoint.dir`.
+@contextmanager
+def scratch_tables(source: DataFrame, purpose: str) -> Iterator["Scratch"]:
+    """A place for the steps of an operator on `source`, in a new folder of the shared one.
 
-    A lost executor costs at most the step in progress. Leaving the `with` block removes the
-    folder, so whatever the operator returns must first pass through `keep`.
+    Leaving the `with` block removes the folder, so a result must first pass through `keep`.
     """
+    with staging(source.sparkSession, purpose) as folder:
+        yield Scratch(source, folder)
 
-    def __init__(self, source: DataFrame, purpose: str):
+
+class Scratch:
+    """Stores each step as Parquet, so that a lost executor costs at most the step in progress."""
+
+    def __init__(self, source: DataFrame, folder: str):
         self._spark = source.sparkSession
-        self._folder = scratch_path(self._spark, purpose)
+        self._folder = folder
         self._steps = count()
         estimate = source._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
         self._files = max(estimate // _SOURCE_BYTES_PER_FILE, _FEWEST_FILES)
 
-    def __enter__(self) -> "Scratch":
-        return self
-
-    def __exit__(self, *_) -> None:
-        folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
-        folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
-
     def store(self, frame: DataFrame, **metrics: Column) -> Table:
         path = f"{self._folder}/{next(self._steps)}"
         observation = Observation()
