@@ -53,7 +53,7 @@ def test_the_default_bands_find_pairs_at_the_threshold():
     draw = random.Random(9)
     whole = ["".join(words(draw, 60))[:107] for _ in range(2000)]
     lines = [*whole, *(line[:87] for line in whole)]
-    batch = pa.record_batch({"node": np.arange(len(lines)), "line": lines})
+    batch = pa.record_batch({"node": np.arange(4000), "line": lines, "copies": [1] * 4000})
     keys = np.concatenate([part["key"] for part in line_dedup._bands(Likeness(), [batch])])
     ones, others = keys.reshape(2, len(whole), -1)
     assert (ones == others).any(axis=1).mean() >= 0.985

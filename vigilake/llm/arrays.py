@@ -45,10 +45,9 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def flat_characters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """As `flat_bytes`, for code points. Bytes that are not UTF-8 read as replacement marks."""
-    decoded = [(text or b"").decode(errors="replace") for text in texts.cast("binary").to_pylist()]
-    characters = np.frombuffer("".join(decoded).encode("utf-32-le"), np.uint32)
-    return characters, bounds_of(np.fromiter(map(len, decoded), np.int64, len(decoded)))
+    """As `flat_bytes`, for the code points of valid UTF-8."""
+    wide = str(flat_bytes(texts)[0], "utf-8").encode("utf-32-le")
+    return np.frombuffer(wide, np.uint32), bounds_of(pc.utf8_length(texts).fill_null(0).to_numpy())
 
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:

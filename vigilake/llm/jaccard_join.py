@@ -10,8 +10,7 @@ document whose whole prefix is of that kind leaves the join before it starts.
 
 import math
 from collections.abc import Iterator
-from functools import partial, reduce
-from operator import add
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,15 +18,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigilake.llm import arrays
+from vigilake.llm import arrays, linking
 from vigilake.llm.corpus import ROW_KEY, attach, choose, keyed_texts
-from vigilake.llm.linking import (
-    PAIR,
-    link_components,
-    numbered_nodes,
-    with_both_sides,
-    with_component,
-)
+from vigilake.llm.linking import PAIR, PARITIES
 from vigilake.llm.scratch import Scratch, scratch_tables
 from vigilake.llm.shingles import with_frequencies
 from vigilake.operators.joins import salted_join
@@ -35,7 +28,7 @@ from vigilake.operators.joins import salted_join
 # A token is a shingle's hash under a logarithmic class of its frequency, so it sorts rare first.
 _CLASS_BITS = 8
 _CLASS_LIMITS = np.geomspace(2, 2.0**40, 2**_CLASS_BITS - 1, dtype=np.float32)
-_PARITY_WORDS = 4
+_MEMBER = ["position", "node", "size", *PARITIES]
 _SUFFIX_DEPTH = 2
 _SLICE_BYTES = 2 << 20
 _SET = pa.schema({"size": pa.int64(), "digest": pa.binary(), "tokens": pa.binary()})
@@ -81,26 +74,24 @@ def _name_components(scratch: Scratch, sets: DataFrame, percent: int) -> DataFra
     nodes = sets.groupBy("digest", "size").agg(
         F.min("doc_id").alias("first_id"), F.first("tokens").alias("tokens")
     )
-    nodes = scratch.store(numbered_nodes(nodes, "digest")).frame
+    nodes = scratch.store(linking.numbered_nodes(nodes, "digest")).frame
     tokens = nodes.select("node", "size", "tokens")
-    parities = [f"parity_{word}" for word in range(_PARITY_WORDS)]
-    member = ["position", "node", "size", *parities]
-    schema = ", ".join(f"{name} long" for name in ["key", *member])
-    prefixes = tokens.mapInArrow(partial(_prefixes, percent, ["key", *member]), schema)
-    postings = scratch.store(prefixes).frame.select("key", F.struct(*member).alias("member"))
+    schema = ", ".join(f"{name} long" for name in ["key", *_MEMBER])
+    prefixes = scratch.store(tokens.mapInArrow(partial(_prefixes, percent), schema)).frame
+    postings = prefixes.select("key", F.struct(*_MEMBER).alias("member"))
 
     def verify(pairs: DataFrame) -> DataFrame:
-        both = with_both_sides(pairs, tokens)
+        both = linking.with_both_sides(pairs, tokens)
         return both.mapInArrow(partial(_verify, percent), "source long, target long")
 
-    components = link_components(scratch, postings, verify, partial(_may_link, percent, parities))
-    members = with_component(nodes.select("digest", "node", "first_id"), components, "node", "group")
+    components = linking.link_components(scratch, postings, verify, partial(_may_link, percent))
+    members = linking.with_component(nodes.select("digest", "node", "first_id"), components)
     members = scratch.store(members).frame
-    names = members.groupBy("group").agg(F.min("first_id").alias("component_id"))
-    return salted_join(members, names, ["group"]).select("digest", "component_id")
+    names = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    return salted_join(members, names, ["component"]).select("digest", "component_id")
 
 
-def _prefix_size(size, percent: int):
+def _prefix_size(size: int | np.ndarray, percent: int) -> int | np.ndarray:
     """How many leading tokens of a set, or of each of an array, a similar set cannot all miss."""
     return size * (100 - percent) // 100 + 1
 
@@ -116,38 +107,28 @@ def _order(percent: int, shingles: np.ndarray, frequencies: np.ndarray) -> tuple
     return size, xxhash.xxh3_128_digest(shingles), np.sort(tokens).tobytes()
 
 
-def _prefixes(
-    percent: int, names: list[str], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """A row for each shared token in a set's prefix, with a summary of the suffix after it.
-
-    Fixed pivots cut the hashes into 256 parts, and a bit tells if a suffix has an odd number in one.
-    """
+def _prefixes(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each shared token in a set's prefix, with the parities of the suffix after it."""
     for batch in arrays.slices(batches, "tokens", _SLICE_BYTES):
         tokens, bounds = arrays.unpack(pa.chunked_array([batch["tokens"]]), np.uint64)
         nodes, sizes = batch["node"].to_numpy(), batch["size"].to_numpy()
         unshared = sizes - np.diff(bounds)
         counts = _prefix_size(sizes, percent) - unshared
-        posted, lasts = arrays.ranges(bounds[:-1], counts), bounds[1:].repeat(counts) - 1
-        columns = [tokens[posted], arrays.ranges(unshared, counts)]
-        columns += [nodes.repeat(counts), sizes.repeat(counts)]
-        words, bits = (tokens >> 6) % _PARITY_WORDS, np.uint64(1) << (tokens & 63)
-        for word in range(_PARITY_WORDS):
-            so_far = np.bitwise_xor.accumulate(bits * (words == word))
-            columns.append(so_far[lasts] ^ so_far[posted])
-        yield pa.record_batch([column.view(np.int64) for column in columns], names=names)
+        posted = arrays.ranges(bounds[:-1], counts)
+        member = [arrays.ranges(unshared, counts), nodes.repeat(counts), sizes.repeat(counts)]
+        member += linking.parities(tokens, posted + 1, bounds[1:].repeat(counts))
+        yield pa.record_batch([tokens[posted].view(np.int64), *member], names=["key", *_MEMBER])
 
 
-def _may_link(percent: int, parities: list[str], one: Column, other: Column) -> Column:
+def _may_link(percent: int, one: Column, other: Column) -> Column:
     """The three filters, for two sets that meet at their first common token."""
-    total = one["size"] + other["size"]
-    needed = F.ceil(total * percent / (100 + percent))
+    needed = linking.least_overlap(one, other, percent)
     sizes = one["size"], other["size"]
     rests = [side["size"] - side["position"] for side in (one, other)]
-    uneven_parts = reduce(add, (F.bit_count(one[word].bitwiseXOR(other[word])) for word in parities))
+    unmatched = one["position"] + other["position"] + linking.uneven_parts(one, other)
     by_length = 100 * F.least(*sizes) >= percent * F.greatest(*sizes)
     by_position = F.least(*rests) >= needed
-    by_suffix = one["position"] + other["position"] + uneven_parts <= total - 2 * needed
+    by_suffix = unmatched <= sizes[0] + sizes[1] - 2 * needed
     return by_length & by_position & by_suffix
 
 

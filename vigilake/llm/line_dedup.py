@@ -8,26 +8,23 @@ decides, a distributed union-find joins the links, and the first line of each co
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigilake.llm import arrays
+from vigilake.llm import arrays, linking
 from vigilake.llm.corpus import ROW_KEY, attach, keyed_texts
 from vigilake.llm.expressions import let
-from vigilake.llm.linking import (
-    PAIR,
-    link_components,
-    numbered_nodes,
-    with_both_sides,
-)
+from vigilake.llm.linking import PAIR, PARITIES
 from vigilake.llm.packed import Entries, shared_entries
 from vigilake.llm.scratch import Scratch, Table, scratch_tables
 from vigilake.operators.joins import lookup
 
 _PLACE = [*ROW_KEY, "number"]
+_TRAITS = ["node", "size", *PARITIES]
 _MARGIN = " \t\r"
 _SLICE_BYTES = 1 << 17
 
@@ -59,9 +56,11 @@ def remove_repeated_lines(docs: DataFrame, likeness: Likeness = Likeness()) -> D
     """
     lines = keyed_texts(docs).select(*ROW_KEY, F.posexplode(_lines()).alias("number", "line"))
     lines = lines.withColumn("line", _trimmed(F.col("line"))).where(F.col("line") != "")
-    firsts = lines.groupBy("line").agg(F.min(F.struct(*_PLACE)).alias("place"))
+    firsts = lines.groupBy("line").agg(
+        F.min(F.struct(*_PLACE)).alias("place"), F.count("*").alias("copies")
+    )
     with scratch_tables(docs, "line-dedup") as scratch:
-        distinct = scratch.store(numbered_nodes(firsts, "line"))
+        distinct = scratch.store(linking.numbered_nodes(firsts, "line"))
         members = distinct.frame.join(_alike(scratch, distinct, likeness), "node", "left")
         staying = members.groupBy(F.coalesce("component", "node")).agg(F.min("place").alias("place"))
         numbers = staying.select("place.*").groupBy(*ROW_KEY).agg(F.collect_list("number"))
@@ -82,7 +81,7 @@ def _lines() -> Column:
 
 
 def _trimmed(line: Column) -> Column:
-    return F.btrim(line, F.lit(_MARGIN))
+    return F.btrim(F.make_valid_utf8(line), F.lit(_MARGIN))
 
 
 def _rejoin(staying: Column, lines: Column) -> Column:
@@ -93,44 +92,68 @@ def _rejoin(staying: Column, lines: Column) -> Column:
 
 
 def _alike(scratch: Scratch, distinct: Table, likeness: Likeness) -> DataFrame:
-    """The `component` of each `node` whose line is alike to another."""
-    lines = distinct.frame.select("node", "line").where(F.length("line") >= likeness.shingle_chars)
-    banded = shared_entries(
-        lines, partial(_bands, likeness), ["key", "node"], distinct.rows * likeness.bands
-    )
-    banded = scratch.store(banded).frame
-    suspects = scratch.store(lookup(lines, banded.select("node").distinct(), ["node"], "semi")).frame
+    """The `component` of each `node` whose line is alike to another.
+
+    The line with the most copies is a bucket's pivot, since the others tend to be edits of it.
+    """
+    lines = distinct.frame.drop("place").where(F.length("line") >= likeness.shingle_chars)
+    columns, expected = ["key", "node", "copies"], distinct.rows * likeness.bands
+    banded = scratch.store(shared_entries(lines, partial(_bands, likeness), columns, expected)).frame
+    suspects = lookup(lines.drop("copies"), banded.select("node").distinct(), ["node"], "semi")
+    suspects = scratch.store(suspects).frame
+    schema = ", ".join(f"{name} long" for name in _TRAITS)
+    traits = suspects.mapInArrow(partial(_traits, likeness.shingle_chars), schema)
+    member = F.struct((-F.col("copies")).alias("rank"), *_TRAITS).alias("member")
+    postings = scratch.store(banded.join(traits, "node")).frame.select("key", member)
+
+    def may_link(one: Column, other: Column) -> Column:
+        needed = linking.least_overlap(one, other, likeness.least_percent)
+        unmatched = F.greatest(linking.uneven_parts(one, other), F.abs(one["size"] - other["size"]))
+        return unmatched <= one["size"] + other["size"] - 2 * needed
 
     def verify(pairs: DataFrame) -> DataFrame:
-        both = with_both_sides(pairs, suspects)
+        both = linking.with_both_sides(pairs, suspects)
         return both.mapInArrow(partial(_verify, likeness), "source long, target long")
 
-    return link_components(scratch, banded.select("key", F.struct("node").alias("member")), verify)
+    return linking.link_components(scratch, postings, verify, may_link)
+
+
+def _shingles(lines: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all shingles, line after line, and the bounds of the lines."""
+    characters, bounds = arrays.flat_characters(lines)
+    counts = np.diff(bounds) - width + 1
+    hashes = arrays.window_hashes(characters, width)[arrays.ranges(bounds[:-1], counts)]
+    return hashes, arrays.bounds_of(counts)
+
+
+def _traits(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in arrays.slices(batches, "line", _SLICE_BYTES):
+        hashes, bounds = _shingles(batch["line"], width)
+        sets = [arrays.distinct(hashes[start:stop]) for start, stop in pairwise(bounds)]
+        bounds = arrays.bounds_of([len(one) for one in sets])
+        parities = linking.parities(np.concatenate(sets), bounds[:-1], bounds[1:])
+        yield pa.record_batch([batch["node"], np.diff(bounds), *parities], names=_TRAITS)
 
 
 def _bands(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iterator[Entries]:
     """A key for each band of each line. Multiplying by an odd number permutes the hashes."""
     seeds = arrays.scramble(np.arange(1, likeness.bands * likeness.rows + 1)).astype(np.uint32) | 1
-    width = likeness.shingle_chars
     for batch in arrays.slices(batches, "line", _SLICE_BYTES):
-        characters, bounds = arrays.flat_characters(batch["line"])
-        counts = np.diff(bounds) - width + 1
-        hashes = arrays.window_hashes(characters, width).astype(np.uint32)
-        shingles, firsts = hashes[arrays.ranges(bounds[:-1], counts)], arrays.bounds_of(counts)[:-1]
+        hashes, bounds = _shingles(batch["line"], likeness.shingle_chars)
+        shingles, firsts = hashes.astype(np.uint32), bounds[:-1]
         keys = np.zeros((likeness.bands, len(batch)), np.uint64)
         permuted = np.empty_like(shingles)
         for row in seeds.reshape(likeness.rows, -1):
             least = [np.minimum.reduceat(np.multiply(shingles, odd, permuted), firsts) for odd in row]
             keys = arrays.scramble(keys + np.stack(least))
-        nodes = batch["node"].to_numpy().repeat(likeness.bands)
-        yield {"key": keys.T.ravel().view(np.int64), "node": nodes}
+        own = {name: batch[name].to_numpy().repeat(likeness.bands) for name in ("node", "copies")}
+        yield {"key": keys.T.ravel().view(np.int64), **own}
 
 
 def _verify(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     width = likeness.shingle_chars
 
-    def shingles(encoded: bytes) -> set[str]:
-        line = encoded.decode(errors="replace")
+    def shingles(line: str) -> set[str]:
         return {line[start : start + width] for start in range(len(line) - width + 1)}
 
     def alike(one: set[str], other: set[str]) -> bool:
@@ -138,5 +161,5 @@ def _verify(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         return 100 * common >= likeness.least_percent * (len(one) + len(other) - common)
 
     for batch in arrays.slices(batches, "source_line", _SLICE_BYTES):
-        sides = [map(shingles, batch[f"{side}_line"].cast("binary").to_pylist()) for side in PAIR]
+        sides = [map(shingles, batch[f"{side}_line"].to_pylist()) for side in PAIR]
         yield batch.select(PAIR).filter(pa.array(map(alike, *sides)))

@@ -7,7 +7,10 @@ The result is the same as if every candidate pair had been compared.
 """
 
 from collections.abc import Callable
+from functools import reduce
+from operator import add
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +19,7 @@ from vigilake.operators.graph import connected_components
 from vigilake.operators.joins import salted_join
 
 PAIR = ["source", "target"]
+PARITIES = [f"parity_{word}" for word in range(4)]
 _TILE_SIDE = 512
 
 Filter = Callable[[Column, Column], Column]
@@ -43,7 +47,7 @@ def link_components(
     components = _components(scratch, verify(tried))
 
     others = placed.where("size > 2").select("key", "member", "member.node")
-    others = scratch.store(with_component(others, components, "node", "component")).frame
+    others = scratch.store(with_component(others, components)).frame
     apart = _pairs(_across_components(scratch, others), member, F.col("partner"), may_link)
     untried = scratch.store(apart.join(tried, PAIR, "anti"))
     if not untried.rows:
@@ -54,15 +58,39 @@ def link_components(
     return _components(scratch, bridges.frame.union(components))
 
 
+def parities(hashes: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> list[np.ndarray]:
+    """The columns `PARITIES` for the sets `hashes[start:stop]`.
+
+    Fixed pivots cut all hashes into 256 parts, and a bit tells if a set has an odd number in one.
+    """
+    words, bits = (hashes >> 6) % len(PARITIES), np.uint64(1) << (hashes & 63)
+    so_far = np.zeros(len(hashes) + 1, np.uint64)
+    columns = []
+    for word in range(len(PARITIES)):
+        np.bitwise_xor.accumulate(bits * (words == word), out=so_far[1:])
+        columns.append((so_far[stops] ^ so_far[starts]).view(np.int64))
+    return columns
+
+
+def uneven_parts(one: Column, other: Column) -> Column:
+    """From their `parities`, a lower bound on the elements that only one of two sets has."""
+    return reduce(add, (F.bit_count(one[word].bitwiseXOR(other[word])) for word in PARITIES))
+
+
+def least_overlap(one: Column, other: Column, percent: int) -> Column:
+    """How much two members, each with a `size`, must share for a similarity of `percent`."""
+    return F.ceil((one["size"] + other["size"]) * percent / (100 + percent))
+
+
 def numbered_nodes(groups: DataFrame, key: str) -> DataFrame:
     """Give each row of an aggregate by `key` a `node`, which a retried task would give it again."""
     return groups.sortWithinPartitions(key).withColumn("node", F.monotonically_increasing_id())
 
 
-def with_component(rows: DataFrame, components: DataFrame, node: str, name: str) -> DataFrame:
-    """Add as `name` the component of the column `node`; a node without links is its own."""
-    joined = salted_join(rows, components.toDF(node, name), [node], "left")
-    return joined.withColumn(name, F.coalesce(name, node))
+def with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
+    """Add the `component` of each row's `node`; a node without links is its own."""
+    joined = salted_join(rows, components, ["node"], "left")
+    return joined.withColumn("component", F.coalesce("component", "node"))
 
 
 def with_both_sides(pairs: DataFrame, nodes: DataFrame) -> DataFrame:

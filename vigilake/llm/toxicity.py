@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from vigilake.llm import arrays
 from vigilake.llm.corpus import bounded_sample, draw, text_or_empty, with_results
 from vigilake.llm.descent import adam, logistic
-from vigilake.workspace import materialize
+from vigilake.workspace import checkpoint, materialize
 
 _SHORTEST, _LONGEST = 4, 7
 _HASH_BITS = 22
@@ -26,7 +26,7 @@ _MULTIPLIER = np.uint32(arrays.GOLDEN >> 32)
 # The G statistic that chance exceeds once in a thousand n-grams.
 _LEAST_EVIDENCE = 10.83
 _SMOOTHING = 2.0
-_STEPS, _LEARNING_RATE = 200, 0.03
+_STEPS, _BATCH, _LEARNING_RATE = 500, 512, 0.03
 # The intercept is the weight of a constant feature as large as a strong ratio.
 _CONSTANT = 10.0
 
@@ -52,25 +52,16 @@ def fit_toxicity(
     counts differ most surely between the classes. Other labels and null ids are skipped, and a
     repeated row counts again. Without examples of both classes, every text gets the same score.
     """
-    known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
+    known = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)")
     drawn = bounded_sample(known, draw("doc_id"), max_examples / max(known.count(), 1), max_examples)
     joined = docs.select("doc_id", _padded_text()).join(F.broadcast(drawn), "doc_id")
     examples = materialize(joined.select("toxic", "text"))
-    grams, ratios = _telling_grams(_count_grams(examples), max_features)
-
-    present = with_results(
-        examples,
-        F.col("text"),
-        partial(_feature_lists, grams),
-        "numbers array<int>",
-        features=F.col("numbers"),
-    )
-    table = present.orderBy(draw("features"), "toxic").limit(max_examples).toArrow()
-    features = table["features"].combine_chunks()
-    sizes = pc.list_value_length(features).to_numpy()
-    weights, intercept = _regress(
-        sizes, features.flatten().to_numpy(), ratios, table["toxic"].to_numpy(), penalty
-    )
+    grams, ratios = _telling_grams(examples, max_features)
+
+    bits = partial(_feature_bits, grams)
+    present = with_results(examples, F.col("text"), bits, "bits binary", features=F.col("bits"))
+    sample = present.select("features", "toxic").orderBy(draw("features"), "toxic")
+    weights, intercept = _regress(sample.limit(max_examples).toArrow(), ratios, penalty)
     return ToxicityModel(grams, weights * ratios, intercept)
 
 
@@ -112,37 +103,35 @@ def _grams(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarra
     return np.divmod(arrays.distinct(np.concatenate(pairs)), 1 << _HASH_BITS)
 
 
-def _count_grams(examples: DataFrame) -> np.ndarray:
-    """`counts[toxic, hash]`: the number of clean and of toxic examples with each n-gram."""
-    partial_counts = examples.mapInArrow(_count_partition, "slot long, texts int")
-    totals = partial_counts.groupBy("slot").agg(F.sum("texts").alias("texts")).toArrow()
-    counts = np.zeros(2 << _HASH_BITS, np.int32)
-    counts[totals["slot"].to_numpy()] = totals["texts"].to_numpy()
-    return counts.reshape(2, -1)
-
-
-def _count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _telling_grams(examples: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes with the highest G statistics, and their log-count ratios."""
+    tasks = examples.sparkSession.sparkContext.defaultParallelism
+    per_task = examples.coalesce(tasks).mapInArrow(_count, "gram long, clean int, toxic int")
+    sums = {name: F.sum(name) for name in ("clean", "toxic")}
+    counts = checkpoint(per_task.groupBy("gram").agg(*sums.values()).toDF("gram", *sums), **sums)
+    totals = counts.metrics
+    if not all(totals.values()):
+        return np.empty(0, np.int64), np.empty(0)
+    evidence, log_rates = F.lit(0), {}
+    for name, total in totals.items():
+        count, share = F.col(name), total / sum(totals.values())
+        expected = (F.col("clean") + F.col("toxic")) * share
+        evidence += 2 * count * F.log(F.greatest(count, F.lit(1)) / expected)
+        log_rates[name] = F.log((count + _SMOOTHING * share) / total)
+    best = counts.frame.where(evidence >= _LEAST_EVIDENCE).orderBy(-evidence, "gram").limit(most)
+    found = sorted(best.select("gram", log_rates["toxic"] - log_rates["clean"]).collect())
+    return np.array([gram for gram, _ in found], np.int64), np.array([ratio for _, ratio in found])
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The number of clean and of toxic examples that have each n-gram."""
     counts = np.zeros(2 << _HASH_BITS, np.int32)
     for batch in arrays.slices(batches, "text", 1 << 18):
         owners, hashes = _grams(batch["text"])
         np.add.at(counts, batch["toxic"].to_numpy()[owners] << _HASH_BITS | hashes, np.int32(1))
-    (slots,) = counts.nonzero()
-    yield pa.record_batch({"slot": slots, "texts": counts[slots]})
-
-
-def _telling_grams(counts: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted hashes with the highest G statistics, and their log-count ratios."""
-    totals = counts.sum(axis=1, keepdims=True)
-    if not totals.all():
-        return np.empty(0, np.int64), np.empty(0)
-    (seen,) = (counts.sum(axis=0, dtype=np.int32) > 1).nonzero()
-    observed, shares = counts[:, seen], totals / totals.sum()
-    surplus = np.maximum(observed, 1) / (observed.sum(axis=0) * shares)
-    evidence = 2 * (observed * np.log(surplus)).sum(axis=0)
-    best = np.argsort(-evidence, kind="stable")[:most]
-    best = np.sort(best[evidence[best] >= _LEAST_EVIDENCE])
-    clean, toxic = np.log((observed[:, best] + _SMOOTHING * shares) / totals)
-    return seen[best], toxic - clean
+    clean, toxic = counts.reshape(2, -1)
+    (grams,) = (clean | toxic).nonzero()
+    yield pa.record_batch({"gram": grams, "clean": clean[grams], "toxic": toxic[grams]})
 
 
 def _present(grams: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -153,27 +142,31 @@ def _present(grams: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray
     return owners, np.searchsorted(grams, hashes)
 
 
-def _feature_lists(grams: np.ndarray, texts: pa.Array) -> list[pa.Array]:
-    owners, features = _present(grams, texts)
-    bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
-    return [arrays.lists(features.astype(np.int32), bounds)]
+def _feature_bits(grams: np.ndarray, texts: pa.Array) -> list[pa.Array]:
+    present = np.zeros((len(texts), len(grams)), bool)
+    present[_present(grams, texts)] = True
+    return [pa.array(map(bytes, np.packbits(present, axis=1)), pa.binary())]
 
 
-def _regress(
-    sizes: np.ndarray, features: np.ndarray, ratios: np.ndarray, toxic: np.ndarray, penalty: float
-) -> tuple[np.ndarray, float]:
-    """Logistic regression with a squared penalty; example i has the next `sizes[i]` features."""
-    owners, features = np.arange(len(sizes)).repeat(sizes), features.astype(np.intp)
-    weights, offset = np.zeros(len(ratios)), np.zeros(1)
+def _regress(sample: pa.Table, ratios: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
+    """Logistic regression of `toxic` on the bits `features` times `ratios`, with a squared penalty."""
+    if not len(sample):
+        return ratios, -np.inf
+    bits = arrays.unpack(sample["features"], np.uint8)[0].reshape(len(sample), -1)
+    toxic, random = sample["toxic"].to_numpy(), np.random.default_rng(0)
+    scales = np.append(ratios, _CONSTANT).astype(np.float32)
+    weights = np.zeros_like(scales)
 
     def gradients() -> list[np.ndarray]:
-        margins = np.bincount(owners, (weights * ratios)[features], len(sizes))
-        errors = logistic(margins + _CONSTANT * offset) - toxic
-        pull = np.bincount(features, errors.repeat(sizes), len(ratios)) * ratios
-        return [pull + penalty * weights, _CONSTANT * errors.sum() + penalty * offset]
-
-    adam([weights, offset], gradients, _STEPS, _LEARNING_RATE)
-    return weights, _CONSTANT * offset.item() if len(sizes) else -np.inf
+        chosen = random.choice(len(sample), min(_BATCH, len(sample)), replace=False)
+        present = np.unpackbits(bits[chosen], axis=1, count=len(scales))
+        present[:, -1] = 1
+        features = present * scales
+        errors = (logistic(features @ weights) - toxic[chosen]).astype(np.float32)
+        return [errors @ features / len(chosen) + penalty * weights / len(sample)]
+
+    adam([weights], gradients, _STEPS, _LEARNING_RATE)
+    return weights[:-1], _CONSTANT * float(weights[-1])
 
 
 def _scores(model: ToxicityModel, texts: pa.Array) -> list[pa.Array]:
