@@ -39,8 +39,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that repeat the table `benchmark` in a twentieth of their words or more."""
-    own = SetAside(docs)
-    judged = find_contamination(own.select("doc_id", "text"), read_table(spark, sf_dir, "benchmark"))
+    own, items = SetAside(docs), read_table(spark, sf_dir, "benchmark")
+    judged = find_contamination(own.select("doc_id", "text"), items)
     return own.restore(judged.where("NOT contaminated"))
 
 

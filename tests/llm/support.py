@@ -1,6 +1,7 @@
 """Small corpora. Every text in these tests is made up."""
 
 import random
+import string
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,7 +37,7 @@ def by_id(records) -> list[tuple]:
     return sorted(records, key=lambda record: (record[0] is None, record[0] or 0, repr(record)))
 
 
-def words(draw: random.Random, count: int, letters: str = "abcdefghijklmnopqrstuvwxyz") -> list[str]:
+def words(draw: random.Random, count: int, letters: str = string.ascii_lowercase) -> list[str]:
     return ["".join(draw.choices(letters, k=draw.randint(2, 8))) for _ in range(count)]
 
 

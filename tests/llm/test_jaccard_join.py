@@ -46,7 +46,8 @@ def test_families_of_edits_match_brute_force(as_if_large, monkeypatch):
     draw.shuffle(texts)
     records = [*enumerate(texts), (None, "a b"), (None, "alone"), (3, texts[3]), (3, "x " * 5)]
     found = near_duplicates(cluttered(frame(records, DOCS), "component_id"))
-    assert checked_rows(found, "doc_id", "n_shingles", "component_id") == by_id(brute_force(records))
+    columns = ("doc_id", "n_shingles", "component_id")
+    assert checked_rows(found, *columns) == by_id(brute_force(records))
 
 
 def test_long_texts_link_at_exactly_the_threshold():

@@ -73,7 +73,8 @@ def test_toxicity_of_held_out_documents(spark, data_root):
 
 def test_personal_data_holds_the_spans_of_the_plain_rules(spark, data_dir):
     texts = select(data_dir, "SELECT text FROM documents")
-    for (text,), (_, *counts, digest, spans) in zip(texts, rows(queries.personal_data(spark, data_dir))):
+    found = rows(queries.personal_data(spark, data_dir))
+    for (text,), (_, *counts, digest, spans) in zip(texts, found, strict=True):
         base = [":".join(map(str, span)) for span in test_pii.brute_force(text)]
         assert counts == [",".join(base).count(kind) for kind in test_pii.PLAIN_RULES]
         assert digest == hashlib.sha256(",".join(base).encode()).hexdigest()

@@ -27,7 +27,8 @@ def labelled(seed, count):
 def model(spark):
     texts, labels = labelled(1, 900)
     odd = [(None, 1), (900, 0), (901, None), (5000, 1), labels[1]]
-    return fit_toxicity(cluttered(docs(*texts, None, ""), "toxic"), frame(labels + odd, LABELS), 700)
+    corpus = cluttered(docs(*texts, None, ""), "toxic")
+    return fit_toxicity(corpus, frame(labels + odd, LABELS), max_examples=700)
 
 
 def test_held_out_accuracy(model):
@@ -49,5 +50,6 @@ def test_empty_tables_and_a_single_class(model):
     assert rows(score_toxicity(docs(), model)) == []
     for labels in ([], [(n, 0) for n in range(3)]):
         corpus = docs("some text", "more text", None)
-        scores = column(score_toxicity(corpus, fit_toxicity(corpus, frame(labels, LABELS))), "score")
+        one_sided = fit_toxicity(corpus, frame(labels, LABELS))
+        scores = column(score_toxicity(corpus, one_sided), "score")
         assert len(set(scores)) == 1 and scores[0] < 0.3

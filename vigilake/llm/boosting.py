@@ -88,5 +88,5 @@ def _grow(features: np.ndarray, slopes: np.ndarray, curvatures: np.ndarray, dept
         return leaf
     feature, limit = map(int, np.unravel_index(gains.argmax(), gains.shape))
     below = features[:, feature] <= limit
-    sides = (_grow(features[side], slopes[side], curvatures[side], depth - 1) for side in (below, ~below))
-    return Split(feature, limit, *sides)
+    sides = [(features[side], slopes[side], curvatures[side]) for side in (below, ~below)]
+    return Split(feature, limit, *(_grow(*side, depth - 1) for side in sides))

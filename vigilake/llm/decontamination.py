@@ -119,8 +119,8 @@ def _scan(texts: DataFrame, automaton: Broadcast) -> DataFrame:
         found = [_search(automaton.value, text) for text in batch.cast("binary").to_pylist()]
         return pa.array(found, pa.struct(_FOUND)).flatten()
 
-    added = {name: F.col(name) for name in _FOUND.names}
-    return with_results(texts, text_or_empty(), search_all, from_arrow_schema(_FOUND).toDDL(), **added)
+    schema, added = from_arrow_schema(_FOUND).toDDL(), {name: F.col(name) for name in _FOUND.names}
+    return with_results(texts, text_or_empty(), search_all, schema, **added)
 
 
 def _scan_in_turns(texts: DataFrame, automata: list[Broadcast]) -> DataFrame:

@@ -109,7 +109,7 @@ def _hot_count(texts: DataFrame, block_bytes: int) -> float:
 
 
 def _name_values(pieces: DataFrame, hot_count: float) -> DataFrame:
-    """Replace `value` by a `name`: its rank among the distinct values of its bucket, and the bucket.
+    """Replace `value` by a `name` made of its bucket and its rank among the values there.
 
     A hot value would crowd one task. Only one copy of it is sorted, and its name, which is
     negative to differ from the others, is broadcast to where the rest are.

@@ -62,8 +62,9 @@ def remove_repeated_lines(docs: DataFrame, likeness: Likeness = Likeness()) -> D
     with scratch_tables(docs, "line-dedup") as scratch:
         distinct = scratch.store(linking.numbered_nodes(firsts, "line"))
         members = distinct.frame.join(_alike(scratch, distinct, likeness), "node", "left")
-        staying = members.groupBy(F.coalesce("component", "node")).agg(F.min("place").alias("place"))
-        numbers = staying.select("place.*").groupBy(*ROW_KEY).agg(F.collect_list("number"))
+        components = members.groupBy(F.coalesce("component", "node"))
+        places = components.agg(F.min("place").alias("place")).select("place.*")
+        numbers = places.groupBy(*ROW_KEY).agg(F.collect_list("number"))
         per_row = scratch.keep(numbers.toDF(*ROW_KEY, "kept_text"))
     staying = F.coalesce("kept_text", F.array())
     n_lines = F.zeroifnull(F.array_size(F.filter(_lines(), lambda line: _trimmed(line) != "")))
@@ -98,7 +99,8 @@ def _alike(scratch: Scratch, distinct: Table, likeness: Likeness) -> DataFrame:
     """
     lines = distinct.frame.drop("place").where(F.length("line") >= likeness.shingle_chars)
     columns, expected = ["key", "node", "copies"], distinct.rows * likeness.bands
-    banded = scratch.store(shared_entries(lines, partial(_bands, likeness), columns, expected)).frame
+    banded = shared_entries(lines, partial(_bands, likeness), columns, expected)
+    banded = scratch.store(banded).frame
     suspects = lookup(lines.drop("copies"), banded.select("node").distinct(), ["node"], "semi")
     suspects = scratch.store(suspects).frame
     schema = ", ".join(f"{name} long" for name in _TRAITS)
@@ -142,9 +144,8 @@ def _bands(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iterator[En
         hashes, bounds = _shingles(batch["line"], likeness.shingle_chars)
         shingles, firsts = hashes.astype(np.uint32), bounds[:-1]
         keys = np.zeros((likeness.bands, len(batch)), np.uint64)
-        permuted = np.empty_like(shingles)
         for row in seeds.reshape(likeness.rows, -1):
-            least = [np.minimum.reduceat(np.multiply(shingles, odd, permuted), firsts) for odd in row]
+            least = [np.minimum.reduceat(shingles * odd, firsts) for odd in row]
             keys = arrays.scramble(keys + np.stack(least))
         own = {name: batch[name].to_numpy().repeat(likeness.bands) for name in ("node", "copies")}
         yield {"key": keys.T.ravel().view(np.int64), **own}

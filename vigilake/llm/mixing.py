@@ -56,8 +56,8 @@ def plan_mix(
         .agg(F.zeroifnull(F.sum("size")).alias("source_size"), F.sum("weight").alias("weight"))
     )
     targets = [
-        F.struct(F.lit(budget).alias("budget"), _target(sources, budget, max_epochs).alias("target"))
-        for budget in sorted(set(map(float, budgets)))
+        F.struct(F.lit(share).alias("budget"), _target(sources, share, max_epochs).alias("target"))
+        for share in sorted(set(map(float, budgets)))
     ]
     epochs = F.zeroifnull(F.floor(F.try_divide("target", "source_size")))
     plan = sources.select("*", F.inline(F.array(*targets))).withColumn("epochs", epochs)

@@ -99,7 +99,8 @@ def find_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
         scored, lambda one: one["certain"] | (one["probability"] >= thresholds[one["kind"]])
     )
     named = F.transform(
-        F.sort_array(_outermost(selected)), lambda one: one.withField("kind", _kind_name(one["kind"]))
+        F.sort_array(_outermost(selected)),
+        lambda one: one.withField("kind", _kind_name(one["kind"])),
     )
     own = SetAside(docs, ["pii", "redacted"])
     return own.restore(
@@ -131,7 +132,8 @@ def _outermost(spans: Column) -> Column:
 
     def uncovered(ordered: Column, reach: Column) -> Column:
         return F.filter(
-            ordered, lambda one, i: one["certain"] | (one["end"] > F.zeroifnull(F.get(reach, i - 1)))
+            ordered,
+            lambda one, i: one["certain"] | (one["end"] > F.zeroifnull(F.get(reach, i - 1))),
         )
 
     return let(
@@ -145,7 +147,8 @@ def _redact(text: Column, spans: Column) -> Column:
 
     def rewrite(characters: Column, reach: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            return F.array_join(F.slice(characters, start + 1, F.greatest(end - start, F.lit(0))), "")
+            length = F.greatest(end - start, F.lit(0))
+            return F.array_join(F.slice(characters, start + 1, length), "")
 
         def up_to(one: Column, i: Column) -> Column:
             done = F.zeroifnull(F.get(reach, i - 1))

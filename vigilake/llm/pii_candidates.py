@@ -12,6 +12,7 @@ from operator import add, or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from vigilake.functions.logic import is_true
 from vigilake.llm.expressions import let, running
 
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -41,7 +42,7 @@ def _is_card(value: Column) -> Column:
 
 
 def _is_ip(value: Column) -> Column:
-    return F.forall(F.split(value, r"\."), lambda part: F.nvl(part.try_cast("int"), F.lit(256)) < 256)
+    return F.forall(F.split(value, r"\."), lambda part: is_true(part.try_cast("int") <= 255))
 
 
 def _digit_count(least: int, most: int) -> Callable[[Column], Column]:

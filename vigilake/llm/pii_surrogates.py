@@ -26,37 +26,39 @@ _CARD = ("card ", "Visa ", "credit card number: ", "carte ", "tarjeta ")
 _TAXPAYER = ("SSN ", "SSN: ", "social security number ", "taxpayer no. ")
 _MAIL = ("email ", "contact: ", "write to ", "reach me via ")
 _TRADE = ("order ", "invoice no. ", "serial ", "tracking number ", "SKU: ", "ref ", "total ")
-_BARE = ("", "", "")
 
 # The kind of a value or None if it is harmless, the words that may lead to it, and its formats.
-_FORMATS = (
-    ("phone", _PHONE + _BARE, ("(^##) ^##-####", "^##-^##-####", "^##.^##.####", "^## ^## ####")),
-    ("phone", _PHONE + _BARE, ("0^ ## ## ## ##", "0^# ########", "0^### ######", "(0^#) #### ####")),
-    ("phone", _PHONE + _BARE, ("+1 (^##) ^##-####", "+4# ## ########", "1-^##-^##-####")),
+_EVIDENT = (
+    ("phone", _PHONE, ("(^##) ^##-####", "^##-^##-####", "^##.^##.####", "^## ^## ####")),
+    ("phone", _PHONE, ("0^ ## ## ## ##", "0^# ########", "0^### ######", "(0^#) #### ####")),
+    ("phone", _PHONE, ("+1 (^##) ^##-####", "+4# ## ########", "1-^##-^##-####")),
+    ("card", _CARD, ("4##############!", "5### #### #### ###!", "4###.####.####.###!")),
+    ("card", _CARD, ("4###-####-####-###!", "37## ###### ####!")),
+    ("national_id", _TAXPAYER, ("###-##-####", "^##-##-####")),
+    ("bank_account", ("IBAN ",), ("DE## #### #### #### #### ##", "GB##&&&&##############")),
+    ("bank_account", ("IBAN: ",), ("FR## #### #### #### #### #### ###", "NL##&&&&##########")),
+    ("ip", ("from ",), ("2%%%:%%%:%%%%:%:%%%%:%%%%:%%%:%%%%", "2%%%:%%%::%%:%", "fe80::%%%%")),
+    ("email", _MAIL, ("????? [at] ?????? [dot] com", "???.????(at)?????.de", "??[at]???.org")),
+    ("email", _MAIL, ("???? at ????? dot org", "???.## AT ????# DOT ?????? DOT com")),
+    ("email", _MAIL, ("?????? @ ?????.net", "????@?????[dot]com", "??? (at) ???? (dot) ??")),
+    (None, _TRADE, ("^#########", "0^#########", "#########", "#######", "############")),
+    (None, _TRADE, ("1###############", "4###############", "9### #### #### ####")),
+    (None, _TRADE, ("###-#######-#######", "#####-####", "##-######", "&&-###-###-####")),
+    (None, ("ISBN ",), ("978-#-##-######-#", "978##########", "#-###-#####-#")),
+    (None, ("on ",), ("20##-0#-1#", "1#.0#.20##", "0#/1#/19##", "19##-20##", "20##0#1#")),
+    (None, ("at ",), ("1#:3#:0#", "20##-0#-1# 1#:3#:0#", "#:##:##", "%%:%%:%%:%%:%%:%%")),
+    (None, ("$", "price "), ("^ ### ###", "^##.###.###", "^## ### ###", "^####.##")),
+    (None, ("version ", "build "), ("1#.#.^###.###", "#.##.####", "^.########")),
+    (None, ("page ",), ("1##-^###", "## ## ## ##", "19## 19## 20## 20##", "# ## ### ## ####")),
+    (None, ("a ",), ("look at ??????.com", "?????? at ???.?????.org", "???? at ??? dot ??????")),
+    (None, ("a ",), ("??? at ????.?????", "????? @ #.##", "&&##&&&&&&&&&&&&")),
+)
+# Formats that are what they are only after one of their words.
+_BY_CONTEXT = (
     ("phone", _PHONE, ("^#########", "0^#########", "^##-####", "^## ### ###", "0^##/######")),
-    ("card", _CARD + _BARE, ("4##############!", "5### #### #### ###!", "4###.####.####.###!")),
-    ("card", _CARD + _BARE, ("4###-####-####-###!", "37## ###### ####!")),
     ("card", _CARD, ("4### #### #### ####", "5###############")),
-    ("national_id", _TAXPAYER + _BARE, ("###-##-####", "^##-##-####")),
     ("national_id", _TAXPAYER, ("### ## ####", "#########")),
-    ("bank_account", ("IBAN ", *_BARE), ("DE## #### #### #### #### ##", "GB##&&&&##############")),
-    ("bank_account", ("IBAN: ", *_BARE), ("FR## #### #### #### #### #### ###", "NL##&&&&##########")),
-    ("ip", ("from ", *_BARE), ("2%%%:%%%:%%%%:%:%%%%:%%%%:%%%:%%%%", "2%%%:%%%::%%:%", "fe80::%%%%")),
-    ("email", _MAIL + _BARE, ("????? [at] ?????? [dot] com", "???.????(at)?????.de", "??[at]???.org")),
-    ("email", _MAIL + _BARE, ("???? at ????? dot org", "???.## AT ????# DOT ?????? DOT com")),
-    ("email", _MAIL + _BARE, ("?????? @ ?????.net", "????@?????[dot]com", "??? (at) ???? (dot) ??")),
-    (None, _TRADE + _BARE, ("^#########", "0^#########", "#########", "#######", "############")),
-    (None, _TRADE + _BARE, ("1###############", "4###############", "9### #### #### ####")),
-    (None, _TRADE + _BARE, ("###-#######-#######", "#####-####", "##-######", "&&-###-###-####")),
     (None, _TRADE, ("^##-^##-####", "###-##-####", "4### #### #### ####")),
-    (None, ("ISBN ", *_BARE), ("978-#-##-######-#", "978##########", "#-###-#####-#")),
-    (None, ("on ", *_BARE), ("20##-0#-1#", "1#.0#.20##", "0#/1#/19##", "19##-20##", "20##0#1#")),
-    (None, ("at ", *_BARE), ("1#:3#:0#", "20##-0#-1# 1#:3#:0#", "#:##:##", "%%:%%:%%:%%:%%:%%")),
-    (None, ("$", "price ", *_BARE), ("^ ### ###", "^##.###.###", "^## ### ###", "^####.##")),
-    (None, ("version ", "build ", *_BARE), ("1#.#.^###.###", "#.##.####", "^.########")),
-    (None, ("page ", *_BARE), ("1##-^###", "## ## ## ##", "19## 19## 20## 20##", "# ## ### ## ####")),
-    (None, _BARE, ("look at ??????.com", "?????? at ???.?????.org", "???? at ??? dot ??????")),
-    (None, _BARE, ("??? at ????.?????", "????? @ #.##", "&&##&&&&&&&&&&&&")),
 )
 _FILLERS = (" ", " ", " and then ", ". It was ", ", as noted before, ", "\n", " (see below) ")
 
@@ -75,7 +77,9 @@ def surrogate_documents(spark: SparkSession, count: int = 6000, seed: int = 0) -
             (F.length(lead) + F.length(value["text"])).alias("end"),
         )
         rows = rows.withColumn("value", _invent(slot)).select(
-            "id", F.concat(lead, value["text"]).alias("text"), F.array_append("pii", span).alias("pii")
+            "id",
+            F.concat(lead, value["text"]).alias("text"),
+            F.array_append("pii", span).alias("pii"),
         )
     return rows.select(
         F.concat("text", _pick(F.lit(list(_FILLERS)), "end")).alias("text"),
@@ -85,7 +89,9 @@ def surrogate_documents(spark: SparkSession, count: int = 6000, seed: int = 0) -
 
 def _invent(slot: int) -> Column:
     """A struct of a value's `kind`, its `text` and the `cue` that comes before it."""
-    table = [[form, kind, *cues] for kind, cues, forms in _FORMATS for form in forms]
+    often_bare = [(kind, (*cues, "", "", ""), forms) for kind, cues, forms in _EVIDENT]
+    families = [*often_bare, *_BY_CONTEXT]
+    table = [[form, kind, *cues] for kind, cues, forms in families for form in forms]
     alphabets = F.create_map(*(F.lit(part) for pair in _PLACEHOLDERS.items() for part in pair))
 
     def fill(mark: Column, place: Column) -> Column:

@@ -50,7 +50,8 @@ class Scratch:
     def store(self, frame: DataFrame, **metrics: Column) -> Table:
         path = f"{self._folder}/{next(self._steps)}"
         observation = Observation()
-        aggregates = [value.alias(name) for name, value in {"rows": F.count("*"), **metrics}.items()]
+        metrics["rows"] = F.count("*")
+        aggregates = [value.alias(name) for name, value in metrics.items()]
         stored = write_table(self._compact(frame).observe(observation, *aggregates), path)
         measured = observation.get
         return Table(stored, measured.pop("rows"), measured)
@@ -61,7 +62,7 @@ class Scratch:
             return materialize(self._compact(frame).select("*"))
 
     def _compact(self, frame: DataFrame) -> DataFrame:
-        """Avoid a swarm of tiny files where the session's partitions are meant for far more data."""
+        """Avoid a swarm of tiny files where the session is set up for far more data."""
         wasteful = shuffle_partitions(self._spark) > 4 * self._files
         return frame.repartition(self._files) if wasteful else frame
 

@@ -38,7 +38,8 @@ def with_frequencies(
     """
     (total,) = texts.agg(F.zeroifnull(F.sum(F.octet_length("text") + 64))).first()
     blocks = max(total // _BLOCK_BYTES, shuffle_partitions(texts.sparkSession))
-    by_block = texts.withColumn("block", F.pmod(F.xxhash64(*ROW_KEY), F.lit(blocks))).groupBy("block")
+    dealt = texts.withColumn("block", F.pmod(F.xxhash64(*ROW_KEY), F.lit(blocks)))
+    by_block = dealt.groupBy("block")
     questions = by_block.applyInArrow(lambda block: _ask(block, width, blocks), _COUNTS)
     answers = questions.groupBy("bucket").applyInArrow(_answer, _COUNTS)
     schema = StructType([*texts.drop("text").schema, *from_arrow_schema(described)])

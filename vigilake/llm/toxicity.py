@@ -53,7 +53,8 @@ def fit_toxicity(
     repeated row counts again. Without examples of both classes, every text gets the same score.
     """
     known = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)")
-    drawn = bounded_sample(known, draw("doc_id"), max_examples / max(known.count(), 1), max_examples)
+    rate = max_examples / max(known.count(), 1)
+    drawn = bounded_sample(known, draw("doc_id"), rate, max_examples)
     joined = docs.select("doc_id", _padded_text()).join(F.broadcast(drawn), "doc_id")
     examples = materialize(joined.select("toxic", "text"))
     grams, ratios = _telling_grams(examples, max_features)
@@ -149,7 +150,7 @@ def _feature_bits(grams: np.ndarray, texts: pa.Array) -> list[pa.Array]:
 
 
 def _regress(sample: pa.Table, ratios: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
-    """Logistic regression of `toxic` on the bits `features` times `ratios`, with a squared penalty."""
+    """Penalised logistic regression of `toxic` on the bits `features` times `ratios`."""
     if not len(sample):
         return ratios, -np.inf
     bits = arrays.unpack(sample["features"], np.uint8)[0].reshape(len(sample), -1)
