@@ -7,6 +7,9 @@ from pyspark.sql import SparkSession
 from tests.support import AS_IF_LARGE, settings
 from vigilake.session import build_session
 
+# The tests run thousands of tiny jobs, on which Java's optimising compiler is wasted.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -15,6 +18,7 @@ def spark() -> SparkSession:
         {
             "spark.sql.shuffle.partitions": "4",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": QUICK_COMPILER,
             # Clocks jump here on 9 March 2025, which no result may notice.
             "spark.sql.session.timeZone": "America/New_York",
         },

@@ -33,6 +33,8 @@ def test_an_unfinished_batch_is_unseen_and_then_replaced(spark, tmp_path, monkey
         patch.setattr(folders, "touch", lambda spark, location: None)
         table.append(1, pairs(b=2))
     assert rows(table.read()) == [("a", 1)]
+    with pytest.raises(ValueError, match="cut short"):
+        table.append(2, pairs())
     table.append(1, pairs(b=2))
     assert rows(table.read()) == [("a", 1), ("b", 2)]
 

@@ -22,23 +22,40 @@ from tests.support import (
     log,
     read_text,
     rows,
+    settings,
 )
 from vigilake import schemas
 from vigilake.detection.sql import ALL_FINDINGS
+from vigilake.functions import large_documents
 from vigilake.ingest import csv_exports, json_files, queries
 from vigilake.plans.queries import detect_from_csv
 from vigilake.sources import flat_csv
 from vigilake.sources.csv_lines import read_csv_lines, split_bodies
-from vigilake.sources.files import read_audit_files
+from vigilake.sources.files import read_audit_files, read_resource_files
 from vigilake.sources.quarantine import Quarantine
+from vigilake.sources.tables import read_tables
+from vigilake.workspace import materialize
 
 RECORD = '{"userIdentity": {"userName": "ana"}, "sourceIPAddress": "a"}'
 DOCUMENT = f'{{"Records": [{RECORD}]}}'
+KEYS = ('"Records"', '"userName"')
 
 
 def ingest(tmp_path, *bodies):
     files = frame([(number, at(0), body) for number, body in enumerate(bodies)], "audit_files")
-    return json_files.ingest_log(files, Quarantine(str(tmp_path)))
+    return ingested(files, tmp_path)
+
+
+def ingested(files, folder):
+    with json_files.ingest_log(files, Quarantine(str(folder))) as (flat, counts):
+        return materialize(flat), counts
+
+
+@pytest.fixture(params=["whole", "split"])
+def either_parser(request, monkeypatch):
+    if request.param == "split":
+        monkeypatch.setattr(json_files, "_PARSED_WHOLE_BYTES", -1)
+        monkeypatch.setattr(large_documents, "_ELEMENTS_PER_PIECE", 2)
 
 
 def exports(*bodies):
@@ -55,7 +72,7 @@ def either_exports(request, spark, tmp_path):
     return loose if request.param == "loose" else exports
 
 
-def test_anything_but_one_complete_object_is_broken(spark, tmp_path):
+def test_anything_but_one_complete_object_is_broken(spark, tmp_path, either_parser):
     broken = [
         DOCUMENT[:-1],
         DOCUMENT + " x",
@@ -65,6 +82,9 @@ def test_anything_but_one_complete_object_is_broken(spark, tmp_path):
         f"[{DOCUMENT}]",
         DOCUMENT.replace('"', "'"),
         json.dumps(DOCUMENT),
+        '{"Records": [NaN]}',
+        '{"Records": [1,]}',
+        '{"deep": ' + "[" * 50_000 + "1 2" + "]" * 50_000 + "}",
         "null",
         "<html>",
         "",
@@ -76,14 +96,14 @@ def test_anything_but_one_complete_object_is_broken(spark, tmp_path):
     assert rows(quarantined, "file_id", "body") == list(enumerate(broken))
 
 
-def test_files_without_a_list_of_records_are_valid_and_empty(tmp_path):
+def test_files_without_a_list_of_records_are_valid_and_empty(tmp_path, either_parser):
     bodies = ["{}", '{"Records": null}', '{"Records": []}', f'{{"Records": {RECORD}}}']
     flat, counts = ingest(tmp_path, *bodies, DOCUMENT.replace("Records", "records"))
     assert rows(flat) == []
     assert counts == json_files.IngestCounts(5, 0, 0, 0)
 
 
-def test_a_wrong_shape_spoils_nothing_else(tmp_path):
+def test_a_wrong_shape_spoils_nothing_else(tmp_path, either_parser):
     good, parameters = json.loads(RECORD), {"instancesSet": 3, "roleName": "r"}
     records = [
         7,
@@ -97,7 +117,7 @@ def test_a_wrong_shape_spoils_nothing_else(tmp_path):
     assert (counts.items_read, counts.items_skipped) == (5, 4)
 
 
-def test_escapes_are_read_and_a_repeated_key_takes_its_last_value(tmp_path):
+def test_escapes_are_read_and_a_repeated_key_takes_its_last_value(tmp_path, either_parser):
     body = DOCUMENT.replace('"ana"', r'"ana", "user\u004eame": "Zo\u00cb"')
     assert column(ingest(tmp_path, body)[0], "user_name") == ["zoë"]
 
@@ -105,10 +125,50 @@ def test_escapes_are_read_and_a_repeated_key_takes_its_last_value(tmp_path):
 def test_a_broken_json_line_spoils_no_other(spark, tmp_path):
     (tmp_path / "log.jsonl").write_text(f"{RECORD}\n{RECORD[:-1]}\n\n{RECORD}\n")
     lines = read_audit_files(spark, f"{tmp_path}/*.jsonl")
-    flat, counts = json_files.ingest_log(lines, Quarantine(str(tmp_path)))
+    flat, counts = ingested(lines, tmp_path)
     assert (column(flat, "user_name"), counts.files_broken) == (["ana", "ana"], 1)
 
 
+def test_no_ignored_value_is_too_long_or_too_deep(tmp_path):
+    values = [f'"{"x" * 21_000_000}"', "[" * 1001 + "]" * 1001, "9" * 5000]
+    values.append('{"]":' * 50_000 + "0" + "}" * 50_000)
+    bodies = [DOCUMENT.replace(key, f'"x": {value}, {key}') for value in values for key in KEYS]
+    flat, counts = ingest(tmp_path, *bodies)
+    assert (column(flat, "user_name"), counts.files_broken) == (["ana"] * len(bodies), 0)
+
+
+def test_files_beyond_128_mib_give_all_their_rows(spark, tmp_path):
+    element = RECORD.replace("{", f'{{"RoleId": "r", "padding": "{"x" * 100_000}", ', 1)
+    elements = ",".join([element] * 700)
+    (tmp_path / "both.json").write_text(f'{{"Records": [{elements}], "IAMRoles": [{elements}]}}')
+    calls = json_files.parse_audit_files(read_audit_files(spark, str(tmp_path)))
+    snapshots = json_files.parse_snapshots(read_resource_files(spark, str(tmp_path)))
+    assert column(calls, "user_name") == ["ana"] * 700
+    assert column(json_files.listings(snapshots), "position") == list(range(700))
+
+
+def test_both_parsers_give_the_same_rows(spark, data_root, monkeypatch):
+    logs, inventories = read_tables(spark, f"{data_root}/sf0.01", "audit_files", "resource_files")
+    machines = [
+        {
+            "InstanceId": value,
+            "SecurityGroups": [{"IpPermissions": [{"FromPort": value}]}],
+            "BlockDeviceMappings": [{"Ebs": {"Encrypted": value}}],
+        }
+        for value in ("22", " yes", 0, 22.5, True, 2**70, [1], {"b": None, "a": "é"}, "\ud800")
+    ]
+    odd = frame([(-1, 1, at(0), json.dumps({"EC2Instances": machines}))], "resource_files")
+
+    def parse():
+        listed = json_files.listings(json_files.parse_snapshots(inventories.union(odd)))
+        return rows(json_files.parse_audit_files(logs)), rows(listed)
+
+    whole = parse()
+    monkeypatch.setattr(json_files, "_PARSED_WHOLE_BYTES", -1)
+    monkeypatch.setattr(large_documents, "_ELEMENTS_PER_PIECE", 3)
+    assert parse() == whole
+
+
 def test_every_list_element_is_a_resource():
     body = json.dumps({"S3Buckets": [None], "EC2Instances": [{"Monitoring": "on"}], "IAMRoles": 1})
     snapshots = json_files.parse_snapshots(frame([(1, 1, at(0), body)], "resource_files"))
@@ -144,6 +204,16 @@ def test_a_quote_inside_a_plain_field_is_text(either_exports):
     assert rows(read, *"ab") == [('3" disk', "2"), ('5" disk', "1")]
 
 
+def test_a_large_csv_file_is_read_by_several_tasks(spark, tmp_path):
+    (tmp_path / "large.csv").write_text("a,b\r\n" + "".join(f'{n},"x,y"\r\n' for n in range(5000)))
+    (tmp_path / "breaks.csv").write_text("b,a\n" + '"x\ny",-1\n' * 2000)
+    with settings({"spark.sql.files.maxPartitionBytes": "8k"}):
+        read = csv_exports.columns_by_header(read_csv_lines(spark, str(tmp_path), "logs"), "ab")
+        found = rows(read.selectExpr("int(a)", "b", "spark_partition_id()"))
+    assert [row[:2] for row in found] == [(-1, "x\ny")] * 2000 + [(n, "x,y") for n in range(5000)]
+    assert len({row[2] for row in found[2000:]}) > 4
+
+
 def test_flags_and_ports_are_decoded_strictly():
     lines = ["TRUE,22.0", "false,-1", " True,22.5", "yes,n/a", "1,2147483648", ", 22"]
     body = "resource_id,encryption,port_open\n" + "\n".join(f"{n},{x}" for n, x in enumerate(lines))
@@ -185,6 +255,15 @@ def test_written_csv_reads_back_unchanged(spark, tmp_path):
     original = log(call(None, None), *(call(9000, text, target=text) for text in texts))
     assert flat_csv.write_log_csv(original, str(tmp_path / "log")) == len(texts) + 1
     assert rows(flat_csv.read_log_csv(spark, str(tmp_path / "log"))) == rows(original)
+    files = [io.StringIO(part.read_bytes().decode()) for part in (tmp_path / "log").glob("part-*")]
+    users = [line["user"] for file in files for line in csv.DictReader(file)]
+    assert sorted(users) == sorted(["", *texts])
+
+
+def test_an_empty_table_is_written_as_its_header(spark, tmp_path):
+    assert flat_csv.write_log_csv(log(), str(tmp_path)) == 0
+    assert read_text(tmp_path) == ",".join(flat_csv.LOG_HEADER) + "\r\n"
+    assert rows(flat_csv.read_log_csv(spark, str(tmp_path))) == []
 
 
 def test_csv_jobs_agree_with_the_standard_library_on_realistic_files(spark, data_root):

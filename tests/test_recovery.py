@@ -1,13 +1,16 @@
-"""Jobs that are stopped in mid-batch, tasks that fail, and rows that come late."""
+"""Jobs that are stopped in mid-batch, tables that grow, tasks that fail, and late rows."""
 
 import json
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.crowded import Crowd
 from tests.support import (
+    arrow_table,
     assert_matches,
     at,
     call,
@@ -20,7 +23,8 @@ from tests.support import (
     rows,
 )
 from tests.test_against_sql import STATEMENTS
-from vigilake.ingest.json_files import ingest_log
+from tests.test_files import ingested
+from vigilake.plans import log_load
 from vigilake.plans import queries as plans
 from vigilake.plans.findings_history import FindingsHistory
 from vigilake.plans.inventory_load import InventoryLoad
@@ -28,11 +32,12 @@ from vigilake.plans.log_load import LogLoad
 from vigilake.posture.usage import enrich
 from vigilake.schemas import ACCESS_LOG
 from vigilake.sources import folders
-from vigilake.sources.quarantine import quarantine_in
+from vigilake.sources.deliveries import Deliveries
 from vigilake.sources.tables import read_tables
 from vigilake.streaming import alerts, feeds, rules
 from vigilake.streaming import queries as streaming
 from vigilake.streaming.runner import follow, read_inbox, replay
+from vigilake.workspace import checkpoint
 
 # Each job with the table after whose files, but before whose marker, it is stopped in batch 1.
 STOPS = {
@@ -55,9 +60,20 @@ OPEN_BUCKET = json.dumps(
 )
 
 
+def deliver(whole, folder, *quarters):
+    """Add these quarters of the tables in `whole` to those in `folder`, in no order of arrival."""
+    for source in whole.glob("*.parquet"):
+        table = pq.read_table(source)
+        places = np.arange(len(table)) % (1 if source.stem == "resource_rows" else 4)
+        (folder / source.name).mkdir(parents=True, exist_ok=True)
+        for quarter in quarters:
+            pq.write_table(table.filter(places == quarter), folder / source.name / f"q {quarter}")
+
+
 def stop_and_resume(spark, tmp_path, monkeypatch, query, after_marker):
+    """The input grows from one file to four between the stop and the resume."""
     Crowd(seed=2).write(tmp_path)
-    data_dir, out, touch = str(tmp_path), str(tmp_path / "out"), folders.touch
+    growing, out, touch = tmp_path / "growing", str(tmp_path / "out"), folders.touch
 
     def stopping_touch(session, location):
         stops = location.endswith(f"/{STOPS[query]}/_done/1")
@@ -66,14 +82,16 @@ def stop_and_resume(spark, tmp_path, monkeypatch, query, after_marker):
         if stops:
             raise RuntimeError("stopped by the test")
 
+    deliver(tmp_path, growing, 0)
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
         patch.setattr(folders, "touch", stopping_touch)
-        query(spark, data_dir, out)
-    assert_matches(query(spark, data_dir, out), database(data_dir).sql(STATEMENTS[query]))
+        query(spark, str(growing), out)
+    deliver(tmp_path, growing, 1, 2, 3)
+    assert_matches(query(spark, str(growing), out), database(str(tmp_path)).sql(STATEMENTS[query]))
 
 
 @pytest.mark.parametrize("query", STOPS, ids=lambda query: query.__name__)
-def test_a_job_resumes_after_a_stop(spark, tmp_path, monkeypatch, query):
+def test_a_job_resumes_after_a_stop_and_takes_new_files(spark, tmp_path, monkeypatch, query):
     stop_and_resume(spark, tmp_path, monkeypatch, query, after_marker=False)
 
 
@@ -81,6 +99,15 @@ def test_stream_state_catches_up_with_a_batch_that_was_stored(spark, tmp_path, m
     stop_and_resume(spark, tmp_path, monkeypatch, streaming.stream_admin_overuse, after_marker=True)
 
 
+@pytest.mark.parametrize("query", [plans.incremental_log_load, streaming.stream_admin_overuse])
+def test_a_finished_job_goes_on_when_its_table_grows(spark, tmp_path, query):
+    Crowd(seed=2).write(tmp_path)
+    for quarters in ([0], [], [1], [2, 3]):
+        deliver(tmp_path, tmp_path / "growing", *quarters)
+        result = query(spark, str(tmp_path / "growing"), str(tmp_path / "out"))
+    assert_matches(result, database(str(tmp_path)).sql(STATEMENTS[query]))
+
+
 def failing_once(source):
     """`source`, read by tasks whose first attempt fails after giving all its rows."""
 
@@ -96,7 +123,7 @@ def test_retried_tasks_change_neither_rows_nor_counts(spark, data_root, tmp_path
     names = ("audit_files", "access_logs", "resource_rows")
     files, calls, resources = read_tables(spark, f"{data_root}/sf0.001", *names)
     (plain, counts), (retried, counts_retried) = (
-        ingest_log(source, quarantine_in(str(tmp_path))) for source in (files, failing_once(files))
+        ingested(source, tmp_path) for source in (files, failing_once(files))
     )
     assert (rows(retried), counts_retried) == (rows(plain), counts)
     assert rows(enrich(failing_once(calls), resources)) == rows(enrich(calls, resources))
@@ -148,11 +175,23 @@ def test_an_alert_is_stored_once_with_the_second_call_to_arrive(spark, tmp_path)
     assert list(stored) == [[], *[[("ana", "r", at(-1), at(3599))]] * 2]
 
 
-@pytest.mark.parametrize("redelivery_days, stored", [(None, 1), (9, 1), (8, 2)])
-def test_redeliveries_are_recognised_as_far_back_as_asked(spark, tmp_path, redelivery_days, stored):
-    batches = [frame([record("e", None, day * 86400)], "audit_records") for day in (0, 9)]
-    *_, loaded = results(LogLoad(spark, str(tmp_path), redelivery_days), *batches)
-    assert loaded.count() == stored
+def test_only_the_earliest_delivery_counts_whenever_the_others_come(spark, tmp_path):
+    batches = [frame([record("e", None, day * 86400)], "audit_records") for day in (1, 9000, 0)]
+    loaded = results(LogLoad(spark, str(tmp_path)), *batches)
+    assert [column(one, "delivered_at") for one in loaded] == [[at(86400)], [at(86400)], [at(0)]]
+
+
+@pytest.mark.parametrize("capacity", [400, 1 << 20])
+def test_the_ledger_is_sieved_before_any_shuffle(spark, as_if_large, monkeypatch, capsys, capacity):
+    def ids(*bounds):
+        return spark.range(*bounds).selectExpr("id * 10 AS bucket", "string(id) AS event_id")
+
+    monkeypatch.setattr(log_load, "FILTER_CAPACITY", capacity)
+    sieved = log_load._sieve(ids(100_000), checkpoint(ids(0, 100_000, 100), events=F.count("*")))
+    found = column(sieved, "bucket")
+    assert set(range(0, 1_000_000, 1000)) <= set(found) and len(found) < 1500
+    sieved.explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
 
 
 def test_late_and_undated_events_are_set_aside(spark, tmp_path):
@@ -190,13 +229,30 @@ def test_only_a_newer_valid_snapshot_changes_what_is_present(spark, tmp_path):
     assert rows(broken, "file_id", "batch") == [(3, 1)]
 
 
-def test_a_table_of_many_files_is_streamed_in_place(spark, tmp_path):
+def test_partition_columns_are_streamed_and_a_rerun_adds_nothing(spark, tmp_path):
     table, out = str(tmp_path / "log"), str(tmp_path / "out")
-    calls = log(*(call(time, "admin") for time in range(60)))
-    calls.repartitionByRange(6, F.col("event_time")).write.parquet(table)
+    calls = log(*(call(time, user) for time in range(60) for user in ("admin", "a/[b]")))
+    calls.write.parquet(table, partitionBy="user_name")
     job = rules.AdminOveruseWatch(spark, out)
-    assert column(replay(job, table, ACCESS_LOG, out), "calls") == [60]
-    assert job.table.batches() == [0, 1, 2] and not (tmp_path / "out" / "inbox").exists()
+    source = Deliveries(spark, table, ACCESS_LOG, f"{out}/deliveries")
+    assert [column(replay(job, source, out), "calls") for _ in range(2)] == [[60], [60]]
+    assert len(job.table.batches()) >= 3
+
+    live = rules.AdminOveruseWatch(spark, f"{out}/live")
+    follow(live, read_inbox(spark, table, ACCESS_LOG), f"{out}/live/progress").awaitTermination()
+    assert column(live.result(), "calls") == [60]
+
+
+def test_a_rewritten_file_is_taken_again_only_where_that_is_harmless(spark, tmp_path):
+    table = tmp_path / "numbers.parquet"
+    source = Deliveries(spark, str(table), "n int", str(tmp_path / "deliveries"))
+    pq.write_table(arrow_table([(1,)], "n int"), table)
+    assert [batch_id for batch_id, _ in source.batches(0)] == [0]
+    pq.write_table(arrow_table([(1,), (2,)], "n int"), table)
+    with pytest.raises(ValueError, match="has changed"):
+        list(source.batches(1))
+    ((batch_id, again),) = source.batches(1, repeatable=True)
+    assert (batch_id, column(again, "n")) == (1, [1, 2])
 
 
 def test_a_stream_does_not_start_anew_on_stored_batches(spark, tmp_path):

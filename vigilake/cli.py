@@ -86,9 +86,10 @@ def _detect(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Show the figures and the first findings of a stored report."""
+    """Show the time, the figures and the first findings of a stored report."""
     report = read_report(spark, options.report)
     selection = dashboard.Selection(options.severity, options.rule)
+    print(f"Report of {report.summary.first().generated_at}")
     dashboard.panels(report, selection).show(100, truncate=False)
     dashboard.selected_findings(report, selection).show(options.rows, truncate=False)
 

@@ -76,18 +76,20 @@ def window_addresses(attempts: DataFrame, thresholds: Thresholds) -> DataFrame:
     Addresses are gathered only here, for the one window per user whose finding prints them.
     """
     windows = first_suspicious_windows(attempts, thresholds)
-    distinct = attempts.select("user_name", "ip_address", "event_time").distinct()
     addresses = F.collect_set("ip_address")
     return (
-        within_spans(distinct, windows, ["user_name"], "window_start", "window_end")
+        within_spans(attempts, windows, ["user_name"], "window_start", "window_end")
         .groupBy("user_name", "window_start")
         .agg(F.size(addresses).alias("addresses"), sorted_list(addresses).alias("address_list"))
     )
 
 
+def admin_calls(log: DataFrame) -> DataFrame:
+    return log.where(by_admin() & known("event_time"))
+
+
 def admin_calls_by_date(log: DataFrame) -> DataFrame:
-    admin_calls = log.where(by_admin() & known("event_time"))
-    return admin_calls.groupBy(event_date()).agg(F.count("*").alias("calls"))
+    return admin_calls(log).groupBy(event_date()).agg(F.count("*").alias("calls"))
 
 
 def busy_admin_dates(log: DataFrame, thresholds: Thresholds) -> DataFrame:

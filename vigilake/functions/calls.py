@@ -40,9 +40,14 @@ def known(*columns: str) -> Column:
     return F.expr(" AND ".join(f"{column} IS NOT NULL" for column in columns))
 
 
+def altered(*actions: str) -> Column:
+    """Whether the call is one of `actions`, succeeded, and says when it was made and on what."""
+    return action_in(*actions) & succeeded() & known("event_time") & names_resource()
+
+
 def took_effect(*actions: str) -> Column:
-    """Whether the call is one of `actions`, succeeded, and says who did it, when and to what."""
-    return action_in(*actions) & succeeded() & known("event_time", "user_name") & names_resource()
+    """As `altered`, for a call that also says who made it."""
+    return altered(*actions) & known("user_name")
 
 
 def event_date() -> Column:

@@ -1,5 +1,8 @@
 """Cutting CSV text into lines and fields, and decoding the fields."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,6 +28,23 @@ def csv_fields(line: Column) -> Column:
     return F.when(line.contains('"'), F.transform(written, _unquote)).otherwise(F.split(line, ","))
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line of text is only the start of a CSV line, which has a quoted line break."""
+    closed = rf'(?:{_QUOTED}|(?!"))[^,]*+'
+    return line.contains('"') & ~line.rlike(rf"\A{closed}(?:,{closed})*+\z")
+
+
+def csv_line(*fields: Column) -> Column:
+    """Text fields as one line, each quoted only if it must be. A null is an empty field."""
+
+    def written(field: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
+        special = reduce(or_, map(field.contains, ',"\r\n'))
+        return F.when(special, quoted).otherwise(F.coalesce(field, F.lit("")))
+
+    return F.concat_ws(",", *map(written, fields))
+
+
 def _unquote(field: Column) -> Column:
     inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.rlike(rf"\A{_QUOTED}\z"), inside).otherwise(field)

@@ -1,12 +1,36 @@
 """Strict about JSON syntax, forgiving about the shape of what it holds."""
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_type
+from pyspark.sql.types import StructType
+
+from vigilake.functions import large_documents
+
+# Send that code along with its tasks, so that executors need not have this package installed.
+cloudpickle.register_pickle_by_value(large_documents)
+
+
+def split_document(body: Column, schema: str) -> Column:
+    """As `parse_document` without its limits, as a list of `offset` and partial `document`.
+
+    This runs in Python and is several times slower, so give it only what that one refuses.
+    """
+    document = to_arrow_type(StructType.fromDDL(schema))
+
+    def split(bodies: pa.Array) -> pa.Array:
+        return large_documents.split_documents(document, bodies)
+
+    return F.arrow_udf(split, from_arrow_type(pa.list_(large_documents.piece_type(document))))(body)
 
 
 def parse_document(body: Column, schema: str) -> Column:
     """`body` as a struct with the fields `schema`, or null unless it is one complete JSON object.
 
+    It is null as well beyond the limits of Spark's parser, such as 128 MiB or a depth of 1,000.
+
     The text is parsed as a variant and then cast, so a value of the wrong shape becomes null by
     itself, where `from_json` would drop the whole list that holds it.
 

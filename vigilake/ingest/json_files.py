@@ -4,21 +4,26 @@ A file is broken unless it is one complete JSON object. A broken file gives no r
 first ones, and goes whole to a quarantine so that it can be fetched again.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from vigilake import schemas
-from vigilake.functions.documents import parse_document
-from vigilake.ingest.records import flatten_records, unreadable_times
+from vigilake.functions.documents import parse_document, split_document
+from vigilake.ingest.records import flatten_records, has_unreadable_time, unreadable_times
 from vigilake.ingest.resources import bucket_row, instance_row, role_row
+from vigilake.operators.joins import having_keys
 from vigilake.schemas import LOG_COLUMNS, SNAPSHOT_COLUMNS
 from vigilake.sources.files import spread
 from vigilake.sources.quarantine import Quarantine
-from vigilake.workspace import checkpoint
+from vigilake.workspace import checkpoint, staging
 
 _SECTIONS = {"S3Buckets": bucket_row, "EC2Instances": instance_row, "IAMRoles": role_row}
+# Above this, parsing a body in one go would take too much of a task's memory.
+_PARSED_WHOLE_BYTES = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -37,21 +42,26 @@ def parse_audit_files(files: DataFrame) -> DataFrame:
     A file without records keeps one row, which has no position and is not `kept`. If the file is
     broken, that row holds it in `broken_file`.
     """
-    records = _documents(files, schemas.AUDIT_DOCUMENT).select(
-        "file_id", "broken_file", F.posexplode_outer("document.Records").alias("position", "record")
+    records = (
+        _documents(files, schemas.AUDIT_DOCUMENT)
+        .select("*", F.posexplode_outer("document.Records").alias("position", "record"))
+        .withColumn("position", F.col("offset") + F.col("position"))
     )
     about_file = ("file_id", "broken_file", "position")
     return flatten_records(records.select(*about_file, "record.*"), *about_file)
 
 
 def parse_snapshots(files: DataFrame) -> DataFrame:
-    """One row per inventory file, with its flat rows in `resources` or itself in `broken_file`."""
+    """Each inventory file with its flat rows in `resources`, or with itself in `broken_file`.
+
+    A large file takes several rows, each with the number of resources before it as `offset`.
+    """
     sections = [
         F.coalesce(F.transform(F.col("document")[section], to_row), F.array())
         for section, to_row in _SECTIONS.items()
     ]
     return _documents(files, schemas.INVENTORY_DOCUMENT).select(
-        *SNAPSHOT_COLUMNS, "broken_file", F.concat(*sections).alias("resources")
+        *SNAPSHOT_COLUMNS, "broken_file", "offset", F.concat(*sections).alias("resources")
     )
 
 
@@ -66,40 +76,51 @@ def valid_files(parsed: DataFrame) -> DataFrame:
 
 def newest_snapshots(snapshots: DataFrame) -> DataFrame:
     """Each account's snapshot with the greatest `collected_at`, then the greatest `file_id`."""
-    newest = F.max_by(F.struct(*snapshots.columns), F.struct("collected_at", "file_id"))
-    return snapshots.groupBy("account_id").agg(newest.alias("newest")).select("newest.*")
+    newest = F.max(F.struct("collected_at", "file_id"))["file_id"].alias("file_id")
+    return having_keys(snapshots, checkpoint(snapshots.groupBy("account_id").agg(newest)))
 
 
 def listings(snapshots: DataFrame) -> DataFrame:
     """One row per listed resource, with its snapshot's columns and its `position` in the file."""
     # For a plain explode, Spark would parse each file again just to test for an empty list.
     return (
-        snapshots.select(
-            *SNAPSHOT_COLUMNS, F.posexplode_outer("resources").alias("position", "resource")
-        )
+        snapshots.select("*", F.posexplode_outer("resources").alias("position", "resource"))
         .where(F.col("position").isNotNull())
+        .withColumn("position", F.col("offset") + F.col("position"))
         .select(*SNAPSHOT_COLUMNS, "resource.*", "position")
     )
 
 
-def ingest_log(files: DataFrame, quarantine: Quarantine) -> tuple[DataFrame, IngestCounts]:
+@contextmanager
+def ingest_log(
+    files: DataFrame, quarantine: Quarantine
+) -> Iterator[tuple[DataFrame, IngestCounts]]:
     """Parse audit files once and quarantine broken files and unreadable times.
 
-    Returns the flat log, after each row's `file_id` and `event_id`, and the counts.
+    Gives the flat log, after each row's `file_id` and `event_id`, and the counts. The log can be
+    read until the `with` block ends. It is staged by outcome, so the quarantine reads only its own.
     """
-    position = F.col("position")
-    parsed = checkpoint(
-        parse_audit_files(files),
-        files_read=F.count_if(F.zeroifnull(position) == 0),
-        files_broken=F.count("broken_file"),
-        items_read=F.count(position),
-        items_skipped=F.count_if(position.isNotNull() & ~F.col("kept")),
+    position, kept, outcome = F.col("position"), F.col("kept"), F.col("outcome")
+    observation = Observation()
+    parsed = parse_audit_files(files).observe(
+        observation,
+        F.count_if(F.zeroifnull(position) == 0).alias("files_read"),
+        F.count("broken_file").alias("files_broken"),
+        F.count(position).alias("items_read"),
+        F.count_if(position.isNotNull() & ~kept).alias("items_skipped"),
+    )
+    needed = parsed.where(kept | F.col("broken_file").isNotNull()).withColumn(
+        "outcome", F.when(~kept | has_unreadable_time(), "trouble").otherwise("fine")
     )
-    quarantine.put("broken_audit_files", broken_files(parsed.frame))
-    quarantine.put("unreadable_times", unreadable_times(valid_files(parsed.frame)))
-    quarantine.report("audit_files", **parsed.metrics)
-    log = parsed.frame.where("kept").select("file_id", "event_id", *LOG_COLUMNS)
-    return log, IngestCounts(**parsed.metrics)
+    with staging(files.sparkSession, "parsed-log") as path:
+        needed.write.parquet(path, partitionBy="outcome")
+        staged = files.sparkSession.read.schema(needed.schema).parquet(path)
+        troubled = staged.where(outcome == "trouble").drop("outcome")
+        quarantine.put("broken_audit_files", broken_files(troubled))
+        quarantine.put("unreadable_times", unreadable_times(valid_files(troubled)))
+        quarantine.report("audit_files", **observation.get)
+        log = staged.where(kept).select("file_id", "event_id", *LOG_COLUMNS)
+        yield log, IngestCounts(**observation.get)
 
 
 def ingest_snapshots(files: DataFrame, quarantine: Quarantine) -> tuple[DataFrame, IngestCounts]:
@@ -109,7 +130,7 @@ def ingest_snapshots(files: DataFrame, quarantine: Quarantine) -> tuple[DataFram
     """
     parsed = checkpoint(
         parse_snapshots(files),
-        files_read=F.count("*"),
+        files_read=F.count_if(F.col("offset") == 0),
         files_broken=F.count("broken_file"),
         items_read=F.zeroifnull(F.sum(F.size("resources"))),
     )
@@ -119,10 +140,18 @@ def ingest_snapshots(files: DataFrame, quarantine: Quarantine) -> tuple[DataFram
 
 
 def _documents(files: DataFrame, schema: str) -> DataFrame:
+    """Add `document` and `offset`, or `broken_file`. What Spark's parser refuses is split."""
     # JSON allows a key to repeat, the last value winning. Spark has only this switch for it.
     files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    body, document = F.col("body"), F.col("document")
+    whole = F.when(F.octet_length(body) <= _PARSED_WHOLE_BYTES, parse_document(body, schema))
     return (
         spread(files)
-        .withColumn("document", parse_document(F.col("body"), schema))
-        .withColumn("broken_file", F.when(F.col("document").isNull(), F.struct(*files.columns)))
+        .withColumn("document", whole)
+        .withColumn("refused", F.when(document.isNull(), F.struct(*files.columns)))
+        .withColumn("pieces", split_document(F.col("refused.body"), schema))
+        .withColumn("broken_file", F.when(F.col("pieces").isNull(), F.col("refused")))
+        .withColumn("piece", F.explode_outer("pieces"))
+        .withColumn("document", F.coalesce("piece.document", document))
+        .withColumn("offset", F.zeroifnull("piece.offset"))
     )

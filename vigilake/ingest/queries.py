@@ -43,8 +43,8 @@ def ingest_audit_files(spark: SparkSession, data_dir: str, out: str | None = Non
     """JSON audit files stored as a flat log."""
     out = out or scratch_path(spark, "audit-files")
     files = read_table(spark, data_dir, "audit_files")
-    log, _ = json_files.ingest_log(files, quarantine_in(out))
-    return write_table(log.drop("event_id"), f"{out}/access_log")
+    with json_files.ingest_log(files, quarantine_in(out)) as (log, _):
+        return write_table(log.drop("event_id"), f"{out}/access_log")
 
 
 def ingest_resource_files(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

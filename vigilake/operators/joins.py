@@ -1,6 +1,7 @@
 """Joining many skewed rows to a table with one row, or a few, per key."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,10 @@ from vigilake.workspace import Measured, checkpoint
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
+# A Bloom filter has at most so many 64-bit words, and is sharp up to eight keys for each.
+_FILTER_WORDS = 1 << 21
+FILTER_CAPACITY = 8 * _FILTER_WORDS
+
 _BUCKETS_PER_PARTITION = 32
 # Salts are hashed to partitions, so smaller pieces even out better.
 _SALTS_PER_SHARE = 4
@@ -38,8 +43,21 @@ def having_keys(rows: DataFrame, keys: Measured) -> DataFrame:
 
 
 def thin_out(rows: DataFrame, keys: Measured) -> DataFrame:
-    """As `having_keys` if that takes no shuffle, else all rows: a saving ahead of a later join."""
-    return having_keys(rows, keys) if _fits_broadcast(keys) else rows
+    """The rows `having_keys` and perhaps others, without a shuffle: a saving ahead of a join.
+
+    Keys that are too many to broadcast are sent as a Bloom filter of a bounded size.
+    """
+    if _fits_broadcast(keys):
+        return having_keys(rows, keys)
+    hashed = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys.frame.columns))
+    words = min(keys.size // 64 + 1, _FILTER_WORDS)
+    word = F.pmod(F.shiftright(hashed, 24), F.lit(words)).alias("_word")
+    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in range(0, 24, 6))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    mask = reduce(lambda some, more: some.bitwiseOR(more), bits)
+    bloom = keys.frame.groupBy(word).agg(F.bit_or(mask).alias("_bits"))
+    probed = rows.select("*", word).join(F.broadcast(bloom), "_word")
+    return probed.where(F.col("_bits").bitwiseAND(mask) == mask).select(*rows.columns)
 
 
 def salted_join(
@@ -54,7 +72,7 @@ def salted_join(
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(key).cast(rows.schema[key].dataType) for key in on]
     bucket = F.pmod(F.xxhash64(*keys), F.lit(partitions * _BUCKETS_PER_PARTITION)).alias("_bucket")
-    counts = checkpoint(rows.groupBy(bucket).count(), rows=F.sum("count"))
+    counts = checkpoint(rows.groupBy(bucket).count().repartition(1), rows=F.sum("count"))
     fair_share = max((counts.metrics["rows"] or 0) / partitions, 1)
     hot_buckets = counts.frame.where(F.col("count") > fair_share).select(
         "_bucket", F.ceil(F.col("count") * _SALTS_PER_SHARE / fair_share).alias("_ways")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from vigilake.functions.logic import is_true
 from vigilake.functions.times import HOUR, MICROS_PER_SECOND, MINUTE, micros, seconds, slice_number
+from vigilake.operators.joins import lookup
 from vigilake.workspace import materialize
 
 Fold = Callable[[str], Column]
@@ -158,16 +159,14 @@ def within_spans(
     """Join events to the span of their key that holds them, ends included.
 
     The spans of a key must not overlap. The time slice is part of the join key, which spreads a
-    busy key over many tasks and compares an event only with the spans near it.
+    busy key over many tasks and compares an event only with the spans near it. If the spans are few
+    enough to broadcast, the events are not shuffled at all.
     """
     width = 15 * MINUTE
     covered = F.sequence(slice_number(F.col(start), width), slice_number(F.col(end), width))
-    return (
-        events.withColumn("_slice", slice_number(F.col("event_time"), width))
-        .join(spans.withColumn("_slice", F.explode(covered)), [*keys, "_slice"])
-        .where(F.col("event_time").between(F.col(start), F.col(end)))
-        .drop("_slice")
-    )
+    sliced = events.withColumn("_slice", slice_number(F.col("event_time"), width))
+    near = lookup(sliced, spans.withColumn("_slice", F.explode(covered)), [*keys, "_slice"])
+    return near.where(F.col("event_time").between(F.col(start), F.col(end))).drop("_slice")
 
 
 def _mixed_windows(

@@ -10,7 +10,7 @@ from vigilake.detection.findings import detect, matters_to_rules
 from vigilake.ingest import csv_exports, json_files
 from vigilake.ingest.records import normalize_records
 from vigilake.reporting.listing import explained_listing, write_listing
-from vigilake.reporting.report import Report, store_report
+from vigilake.reporting.report import Report, store_sorted_report
 from vigilake.sources import files, flat_csv
 from vigilake.sources.csv_lines import read_csv_lines
 from vigilake.sources.quarantine import Quarantine, quarantine_in
@@ -47,8 +47,9 @@ def run_audit(
 
 def publish(findings: DataFrame, guide: DataFrame, out: str) -> Report:
     """Store findings as the JSON report `out`/report and the readable `out`/listing."""
-    report = store_report(findings, f"{out}/report")
-    write_listing(explained_listing(report.findings, guide), f"{out}/listing")
+    entries = explained_listing(findings, guide)
+    report = store_sorted_report(entries, f"{out}/report")
+    write_listing(entries, f"{out}/listing")
     return report
 
 
@@ -68,13 +69,14 @@ def parse_to_csv(
     `logs` and one for `resources`. With `newest_only`, all snapshots are read but only the newest
     valid one of each account is written.
     """
-    log, log_counts = json_files.ingest_log(files.read_audit_files(spark, log_files), quarantine)
+    audit_files = files.read_audit_files(spark, log_files)
+    with json_files.ingest_log(audit_files, quarantine) as (log, log_counts):
+        log_rows = flat_csv.write_log_csv(log, f"{log_out}/{LOG_CSV}")
     snapshots, inventory_counts = json_files.ingest_snapshots(
         files.read_resource_files(spark, inventory_files), quarantine
     )
     if newest_only:
         snapshots = json_files.newest_snapshots(snapshots)
-    log_rows = flat_csv.write_log_csv(log, f"{log_out}/{LOG_CSV}")
     resources = json_files.listings(snapshots)
     inventory_rows = flat_csv.write_resource_csv(resources, f"{inventory_out}/{INVENTORY_CSV}")
     return _account(spark, "logs", log_counts, log_rows).union(

@@ -4,9 +4,9 @@ import logging
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from vigilake.sources.batch_tables import BatchTable
+from vigilake.sources.deliveries import Deliveries
 
 logger = logging.getLogger(__name__)
 
@@ -21,13 +21,19 @@ class BatchJob(ABC):
     """
 
     table: BatchTable
-    # For a job that aggregates in `prepare`: how many partitions a stream's state needs.
+    # Whether rows that come a second time leave the tables as they are.
+    repeatable = False
+    # For a job that has an `accumulate` step: how many partitions a stream's state needs.
     state_partitions: int | None = None
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        """Narrow the input row by row. A stream does this first, so that it reaches the scan."""
+        """Narrow the input row by row. This comes first, so that it reaches the scan."""
         return rows
 
+    def accumulate(self, stream: DataFrame) -> DataFrame:
+        """Aggregate a stream of prepared rows, for a job whose history is Spark's state."""
+        return stream
+
     @abstractmethod
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one prepared batch."""
@@ -43,25 +49,10 @@ class BatchJob(ABC):
         return self.table.read()
 
 
-def split(rows: DataFrame, arrival: str, count: int) -> list[DataFrame]:
-    """Cut `rows` into `count` equal ranges of `arrival`, a non-null whole number or time.
-
-    The cuts are exact, not sampled, so that a resumed run makes the same batches.
-    """
-    low, high = rows.agg(F.min(arrival), F.max(arrival)).first()
-    if low is None:
-        return [rows]
-    kind = rows.select(arrival).schema[0].dataType
-    cuts = [F.lit(str(low + (high - low) * part // count)).cast(kind) for part in range(1, count)]
-    after = [F.lit(True), *(F.col(arrival) > cut for cut in cuts)]
-    up_to = [*(F.col(arrival) <= cut for cut in cuts), F.lit(True)]
-    return [rows.where(start & end) for start, end in zip(after, up_to)]
-
-
 def load_in_batches(
-    job: BatchJob, rows: DataFrame, arrival: str, count: int = DEFAULT_BATCHES
+    job: BatchJob, source: Deliveries, arrival: str, count: int = DEFAULT_BATCHES
 ) -> DataFrame:
-    """Apply `rows` to `job` in successive batches by `arrival` and return its result."""
-    for batch_id, batch in enumerate(split(rows, arrival, count)):
+    """Apply what is new in `source` to `job`, in `count` batches by `arrival`."""
+    for batch_id, batch in source.batches(job.table.next_batch(), arrival, count, job.repeatable):
         job.apply(job.prepare(batch), batch_id)
     return job.result()

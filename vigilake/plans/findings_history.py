@@ -34,6 +34,8 @@ _HISTORY = (
 class FindingsHistory(BatchJob):
     """Keeps `out`/history: one row per account, rule and resource that any scan has flagged."""
 
+    repeatable = True
+
     def __init__(self, spark: SparkSession, out: str) -> None:
         self.table = KeyedTable(spark, f"{out}/history", _HISTORY, _FINDING_KEY)
         self._scans = BatchTable(spark, f"{out}/scans", schemas.SNAPSHOT)

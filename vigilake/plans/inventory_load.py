@@ -49,6 +49,8 @@ class InventoryLoad(BatchJob):
     A resource that its account's newest snapshot lacks stays, with `is_present` false.
     """
 
+    repeatable = True
+
     def __init__(self, spark: SparkSession, out: str) -> None:
         self.table = KeyedTable(spark, f"{out}/inventory", _INVENTORY, _RESOURCE_KEY)
         self._index = SnapshotIndex(spark, f"{out}/newest_snapshots")

@@ -1,45 +1,64 @@
 """Loading deliveries of audit records into a stored log that holds each event once."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigilake import schemas
 from vigilake.ingest.records import flatten_records
-from vigilake.operators.joins import lookup, thin_out
+from vigilake.operators.joins import FILTER_CAPACITY, lookup, thin_out
 from vigilake.plans.batches import BatchJob
-from vigilake.sources.batch_tables import BatchTable, DatedTable
-from vigilake.workspace import checkpoint
+from vigilake.sources.batch_tables import BatchTable, DatedTable, KeyedTable
+from vigilake.workspace import Checkpoint, checkpoint, materialize
+
+DELIVERY = "event_id string, delivered_at timestamp_ntz"
+
+_BUCKETS = 1 << 20
 
 
 class DeliveryLedger:
-    """The ids of all events delivered so far. Batches must come in order of delivery.
+    """The earliest delivery of every event so far, sorted by a hash bucket of its id.
 
-    The ledger is kept apart from the log, because a redelivery must be recognised even if its
-    content differs or its first delivery was skipped. By default all of it is searched. If the
-    collector never redelivers after more than `redelivery_days`, older files are passed over.
+    The ledger is kept apart from the log, because a redelivery of any age must be recognised even
+    if its content differs or its first delivery was skipped. `schema` names what is kept of each.
     """
 
-    def __init__(self, spark: SparkSession, path: str, redelivery_days: int | None = None) -> None:
-        self._ids = BatchTable(spark, path, "event_id string, delivery_date date")
-        self._redelivery_days = redelivery_days
+    def __init__(self, spark: SparkSession, path: str, schema: str = DELIVERY) -> None:
+        self._earliest = KeyedTable(spark, path, f"bucket long, {schema}", ["bucket", "event_id"])
 
-    def first_deliveries(self, deliveries: DataFrame, batch_id: int) -> DataFrame:
-        """The earliest delivery of each event that no earlier batch had. Records their ids."""
+    def record(self, deliveries: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """Take in a batch. Returns its deliveries that are now the earliest of their events, and
+        the stored ones that they displace, which happens only if batches come out of order.
+        """
         earliest = F.min_by(F.struct(*deliveries.columns), "delivered_at").alias("earliest")
-        delivery_date = F.col("delivered_at").cast("date")
+        bucket = F.pmod(F.xxhash64("event_id"), F.lit(_BUCKETS)).alias("bucket")
         events = checkpoint(
-            deliveries.groupBy("event_id").agg(earliest).select("earliest.*"),
-            since=F.min(delivery_date),
+            deliveries.groupBy("event_id").agg(earliest).select("earliest.*", bucket),
+            events=F.count("*"),
         )
-        earlier = self._ids.read(before=batch_id)
-        if self._redelivery_days is not None:
-            horizon = F.date_sub(F.lit(events.metrics["since"]), self._redelivery_days)
-            earlier = earlier.where(F.col("delivery_date") >= horizon)
-        ids = events.select("event_id")
-        redelivered = ids.frame.join(thin_out(earlier, ids), "event_id", "semi")
-        new = lookup(events.frame, redelivered, ["event_id"], "anti")
-        self._ids.append(batch_id, new.withColumn("delivery_date", delivery_date))
-        return new
+        stored = self._earliest.read(batch_id, only=lambda rows: _sieve(rows, events))
+        rivals = stored.select("event_id", F.struct(*stored.columns).alias("rival"))
+        winners = lookup(events.frame, rivals, ["event_id"], "left").where(
+            "rival IS NULL OR delivered_at < rival.delivered_at"
+        )
+        self._earliest.upsert(batch_id, winners)
+        return winners.drop("rival"), winners.where("rival IS NOT NULL").select("rival.*")
+
+
+def _sieve(ledger: DataFrame, events: Checkpoint) -> DataFrame:
+    """The few rows of `ledger` that may concern `events`, found without shuffling the others.
+
+    A batch with more ids than one filter holds goes through the buckets a range at a time.
+    """
+    ids = events.select("bucket", "event_id")
+    passes = events.metrics["events"] // FILTER_CAPACITY + 1
+    if passes == 1:
+        return thin_out(ledger, ids)
+    width = -(-_BUCKETS // passes)
+    ranges = [F.col("bucket").between(low, low + width - 1) for low in range(0, _BUCKETS, width)]
+    parts = [materialize(thin_out(ledger.where(within), ids.where(within))) for within in ranges]
+    return reduce(DataFrame.union, parts)
 
 
 def flat_deliveries(records: DataFrame) -> DataFrame:
@@ -48,15 +67,26 @@ def flat_deliveries(records: DataFrame) -> DataFrame:
 
 
 class LogLoad(BatchJob):
-    """Keeps `out`/access_log, stored by event date: the first delivery of every kept event."""
+    """Keeps `out`/access_log, stored by event date: the first delivery of every kept event.
+
+    If a still earlier delivery turns up, `out`/displaced strikes out the one that was stored.
+    """
+
+    repeatable = True
 
-    def __init__(self, spark: SparkSession, out: str, redelivery_days: int | None = None) -> None:
-        schema = f"event_id string, delivered_at timestamp_ntz, {schemas.ACCESS_LOG}"
-        self.table = DatedTable(spark, f"{out}/access_log", schema)
-        self._ledger = DeliveryLedger(spark, f"{out}/delivered_ids", redelivery_days)
+    def __init__(self, spark: SparkSession, out: str) -> None:
+        self.table = DatedTable(spark, f"{out}/access_log", f"{DELIVERY}, {schemas.ACCESS_LOG}")
+        self._displaced = BatchTable(spark, f"{out}/displaced", DELIVERY)
+        self._ledger = DeliveryLedger(spark, f"{out}/delivered_ids")
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return flat_deliveries(rows)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.append(batch_id, self._ledger.first_deliveries(batch, batch_id).where("kept"))
+        earliest, displaced = self._ledger.record(batch, batch_id)
+        self._displaced.append(batch_id, displaced)
+        self.table.append(batch_id, earliest.where("kept"))
+
+    def result(self) -> DataFrame:
+        displaced = self._displaced.read(before=self.table.next_batch())
+        return lookup(self.table.read(), displaced, displaced.columns, "anti")

@@ -1,6 +1,6 @@
 """Whole jobs on the tables in `data_dir`. Without `out`, outputs go to the shared folder.
 
-A load that is given the `out` of an unfinished run goes on where that run stopped.
+A load that is given the `out` of an earlier run finishes that run and then takes the new files.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,7 @@ from vigilake.plans.findings_history import FindingsHistory
 from vigilake.plans.inventory_load import InventoryLoad
 from vigilake.plans.log_load import LogLoad
 from vigilake.sources.quarantine import quarantine_in
-from vigilake.sources.tables import read_table, table_path
+from vigilake.sources.tables import deliveries_of, read_table, table_path
 from vigilake.workspace import scratch_path
 
 
@@ -58,17 +58,20 @@ def audit_raw_tables(spark: SparkSession, data_dir: str, out: str | None = None)
 
 def incremental_log_load(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Audit records, loaded delivery by delivery into a log that holds each event once."""
-    job = LogLoad(spark, out or scratch_path(spark, "log-load"))
-    return load_in_batches(job, read_table(spark, data_dir, "audit_records"), "delivered_at")
+    out = out or scratch_path(spark, "log-load")
+    source = deliveries_of(spark, data_dir, "audit_records", out)
+    return load_in_batches(LogLoad(spark, out), source, "delivered_at")
 
 
 def inventory_upsert(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Snapshots, upserted as they arrived into one current inventory."""
-    job = InventoryLoad(spark, out or scratch_path(spark, "inventory-load"))
-    return load_in_batches(job, read_table(spark, data_dir, "resource_files"), "file_id")
+    out = out or scratch_path(spark, "inventory-load")
+    source = deliveries_of(spark, data_dir, "resource_files", out)
+    return load_in_batches(InventoryLoad(spark, out), source, "file_id")
 
 
 def findings_history_merge(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Snapshots, audited as they arrived and merged into the history of each finding."""
-    job = FindingsHistory(spark, out or scratch_path(spark, "findings-history"))
-    return load_in_batches(job, read_table(spark, data_dir, "resource_files"), "file_id")
+    out = out or scratch_path(spark, "findings-history")
+    source = deliveries_of(spark, data_dir, "resource_files", out)
+    return load_in_batches(FindingsHistory(spark, out), source, "file_id")

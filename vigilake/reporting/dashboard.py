@@ -39,10 +39,11 @@ def selected_findings(report: Report, selection: Selection = EVERYTHING) -> Data
 
 
 def panels(report: Report, selection: Selection = EVERYTHING) -> DataFrame:
-    """One row per `panel` and `label`.
+    """One row per `panel` and `label`, in the order of display.
 
     The headline cards and the rules on offer describe the whole report. The two charts,
-    `by_severity` and `by_rule`, count the selection.
+    `by_severity` and `by_rule`, count the selection. Rules are offered by name, and their bars
+    rise with their counts.
     """
     tally = materialize(report.findings.groupBy("severity", "rule").count())
     chosen = tally.where(selection.matches())
@@ -60,4 +61,8 @@ def panels(report: Report, selection: Selection = EVERYTHING) -> DataFrame:
         lambda above, below: above.unionByName(below, allowMissingColumns=True),
         (part.withColumn("panel", F.lit(name)) for name, part in parts.items()),
     )
-    return rows.select("panel", "label", "severity", "findings")
+    panel = F.array_position(F.lit(list(parts)), F.col("panel"))
+    gravity = F.array_position(F.lit(["total", *SEVERITIES]), F.col("label"))
+    return rows.orderBy(panel, gravity, "findings", "label").select(
+        "panel", "label", "severity", "findings"
+    )

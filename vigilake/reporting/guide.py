@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigilake.detection import catalog
-from vigilake.operators.joins import lookup
+from vigilake.operators.joins import BROADCAST_LIMIT_BYTES
 from vigilake.schemas import TABLES
+from vigilake.workspace import checkpoint
 
 PRIORITIES = ("Immediate", "Urgent", "High", "Medium")
 
@@ -69,9 +70,14 @@ def default_guide(spark: SparkSession) -> DataFrame:
 
 
 def with_advice(rows: DataFrame, guide: DataFrame, *columns: str) -> DataFrame:
-    """Add the guide's `columns` for each row's `rule`; null where the guide is silent."""
-    advised = lookup(rows, guide.select("rule", *columns), ["rule"], "left")
-    return advised.select(*rows.columns, *columns)
+    """Add the guide's `columns` for each row's `rule`; null where the guide is silent.
+
+    The guide has a row per rule and is broadcast, so `rows` keep their order.
+    """
+    advice = checkpoint(guide.select("rule", *columns))
+    if advice.size > BROADCAST_LIMIT_BYTES:
+        raise ValueError(f"A rule guide of {advice.size} bytes cannot be one row per rule.")
+    return rows.join(F.broadcast(advice.frame), "rule", "left").select(*rows.columns, *columns)
 
 
 def priority_order() -> Column:

@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigilake.functions.text import fill
-from vigilake.operators.ordering import numbered
 from vigilake.reporting.guide import with_advice
-from vigilake.reporting.summary import report_order, summarize
+from vigilake.reporting.summary import in_report_order, summarize
 from vigilake.schemas import FINDING_COLUMNS
 from vigilake.sources.tables import write_text
 
@@ -18,10 +17,9 @@ _LABELS = {severity: f"{mark} {severity:<6}" for severity, mark in _MARKS.items(
 
 
 def explained_listing(findings: DataFrame, guide: DataFrame) -> DataFrame:
-    """The findings with their `position` in report order, a `label` and the guide's texts."""
-    entries = numbered(findings.select(*FINDING_COLUMNS), report_order(), "position").select(
-        "position", _label().alias("label"), *FINDING_COLUMNS
-    )
+    """The findings in report order, with their `position`, a `label` and the guide's texts."""
+    label = _label().alias("label")
+    entries = in_report_order(findings).select("position", label, *FINDING_COLUMNS)
     return with_advice(entries, guide, "why_dangerous", "real_world_fix")
 
 
@@ -40,9 +38,7 @@ def write_listing(listing: DataFrame, path: str) -> None:
         fill("   Danger:  {why_dangerous}"),
         fill("   Fix:     {real_world_fix}"),
     )
-    heading = summarize(listing).select(F.lit(0).alias("position"), head.alias("text"))
-    blocks = heading.union(listing.select("position", entry))
-    write_text(blocks.orderBy("position").select("text"), path)
+    write_text(summarize(listing).select(head).union(listing.select(entry)), path)
 
 
 def _label() -> Column:

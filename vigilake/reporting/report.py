@@ -17,6 +17,7 @@ from vigilake.operators.ordering import numbered, sort_evenly
 from vigilake.reporting.summary import report_order, summary_counts
 from vigilake.sources import folders
 from vigilake.sources.tables import write_text
+from vigilake.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -30,7 +31,13 @@ class Report:
 
 
 def store_report(findings: DataFrame, path: str) -> Report:
-    """Store `findings` in place of the report at `path` and return the stored report.
+    """Store `findings` in place of the report at `path` and return the stored report."""
+    stored = materialize(findings.select(*schemas.FINDING_COLUMNS))
+    return store_sorted_report(sort_evenly(stored, report_order()), path)
+
+
+def store_sorted_report(findings: DataFrame, path: str) -> Report:
+    """As `store_report`, for findings that are in report order already.
 
     The summary is counted while the findings are written, so it describes exactly those rows. An
     earlier summary is emptied first: a run that is cut short leaves no report, not a mixed one.
@@ -41,7 +48,7 @@ def store_report(findings: DataFrame, path: str) -> Report:
     if _has_summary(spark, path):
         spark.range(0).write.json(summary_path, mode="overwrite")
     written = Observation()
-    ordered = sort_evenly(findings.select(*schemas.FINDING_COLUMNS), report_order())
+    ordered = findings.select(*schemas.FINDING_COLUMNS)
     ordered.observe(written, *summary_counts()).write.json(findings_path, mode="overwrite")
     counts = written.get
     summary = spark.range(1, numPartitions=1).select(

@@ -4,6 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigilake.detection.catalog import SEVERITIES, rule_order, severity_order
+from vigilake.operators.ordering import numbered
+from vigilake.schemas import FINDING_COLUMNS
+from vigilake.workspace import materialize
 
 
 def report_order() -> list[Column]:
@@ -11,6 +14,14 @@ def report_order() -> list[Column]:
     return [severity_order(), rule_order(), F.col("resource_id"), F.col("reason")]
 
 
+def in_report_order(findings: DataFrame) -> DataFrame:
+    """The findings sorted and stored, with their `position`.
+
+    They are stored before the sort too, whose sampling would otherwise run every rule again.
+    """
+    return numbered(materialize(findings.select(*FINDING_COLUMNS)), report_order(), "position")
+
+
 def summary_counts() -> list[Column]:
     """Aggregates: `total`, which includes unknown severities, then `HIGH`, `MEDIUM` and `LOW`."""
     by_severity = [F.count_if(F.col("severity") == name).alias(name) for name in SEVERITIES]

@@ -24,12 +24,11 @@ class BatchTable:
 
     _bookkeeping = "batch bigint"
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, **write_options: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
         self.spark = spark
         self.path = path
         self.columns = StructType.fromDDL(schema).names
         self._schema = f"{schema}, {self._bookkeeping}"
-        self._write_options = write_options
         self._done = f"{path}/_done"
         self._known_markers: set[str] = set()
 
@@ -38,6 +37,9 @@ class BatchTable:
         numbers = sorted(int(marker.removesuffix(_WHOLE)) for marker in self._markers())
         return [batch for batch in numbers if before is None or batch < before]
 
+    def next_batch(self) -> int:
+        return max(self.batches(), default=-1) + 1
+
     def append(self, batch_id: int, rows: DataFrame) -> None:
         self._commit(batch_id, rows.select(*self.columns))
 
@@ -45,6 +47,10 @@ class BatchTable:
         """The rows of all finished batches, or of those below the number `before`."""
         return self._scan(self.batches(before), [self.path]).select(*self.columns)
 
+    def size(self, batch_id: int) -> int:
+        """The bytes that one batch takes."""
+        return folders.size(self.spark, self._folder(batch_id))
+
     def _markers(self) -> set[str]:
         # Markers are only ever added, so the same number of them means the same ones.
         if folders.count_entries(self.spark, self._done) != len(self._known_markers):
@@ -60,19 +66,29 @@ class BatchTable:
             return
         if finished and batch_id < finished[-1]:
             raise ValueError(f"Batch {batch_id} cannot follow batch {finished[-1]} in {self.path}.")
+        self._begin(batch_id, finished)
         self._write(batch_id, rows)
         folders.touch(self.spark, f"{self._done}/{batch_id}{suffix}")
         self._known_markers.add(f"{batch_id}{suffix}")
 
+    def _begin(self, batch_id: int, finished: Sequence[int]) -> None:
+        """Let no batch pass one that was cut short, so readers can go by a range of numbers."""
+        begun = f"{self.path}/_begun"
+        last = folders.read_file(self.spark, begun) if folders.exists(self.spark, begun) else ""
+        if last and int(last) not in (batch_id, *finished[-1:]):
+            raise ValueError(f"Batch {last} in {self.path} was cut short and must come first.")
+        if last != str(batch_id):
+            folders.write_file(self.spark, begun, str(batch_id))
+
     def _write(self, batch_id: int, rows: DataFrame) -> None:
-        rows.write.options(**self._write_options).parquet(self._folder(batch_id), mode="overwrite")
+        rows.write.parquet(self._folder(batch_id), mode="overwrite")
 
     def _scan(self, batches: Sequence[int], paths: Sequence[str]) -> DataFrame:
         if not batches or not paths:
             no_rows = F.array().cast(f"array<struct<{self._schema}>>")
             return self.spark.range(1).select(F.inline(no_rows)).where("false")
         stored = self.spark.read.schema(self._schema).option("basePath", self.path).parquet(*paths)
-        return stored.where(f"batch IN ({', '.join(map(str, batches))})")
+        return stored.where(F.col("batch").between(batches[0], batches[-1]))
 
 
 class DatedTable(BatchTable):
@@ -91,7 +107,7 @@ class DatedTable(BatchTable):
         (
             rows.select("*", event_date(), F.lit(batch_id).alias("batch"))
             .hint("rebalance", "event_date")
-            .write.options(partitionOverwriteMode="dynamic", **self._write_options)
+            .write.option("partitionOverwriteMode", "dynamic")
             .parquet(self.path, mode="overwrite", partitionBy=["event_date", "batch"])
         )
 
@@ -101,7 +117,8 @@ class KeyedTable(BatchTable):
 
     A batch stores only the rows that it changes, and reading takes the latest row of each key.
     Once at least `compact_after` batches have piled up and their changes outweigh the rest, the
-    table is stored whole and older batches are no longer read.
+    table is stored whole and older batches are no longer read. Files are sorted by key, so a filter
+    on the first key skips most of each.
     """
 
     _bookkeeping = "_removed boolean, batch bigint"
@@ -125,7 +142,9 @@ class KeyedTable(BatchTable):
         """Take out the stored rows `remove`, then put `rows` in place of those with their keys."""
         changes = rows.select(*self.columns, F.lit(False).alias("_removed"))
         if remove is not None:
-            changes = changes.union(remove.select(*self.columns, F.lit(True)))
+            given = [name for name in self.columns if name in remove.columns]
+            marks = remove.select(*given, F.lit(True).alias("_removed"))
+            changes = changes.unionByName(marks, allowMissingColumns=True)
         live = self._live(batch_id)
         if self._worth_compacting(live):
             versions = self._versions(live).union(changes.withColumn("batch", F.lit(batch_id)))
@@ -145,6 +164,9 @@ class KeyedTable(BatchTable):
         current = self._latest(versions) if len(live) > 1 else versions.where("NOT _removed")
         return current.select(*self.columns)
 
+    def _write(self, batch_id: int, rows: DataFrame) -> None:
+        super()._write(batch_id, rows.sortWithinPartitions(*self._keys))
+
     def _live(self, before: int | None) -> list[int]:
         """The finished batches from the last whole one on."""
         batches, markers = self.batches(before), self._markers()
@@ -162,5 +184,5 @@ class KeyedTable(BatchTable):
     def _worth_compacting(self, live: Sequence[int]) -> bool:
         if len(live) < self._compact_after:
             return False
-        base, *changes = (folders.size(self.spark, self._folder(batch)) for batch in live)
+        base, *changes = map(self.size, live)
         return sum(changes) >= base

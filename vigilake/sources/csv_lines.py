@@ -8,7 +8,7 @@ comes with the header of its own file.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigilake.functions.delimited import csv_fields, csv_lines
+from vigilake.functions.delimited import csv_fields, csv_lines, ends_inside_quotes
 from vigilake.operators.joins import lookup
 from vigilake.sources import files
 from vigilake.workspace import checkpoint
@@ -37,25 +37,31 @@ def split_bodies(packed: DataFrame) -> DataFrame:
 def _loose_lines(spark: SparkSession, location: str) -> DataFrame:
     """Loose files are streamed through Spark's reader, so they may be of any size.
 
-    In a file with CRLF line ends, that reader gives a CRLF inside quotes as a bare line feed.
+    A first pass finds each file's header and whether it has line breaks inside quotes. Only such a
+    file must be read by a single task, and a CRLF inside its quotes comes out as a bare line feed.
     """
-    first_line = F.min_by("value", "order")
-    headers = checkpoint(
+    in_first_block = F.col("_metadata.file_block_start") == 0
+    order = F.when(in_first_block, F.monotonically_increasing_id()).alias("order")
+    surveyed = checkpoint(
         spark.read.text(location, recursiveFileLookup=True)
-        .where("_metadata.file_block_start = 0 AND value != ''")
-        .select(files.loose_file_id(), "value", F.monotonically_increasing_id().alias("order"))
+        .where("value != ''")
+        .select(files.loose_file_id(), "value", order)
         .groupBy("file_id")
-        .agg(csv_fields(first_line).alias("header")),
+        .agg(
+            csv_fields(F.min_by("value", "order")).alias("header"),
+            F.bool_or(ends_inside_quotes(F.col("value"))).alias("has_breaks"),
+        ),
         width=F.max(F.size("header")),
+        with_breaks=F.collect_list(F.when(F.col("has_breaks"), F.col("file_id"))),
     )
-    names = [f"field_{place}" for place in range(headers.metrics["width"] or 1)]
-    lines = spark.read.csv(
-        location,
-        ", ".join(f"{name} string" for name in names),
-        header=True,
-        escape='"',
-        multiLine=True,
-        recursiveFileLookup=True,
-    )
-    fields = lines.select(files.loose_file_id(), F.array(*names).alias("fields"))
-    return lookup(fields, headers, ["file_id"])
+    names = [f"field_{place}" for place in range(surveyed.metrics["width"] or 1)]
+
+    def read(whole: bool) -> DataFrame:
+        schema = ", ".join(f"{name} string" for name in names)
+        lines = spark.read.csv(
+            location, schema, header=True, escape='"', multiLine=whole, recursiveFileLookup=True
+        )
+        chosen = files.loose_file_id().isin(list(surveyed.metrics["with_breaks"])) == whole
+        return lines.where(chosen).select(files.loose_file_id(), F.array(*names).alias("fields"))
+
+    return lookup(read(False).union(read(True)), surveyed.select("file_id", "header"), ["file_id"])

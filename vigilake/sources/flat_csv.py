@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from vigilake.functions.delimited import format_flag, parse_flag, parse_port
+from vigilake.functions.delimited import csv_line, format_flag, parse_flag, parse_port
+from vigilake.functions.text import empty_to_null
 from vigilake.functions.times import format_plain_time, parse_plain_time
 from vigilake.schemas import LOG_COLUMNS, RESOURCE_COLUMNS
 from vigilake.sources.folders import replaceable
@@ -11,6 +12,8 @@ from vigilake.sources.folders import replaceable
 LOG_HEADER = ("timestamp", "user", "ip_address", "action", "resource_id", "status")
 
 _FLAGS = ("public_access", "encryption", "monitoring_enabled")
+# The low bits of `monotonically_increasing_id` count the rows of a partition.
+_ROWS_PER_PARTITION = 1 << 33
 
 
 def write_log_csv(log: DataFrame, path: str) -> int:
@@ -47,24 +50,31 @@ def decode_resources(text: DataFrame) -> DataFrame:
     return text.withColumns({**flags, "port_open": parse_port(F.col("port_open"))})
 
 
-def _write(text: DataFrame, path: str) -> int:
-    written = Observation()
-    text.observe(written, F.count("*").alias("rows")).write.csv(
-        replaceable(text.sparkSession, path),
-        mode="overwrite",
-        header=True,
-        escape='"',
-        lineSep="\r\n",
-        emptyValue="",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
+def _write(fields: DataFrame, path: str) -> int:
+    """Write lines of text, since Spark's CSV writer would turn a line feed in a value into CRLF."""
+    spark, header, written = fields.sparkSession, ",".join(fields.columns), Observation()
+    line = csv_line(*(F.col(name).cast("string") for name in fields.columns))
+    opens_file = F.monotonically_increasing_id() % _ROWS_PER_PARTITION == 0
+    options = {"lineSep": "\r\n", "maxRecordsPerFile": "0"}
+    lines = fields.observe(written, F.count("*").alias("rows")).select(
+        F.concat_ws("\r\n", F.when(opens_file, header), line)
     )
+    lines.write.mode("overwrite").options(**options).text(replaceable(spark, path))
+    if not written.get["rows"]:
+        only_header = spark.range(1, numPartitions=1).select(F.lit(header))
+        only_header.write.mode("overwrite").options(**options).text(path)
     return written.get["rows"]
 
 
 def _read(spark: SparkSession, path: str, header: tuple[str, ...]) -> DataFrame:
-    # Quoted line breaks need multiLine. It reads a file in one task, as one task wrote it.
-    schema = ", ".join(f"`{name}` string" for name in header)
-    return spark.read.csv(
-        path, schema, header=True, enforceSchema=False, escape='"', multiLine=True
+    """Quoted line breaks need multiLine. It reads a file in one task, as one task wrote it.
+
+    Told of CRLF, the reader would shorten it inside values too. So it ends lines at the line feed,
+    and the carriage return is taken off the last field.
+    """
+    *names, last = header
+    schema = ", ".join(f"`{name}` string" for name in [*names, f"{last}\r"])
+    lines = spark.read.csv(
+        path, schema, header=True, enforceSchema=False, escape='"', multiLine=True, lineSep="\n"
     )
+    return lines.toDF(*header).withColumn(last, empty_to_null(F.rtrim(last, F.lit("\r"))))

@@ -59,6 +59,13 @@ def write_file(spark: SparkSession, location: str, text: str) -> None:
         stream.write(text.encode())
 
 
+def read_file(spark: SparkSession, location: str) -> str:
+    """The text that `write_file` stored."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def _listing(spark: SparkSession, folder: str):
     file_system, path = _resolve(spark, folder)
     return file_system.listStatus(path) if file_system.exists(path) else []

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vigilake import schemas
 from vigilake.functions.calls import event_date
+from vigilake.sources.deliveries import Deliveries
 from vigilake.sources.folders import replaceable
 
 
@@ -24,6 +25,11 @@ def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "access_logs")
 
 
+def deliveries_of(spark: SparkSession, data_dir: str, name: str, out: str) -> Deliveries:
+    """An input table as the source of the incremental job whose outputs lie under `out`."""
+    return Deliveries(spark, table_path(data_dir, name), schemas.TABLES[name], f"{out}/deliveries")
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Store `rows` in place of the table at `path` and return the stored table."""
     rows.write.parquet(replaceable(rows.sparkSession, path), mode="overwrite")

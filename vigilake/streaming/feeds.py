@@ -12,8 +12,8 @@ from vigilake.ingest.records import LATE_AFTER_SECONDS, is_late
 from vigilake.investigations import sessions
 from vigilake.operators.joins import having_keys, thin_out
 from vigilake.plans.batches import BatchJob
-from vigilake.plans.log_load import DeliveryLedger, flat_deliveries
-from vigilake.sources.batch_tables import BatchTable, DatedTable, KeyedTable
+from vigilake.plans.log_load import DELIVERY, DeliveryLedger, flat_deliveries
+from vigilake.sources.batch_tables import DatedTable, KeyedTable
 from vigilake.sources.quarantine import quarantine_in
 from vigilake.workspace import checkpoint, materialize
 
@@ -31,16 +31,17 @@ class AuditFileFeed(BatchJob):
         self._out = out
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        log, _ = ingest_log(batch, quarantine_in(self._out, batch_id))
-        log = log.select(*self.table.columns)
+        with ingest_log(batch, quarantine_in(self._out, batch_id)) as (log, _):
+            self.table.append(batch_id, self._unseen(log.select(*self.table.columns), batch_id))
+
+    def _unseen(self, log: DataFrame, batch_id: int) -> DataFrame:
         events = checkpoint(
             log.where(known("event_id")).distinct(), dates=F.collect_set(event_date())
         )
         same_dates = self.table.read_dates([*events.metrics["dates"], None], before=batch_id)
         stored = thin_out(same_dates, events.select("event_id"))
         same = [events.frame[name].eqNullSafe(stored[name]) for name in self.table.columns]
-        new = events.frame.join(stored, same, "anti")
-        self.table.append(batch_id, new.union(log.where(~known("event_id"))))
+        return events.frame.join(stored, same, "anti").union(log.where(~known("event_id")))
 
 
 class FailureMonitor(BatchJob):
@@ -51,19 +52,20 @@ class FailureMonitor(BatchJob):
     depend on how the stream happens to be batched.
     """
 
+    repeatable = True
+
     def __init__(
         self,
         spark: SparkSession,
         out: str,
         window_seconds: int = 5 * MINUTE,
         late_after_seconds: int = LATE_AFTER_SECONDS,
-        redelivery_days: int | None = None,
     ) -> None:
         counts = "window_start timestamp_ntz, calls bigint, failures bigint, failed_logins bigint"
-        events = f"event_id string, delivered_at timestamp_ntz, {schemas.ACCESS_LOG}"
+        events = f"{DELIVERY}, {schemas.ACCESS_LOG}"
         self.table = KeyedTable(spark, f"{out}/counts", counts, ["window_start"])
-        self.set_aside = BatchTable(spark, f"{out}/set_aside", events)
-        self._ledger = DeliveryLedger(spark, f"{out}/delivered_ids", redelivery_days)
+        self.set_aside = KeyedTable(spark, f"{out}/set_aside", events, ["event_id"])
+        self._ledger = DeliveryLedger(spark, f"{out}/delivered_ids", f"{DELIVERY}, {counts}")
         self._window = window_seconds
         self._late_after = late_after_seconds
 
@@ -71,29 +73,35 @@ class FailureMonitor(BatchJob):
         return flat_deliveries(rows)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        events = self._ledger.first_deliveries(batch, batch_id).where("kept")
-        on_time = is_true(~is_late(self._late_after))
-        self.set_aside.append(batch_id, events.where(~on_time))
-        added = (
-            events.where(on_time)
-            .groupBy(slice_start(F.col("event_time"), self._window).alias("window_start"))
-            .agg(
-                F.count("*").alias("calls"),
-                F.count_if(failed()).alias("failures"),
-                F.count_if(failed() & is_login()).alias("failed_logins"),
-                F.lit(True).alias("changed"),
-            )
+        on_time = F.col("kept") & is_true(~is_late(self._late_after))
+        marks = {"calls": F.lit(True), "failures": failed(), "failed_logins": failed() & is_login()}
+        judged = batch.withColumns(
+            {
+                "window_start": F.when(on_time, slice_start(F.col("event_time"), self._window)),
+                **{name: is_true(mark).cast("long") for name, mark in marks.items()},
+            }
         )
+        events, displaced = self._ledger.record(judged, batch_id)
+        self.set_aside.upsert(batch_id, events.where(F.col("kept") & ~on_time), remove=displaced)
+
+        def change(rows: DataFrame, sign: int) -> DataFrame:
+            terms = [(F.col(name) * sign).alias(name) for name in marks]
+            return rows.where(known("window_start")).select("window_start", *terms, F.lit(True))
+
+        sums = [F.sum(name).alias(name) for name in marks]
         current = (
-            added.unionByName(self.table.read(before=batch_id), allowMissingColumns=True)
+            self.table.read(before=batch_id)
+            .withColumn("changed", F.lit(False))
+            .union(change(events, 1))
+            .union(change(displaced, -1))
             .groupBy("window_start")
-            .agg(
-                *(F.sum(name).alias(name) for name in ("calls", "failures", "failed_logins")),
-                F.bool_or("changed").alias("changed"),
-            )
+            .agg(*sums, F.bool_or("changed").alias("changed"))
         )
         self.table.upsert(batch_id, current.where("changed"))
 
+    def result(self) -> DataFrame:
+        return self.table.read().where(F.col("calls") > 0)
+
 
 class SessionFeed(BatchJob):
     """Keeps `out`/sessions for every user. A late call may extend a session or join two.

@@ -1,16 +1,15 @@
 """The tables in `data_dir` replayed as streams. Each returns what is stored after the last row.
 
-Without `out`, outputs go to the shared folder. Given the `out` of an unfinished run, a replay
-goes on where that run stopped.
+Without `out`, outputs go to the shared folder. Given the `out` of an earlier run, a replay
+finishes that run and then takes the table's new files.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vigilake.plans.batches import BatchJob
-from vigilake.schemas import TABLES
-from vigilake.sources.tables import read_table, table_path
+from vigilake.sources.tables import deliveries_of, read_table
 from vigilake.streaming import alerts, feeds, rules
-from vigilake.streaming.runner import replay, replay_in_order
+from vigilake.streaming.runner import replay
 from vigilake.workspace import scratch_path
 
 
@@ -64,8 +63,8 @@ def stream_public_bucket_access(
 def stream_failure_monitor(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Calls and failures per five minutes, without redeliveries and late records."""
     out = out or scratch_path(spark, "failure-monitor")
-    records = read_table(spark, data_dir, "audit_records")
-    return replay_in_order(feeds.FailureMonitor(spark, out), records, "delivered_at", out)
+    records = deliveries_of(spark, data_dir, "audit_records", out)
+    return replay(feeds.FailureMonitor(spark, out), records, out, arrival="delivered_at")
 
 
 def stream_open_findings(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -75,4 +74,4 @@ def stream_open_findings(spark: SparkSession, data_dir: str, out: str | None = N
 
 
 def _replay(job: BatchJob, data_dir: str, table: str, out: str) -> DataFrame:
-    return replay(job, table_path(data_dir, table), TABLES[table], out)
+    return replay(job, deliveries_of(job.table.spark, data_dir, table, out), out)

@@ -117,12 +117,15 @@ class AdminOveruseWatch(BatchJob):
         self._thresholds = thresholds
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        if not rows.isStreaming:
-            raise ValueError("AdminOveruseWatch needs a stream; use admin_overuse on a table.")
-        busy_dates = activity_rules.busy_admin_dates(rows, self._thresholds)
+        return activity_rules.admin_calls(rows).select("user_name", "event_time")
+
+    def accumulate(self, stream: DataFrame) -> DataFrame:
+        busy_dates = activity_rules.busy_admin_dates(stream, self._thresholds)
         return busy_dates.select("*", *activity_rules.admin_overuse_finding())
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        if "calls" not in batch.columns:
+            raise ValueError("AdminOveruseWatch needs a stream; use admin_overuse on a table.")
         if batch_id in self.table.batches():
             # The stream's state advances only if the batch is computed, even one stored already.
             batch.write.format("noop").mode("append").save()
@@ -135,6 +138,8 @@ class AdminOveruseWatch(BatchJob):
 class OpenFindingsWatch(BatchJob):
     """Keeps the resource findings of each account's newest valid snapshot."""
 
+    repeatable = True
+
     def __init__(self, spark: SparkSession, out: str) -> None:
         schema = f"account_id bigint, collected_at timestamp_ntz, position int, {schemas.FINDINGS}"
         key = ["account_id", "position", "rule"]

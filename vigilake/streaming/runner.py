@@ -1,21 +1,21 @@
 """Running a batch job as a Structured Streaming query."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from vigilake.plans.batches import DEFAULT_BATCHES, BatchJob, split
+from vigilake.plans.batches import DEFAULT_BATCHES, BatchJob
 from vigilake.sources import folders
 from vigilake.sources.batch_tables import BatchTable
+from vigilake.sources.deliveries import Deliveries
+
+BATCH_BYTES = 64 << 30
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def read_inbox(spark: SparkSession, folder: str, schema: str, **options: str) -> DataFrame:
-    """A stream of the Parquet files that appear anywhere under `folder`."""
-    reader = spark.readStream.schema(schema).options(**options)
-    return reader.parquet(folder, recursiveFileLookup=True)
+    """A stream of the Parquet files that appear in `folder` or in its partition folders."""
+    return spark.readStream.schema(schema).options(**options).parquet(folder)
 
 
 def follow(
@@ -27,6 +27,48 @@ def follow(
     what is there and ends. It resumes from the folder `progress`, which numbers the batches and
     must therefore stay with the job's tables.
     """
+    return _start(job, job.prepare(stream), progress, every)
+
+
+def replay(
+    job: BatchJob,
+    source: Deliveries,
+    out: str,
+    arrival: str | None = None,
+    batches: int = DEFAULT_BATCHES,
+    batch_bytes: int = BATCH_BYTES,
+) -> DataFrame:
+    """Stream what is new in `source` to `job`, and return the job's result.
+
+    The rows and columns that the job needs land in `out`/inbox, since a stream cannot cut a file.
+    They make about `batches` batches, or more if that keeps each within `batch_bytes`.
+    With `arrival`, the batches follow the order of that column.
+    """
+    spark, schema = job.table.spark, job.prepare(source.read()).schema
+    ddl = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in schema)
+    inbox = BatchTable(spark, f"{out}/inbox", ddl)
+    parts = 1 if arrival else batches
+
+    def drain() -> None:
+        limit = min(inbox.size(inbox.next_batch() - 1) // parts + 1, batch_bytes)
+        options = {"maxBytesPerTrigger": str(limit), "recursiveFileLookup": "true"}
+        stream = read_inbox(spark, inbox.path, ddl, **options)
+        _start(job, stream, f"{out}/progress").awaitTermination()
+
+    landed = inbox.next_batch()
+    for delivery, rows in source.batches(landed, arrival, batches, job.repeatable):
+        needed = job.prepare(rows)
+        too_few_files = needed.rdd.getNumPartitions() < 2 * parts
+        inbox.append(delivery, needed.repartition(parts) if too_few_files else needed)
+        drain()
+    if 0 < landed == inbox.next_batch():
+        drain()
+    return job.result()
+
+
+def _start(
+    job: BatchJob, prepared: DataFrame, progress: str, every: str | None = None
+) -> StreamingQuery:
     if job.table.batches() and not folders.exists(job.table.spark, progress):
         raise FileNotFoundError(
             f"{job.table.path} holds batches, but their progress is not at {progress}. "
@@ -34,7 +76,7 @@ def follow(
         )
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = (
-        job.prepare(stream)
+        job.accumulate(prepared)
         .writeStream.outputMode("update")
         .foreachBatch(job.apply)
         .option("checkpointLocation", progress)
@@ -43,50 +85,10 @@ def follow(
     if job.state_partitions is None:
         return writer.start()
     # A query copies the session's settings as it starts, and keeps one state store per partition.
-    conf = stream.sparkSession.conf
+    conf = prepared.sparkSession.conf
     usual = conf.get(_SHUFFLE_PARTITIONS)
     conf.set(_SHUFFLE_PARTITIONS, job.state_partitions)
     try:
         return writer.start()
     finally:
         conf.set(_SHUFFLE_PARTITIONS, usual)
-
-
-def replay(
-    job: BatchJob, table: str, schema: str, out: str, batches: int = DEFAULT_BATCHES
-) -> DataFrame:
-    """Backfill `job` by streaming the Parquet table at `table` to it; return its result.
-
-    The table's own files are streamed, oldest first. Only a table with too few files to make
-    `batches` batches is first cut into more, in `out`/inbox.
-    """
-    spark = job.table.spark
-    rows = spark.read.schema(schema).parquet(table)
-    files = len(rows.inputFiles())
-    if files < batches:
-        rows_per_file = math.ceil(rows.count() / (2 * batches))
-        inbox = BatchTable(spark, f"{out}/inbox", schema, maxRecordsPerFile=str(rows_per_file))
-        inbox.append(0, rows)
-        table, files = inbox.path, len(inbox.read().inputFiles())
-    per_batch = math.ceil(files / batches)
-    if per_batch * (batches - 1) >= files:
-        per_batch = max(files // batches, 1)
-    stream = read_inbox(spark, table, schema, maxFilesPerTrigger=str(per_batch))
-    follow(job, stream, f"{out}/progress").awaitTermination()
-    return job.result()
-
-
-def replay_in_order(
-    job: BatchJob, rows: DataFrame, arrival: str, out: str, batches: int = DEFAULT_BATCHES
-) -> DataFrame:
-    """As `replay`, for a job whose batches must follow the order of the column `arrival`.
-
-    The rows land in `out`/inbox one delivery at a time, and the stream is resumed for each, which
-    keeps them in order however many files a delivery has.
-    """
-    spark, schema = rows.sparkSession, rows.schema.toDDL()
-    inbox = BatchTable(spark, f"{out}/inbox", schema)
-    for delivery, delivered in enumerate(split(rows, arrival, batches)):
-        inbox.append(delivery, delivered)
-        follow(job, read_inbox(spark, inbox.path, schema), f"{out}/progress").awaitTermination()
-    return job.result()
