@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import START, call, column, database, failure, frame, log, read_text, rows
 from vigilake.models import anomaly, baselines, classifier, peers, queries, sequences, sketches
 from vigilake.models.features import user_days
+from vigilake.sources.tables import read_log
 
 DAY = 86400
 
@@ -98,6 +99,13 @@ def test_the_forecast_beats_a_constant_by_half(spark, data_dir, tables):
     assert np.abs(np.subtract(calls, forecast)).mean() <= np.abs(calls - constant).mean() / 2
 
 
+def test_stray_old_rows_do_not_change_the_forecast(spark, data_dir):
+    calls = read_log(spark, data_dir)
+    strays = log(*(call(-days * DAY) for days in (9, 365, 20_156)))
+    plain, mixed = (rows(baselines.forecast_last_week(one)) for one in (calls, calls.union(strays)))
+    assert [row[2] for row in mixed] == pytest.approx([row[2] for row in plain])
+
+
 def test_the_forecast_does_not_see_its_week():
     past = [call(hour * 3600) for hour in range(0, 14 * 24, 5)]
     quiet, busy = [call(20 * DAY)], [call(hour * 3600) for hour in range(14 * 24, 21 * 24)]
@@ -125,8 +133,18 @@ def test_peer_groups_are_tight_and_distances_exact(spark, data_dir, tables, tmp_
     assert column(stored, "mean_share") == pytest.approx(sorted(means[means > 0]))
 
 
-def test_equal_profiles_share_a_group_when_actions_outnumber_dimensions(tmp_path, monkeypatch):
-    monkeypatch.setattr(peers, "_DIMENSIONS", 4)
+def test_every_action_has_a_coordinate_of_its_own(spark, tmp_path):
+    """Two groups of users differ only in two of 600 actions."""
+    calls = spark.range(120 * 700).selectExpr(
+        "string(id div 700) AS user_name",
+        "format_string('%03d', if(id % 700 < 600, id % 700, 256 << int(id div 42000))) AS action",
+    )
+    found = peers.behaviour_groups(calls, str(tmp_path))
+    assert column(found.groupBy("cluster").count(), "count") == [60, 60]
+    assert max(column(found, "distance")) < 1e-6
+
+
+def test_equal_profiles_share_a_group(tmp_path):
     habits = {"ana": "abcdefg", "bo": "abcdefg" * 2, "cy": "aaaaaaa", "idle": "a"}
     calls = log(*(call(0, user, action=action) for user in habits for action in habits[user]))
     ana, bo, cy = rows(peers.behaviour_groups(calls, str(tmp_path), least_calls=5))

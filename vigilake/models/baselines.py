@@ -1,6 +1,7 @@
 """Expected call volumes, per user and for the whole log."""
 
 from datetime import date, timedelta
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ WEEK_DAYS = 7
 
 # How much a week counts in the forecast compared with the week after it.
 _WEEKLY_DECAY = 0.85
+# With less than this share of a typical date's calls, a date does not show that logging was on.
+_STRAY_SHARE = 0.02
 
 
 def daily_baseline(log: DataFrame, days: int = WEEK_DAYS) -> DataFrame:
@@ -52,26 +55,26 @@ def forecast_last_week(log: DataFrame) -> DataFrame:
 
     The forecast uses only earlier weeks, recent ones counting more. It averages two estimates:
     the same hour of the week, which is specific but noisy, and the weekday's level times the
-    share of that hour of the day, which pools all days.
+    share of that hour of the day, which pools all days. Dates that the log does not cover, such as
+    those between a stray old row and its real start, are no part of that history.
     """
     hourly = checkpoint(
         log.where(known("event_time") & ~by_admin())
         .groupBy(slice_start(F.col("event_time"), HOUR).alias("hour_start"))
         .agg(F.count("*").alias("calls")),
-        first=F.min("hour_start").cast("date"),
         last=F.max("hour_start").cast("date"),
     )
-    first, last = hourly.metrics["first"], hourly.metrics["last"]
+    last = hourly.metrics["last"]
     if last is None:
         return hourly.frame.withColumn("forecast", F.lit(0.0))
-    week_start = last - timedelta(days=WEEK_DAYS - 1)
+    dates = _covered_dates(hourly.frame, last)
 
     day = F.col("hour_start").cast("date")
     weeks_back = F.floor(F.datediff(F.lit(last), day) / WEEK_DAYS)
     weight = F.when(weeks_back > 0, F.pow(_WEEKLY_DECAY, weeks_back))
     in_last_week = F.col("hour_start") + seconds(WEEK_DAYS * DAY) * weeks_back
     week = (
-        _every_hour(hourly.frame, min(first, week_start), last)
+        _every_hour(hourly.frame, dates)
         .groupBy(in_last_week.alias("hour_start"))
         .agg(
             F.sum(F.when(weeks_back == 0, F.col("calls"))).alias("calls"),
@@ -86,9 +89,27 @@ def forecast_last_week(log: DataFrame) -> DataFrame:
     return levels.select("hour_start", "calls", forecast.alias("forecast"))
 
 
-def _every_hour(hourly: DataFrame, first: date, last: date) -> DataFrame:
-    """`hourly` with 0 calls in the hours of these dates that it lacks."""
-    hours = hourly.sparkSession.range(((last - first).days + 1) * 24).select(
-        (F.lit(first).cast("timestamp_ntz") + seconds(HOUR) * F.col("id")).alias("hour_start")
+def _covered_dates(hourly: DataFrame, last: date) -> list[date]:
+    """The last week, the busy dates before it, and any lull of less than a week among those."""
+    week = [last - timedelta(days=back) for back in reversed(range(WEEK_DAYS))]
+    day = F.col("hour_start").cast("date")
+    daily = dict(hourly.where(day < week[0]).groupBy(day).sum("calls").collect())
+    # The seventh busiest date: neither a surge on a few dates nor any number of strays moves it.
+    typical = min(sorted(daily.values())[-WEEK_DAYS:], default=0)
+    busy = sorted(when for when, calls in daily.items() if calls >= _STRAY_SHARE * typical)
+    covered = []
+    for start, following in pairwise([*busy, week[0]]):
+        gap = (following - start).days
+        covered += [start + timedelta(days=n) for n in range(gap if gap <= WEEK_DAYS else 1)]
+    return covered + week
+
+
+def _every_hour(hourly: DataFrame, dates: list[date]) -> DataFrame:
+    """The hours of `dates` with their calls in `hourly`, or 0."""
+    midnight = F.col("day").cast("timestamp_ntz")
+    hours = (
+        hourly.sparkSession.range(24, numPartitions=1)
+        .withColumn("day", F.explode(F.split(F.lit(" ".join(map(str, dates))), " ")))
+        .select((midnight + seconds(HOUR) * F.col("id")).alias("hour_start"))
     )
     return hours.join(hourly, "hour_start", "left").fillna(0, ["calls"])

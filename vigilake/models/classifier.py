@@ -79,7 +79,8 @@ def report_quality(scored: DataFrame, path: str) -> None:
     area = None
     if compromised and clean:
         judged = scored.where(known("compromised")).withColumn("label", verdict.cast("double"))
-        area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(judged)
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0)
+        area = evaluator.evaluate(judged)
     logger.info("Held-out cases: %d compromised, %d clean, ROC area %s", compromised, clean, area)
     scored.sparkSession.range(1, numPartitions=1).select(
         F.lit(compromised).alias("compromised_cases"),

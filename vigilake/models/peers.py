@@ -1,9 +1,10 @@
 """Users who behave alike or work on the same resources."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vigilake.functions.calls import known, names_resource, succeeded
 from vigilake.operators.joins import lookup
@@ -12,15 +13,13 @@ from vigilake.operators.similarity import similar_sets
 from vigilake.sources.tables import write_table
 from vigilake.workspace import checkpoint, materialize
 
-# Beyond this many distinct actions, the rarer ones share coordinates while groups are learned.
-_DIMENSIONS = 512
 _SEED = 7
 
 
 def similar_users(
     log: DataFrame, least_similarity: float = 0.5, least_resources: int = 5
 ) -> DataFrame:
-    """All pairs of users whose sets of successfully used resources are at least this similar."""
+    """The pairs of users whose sets of successfully used resources are at least this similar."""
     uses = log.where(succeeded() & known("user_name") & names_resource())
     members = uses.select(F.col("user_name").alias("owner"), F.col("resource_id").alias("item"))
     pairs = similar_sets(members, least_similarity, least_resources)
@@ -70,29 +69,24 @@ def _action_shares(log: DataFrame, least_calls: int) -> DataFrame:
 
 def _assign_groups(shares: DataFrame, groups: int) -> DataFrame:
     """Each `user_name` with the `cluster` that k-means finds for it."""
-    weights = shares.groupBy("action").agg(F.count("*").alias("users"))
-    rank, half = F.col("rank") - 1, _DIMENSIONS // 2
-    coordinate = F.when(rank < half, rank).otherwise(half + rank % half).cast("int")
-    coordinates = checkpoint(
-        numbered(weights, [F.desc("users"), "action"], "rank").select(
-            "action", coordinate.alias("coordinate")
-        ),
-        last=F.max("coordinate"),
-    )
-    if coordinates.metrics["last"] is None:
+    actions = numbered(shares.select("action").distinct(), ["action"], "number")
+    coordinates = checkpoint(actions, dimensions=F.count("*"))
+    if not coordinates.metrics["dimensions"]:
         return shares.select("user_name", F.lit(0).alias("cluster"))
-    dense = F.transform(
-        F.sequence(F.lit(0), F.lit(coordinates.metrics["last"])),
-        lambda index: F.zeroifnull(F.try_element_at("profile", index)),
-    )
+    entries = F.sort_array(F.collect_list(F.struct((F.col("number") - 1).alias("index"), "share")))
     profiles = materialize(
         lookup(shares, coordinates, ["action"])
-        .groupBy("user_name", "coordinate")
-        .agg(F.sum("share").alias("share"))
         .groupBy("user_name")
-        .agg(F.map_from_entries(F.collect_list(F.struct("coordinate", "share"))).alias("profile"))
-        .select("user_name", array_to_vector(dense).alias("features"))
+        .agg(_sparse_vector(coordinates.metrics["dimensions"], entries).alias("features"))
     )
     # The block solver fails if there are fewer distinct profiles than groups.
     kmeans = KMeans(k=groups, seed=_SEED, maxIter=100, solver="row", predictionCol="cluster")
     return kmeans.fit(profiles).transform(profiles).select("user_name", "cluster")
+
+
+def _sparse_vector(size: int, entries: Column) -> Column:
+    """Spark has no function that makes a sparse vector, but it reads one from its JSON form."""
+    fields = {"type": 0, "size": size, "indices": entries["index"], "values": entries["share"]}
+    vector = F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
+    text = F.to_json(F.struct(vector.alias("vector")))
+    return F.from_json(text, StructType().add("vector", VectorUDT()))["vector"]
