@@ -162,5 +162,32 @@ def test_similar_sets_misses_no_pair(monkeypatch, least):
         if min(len(first), len(second)) >= 3 and shared / either >= least:
             expected.append((a, b, shared, shared / either))
     members = [(owner, item) for owner, items in sets.items() for item in items] * 2
-    found = similarity.similar_sets(frame(members, "owner string, item int"), least, least_size=3)
+    members = frame(members, "owner string, item int")
+    found = similarity.similar_sets(members, least, least_size=3, recall=1 - 1e-6)
     assert expected and rows(found) == expected
+
+
+def test_a_shared_pool_of_items_gives_few_candidates():
+    draw = random.Random(3)
+    sets = {f"o{n}": draw.sample(range(200), 10) for n in range(1000)}
+    sets |= {f"half of o{n}": sets[f"o{n}"][:5] for n in range(100)}
+    pairs = [(owner, item) for owner in sets for item in sets[owner]]
+    members = frame(pairs, "owner string, item int")
+    assert similarity.similar_sets(members, 0.5).count() >= 98
+    bands = similarity._bands(similarity._sharded_sets(members, 1).frame, 0.5, 0.999)
+    assert similarity._candidates(bands, 0.5).count() < 3000
+
+
+def test_a_pass_of_reachability_stores_only_its_frontier(monkeypatch):
+    sizes, checkpoint = [], graph.checkpoint
+
+    def recording(*arguments, **metrics):
+        stored = checkpoint(*arguments, **metrics)
+        sizes.append(stored.size)
+        return stored
+
+    monkeypatch.setattr(graph, "checkpoint", recording)
+    ring = frame([(n, (n + 1) % 10) for n in range(10)], "source int, target int")
+    start = frame([(0, 0)], "node int, label int")
+    reached = graph.least_labels(start, ring, lambda hops: hops + 1)
+    assert rows(reached) == [(n, n) for n in range(10)] and max(sizes) == sizes[0]

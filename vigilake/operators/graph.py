@@ -4,19 +4,22 @@ Every pass ends in a checkpoint in the shared folder, which also counts what is
 """
 
 from collections.abc import Callable
-from functools import partial
+from functools import partial, reduce
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigilake.operators import contraction
-from vigilake.operators.joins import lookup
-from vigilake.workspace import Measured, checkpoint, materialize, value_bytes
+from vigilake.operators.joins import lookup, thin_out
+from vigilake.workspace import Checkpoint, checkpoint, materialize, staging
 
 # Send that code along with its tasks, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(contraction)
 
+_EDGE_BUCKETS = 1024
+_MERGED_AT_ONCE = 8
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For the undirected edges `source`, `target`: each `node` and its `component`.
@@ -104,27 +107,58 @@ def least_labels(
     `offer(label)` is what an edge's target gets from a source with that label, or null if the
     edge cannot be taken; it may use the edge's other columns. Returns every node that is reached,
     with its least label: hop counts and times of arrival are both of this kind. Only the nodes
-    that improved in one pass make offers in the next.
+    that improved in one pass make offers in the next, and only they are stored. The edges are kept
+    by a hash bucket of their source, so a small frontier reads few of them.
     """
-    edges = materialize(edges)
-    label, improved = F.col("label"), F.col("improved")
-    offers = seeds.select("node", label, F.lit(True).alias("is_new"))
-    while True:
-        standing = F.min(F.when(~F.col("is_new"), label))
-        best = offers.groupBy("node").agg(
-            F.min(label).alias("label"), (~standing.eqNullSafe(F.min(label))).alias("improved")
-        )
-        row_bytes = sum(map(value_bytes, best.schema))
-        state = checkpoint(best, frontier_bytes=F.sum(F.when(improved, row_bytes)))
-        if not state.metrics["frontier_bytes"]:
-            return state.frame.drop("improved")
-        frontier = Measured(
-            state.frame.where(improved).select(F.col("node").alias("source"), label),
-            state.metrics["frontier_bytes"],
-        )
-        offered = lookup(edges, frontier, ["source"]).select("target", offer(label), F.lit(True))
-        offers = (
-            state.frame.select("node", label, F.lit(False).alias("is_new"))
-            .union(offered)
-            .where(label.isNotNull())
-        )
+    with staging(edges.sparkSession, "edges") as path:
+        bucketed = edges.withColumn("_edges", _edge_bucket("source"))
+        bucketed.hint("rebalance", "_edges").sortWithinPartitions("_edges").write.parquet(path)
+        edges = edges.sparkSession.read.schema(bucketed.schema).parquet(path)
+        reached, frontier = _Reached(), _frontier(_least(seeds))
+        while True:
+            reached.add(frontier.frame)
+            if not frontier.size:
+                return _least(reached.all())
+            near = edges.where(f"_edges IN ({', '.join(map(str, frontier.metrics['buckets']))})")
+            leaving = lookup(near, frontier.select("label", source="node"), ["source"])
+            offers = checkpoint(_least(leaving.select("target", offer(F.col("label")))))
+            standing = thin_out(reached.all(), offers.select("node")).toDF("node", "standing")
+            frontier = _frontier(
+                offers.frame.unionByName(standing, allowMissingColumns=True)
+                .groupBy("node")
+                .agg(F.min("label").alias("label"), F.min("standing").alias("standing"))
+                .where("label IS NOT NULL AND (standing IS NULL OR label < standing)")
+                .drop("standing")
+            )
+
+
+class _Reached:
+    """The frontiers so far. Merging them in tiers keeps them few, and rewrites each seldom."""
+
+    def __init__(self) -> None:
+        self._tiers: list[list[DataFrame]] = []
+
+    def add(self, labels: DataFrame) -> None:
+        for tier in self._tiers:
+            tier.append(labels)
+            if len(tier) < _MERGED_AT_ONCE:
+                return
+            labels = materialize(_least(reduce(DataFrame.union, tier)))
+            tier.clear()
+        self._tiers.append([labels])
+
+    def all(self) -> DataFrame:
+        return reduce(DataFrame.union, (labels for tier in self._tiers for labels in tier))
+
+
+def _edge_bucket(node: str) -> Column:
+    return F.pmod(F.xxhash64(F.col(node).cast("string")), F.lit(_EDGE_BUCKETS))
+
+
+def _frontier(labels: DataFrame) -> Checkpoint:
+    return checkpoint(labels, buckets=F.collect_set(_edge_bucket("node")))
+
+
+def _least(labels: DataFrame) -> DataFrame:
+    offered = labels.toDF("node", "label").where(F.col("label").isNotNull())
+    return offered.groupBy("node").agg(F.min("label").alias("label"))

@@ -1,34 +1,38 @@
-"""An exact Jaccard self-join by prefix filtering.
+"""A Jaccard self-join by MinHash banding, with an exact check of every candidate.
 
-With all items ordered from rare to common, two sets can only be similar if they share one of
-their first few items (Xiao, Wang, Lin and Yu, "Efficient Similarity Joins for Near Duplicate
-Detection", 2008). Candidates come from those items alone, so an item that nearly everyone has
-pairs nobody up, and no similar pair is missed.
+Two sets become candidates if they agree in all the minima of one band (Broder, 1997). Sets that
+merely draw on a common pool of items hardly ever do, so no popular item has to be left out.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigilake.operators.joins import lookup
-from vigilake.workspace import materialize
+from vigilake.workspace import Checkpoint, checkpoint, materialize
 
-_TIERS_PER_OCTAVE = 2
-_LOTS_PER_TIER = 64
+# Bands are made as long as they can be while a pair at the threshold agrees in one this often.
+_BAND_CHANCE = 1 / 16
+_LONGEST_BAND = 16
 _OWNERS_PER_SALT = 1024
 _ITEMS_PER_SHARD = 2048
-_TOLERANCE = 1e-9
 
 
-def similar_sets(members: DataFrame, least_similarity: float, least_size: int = 1) -> DataFrame:
+def similar_sets(
+    members: DataFrame, least_similarity: float, least_size: int = 1, recall: float = 0.999
+) -> DataFrame:
     """The pairs of owners whose sets of items have at least this Jaccard similarity.
 
     `members` has the non-null columns `owner` and `item`. The result has `owner_a`, which sorts
-    before `owner_b`, the number of items `shared` and the `similarity`.
+    before `owner_b`, the number of items `shared` and the `similarity`, both exact. A pair right at
+    the threshold is found with the chance `recall`, and a more similar one with a greater chance.
     """
     if not 0 < least_similarity <= 1:
         raise ValueError("The least similarity must be above 0 and at most 1.")
-    placed = materialize(_place_items(members).where(F.col("size") >= least_size))
-    pairs = _count_shared(_candidates(placed, least_similarity), placed)
+    sets = _sharded_sets(members, least_size)
+    bands = materialize(_bands(sets.frame, least_similarity, recall))
+    pairs = _count_shared(_candidates(bands, least_similarity), sets)
     similarity = F.col("shared") / (F.col("small_size") + F.col("large_size") - F.col("shared"))
     return pairs.select(
         F.least("small", "large").alias("owner_a"),
@@ -38,81 +42,63 @@ def similar_sets(members: DataFrame, least_similarity: float, least_size: int =
     ).where(F.col("similarity") >= least_similarity)
 
 
-def _place_items(members: DataFrame) -> DataFrame:
-    """Add the item's number of `owners`, the set's `size`, and its items from this one on, `rest`.
+def _shards(size: str) -> Column:
+    """Shard counts are powers of two, so each shard of a larger set faces one of a smaller."""
+    doublings = F.greatest(F.ceil(F.log2(F.col(size) / _ITEMS_PER_SHARD)), F.lit(0))
+    return F.pow(2, doublings).cast("long")
 
-    Items are ordered only as finely as their lot: a tier of popularity, divided by hash. A set
-    has a limited number of lots however large it is, so none is sorted in one task. Counting
-    `rest` from the start of a lot errs on the side of more candidates.
-    """
+
+def _sharded_sets(members: DataFrame, least_size: int) -> Checkpoint:
+    """Each `owner`'s `size`, and its `items` in hashed shards of a limited size."""
     members = materialize(members.select("owner", "item").distinct())
-    popularity = members.groupBy("item").agg(F.count("*").alias("owners"))
-    tier = F.floor(F.log2("owners") * _TIERS_PER_OCTAVE)
-    lot = tier * _LOTS_PER_TIER + F.pmod(F.xxhash64("item"), F.lit(_LOTS_PER_TIER))
-    items = lookup(members, popularity, ["item"]).withColumn("lot", lot)
-    own_lots = Window.partitionBy("owner")
-    lots = (
-        items.groupBy("owner", "lot")
-        .count()
-        .select(
-            "owner",
-            "lot",
-            F.sum("count").over(own_lots).alias("size"),
-            F.sum("count").over(own_lots.orderBy(F.desc("lot"))).alias("rest"),
-        )
-    )
-    return items.where(F.col("owners") > 1).join(lots, ["owner", "lot"])
-
-
-def _candidates(placed: DataFrame, least: float) -> DataFrame:
-    """The pairs that share an item after which both have enough items left to be similar."""
-
-    def at_least(count: Column, needed: Column) -> Column:
-        return count >= needed * (1 - _TOLERANCE)
-
-    def side(name: str, least_rest: float, salt: Column) -> DataFrame:
-        return placed.where(at_least(F.col("rest"), F.col("size") * least_rest)).select(
-            "item",
-            salt.alias("salt"),
-            F.col("owner").alias(name),
-            F.col("size").alias(f"{name}_size"),
-            F.col("rest").alias(f"{name}_rest"),
-        )
-
-    salts = F.ceil(F.col("owners") / _OWNERS_PER_SALT)
-    smaller = side("small", 2 * least / (1 + least), F.pmod(F.xxhash64("owner"), salts))
-    larger = side("large", least, F.explode(F.sequence(F.lit(0), salts - 1)))
-    small_size, large_size = F.col("small_size"), F.col("large_size")
-    in_order = (small_size < large_size) | (
-        (small_size == large_size) & (F.col("small") < F.col("large"))
-    )
-    needed = (small_size + large_size) * (least / (1 + least))
+    sizes = members.groupBy("owner").agg(F.count("*").alias("size"))
+    sized = lookup(members, sizes.where(F.col("size") >= least_size), ["owner"])
+    shard = F.pmod(F.xxhash64("item"), _shards("size")).alias("shard")
+    items = F.collect_list("item").alias("items")
+    return checkpoint(sized.groupBy("owner", "size", shard).agg(items))
+
+
+def _bands(sets: DataFrame, least: float, recall: float) -> DataFrame:
+    """A `key` for each band of each owner's signature."""
+    length = max((n for n in range(1, _LONGEST_BAND + 1) if least**n >= _BAND_CHANCE), default=1)
+    count = math.ceil(math.log(1 - recall) / math.log(1 - least**length)) if least < 1 else 1
+    minima = [F.min(F.xxhash64("band", F.lit(row), "item")) for row in range(length)]
     return (
-        smaller.join(larger, ["item", "salt"])
-        .where(in_order & at_least(F.least("small_rest", "large_rest"), needed))
-        .select("small", "large", "small_size", "large_size")
-        .distinct()
+        sets.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(count))))
+        .withColumn("item", F.explode("items"))
+        .groupBy("owner", "size", "band")
+        .agg(F.xxhash64(*minima).alias("key"))
+        .drop("band")
     )
 
 
-def _count_shared(pairs: DataFrame, placed: DataFrame) -> DataFrame:
-    """Add `shared` to each pair, intersecting its sets in hashed shards of limited size.
+def _candidates(bands: DataFrame, least: float) -> DataFrame:
+    """The pairs that share a key and are close enough in size. A crowded key is salted."""
+    crowds = bands.groupBy("key").count().where(F.col("count") > 1)
+    placed = materialize(lookup(bands, crowds, ["key"]))
+    salts = F.ceil(F.col("count") / _OWNERS_PER_SALT)
 
-    Shard counts are powers of two, so each shard of the larger set faces one of the smaller.
-    """
-
-    def shards(size: str) -> Column:
-        doublings = F.greatest(F.ceil(F.log2(F.col(size) / _ITEMS_PER_SHARD)), F.lit(0))
-        return F.pow(2, doublings).cast("long")
+    def side(name: str, salt: Column) -> DataFrame:
+        return placed.select("key", salt, "owner", "size").toDF("key", "salt", name, f"{name}_size")
 
-    sets = placed.groupBy("owner", F.pmod(F.xxhash64("item"), shards("size"))).agg(
-        F.collect_list("item")
-    )
+    smaller = side("small", F.pmod(F.xxhash64("owner"), salts))
+    larger = side("large", F.explode(F.sequence(F.lit(0), salts - 1)))
     return (
-        pairs.withColumn("large_shard", F.explode(F.sequence(F.lit(0), shards("large_size") - 1)))
-        .withColumn("small_shard", F.col("large_shard") % shards("small_size"))
-        .join(sets.toDF("small", "small_shard", "small_items"), ["small", "small_shard"])
-        .join(sets.toDF("large", "large_shard", "large_items"), ["large", "large_shard"])
-        .groupBy(*pairs.columns)
-        .agg(F.sum(F.size(F.array_intersect("small_items", "large_items"))).alias("shared"))
+        smaller.join(larger, ["key", "salt"])
+        .where("small_size < large_size OR (small_size = large_size AND small < large)")
+        .where(F.col("small_size") / F.col("large_size") >= least)
+        .select("small", "large", "small_size", "large_size")
+        .distinct()
     )
+
+
+def _count_shared(pairs: DataFrame, sets: Checkpoint) -> DataFrame:
+    """Add `shared` to each pair, intersecting its sets shard by shard."""
+    facing = materialize(
+        pairs.withColumn("large_shard", F.explode(F.sequence(F.lit(0), _shards("large_size") - 1)))
+    ).withColumn("small_shard", F.col("large_shard") % _shards("small_size"))
+    for name in ("small", "large"):
+        own = sets.select(**{name: "owner", f"{name}_shard": "shard", f"{name}_items": "items"})
+        facing = lookup(facing, own, [name, f"{name}_shard"])
+    shared = F.sum(F.size(F.array_intersect("small_items", "large_items")))
+    return facing.groupBy(*pairs.columns).agg(shared.alias("shared"))
