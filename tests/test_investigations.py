@@ -118,10 +118,11 @@ def test_a_whole_breach_is_told_in_three_scenarios(spark, tmp_path):
         record(40, "CreateUser", userName="spare"),
         record(50, "AttachUserPolicy", userName="spare", policyArn=ADMIN_POLICIES[0]),
     ]
+    anywhere = {"IpProtocol": "tcp", "IpRanges": [{"CidrIp": "0.0.0.0/0"}]}
     machine = {
         "InstanceId": "m1",
         "PublicIpAddress": "192.0.2.1",
-        "SecurityGroups": [{"IpPermissions": [{"FromPort": 22}]}],
+        "SecurityGroups": [{"IpPermissions": [{**anywhere, "FromPort": 0, "ToPort": 1023}]}],
         "IamInstanceProfile": {"Arn": "admin"},
         "Monitoring": {"State": "enabled"},
     }
@@ -140,10 +141,11 @@ def test_a_whole_breach_is_told_in_three_scenarios(spark, tmp_path):
     assert rows(told, "scenario", "subject", "evidence", "observed_at", "steps", "priority") == [
         ("account_takeover", "ana", "observed", at(10), 5, "Immediate"),
         ("ssh_to_control_plane", "m1", "possible", None, 3, "Immediate"),
-        ("supply_chain", "r1", "observed", at(20), 4, "High"),
+        ("supply_chain", "r1", "observed", at(20), 5, "High"),
     ]
     narratives.write_scenarios(told, str(tmp_path / "scenarios"))
     text = read_text(tmp_path / "scenarios")
     assert text.startswith("## account_takeover: ana (observed)")
     assert "3. At 2025-03-09 00:00:20, the account assumed the admin role r1." in text
     assert "first spare at 2025-03-09 00:00:50" in text
+    assert "5. After assuming it, 1 user(s) created an account and gave it admin rights" in text

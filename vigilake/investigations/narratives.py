@@ -5,7 +5,7 @@ each once per user, machine or role that it starts from:
 
 * `account_takeover`: a likely takeover, an admin role, then exposed data or a back door;
 * `ssh_to_control_plane`: a machine that offers SSH to the internet and holds admin rights;
-* `supply_chain`: a deployment role with admin rights, and who has used it.
+* `supply_chain`: a deployment role with admin rights, who has used it, and what they planted.
 
 Every number in a narrative covers all the evidence; only the examples named are single picks.
 """
@@ -24,6 +24,7 @@ from vigilake.ingest.resources import flatten_instances, flatten_roles
 from vigilake.investigations import aftermath, persistence
 from vigilake.investigations.logins import takeovers
 from vigilake.operators.joins import lookup
+from vigilake.posture.network import world_open_ssh
 from vigilake.posture.usage import resource_profiles
 from vigilake.reporting.guide import priority_order, with_advice
 from vigilake.sources.tables import write_text
@@ -61,7 +62,7 @@ def scenarios(
         [
             _takeover_paths(taken, intrusions, roles, buckets),
             _ssh_paths(instances, intrusions),
-            _supply_chain_paths(roles, sign_ins, intrusions, thresholds),
+            _supply_chain_paths(roles, log, sign_ins, intrusions, thresholds),
         ],
     )
     advised = with_advice(told, guide, "priority", "recommended_fix")
@@ -142,11 +143,17 @@ def _takeover_paths(
 
 def _ssh_paths(instances: DataFrame, intrusions: DataFrame) -> DataFrame:
     machines = resource_profiles(flatten_instances(instances))
-    paths = machines.where("open_ssh AND overprivileged_role").join(
-        _intruders_by_target(intrusions), "resource_id", "left"
+    paths = (
+        machines.where("overprivileged_role")
+        .join(world_open_ssh(instances), "resource_id", "semi")
+        .join(_intruders_by_target(intrusions), "resource_id", "left")
     )
     steps = [
-        (F.lit(True), "The public machine {resource_id} has its SSH port open.", catalog.OPEN_SSH),
+        (
+            F.lit(True),
+            "The public machine {resource_id} admits SSH from the whole internet.",
+            catalog.OPEN_SSH,
+        ),
         (
             F.lit(True),
             "Its profile holds admin rights, so a shell on it controls the whole account.",
@@ -168,7 +175,11 @@ def _ssh_paths(instances: DataFrame, intrusions: DataFrame) -> DataFrame:
 
 
 def _supply_chain_paths(
-    roles: DataFrame, sign_ins: DataFrame, intrusions: DataFrame, thresholds: Thresholds
+    roles: DataFrame,
+    log: DataFrame,
+    sign_ins: DataFrame,
+    intrusions: DataFrame,
+    thresholds: Thresholds,
 ) -> DataFrame:
     deployers = (
         flatten_roles(roles, "RoleName")
@@ -177,15 +188,28 @@ def _supply_chain_paths(
         .groupBy("resource_id")
         .agg(F.min("RoleName").alias("role_name"))
     )
-    users = sign_ins.where(took_effect("AssumeRole")).groupBy("resource_id", "user_name").count()
+    users = (
+        sign_ins.where(took_effect("AssumeRole"))
+        .groupBy("resource_id", "user_name")
+        .agg(F.count("*").alias("count"), F.min("event_time").alias("assumed_at"))
+    )
+    last_planted = (
+        persistence.backdoor_grants(log)
+        .where(F.col("kind") == "user")
+        .groupBy("user_name")
+        .agg(F.max(F.struct("created_at", "resource_id")).alias("planted"))
+    )
+    planted = F.when(F.col("planted.created_at") > F.col("assumed_at"), F.col("planted"))
     attacked = brute_forced_users(sign_ins, thresholds).select("user_name", "failures")
     usage = (
-        lookup(users, attacked, ["user_name"], "left")
+        lookup(users, attacked.join(last_planted, "user_name", "full"), ["user_name"], "left")
         .groupBy("resource_id")
         .agg(
             F.sum("count").alias("uses"),
             F.count("*").alias("users"),
             F.count("failures").alias("attacked"),
+            F.count(planted).alias("planters"),
+            F.max(planted).alias("planted"),
         )
     )
     intruders = _intruders_by_target(intrusions.where(action_in("AssumeRole")))
@@ -208,6 +232,12 @@ def _supply_chain_paths(
             "From {intruded_at}, {intruders} taken account(s) such as {intruder} assumed it.",
             catalog.SUSPICIOUS_IP,
         ),
+        (
+            known("planted"),
+            "After assuming it, {planters} user(s) created an account and gave it admin rights, "
+            "last {planted.resource_id} at {planted.created_at}.",
+            None,
+        ),
     ]
     return _tell("supply_chain", paths, "resource_id", "intruded_at", steps)
 

@@ -1,10 +1,10 @@
 """Ways of keeping access: keys for others, new roles and new users."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigilake.functions.calls import action_in, known, names_resource, took_effect
-from vigilake.ingest.records import access_log
+from vigilake.functions.calls import action_in, altered, known, names_resource, took_effect
+from vigilake.ingest.records import access_log, flatten_records
 from vigilake.ingest.resources import ADMIN_POLICIES
 from vigilake.operators.graph import trace_roots
 from vigilake.operators.joins import lookup
@@ -33,7 +33,7 @@ def roles_created_then_empowered(log: DataFrame) -> DataFrame:
 
 def log_with_policies(records: DataFrame) -> DataFrame:
     """The access log of raw records, with the `policy_arn` that each call names."""
-    return access_log(records, F.col("requestParameters.policyArn").alias("policy_arn"))
+    return access_log(records, _policy_arn())
 
 
 def backdoor_grants(log: DataFrame) -> DataFrame:
@@ -54,16 +54,18 @@ def backdoor_grants(log: DataFrame) -> DataFrame:
     )
 
 
-def admin_grant_lifetimes(log: DataFrame) -> DataFrame:
-    """Each period in which a role held an admin policy, from a `log_with_policies`.
+def admin_grant_lifetimes(records: DataFrame) -> DataFrame:
+    """Each period in which a role held an admin policy, from raw records.
 
     Rights that are granted, used and taken back between two snapshots never show in an inventory.
     A period runs from an attachment to the next detachment; `revoked_at` is null if none follows.
+    Calls of services count too, and leave `granted_by` or `revoked_by` null.
     """
     grant = ["resource_id", "policy_arn"]
     is_admin_policy = F.col("policy_arn").isin(*ADMIN_POLICIES)
     changes = (
-        log.where(took_effect("AttachRolePolicy", "DetachRolePolicy") & is_admin_policy)
+        flatten_records(records, _policy_arn())
+        .where(altered("AttachRolePolicy", "DetachRolePolicy") & is_admin_policy)
         .groupBy(*grant, "event_time", action_in("DetachRolePolicy").alias("revokes"))
         .agg(F.min("user_name").alias("user_name"))
     )
@@ -101,6 +103,10 @@ def lineage(log: DataFrame) -> DataFrame:
     )
 
 
+def _policy_arn() -> Column:
+    return F.col("requestParameters.policyArn").alias("policy_arn")
+
+
 def _after_creation(calls: DataFrame, creations: DataFrame, keys: list[str]) -> DataFrame:
     """The `calls` strictly after the earliest of the `creations` with their keys, `created_at`."""
     created = creations.groupBy(*keys).agg(F.min("event_time").alias("created_at"))

@@ -66,8 +66,7 @@ def admin_backdoor_grants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def admin_grant_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """When roles got and lost admin policies, and from whom."""
-    records = read_table(spark, data_dir, "audit_records")
-    return persistence.admin_grant_lifetimes(persistence.log_with_policies(records))
+    return persistence.admin_grant_lifetimes(read_table(spark, data_dir, "audit_records"))
 
 
 def account_lineage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -155,15 +155,16 @@ QUALIFY row_number()
 """
 
 ADMIN_GRANT_LIFETIMES = f"""
-WITH access_logs AS (
-    SELECT * FROM ({ingest.FLAT_RECORDS}) WHERE kept AND regexp_full_match(
-        policy_arn, 'arn:aws:iam::aws:policy/(Administrator|PowerUser)Access'))
+WITH changes AS (
+    SELECT * FROM ({ingest.FLAT_RECORDS})
+    WHERE status = 'success' AND event_time IS NOT NULL AND resource_id <> 'unknown'
+        AND policy_arn SIMILAR TO 'arn:aws:iam::aws:policy/(Administrator|PowerUser)Access')
 SELECT a.resource_id, a.policy_arn, min(a.event_time) AS granted_at,
     first(a.user_name ORDER BY a.event_time, a.user_name) AS granted_by, revoked_at, revoked_by
-FROM (SELECT * FROM ({EFFECTIVE_CALLS}) WHERE action = 'AttachRolePolicy') a
+FROM (SELECT * FROM changes WHERE action = 'AttachRolePolicy') a
 ASOF LEFT JOIN (
     SELECT resource_id, policy_arn, event_time AS revoked_at, min(user_name) AS revoked_by
-    FROM ({EFFECTIVE_CALLS}) WHERE action = 'DetachRolePolicy' GROUP BY ALL
+    FROM changes WHERE action = 'DetachRolePolicy' GROUP BY ALL
 ) d ON d.resource_id = a.resource_id AND d.policy_arn = a.policy_arn AND a.event_time <= revoked_at
 GROUP BY ALL
 """

@@ -3,22 +3,48 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigilake.functions.calls import known, names_resource, succeeded, took_effect
+from vigilake.functions.calls import altered, known, names_resource, succeeded
 from vigilake.functions.logic import any_true
-from vigilake.operators.joins import thin_out
+from vigilake.operators.joins import lookup, thin_out
 from vigilake.operators.timeline import running
 from vigilake.schemas import SETTING_COLUMNS
-from vigilake.workspace import checkpoint
+from vigilake.workspace import checkpoint, materialize
 
-# The calls that can alter a security setting of the resource that they name.
-SETTING_ACTIONS = (
-    "AttachRolePolicy",
-    "DeleteBucketPolicy",
-    "DetachRolePolicy",
-    "ModifyInstanceAttribute",
-    "PutBucketAcl",
-    "PutBucketPolicy",
-)
+# For each type of resource and setting, the calls that can alter it.
+SETTING_ACTIONS = {
+    ("S3", "public_access"): (
+        "PutBucketAcl",
+        "PutBucketPolicy",
+        "DeleteBucketPolicy",
+        "PutBucketPublicAccessBlock",
+        "DeleteBucketPublicAccessBlock",
+    ),
+    ("S3", "encryption"): ("PutBucketEncryption", "DeleteBucketEncryption"),
+    ("EC2", "public_access"): (
+        "AssociateAddress",
+        "DisassociateAddress",
+        "StartInstances",
+        "StopInstances",
+    ),
+    ("EC2", "port_open"): (
+        "AuthorizeSecurityGroupIngress",
+        "RevokeSecurityGroupIngress",
+        "ModifyInstanceAttribute",
+    ),
+    ("EC2", "iam_role"): (
+        "AssociateIamInstanceProfile",
+        "DisassociateIamInstanceProfile",
+        "ReplaceIamInstanceProfileAssociation",
+    ),
+    ("EC2", "encryption"): ("AttachVolume", "DetachVolume", "CreateReplaceRootVolumeTask"),
+    ("EC2", "monitoring_enabled"): ("MonitorInstances", "UnmonitorInstances"),
+    ("IAM", "iam_role"): (
+        "AttachRolePolicy",
+        "DetachRolePolicy",
+        "PutRolePolicy",
+        "DeleteRolePolicy",
+    ),
+}
 
 
 def setting_changes(listings: DataFrame) -> DataFrame:
@@ -51,22 +77,31 @@ def setting_changes(listings: DataFrame) -> DataFrame:
 def attribute_changes(changes: DataFrame, log: DataFrame) -> DataFrame:
     """Add the likely cause to `setting_changes`: `changed_at`, `changed_by` and `action`.
 
-    That is the resource's last call of `SETTING_ACTIONS` between the two snapshots. Without one
-    the three are null, and the change was made out of the log's sight.
+    That is the last call on the resource between the two snapshots that can alter this setting.
+    Without one the three are null, and the change was made out of the log's sight. `log` should
+    include the calls of services, for which only `changed_by` is null.
     """
     cause = F.struct(
         F.col("event_time").alias("changed_at"), F.col("user_name").alias("changed_by"), "action"
     )
+    subject = ["resource_id", "resource_type", "setting"]
+    alterable = [
+        F.when(
+            altered(*actions),
+            F.struct(F.lit(kind).alias("resource_type"), F.lit(setting).alias("setting")),
+        )
+        for (kind, setting), actions in SETTING_ACTIONS.items()
+    ]
     calls = (
-        log.where(took_effect(*SETTING_ACTIONS))
-        .groupBy("resource_id", "event_time")
+        log.select("*", F.inline(F.array_compact(F.array(*alterable))))
+        .groupBy(*subject, "event_time")
         .agg(F.max(cause).alias("call"))
     )
     noticed = changes.withColumn("event_time", F.col("collected_at"))
     # Calls have no file and so come first: one at the snapshot's own instant still counts.
     merged = running(
         noticed.unionByName(calls, allowMissingColumns=True),
-        ["resource_id"],
+        subject,
         ties=["file_id"],
         latest=(F.max, F.col("call")),
     )
@@ -79,7 +114,8 @@ def calls_while_public(log: DataFrame, listings: DataFrame) -> DataFrame:
     """Per snapshot in which a bucket was public, its successful calls until the next snapshot.
 
     This is an as-of join. Calls and snapshots are merged into one timeline per bucket, along
-    which the latest snapshot is carried, so no call is compared with every snapshot.
+    which the latest snapshot is carried, so no call is compared with every snapshot. Only instants
+    go into that timeline, so it does not grow with the number of a bucket's users.
     """
     states = checkpoint(
         listings.where((F.col("resource_type") == "S3") & names_resource())
@@ -87,7 +123,7 @@ def calls_while_public(log: DataFrame, listings: DataFrame) -> DataFrame:
         .agg(any_true(F.col("public_access")).alias("is_public"))
     )
     usable = log.where(succeeded() & known("event_time") & names_resource())
-    calls = (
+    calls = materialize(
         thin_out(usable, states.where("is_public").select("resource_id"))
         .groupBy("resource_id", "event_time", "user_name")
         .count()
@@ -97,16 +133,19 @@ def calls_while_public(log: DataFrame, listings: DataFrame) -> DataFrame:
         F.col("collected_at").alias("event_time"),
         F.struct("collected_at", "is_public").alias("state"),
     )
-    # Snapshots have no count and so come first: one is in force from its own instant on.
+    instant = ["resource_id", "event_time"]
+    instants = calls.select(*instant, F.lit(True).alias("is_call")).distinct()
+    # Snapshots have no `is_call` and so come first: one is in force from its own instant on.
     merged = running(
-        calls.unionByName(snapshots, allowMissingColumns=True),
+        instants.unionByName(snapshots, allowMissingColumns=True),
         ["resource_id"],
-        ties=["count"],
+        ties=["is_call"],
         in_force=(F.max, F.col("state")),
     )
+    exposed = merged.where("is_call AND in_force.is_public")
     return (
-        merged.where(known("count") & F.col("in_force.is_public"))
-        .groupBy("resource_id", "in_force.collected_at")
+        lookup(calls, exposed.select(*instant, "in_force.collected_at"), instant)
+        .groupBy("resource_id", "collected_at")
         .agg(
             F.sum("count").alias("calls"),
             F.count_distinct("user_name").alias("users"),

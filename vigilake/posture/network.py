@@ -36,14 +36,15 @@ def world_open_ranges(instances: DataFrame) -> DataFrame:
     )
 
 
+def world_open_ssh(instances: DataFrame) -> DataFrame:
+    """The `resource_id` of each public machine that admits SSH from the whole internet."""
+    doors = openings(instances).where(_from_internet() & admits_ssh())
+    return doors.select("resource_id").distinct()
+
+
 def ssh_rule_disagreements(instances: DataFrame) -> DataFrame:
     """Machines that the lowest-port rule has `missed`, or flags as a `false_alarm`."""
-    exposed = (
-        openings(instances)
-        .where(_from_internet() & admits_ssh())
-        .groupBy("resource_id")
-        .agg(F.lit(True).alias("exposed"))
-    )
+    exposed = world_open_ssh(instances).withColumn("exposed", F.lit(True))
     judged = (
         machine_rows(instances)
         .where("public_access")

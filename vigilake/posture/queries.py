@@ -92,20 +92,21 @@ def config_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def drift_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change of a security setting with the call that probably made it."""
     changes = history.setting_changes(_listings(spark, data_dir))
-    return history.attribute_changes(changes, _file_log(spark, data_dir))
+    return history.attribute_changes(changes, _file_calls(spark, data_dir))
 
 
 def access_while_public(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calls on buckets while they were public."""
-    return history.calls_while_public(_file_log(spark, data_dir), _listings(spark, data_dir))
+    log = _file_calls(spark, data_dir).where("kept")
+    return history.calls_while_public(log, _listings(spark, data_dir))
 
 
 def _log_and_resources(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read_tables(spark, data_dir, "access_logs", "resource_rows")
 
 
-def _file_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return json_files.parse_audit_files(read_table(spark, data_dir, "audit_files")).where("kept")
+def _file_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return json_files.parse_audit_files(read_table(spark, data_dir, "audit_files"))
 
 
 def _listings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -195,11 +195,18 @@ SETTING_CHANGES = f"SELECT * EXCLUDE (previous_at) FROM ({DATED_SETTING_CHANGES}
 ATTRIBUTED_CHANGES = f"""
 SELECT c.*, event_time AS changed_at, user_name AS changed_by, action
 FROM ({DATED_SETTING_CHANGES}) c LEFT JOIN (
-    SELECT * FROM ({ingest.FILE_LOG})
-    WHERE status = 'success' AND user_name IS NOT NULL AND action IN ('AttachRolePolicy',
-        'DeleteBucketPolicy', 'DetachRolePolicy', 'ModifyInstanceAttribute', 'PutBucketAcl',
-        'PutBucketPolicy')
+    SELECT * FROM ({ingest.FILE_RECORDS}) WHERE status = 'success'
 ) l ON l.resource_id = c.resource_id AND event_time > previous_at AND event_time <= collected_at
+    AND regexp_full_match(action, CASE resource_type || ' ' || setting
+        WHEN 'S3 public_access' THEN 'PutBucketAcl|(Put|Delete)Bucket(Policy|PublicAccessBlock)'
+        WHEN 'S3 encryption' THEN '(Put|Delete)BucketEncryption'
+        WHEN 'EC2 public_access' THEN '(Associate|Disassociate)Address|(Start|Stop)Instances'
+        WHEN 'EC2 port_open' THEN '(Authorize|Revoke)SecurityGroupIngress|ModifyInstanceAttribute'
+        WHEN 'EC2 iam_role'
+            THEN '(Associate|Disassociate)IamInstanceProfile|ReplaceIamInstanceProfileAssociation'
+        WHEN 'EC2 encryption' THEN '(Attach|Detach)Volume|CreateReplaceRootVolumeTask'
+        WHEN 'EC2 monitoring_enabled' THEN '(Monitor|Unmonitor)Instances'
+        WHEN 'IAM iam_role' THEN '(Attach|Detach|Put|Delete)RolePolicy' END)
 QUALIFY row_number() OVER (PARTITION BY c.file_id, resource_type, c.resource_id, setting
     ORDER BY event_time DESC, user_name DESC, action DESC) = 1
 """
