@@ -105,12 +105,12 @@ def draw(*values: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*values), 64 - DRAW_BITS)
 
 
-def bounded_sample(rows: DataFrame, ticket: Column, rate: Column | float, most: int) -> DataFrame:
-    """The rows whose `ticket`, a `draw`, is in the lowest share `rate`; never more than `most`.
+def bounded_sample(rows: DataFrame, ticket: Column, rate: float, most: int) -> DataFrame:
+    """The distinct rows whose `ticket`, a `draw`, is in the lowest share `rate`; at most `most`.
 
     The rate does the thinning, so only about `most` rows reach the sort that enforces the bound.
     """
-    return rows.where(ticket / 2.0**DRAW_BITS <= rate).orderBy(ticket).limit(most)
+    return rows.where(ticket / 2.0**DRAW_BITS <= rate).distinct().orderBy(ticket).limit(most)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigilake.llm.corpus import ROW_KEY, attach, choose, keyed_texts, shuffle_partitions
+from vigilake.llm.expressions import let
 from vigilake.llm.scratch import Scratch, scratch_tables
 from vigilake.operators.joins import salted_join
 
@@ -72,13 +73,15 @@ def _block_count(block_bytes: int) -> Column:
 
 def _blocks(texts: DataFrame, block_bytes: int) -> DataFrame:
     """One row per block: its `place` among the `pieces` of its text, and its bytes as `value`."""
-    texts = texts.withColumns(
-        {"pieces": _block_count(block_bytes), "text": F.col("text").cast("binary")}
+    last_start = (F.col("pieces") - 1) * block_bytes + 1
+    starts = F.sequence(F.lit(1), last_start, F.lit(block_bytes))
+    blocks = let(
+        F.col("text").cast("binary"),
+        lambda content: F.transform(starts, lambda start: F.substring(content, start, block_bytes)),
     )
-    start = F.col("place") * block_bytes + 1
     return (
-        texts.withColumn("place", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
-        .withColumns({"value": F.substring("text", start, block_bytes), "repeats": F.lit(1)})
+        texts.withColumns({"pieces": _block_count(block_bytes), "repeats": F.lit(1)})
+        .select("*", F.posexplode_outer(blocks).alias("place", "value"))
         .drop("text")
     )
 

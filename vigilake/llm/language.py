@@ -39,12 +39,13 @@ def fit_languages(
 ) -> LanguageModel:
     """Train on the columns `text` and `lang`, skipping rows without a language or a letter.
 
-    At most `max_examples` rows are drawn, in equal numbers per language, and of each a passage of
-    `_PASSAGE_BYTES` from anywhere in its text. The model depends on nothing else, so reruns agree.
+    At most `max_examples` distinct texts are drawn, as many per language, and of each a passage of
+    `_PASSAGE_BYTES` from anywhere in it. The model depends on nothing else, so reruns agree.
     Eight units tell a handful of languages apart; raise `units` and `steps` for many more.
     """
     usable = labelled.select("text", "lang").where(F.col("text").rlike(_LETTER)).dropna()
-    counts = usable.groupBy("lang").count().limit(max_examples + 1).collect()
+    texts = F.approx_count_distinct("text")
+    counts = usable.groupBy("lang").agg(texts).limit(max_examples + 1).collect()
     if len(counts) > max_examples:
         raise ValueError("There are more languages than examples to learn them from.")
     languages = tuple(sorted(lang for lang, _ in counts))
@@ -90,8 +91,9 @@ def _passages(
     ticket = draw("text", "lang")
     starts = F.greatest(F.octet_length("text") - _PASSAGE_BYTES, F.lit(0)) + 1
     passage = F.substring(F.col("text").cast("binary"), ticket % starts + 1, _PASSAGE_BYTES)
-    drawn = usable.select(passage, "lang", ticket.alias("ticket"))
-    sample = bounded_sample(drawn, F.col("ticket"), rate, most).collect()
+    # Stretching each language's tickets by its rate makes the bound cut all of them alike.
+    drawn = usable.select(passage, "lang", (ticket / rate).alias("ticket"))
+    sample = bounded_sample(drawn, F.col("ticket"), 1.0, most).collect()
     labels = [languages.index(row.lang) for row in sample]
     return pa.array([bytes(row[0]) for row in sample], pa.binary()), np.array(labels)
 

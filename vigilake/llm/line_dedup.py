@@ -54,8 +54,8 @@ def remove_repeated_lines(docs: DataFrame, likeness: Likeness = Likeness()) -> D
     and text are one document and get the same result. The three columns replace any of the same
     names, and an empty table gives no rows.
     """
-    lines = keyed_texts(docs).select(*ROW_KEY, F.posexplode(_lines()).alias("number", "line"))
-    lines = lines.withColumn("line", _trimmed(F.col("line"))).where(F.col("line") != "")
+    numbered = F.posexplode_outer(F.transform(_lines(), _trimmed)).alias("number", "line")
+    lines = keyed_texts(docs).select(*ROW_KEY, numbered).where(F.col("line") != "")
     firsts = lines.groupBy("line").agg(
         F.min(F.struct(*_PLACE)).alias("place"), F.count("*").alias("copies")
     )

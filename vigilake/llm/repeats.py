@@ -144,13 +144,17 @@ def _anchor_segments(
 
 def _distinct_segments(suspects: DataFrame, length: int) -> DataFrame:
     """The `bytes` under each suspect run, once, with their number of `copies` and one place."""
-    start = F.col("start")
-    cut = suspects.select(*_PLACE, "bytes", F.inline("runs")).select(
-        "key",
-        F.substring("bytes", start + 1, F.col("end") - start + length - 1).alias("bytes"),
-        *ROW_KEY,
-        (F.col("offset") + start).alias("offset"),
-    )
+
+    def segment(content: Column, run: Column) -> Column:
+        size = run["end"] - run["start"] + length - 1
+        return F.struct(
+            run["key"].alias("key"),
+            F.substring(content, run["start"] + 1, size).alias("bytes"),
+            (F.col("offset") + run["start"]).alias("offset"),
+        )
+
+    segments = let(F.col("bytes"), lambda content: F.transform("runs", partial(segment, content)))
+    cut = suspects.select(*ROW_KEY, F.inline(segments))
     return cut.groupBy("key", "bytes").agg(
         F.count("*").alias("copies"),
         F.octet_length("bytes").alias("size"),

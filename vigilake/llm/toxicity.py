@@ -50,7 +50,7 @@ def fit_toxicity(
 
     At most `max_examples` labelled rows are drawn. The model keeps the `max_features` n-grams whose
     counts differ most surely between the classes. Other labels and null ids are skipped, and a
-    repeated row counts again. Without examples of both classes, every text gets the same score.
+    repeated label counts once. Unless both classes occur, every text gets the same score.
     """
     known = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)")
     rate = max_examples / max(known.count(), 1)
