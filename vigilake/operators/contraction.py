@@ -21,10 +21,10 @@ def contract_blocks(draw: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.D
         by_hash = np.argsort(pd.util.hash_array(pd.util.hash_array(nodes) + draw), kind="stable")
         sources, targets = np.argsort(by_hash)[codes].reshape(2, -1)
         nodes = nodes[by_hash]
-        yield pd.DataFrame({"node": nodes, "leader": nodes[_lowest_linked(sources, targets)]})
+        yield pd.DataFrame({"node": nodes, "leader": nodes[lowest_linked(sources, targets)]})
 
 
-def _lowest_linked(sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
+def lowest_linked(sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """For nodes numbered from 0, the lowest node that each is connected to."""
     leader = np.arange(max(sources.max(), targets.max()) + 1)
     while not np.array_equal(ones := leader[sources], others := leader[targets]):
