@@ -42,7 +42,7 @@ def _loose_lines(spark: SparkSession, location: str) -> DataFrame:
     """
     in_first_block = F.col("_metadata.file_block_start") == 0
     order = F.when(in_first_block, F.monotonically_increasing_id()).alias("order")
-    surveyed = checkpoint(
+    scanned = checkpoint(
         spark.read.text(location, recursiveFileLookup=True)
         .where("value != ''")
         .select(files.loose_file_id(), "value", order)
@@ -54,14 +54,14 @@ def _loose_lines(spark: SparkSession, location: str) -> DataFrame:
         width=F.max(F.size("header")),
         with_breaks=F.collect_list(F.when(F.col("has_breaks"), F.col("file_id"))),
     )
-    names = [f"field_{place}" for place in range(surveyed.metrics["width"] or 1)]
+    names = [f"field_{place}" for place in range(scanned.metrics["width"] or 1)]
 
     def read(whole: bool) -> DataFrame:
         schema = ", ".join(f"{name} string" for name in names)
         lines = spark.read.csv(
             location, schema, header=True, escape='"', multiLine=whole, recursiveFileLookup=True
         )
-        chosen = files.loose_file_id().isin(list(surveyed.metrics["with_breaks"])) == whole
+        chosen = files.loose_file_id().isin(list(scanned.metrics["with_breaks"])) == whole
         return lines.where(chosen).select(files.loose_file_id(), F.array(*names).alias("fields"))
 
-    return lookup(read(False).union(read(True)), surveyed.select("file_id", "header"), ["file_id"])
+    return lookup(read(False).union(read(True)), scanned.select("file_id", "header"), ["file_id"])
