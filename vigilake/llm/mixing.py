@@ -128,13 +128,13 @@ def _refine(boundary: DataFrame, free_bits: int) -> DataFrame:
     words, bucket, single = F.col("words"), F.col("bucket"), F.col("single")
     before = F.sum(words).over(Window.partitionBy(*_BUDGET).orderBy(bucket)) - words
     owed = F.col("owed")
-    rounds_up = single & (2 * owed >= words)
+    comes_closer = single & (2 * owed >= words)
     return (
         histogram.withColumn("owed", owed - before)
         .where((owed > 0) & (owed <= words))
         .select(
             *_PLAN,
-            F.when(rounds_up, bucket + (1 << free_bits)).otherwise(bucket).alias("threshold"),
+            F.when(comes_closer, bucket + (1 << free_bits)).otherwise(bucket).alias("threshold"),
             F.when(single, 0.0).otherwise(owed).alias("owed"),
         )
     )
