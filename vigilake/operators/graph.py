@@ -17,14 +17,16 @@ from vigilake.workspace import Checkpoint, checkpoint, materialize, staging
 # Send that code along with its tasks, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(contraction)
 
+_EDGES_PER_BLOCK = 1 << 18
 _EDGE_BUCKETS = 1024
 _MERGED_AT_ONCE = 8
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, count: int | None = None) -> DataFrame:
     """For the undirected edges `source`, `target`: each `node` and its `component`.
 
-    A component is named after one of its nodes, not a particular one.
+    A component is named after one of its nodes, not a particular one. Given the `count` of the
+    edges, no more blocks are made than they fill, which saves passes.
 
     Each pass cuts the sorted edge list into even blocks, so a node's edges lie together unless it
     is a hub, and contracts what is connected within a block into one leader. A node with several
@@ -39,12 +41,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
             F.struct(F.col("target").alias("source"), F.col("source").alias("target")),
         )
         find_leaders = partial(contraction.contract_blocks, len(passes))
-        leaders = (
-            edges.select(F.inline(both_ways))
-            .distinct()
-            .orderBy("source", "target")
-            .mapInPandas(find_leaders, f"node {kind}, leader {kind}")
-            .withColumn("component", F.min("leader").over(Window.partitionBy("node")))
+        blocks = edges.select(F.inline(both_ways)).distinct().orderBy("source", "target")
+        if count is not None:
+            blocks = blocks.coalesce(count // _EDGES_PER_BLOCK + 1)
+        leaders = blocks.mapInPandas(find_leaders, f"node {kind}, leader {kind}").withColumn(
+            "component", F.min("leader").over(Window.partitionBy("node"))
         )
         links_leaders = F.col("leader") != F.col("component")
         contracted = checkpoint(leaders, links=F.count_if(links_leaders))
