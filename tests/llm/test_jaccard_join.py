@@ -4,10 +4,9 @@ from itertools import combinations
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tests.llm.support import DOCS, by_id, checked_rows, cluttered, docs, groups, words
-from tests.support import frame, rows
+from tests.support import column, frame, rows
 from vigilake.llm import jaccard_join, linking
 from vigilake.llm.jaccard_join import drop_near_duplicates, near_duplicates
 from vigilake.llm.scratch import scratch_tables
@@ -58,19 +57,16 @@ def test_long_texts_link_at_exactly_the_threshold():
 
 
 def test_a_crowd_is_linked_without_comparing_its_pairs(spark):
-    postings = spark.range(3000).select(
-        F.explode(F.lit([1, 2])).alias("key"), F.struct(F.col("id").alias("node")).alias("member")
+    postings = spark.range(3000).selectExpr(
+        "explode(array(1, 2)) AS key", "struct(id AS node) AS member", "1 AS weight"
     )
-    compared = []
-
-    def verify(pairs):
-        compared.extend(rows(pairs, *linking.PAIR))
-        return pairs.where("target < 2999 OR source = 1234")
-
     with scratch_tables(postings, "test") as scratch:
-        found = rows(linking.link_components(scratch, postings, verify), "component")
-    assert len(found) == 3000 and len(set(found)) == 1
-    assert len(compared) == len(set(compared)) < 6000
+        first = linking.link_to_pivots(scratch, postings, lambda some: some.where("target < 2999"))
+        outsiders, partners = linking.tiles(first.undecided, "node")
+        met = outsiders.join(partners, linking.TILE).groupBy(*linking.TILE).count()
+        assert first.tried.count() == first.components.count() == 2999
+        assert set(column(outsiders, "node")) == {2999}
+        assert sum(sizes := column(met, "count")) == 2 * 2999 and max(sizes) < 600
 
 
 @settings(deadline=None, database=None)

@@ -6,7 +6,7 @@ import pyarrow as pa
 
 from tests.llm.support import DOCS, by_id, checked_rows, cluttered, docs, groups, words
 from tests.support import frame, rows
-from vigilake.llm import line_dedup
+from vigilake.llm import line_dedup, linking
 from vigilake.llm.line_dedup import Likeness, remove_repeated_lines
 
 
@@ -32,7 +32,9 @@ def brute_force(records):
         yield record[0], record[1] and "\n".join(kept), counted, len(own) - len(kept)
 
 
-def test_against_brute_force(as_if_large):
+def test_against_brute_force(as_if_large, monkeypatch):
+    monkeypatch.setattr(linking, "_TILE_SIDE", 8)
+    monkeypatch.setattr(line_dedup, "_SHINGLES_AT_ONCE", 100)
     draw, lines = random.Random(8), ["", " \r", "short", "Short", " short\r", "é" * 8, "é" * 30]
     for size in (6, 12, 20, 40):
         family = [" ".join(words(draw, size))]

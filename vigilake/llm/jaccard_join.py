@@ -10,7 +10,8 @@ document whose whole prefix is of that kind leaves the join before it starts.
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from vigilake.llm import arrays, linking
 from vigilake.llm.corpus import ROW_KEY, attach, choose, keyed_texts
-from vigilake.llm.linking import PAIR, PARITIES
+from vigilake.llm.linking import LINKS, PAIR, TILE
 from vigilake.llm.scratch import Scratch, scratch_tables
 from vigilake.llm.shingles import with_frequencies
 from vigilake.operators.joins import salted_join
@@ -28,7 +29,8 @@ from vigilake.operators.joins import salted_join
 # A token is a shingle's hash under a logarithmic class of its frequency, so it sorts rare first.
 _CLASS_BITS = 8
 _CLASS_LIMITS = np.geomspace(2, 2.0**40, 2**_CLASS_BITS - 1, dtype=np.float32)
-_MEMBER = ["position", "node", "size", *PARITIES]
+_PARITIES = [f"parity_{word}" for word in range(4)]
+_MEMBER = ["position", "node", "size", *_PARITIES]
 _SUFFIX_DEPTH = 2
 _SLICE_BYTES = 2 << 20
 _SET = pa.schema({"size": pa.int64(), "digest": pa.binary(), "tokens": pa.binary()})
@@ -75,22 +77,33 @@ def _name_components(scratch: Scratch, sets: DataFrame, percent: int) -> DataFra
         F.min("doc_id").alias("first_id"), F.first("tokens").alias("tokens")
     )
     nodes = scratch.store(linking.numbered_nodes(nodes, "digest")).frame
-    tokens = nodes.select("node", "size", "tokens")
-    schema = ", ".join(f"{name} long" for name in ["key", *_MEMBER])
-    prefixes = scratch.store(tokens.mapInArrow(partial(_prefixes, percent), schema)).frame
-    postings = prefixes.select("key", F.struct(*_MEMBER).alias("member"))
-
-    def verify(pairs: DataFrame) -> DataFrame:
-        both = linking.with_both_sides(pairs, tokens)
-        return both.mapInArrow(partial(_verify, percent), "source long, target long")
-
-    components = linking.link_components(scratch, postings, verify, partial(_may_link, percent))
+    components = _link(scratch, nodes.select("node", "size", "tokens"), percent)
     members = linking.with_component(nodes.select("digest", "node", "first_id"), components)
     members = scratch.store(members).frame
     names = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
     return salted_join(members, names, ["component"]).select("digest", "component_id")
 
 
+def _link(scratch: Scratch, nodes: DataFrame, percent: int) -> DataFrame:
+    """Join `nodes` on their prefix tokens; the `component` of each `node` that has a link."""
+
+    def verify(pairs: DataFrame) -> DataFrame:
+        return linking.with_both_sides(pairs, nodes).mapInArrow(partial(_verify, percent), LINKS)
+
+    schema = ", ".join(f"{name} long" for name in ["key", *_MEMBER])
+    prefixes = scratch.store(nodes.mapInArrow(partial(_prefixes, percent), schema)).frame
+    postings = prefixes.select("key", F.struct(*_MEMBER).alias("member"), F.lit(1).alias("weight"))
+    first = linking.link_to_pivots(scratch, postings, verify, _may_link(percent))
+
+    outsiders, partners = linking.tiles(first.undecided, "member", "largest")
+    met = outsiders.join(partners.drop("largest").toDF(*TILE, "other", "partner"), TILE)
+    apart = met.where("other = largest OR component < other").where(_may_link(percent))
+    untried = scratch.store(linking.distinct_pairs(apart).join(first.tried, PAIR, "anti"))
+    if not untried.rows:
+        return first.components
+    return linking.add_links(scratch, first, verify(untried.frame))
+
+
 def _prefix_size(size: int | np.ndarray, percent: int) -> int | np.ndarray:
     """How many leading tokens of a set, or of each of an array, a similar set cannot all miss."""
     return size * (100 - percent) // 100 + 1
@@ -116,19 +129,31 @@ def _prefixes(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         counts = _prefix_size(sizes, percent) - unshared
         posted = arrays.ranges(bounds[:-1], counts)
         member = [arrays.ranges(unshared, counts), nodes.repeat(counts), sizes.repeat(counts)]
-        member += linking.parities(tokens, posted + 1, bounds[1:].repeat(counts))
+        member += _parities(tokens, posted + 1, bounds[1:].repeat(counts))
         yield pa.record_batch([tokens[posted].view(np.int64), *member], names=["key", *_MEMBER])
 
 
-def _may_link(percent: int, one: Column, other: Column) -> Column:
-    """The three filters, for two sets that meet at their first common token."""
-    needed = linking.least_overlap(one, other, percent)
+def _parities(tokens: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> list[np.ndarray]:
+    """Fixed pivots cut hashes into 256 parts; a bit tells if a suffix has an odd count in one."""
+    words, bits = (tokens >> 6) % len(_PARITIES), np.uint64(1) << (tokens & 63)
+    so_far = np.zeros(len(tokens) + 1, np.uint64)
+    columns = []
+    for word in range(len(_PARITIES)):
+        np.bitwise_xor.accumulate(bits * (words == word), out=so_far[1:])
+        columns.append((so_far[stops] ^ so_far[starts]).view(np.int64))
+    return columns
+
+
+def _may_link(percent: int) -> Column:
+    """The three filters. Similar sets pass them where they meet at their first common token."""
+    one, other = F.col("member"), F.col("partner")
     sizes = one["size"], other["size"]
-    rests = [side["size"] - side["position"] for side in (one, other)]
-    unmatched = one["position"] + other["position"] + linking.uneven_parts(one, other)
+    total = sizes[0] + sizes[1]
+    needed = F.ceil(total * percent / (100 + percent))
+    uneven = reduce(add, (F.bit_count(one[word].bitwiseXOR(other[word])) for word in _PARITIES))
     by_length = 100 * F.least(*sizes) >= percent * F.greatest(*sizes)
-    by_position = F.least(*rests) >= needed
-    by_suffix = unmatched <= sizes[0] + sizes[1] - 2 * needed
+    by_position = F.least(*(side["size"] - side["position"] for side in (one, other))) >= needed
+    by_suffix = one["position"] + other["position"] + uneven <= total - 2 * needed
     return by_length & by_position & by_suffix
 
 

@@ -1,32 +1,37 @@
 """Removing lines that repeat across a corpus, exactly or nearly.
 
 Equal lines are counted as one. Each distinct line gets a MinHash signature of its character
-shingles, and lines that agree in one band of it are candidates. Their exact Jaccard similarity
-decides, a distributed union-find joins the links, and the first line of each component stays.
+shingles, and lines that agree in one band of it are candidates. The Jaccard similarity of their
+whole sets of shingles, as 64-bit hashes, decides. A distributed union-find joins the links, and the
+first line of each component stays.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigilake.llm import arrays, linking
 from vigilake.llm.corpus import ROW_KEY, attach, keyed_texts
 from vigilake.llm.expressions import let
-from vigilake.llm.linking import PAIR, PARITIES
+from vigilake.llm.linking import LINKS, PAIR, TILE
 from vigilake.llm.packed import Entries, shared_entries
 from vigilake.llm.scratch import Scratch, Table, scratch_tables
+from vigilake.operators.contraction import lowest_linked
 from vigilake.operators.joins import lookup
 
 _PLACE = [*ROW_KEY, "number"]
-_TRAITS = ["node", "size", *PARITIES]
 _MARGIN = " \t\r"
-_SLICE_BYTES = 1 << 17
+_SLICE_BYTES = 1 << 16
+_SHINGLES_PER_WEIGHT = 1024
+_SHINGLES_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
@@ -67,7 +72,7 @@ def remove_repeated_lines(docs: DataFrame, likeness: Likeness = Likeness()) -> D
         numbers = places.groupBy(*ROW_KEY).agg(F.collect_list("number"))
         per_row = scratch.keep(numbers.toDF(*ROW_KEY, "kept_text"))
     staying = F.coalesce("kept_text", F.array())
-    n_lines = F.zeroifnull(F.array_size(F.filter(_lines(), lambda line: _trimmed(line) != "")))
+    n_lines = F.zeroifnull(F.array_size(F.filter(_lines(), _has_content)))
     return attach(docs, per_row).withColumns(
         {
             "kept_text": let(_lines(), partial(_rejoin, staying)),
@@ -81,13 +86,19 @@ def _lines() -> Column:
     return F.split("text", "\n")
 
 
+def _has_content(line: Column) -> Column:
+    return line.rlike(f"[^{_MARGIN}]")
+
+
 def _trimmed(line: Column) -> Column:
-    return F.btrim(F.make_valid_utf8(line), F.lit(_MARGIN))
+    """Spark walks a whole string to trim a set of characters, so that is done only where needed."""
+    padded = reduce(or_, (line.startswith(mark) | line.endswith(mark) for mark in _MARGIN))
+    return F.make_valid_utf8(F.when(padded, F.btrim(line, F.lit(_MARGIN))).otherwise(line))
 
 
 def _rejoin(staying: Column, lines: Column) -> Column:
     """The text made of the blank lines and those whose numbers are `staying`."""
-    blank = F.array_compact(F.transform(lines, lambda line, i: F.when(_trimmed(line) == "", i)))
+    blank = F.array_compact(F.transform(lines, lambda line, i: F.when(~_has_content(line), i)))
     numbers = F.sort_array(F.concat(blank, staying))
     return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
 
@@ -98,26 +109,25 @@ def _alike(scratch: Scratch, distinct: Table, likeness: Likeness) -> DataFrame:
     The line with the most copies is a bucket's pivot, since the others tend to be edits of it.
     """
     lines = distinct.frame.drop("place").where(F.length("line") >= likeness.shingle_chars)
-    columns, expected = ["key", "node", "copies"], distinct.rows * likeness.bands
+    columns, expected = ["key", "node", "copies", "weight"], distinct.rows * likeness.bands
     banded = shared_entries(lines, partial(_bands, likeness), columns, expected)
     banded = scratch.store(banded).frame
     suspects = lookup(lines.drop("copies"), banded.select("node").distinct(), ["node"], "semi")
     suspects = scratch.store(suspects).frame
-    schema = ", ".join(f"{name} long" for name in _TRAITS)
-    traits = suspects.mapInArrow(partial(_traits, likeness.shingle_chars), schema)
-    member = F.struct((-F.col("copies")).alias("rank"), *_TRAITS).alias("member")
-    postings = scratch.store(banded.join(traits, "node")).frame.select("key", member)
-
-    def may_link(one: Column, other: Column) -> Column:
-        needed = linking.least_overlap(one, other, likeness.least_percent)
-        unmatched = F.greatest(linking.uneven_parts(one, other), F.abs(one["size"] - other["size"]))
-        return unmatched <= one["size"] + other["size"] - 2 * needed
 
     def verify(pairs: DataFrame) -> DataFrame:
         both = linking.with_both_sides(pairs, suspects)
-        return both.mapInArrow(partial(_verify, likeness), "source long, target long")
+        return both.mapInArrow(partial(_verify, likeness), LINKS)
 
-    return linking.link_components(scratch, postings, verify, may_link)
+    def verify_tile(outsiders: pa.Table, partners: pa.Table) -> pa.Table:
+        return _verify_tile(likeness, outsiders, partners)
+
+    member = F.struct((-F.col("copies")).alias("rank"), "node").alias("member")
+    first = linking.link_to_pivots(scratch, banded.select("key", member, "weight"), verify)
+    sides = linking.tiles(first.undecided.join(suspects, "node"), "line")
+    outsiders, partners = (side.groupBy(*TILE) for side in sides)
+    links = outsiders.cogroup(partners).applyInArrow(verify_tile, LINKS)
+    return linking.add_links(scratch, first, links)
 
 
 def _shingles(lines: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -128,39 +138,71 @@ def _shingles(lines: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes, arrays.bounds_of(counts)
 
 
-def _traits(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in arrays.slices(batches, "line", _SLICE_BYTES):
-        hashes, bounds = _shingles(batch["line"], width)
-        sets = [arrays.distinct(hashes[start:stop]) for start, stop in pairwise(bounds)]
-        bounds = arrays.bounds_of([len(one) for one in sets])
-        parities = linking.parities(np.concatenate(sets), bounds[:-1], bounds[1:])
-        yield pa.record_batch([batch["node"], np.diff(bounds), *parities], names=_TRAITS)
+def _signatures(hashes: np.ndarray, bounds: np.ndarray, length: int) -> np.ndarray:
+    """The minima `[line, permutation]`. Multiplying by an odd number permutes the hashes."""
+    shingles, firsts = hashes.astype(np.uint32), bounds[:-1]
+    multipliers = arrays.scramble(np.arange(1, length + 1)).astype(np.uint32) | 1
+    return np.array([np.minimum.reduceat(shingles * odd, firsts) for odd in multipliers]).T
 
 
 def _bands(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iterator[Entries]:
-    """A key for each band of each line. Multiplying by an odd number permutes the hashes."""
-    seeds = arrays.scramble(np.arange(1, likeness.bands * likeness.rows + 1)).astype(np.uint32) | 1
+    """A key for each band of each line."""
     for batch in arrays.slices(batches, "line", _SLICE_BYTES):
         hashes, bounds = _shingles(batch["line"], likeness.shingle_chars)
-        shingles, firsts = hashes.astype(np.uint32), bounds[:-1]
-        keys = np.zeros((likeness.bands, len(batch)), np.uint64)
-        for row in seeds.reshape(likeness.rows, -1):
-            least = [np.minimum.reduceat(shingles * odd, firsts) for odd in row]
-            keys = arrays.scramble(keys + np.stack(least))
-        own = {name: batch[name].to_numpy().repeat(likeness.bands) for name in ("node", "copies")}
-        yield {"key": keys.T.ravel().view(np.int64), **own}
+        signatures = _signatures(hashes, bounds, likeness.rows * likeness.bands)
+        keys = np.uint64(0)
+        for row in np.hsplit(signatures, likeness.rows):
+            keys = arrays.scramble(keys + row)
+        own = {name: batch[name].to_numpy() for name in ("node", "copies")}
+        own["weight"] = np.diff(bounds) // _SHINGLES_PER_WEIGHT + 1
+        per_band = {name: values.repeat(likeness.bands) for name, values in own.items()}
+        yield {"key": keys.ravel().view(np.int64), **per_band}
 
 
 def _verify(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    width = likeness.shingle_chars
-
-    def shingles(line: str) -> set[str]:
-        return {line[start : start + width] for start in range(len(line) - width + 1)}
-
-    def alike(one: set[str], other: set[str]) -> bool:
-        common = len(one & other)
-        return 100 * common >= likeness.least_percent * (len(one) + len(other) - common)
-
     for batch in arrays.slices(batches, "source_line", _SLICE_BYTES):
-        sides = [map(shingles, batch[f"{side}_line"].to_pylist()) for side in PAIR]
-        yield batch.select(PAIR).filter(pa.array(map(alike, *sides)))
+        sides = []
+        for side in PAIR:
+            hashes, bounds = _shingles(batch[f"{side}_line"], likeness.shingle_chars)
+            sides.append([arrays.distinct(hashes[start:stop]) for start, stop in pairwise(bounds)])
+        both = [np.concatenate(pair) for pair in zip(*sides)]
+        either = np.array([len(arrays.distinct(shingles)) for shingles in both])
+        common = np.array([len(shingles) for shingles in both]) - either
+        yield batch.select(PAIR).filter(100 * common >= likeness.least_percent * either)
+
+
+def _verify_tile(likeness: Likeness, outsiders: pa.Table, partners: pa.Table) -> pa.Table:
+    """Just enough links to connect the components of all alike lines on the two sides."""
+    names = leaders = np.empty(0, np.int64)
+    if len(outsiders) and len(partners):
+        lines = pa.concat_arrays([*outsiders["line"].chunks, *partners["line"].chunks])
+        common, either = _overlaps(*_shingles(lines, likeness.shingle_chars), len(outsiders))
+        alike = (100 * common >= likeness.least_percent * either).nonzero()
+        ends = [side["component"].to_numpy()[at] for side, at in zip((outsiders, partners), alike)]
+        if len(alike[0]):
+            names, numbers = np.unique(ends, return_inverse=True)
+            leaders = names[lowest_linked(*numbers)]
+    return pa.table({"source": names, "target": leaders}).filter(names != leaders)
+
+
+def _overlaps(hashes: np.ndarray, bounds: np.ndarray, split: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sizes of intersection and union of each line before `split` with each from there on.
+
+    Near misses can fill a bucket. As a matrix product, they cost nanoseconds each and make no rows.
+    """
+    count = len(bounds) - 1
+    numbers = pc.dictionary_encode(hashes).indices.to_numpy().astype(np.int64)
+    cells = arrays.distinct(numbers * count + np.arange(count).repeat(np.diff(bounds)))
+    shingles, lines = np.divmod(cells, count)
+    sizes = np.bincount(lines)
+    firsts, holders = arrays.runs(shingles)
+    on_both_sides = (lines[firsts] < split) & (lines[firsts + holders - 1] >= split)
+    firsts, holders = firsts[on_both_sides], holders[on_both_sides]
+    common = np.zeros((split, count - split), np.int64)
+    for start in range(0, len(firsts), _SHINGLES_AT_ONCE):
+        some = slice(start, start + _SHINGLES_AT_ONCE)
+        matrix = np.zeros((len(firsts[some]), count), np.float32)
+        held = np.arange(len(matrix)).repeat(holders[some])
+        matrix[held, lines[arrays.ranges(firsts[some], holders[some])]] = 1
+        common += (matrix[:, :split].T @ matrix[:, split:]).astype(np.int64)
+    return common, sizes[:split, None] + sizes[split:] - common

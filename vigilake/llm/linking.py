@@ -1,16 +1,14 @@
-"""Connected components of similar items, without comparing all pairs in a bucket.
+"""Connected components of similar items, without pairing up all that share a bucket.
 
 Items that share a bucket are candidates. Each is first compared with one pivot of its bucket, which
 connects a crowd of near copies with as many comparisons as it has members. The only pairs that can
-still change a component are those that lie in different ones, and a second pass compares them all.
-The result is the same as if every candidate pair had been compared.
+still change a component are those that lie in different ones, and a second pass looks at them all,
+in tiles of a fixed size. The result is the same as if every candidate pair had been compared.
 """
 
 from collections.abc import Callable
-from functools import reduce
-from operator import add
+from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,67 +17,89 @@ from vigilake.operators.graph import connected_components
 from vigilake.operators.joins import salted_join
 
 PAIR = ["source", "target"]
-PARITIES = [f"parity_{word}" for word in range(4)]
+LINKS = "source long, target long"
+TILE = ["key", "row", "column"]
 _TILE_SIDE = 512
 
-Filter = Callable[[Column, Column], Column]
 
+@dataclass(frozen=True)
+class FirstPass:
+    """The `components` that pivots connect and the pairs `tried` for that.
 
-def link_components(
+    `undecided` has the other members of the buckets that still hold several components.
+    """
+
+    components: DataFrame
+    tried: DataFrame
+    undecided: DataFrame
+
+
+def link_to_pivots(
     scratch: Scratch,
     postings: DataFrame,
     verify: Callable[[DataFrame], DataFrame],
-    may_link: Filter = lambda one, other: F.lit(True),
-) -> DataFrame:
-    """The `component` of each `node` that has a link, named after one of its nodes.
-
-    `postings` puts a `member` into the bucket `key`. A member is a struct with the integer `node`,
-    and the least of a bucket is its pivot. `may_link` is a cheap test of two members, which similar
-    nodes must pass in at least one bucket. `verify` keeps the similar ones of a frame of pairs
-    (`source`, `target` and a `key` that they share), and sees no pair twice.
+    may_link: Column | str = "true",
+) -> FirstPass:
+    """Compare each `member` of `postings` with the least one of its bucket `key`.
+
+    A member is a struct with the integer `node`, and takes up `weight` places in a tile. `may_link`
+    is a cheap test of a `member` and its `partner`. `verify` keeps the similar ones of a frame of
+    `distinct_pairs`.
     """
-    member, pivot = F.col("member"), F.col("pivot")
-    buckets = postings.groupBy("key").agg(F.min(member).alias("pivot"), F.count("*").alias("size"))
-    placed = scratch.store(
-        salted_join(postings, buckets.where("size > 1"), ["key"]).where("member.node != pivot.node")
-    ).frame
-    tried = scratch.store(_pairs(placed, member, pivot, may_link)).frame
+    pivots = postings.groupBy("key").agg(F.min("member").alias("partner"), F.count("*").alias("n"))
+    placed = salted_join(postings, pivots.where("n > 1"), ["key"])
+    placed = scratch.store(placed.where("member.node != partner.node")).frame
+    tried = scratch.store(distinct_pairs(placed.where(may_link))).frame
     components = _components(scratch, verify(tried))
 
-    others = placed.where("size > 2").select("key", "member", "member.node")
+    others = placed.where("n > 2").select("key", "member", "member.node", "weight")
     others = scratch.store(with_component(others, components)).frame
-    apart = _pairs(_across_components(scratch, others), member, F.col("partner"), may_link)
-    untried = scratch.store(apart.join(tried, PAIR, "anti"))
-    if not untried.rows:
-        return components
-    bridges = scratch.store(verify(untried.frame).select(*PAIR))
-    if not bridges.rows:
-        return components
-    return _components(scratch, bridges.frame.union(components))
+    parts = others.groupBy("key", "component").agg(F.sum("weight").alias("weight"))
+    mixed = parts.groupBy("key").agg(
+        F.max_by("component", F.struct("weight", "component")).alias("largest"),
+        F.ceil((F.sum("weight") - F.max("weight")) / _TILE_SIDE).alias("rows"),
+        F.ceil(F.sum("weight") / _TILE_SIDE).alias("columns"),
+    )
+    undecided = scratch.store(salted_join(others, mixed.where("rows > 0"), ["key"])).frame
+    return FirstPass(components, tried, undecided)
 
 
-def parities(hashes: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> list[np.ndarray]:
-    """The columns `PARITIES` for the sets `hashes[start:stop]`.
+def tiles(undecided: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame]:
+    """Outsiders and partners with their `component` and `columns`; any two meet in one `TILE`.
 
-    Fixed pivots cut all hashes into 256 parts, and a bit tells if a set has an odd number in one.
+    Every member is a partner. Those outside their bucket's largest component are outsiders too, so
+    that component never meets itself.
     """
-    words, bits = (hashes >> 6) % len(PARITIES), np.uint64(1) << (hashes & 63)
-    so_far = np.zeros(len(hashes) + 1, np.uint64)
-    columns = []
-    for word in range(len(PARITIES)):
-        np.bitwise_xor.accumulate(bits * (words == word), out=so_far[1:])
-        columns.append((so_far[stops] ^ so_far[starts]).view(np.int64))
-    return columns
 
+    def one_of(count: str) -> Column:
+        return F.pmod(F.xxhash64("node"), count)
 
-def uneven_parts(one: Column, other: Column) -> Column:
-    """From their `parities`, a lower bound on the elements that only one of two sets has."""
-    return reduce(add, (F.bit_count(one[word].bitwiseXOR(other[word])) for word in PARITIES))
+    def all_of(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
+    def side(members: DataFrame, row: Column, column: Column) -> DataFrame:
+        placed = members.select("key", row, column, "component", *columns)
+        return placed.toDF(*TILE, "component", *columns)
 
-def least_overlap(one: Column, other: Column, percent: int) -> Column:
-    """How much two members, each with a `size`, must share for a similarity of `percent`."""
-    return F.ceil((one["size"] + other["size"]) * percent / (100 + percent))
+    outsiders = side(undecided.where("component != largest"), one_of("rows"), all_of("columns"))
+    return outsiders, side(undecided, all_of("rows"), one_of("columns"))
+
+
+def add_links(scratch: Scratch, first: FirstPass, links: DataFrame) -> DataFrame:
+    """The final `component` of each `node` that has a link, named after one of its nodes."""
+    return _components(scratch, links.union(first.components))
+
+
+def _components(scratch: Scratch, links: DataFrame) -> DataFrame:
+    stored = scratch.store(links)
+    return scratch.store(connected_components(stored.frame, stored.rows)).frame
+
+
+def distinct_pairs(met: DataFrame) -> DataFrame:
+    """The nodes of each `member` and `partner` as `source` and `target`, with a shared `key`."""
+    nodes = "member.node", "partner.node"
+    pairs = met.groupBy(F.least(*nodes).alias("source"), F.greatest(*nodes).alias("target"))
+    return pairs.agg(F.min("key").alias("key"))
 
 
 def numbered_nodes(groups: DataFrame, key: str) -> DataFrame:
@@ -103,50 +123,3 @@ def with_both_sides(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
         for name in values
     ]
     return salted_join(sides, nodes, ["node"]).groupBy(*pairs.columns).agg(*found)
-
-
-def _components(scratch: Scratch, links: DataFrame) -> DataFrame:
-    return scratch.store(connected_components(links.select(*PAIR))).frame
-
-
-def _pairs(rows: DataFrame, one: Column, other: Column, may_link: Filter) -> DataFrame:
-    nodes = one["node"], other["node"]
-    return (
-        rows.where(may_link(one, other))
-        .groupBy(F.least(*nodes).alias("source"), F.greatest(*nodes).alias("target"))
-        .agg(F.min("key").alias("key"))
-    )
-
-
-def _across_components(scratch: Scratch, members: DataFrame) -> DataFrame:
-    """Each `member` with every `partner` of its bucket that lies in another component, once.
-
-    One of the two is outside the bucket's largest component, so that component is never paired with
-    itself. Outsiders and partners meet in tiles of a fixed size, however large the bucket is.
-    """
-    sizes = members.groupBy("key", "component").count()
-    mixed = sizes.groupBy("key").agg(
-        F.max_by("component", F.struct("count", "component")).alias("largest"),
-        F.ceil((F.sum("count") - F.max("count")) / _TILE_SIDE).alias("rows"),
-        F.ceil(F.sum("count") / _TILE_SIDE).alias("columns"),
-    )
-    members = scratch.store(salted_join(members, mixed.where("rows > 0"), ["key"])).frame
-
-    def one_of(count: str) -> Column:
-        return F.pmod(F.xxhash64("node"), count)
-
-    def all_of(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-
-    outsiders = members.where("component != largest").select(
-        "key", one_of("rows").alias("row"), all_of("columns").alias("column"), "member", "component"
-    )
-    partners = members.select(
-        "key",
-        all_of("rows").alias("row"),
-        one_of("columns").alias("column"),
-        F.col("member").alias("partner"),
-        F.nullif("component", "largest").alias("outside"),
-    )
-    tiles = outsiders.join(partners, ["key", "row", "column"])
-    return tiles.where("outside IS NULL OR component < outside")

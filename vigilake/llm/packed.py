@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from vigilake.llm import arrays
 from vigilake.llm.corpus import shuffle_partitions
 
-_ENTRIES_IN_MEMORY = 1 << 19
+_ENTRIES_IN_MEMORY, _ENTRIES_PER_BUCKET = 1 << 19, 1 << 17
 _CROWD = 8
 
 Entries = Mapping[str, np.ndarray]
@@ -31,7 +31,7 @@ def shared_entries(
     Entries have the 64-bit integer `columns`, among them the hash `key`. Their `expected` number
     sets that of the buckets, so that a bucket fits in a task's memory.
     """
-    buckets = max(int(expected / _ENTRIES_IN_MEMORY), shuffle_partitions(rows.sparkSession))
+    buckets = max(int(expected / _ENTRIES_PER_BUCKET), shuffle_partitions(rows.sparkSession))
     packed = ", ".join(["bucket long", *(f"{name} binary" for name in [*columns, "real"])])
     return (
         rows.mapInArrow(partial(_send, extract, buckets), packed)
