@@ -10,7 +10,7 @@ from vigilake.detection.findings import detect, matters_to_rules
 from vigilake.ingest import csv_exports, json_files
 from vigilake.ingest.records import normalize_records
 from vigilake.reporting.listing import explained_listing, write_listing
-from vigilake.reporting.report import Report, store_sorted_report
+from vigilake.reporting.report import Report, store_report
 from vigilake.sources import files, flat_csv
 from vigilake.sources.csv_lines import read_csv_lines
 from vigilake.sources.quarantine import Quarantine, quarantine_in
@@ -48,7 +48,7 @@ def run_audit(
 def publish(findings: DataFrame, guide: DataFrame, out: str) -> Report:
     """Store findings as the JSON report `out`/report and the readable `out`/listing."""
     entries = explained_listing(findings, guide)
-    report = store_sorted_report(entries, f"{out}/report")
+    report = store_report(entries, f"{out}/report", is_sorted=True)
     write_listing(entries, f"{out}/listing")
     return report
 

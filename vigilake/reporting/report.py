@@ -30,14 +30,8 @@ class Report:
     findings: DataFrame
 
 
-def store_report(findings: DataFrame, path: str) -> Report:
-    """Store `findings` in place of the report at `path` and return the stored report."""
-    stored = materialize(findings.select(*schemas.FINDING_COLUMNS))
-    return store_sorted_report(sort_evenly(stored, report_order()), path)
-
-
-def store_sorted_report(findings: DataFrame, path: str) -> Report:
-    """As `store_report`, for findings that are in report order already.
+def store_report(findings: DataFrame, path: str, is_sorted: bool = False) -> Report:
+    """Store `findings` in place of the report at `path` and return the stored report.
 
     The summary is counted while the findings are written, so it describes exactly those rows. An
     earlier summary is emptied first: a run that is cut short leaves no report, not a mixed one.
@@ -49,6 +43,8 @@ def store_sorted_report(findings: DataFrame, path: str) -> Report:
         spark.range(0).write.json(summary_path, mode="overwrite")
     written = Observation()
     ordered = findings.select(*schemas.FINDING_COLUMNS)
+    if not is_sorted:
+        ordered = sort_evenly(materialize(ordered), report_order())
     ordered.observe(written, *summary_counts()).write.json(findings_path, mode="overwrite")
     counts = written.get
     summary = spark.range(1, numPartitions=1).select(
