@@ -12,7 +12,7 @@ from vigilake.llm.corpus import SetAside, read_table
 from vigilake.llm.decontamination import find_contamination
 from vigilake.llm.exact_dedup import drop_exact_duplicates
 from vigilake.llm.jaccard_join import drop_near_duplicates
-from vigilake.llm.language import fit_languages, identify_languages
+from vigilake.llm.language import fit_languages, has_letter, identify_languages
 from vigilake.llm.queries import SOURCE_WEIGHTS
 from vigilake.llm.scratch import write_table
 from vigilake.workspace import scratch_path
@@ -21,9 +21,14 @@ LEAST_LANGUAGE_SCORE = 0.4
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters, and those that fit no language of the corpus's own labels."""
-    own = SetAside(docs)
-    identified = identify_languages(own.select("text"), fit_languages(docs))
+    """Drop texts without letters, and those that fit no language of the corpus's own labels.
+
+    A corpus without any label loses only the former.
+    """
+    own, model = SetAside(docs), fit_languages(docs)
+    if not model.languages:
+        return docs.where(has_letter())
+    identified = identify_languages(own.select("text"), model)
     return own.restore(identified.where(F.col("score") >= LEAST_LANGUAGE_SCORE))
 
 

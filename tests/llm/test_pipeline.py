@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 
 import corpus_pipeline
 from tests.llm.support import words
-from tests.support import arrow_table, column, rows
+from tests.support import arrow_table, column, frame, rows
 
 # The last columns have names that the operators also give to theirs.
 DOCUMENTS = (
@@ -48,5 +48,10 @@ def test_each_stage_takes_out_what_it_should(spark, tmp_path):
     assert column(mix.where("doc_id = 4"), "epoch") == [1, 2, 3]
 
 
+def test_a_corpus_without_language_labels_keeps_its_texts(spark):
+    unlabelled = frame([("words", None), ("12", None), (None, None)], "text string, lang string")
+    assert rows(corpus_pipeline.keep_known_languages(spark, unlabelled, "")) == [("words", None)]
+
+
 def test_empty_tables(spark, tmp_path):
     assert rows(run(spark, tmp_path, [], [])) == []

@@ -20,7 +20,6 @@ from vigilake.llm.descent import adam
 
 UNDETERMINED = "und"
 
-_LETTER = r"\p{L}"
 _PASSAGE_BYTES = 512
 _TRAINING_WINDOW, _TRAINING_BATCH, _LEARNING_RATE = 48, 96, 0.04
 _WINDOW, _CONTEXT = 384, 16
@@ -34,6 +33,10 @@ class LanguageModel:
     network: gru.Network
 
 
+def has_letter() -> Column:
+    return text_or_empty().rlike(r"\p{L}")
+
+
 def fit_languages(
     labelled: DataFrame, max_examples: int = 8000, units: int = 8, steps: int = 300
 ) -> LanguageModel:
@@ -43,7 +46,7 @@ def fit_languages(
     `_PASSAGE_BYTES` from anywhere in it. The model depends on nothing else, so reruns agree.
     Eight units tell a handful of languages apart; raise `units` and `steps` for many more.
     """
-    usable = labelled.select("text", "lang").where(F.col("text").rlike(_LETTER)).dropna()
+    usable = labelled.select("text", "lang").where(has_letter()).dropna()
     texts = F.approx_count_distinct("text")
     counts = usable.groupBy("lang").agg(texts).limit(max_examples + 1).collect()
     if len(counts) > max_examples:
@@ -68,7 +71,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     text if the model has learned nothing. A tie goes to the first language in alphabetical order.
     Rows are judged one by one on `text` alone; the three columns replace any of the same names.
     """
-    readable = text_or_empty().rlike(_LETTER) & F.lit(bool(model.languages))
+    readable = has_letter() & F.lit(bool(model.languages))
     names = F.lit(list(model.languages or [UNDETERMINED]))
     best = F.array_max("probabilities")
     likeliest = names[F.array_position("probabilities", best) - 1]
