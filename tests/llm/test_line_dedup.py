@@ -3,6 +3,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from tests.llm.support import DOCS, by_id, checked_rows, cluttered, docs, groups, words
 from tests.support import frame, rows
@@ -51,10 +52,11 @@ def test_against_brute_force(as_if_large, monkeypatch):
     assert checked_rows(found, *columns) == by_id(brute_force(records))
 
 
-def test_the_default_bands_find_pairs_at_the_threshold():
+@pytest.mark.parametrize("shingles", [10, 100, 1000])
+def test_the_default_bands_find_pairs_at_the_threshold(shingles):
     draw = random.Random(9)
-    whole = ["".join(words(draw, 60))[:107] for _ in range(2000)]
-    lines = [*whole, *(line[:87] for line in whole)]
+    whole = ["".join(words(draw, shingles // 2 + 4))[: shingles + 7] for _ in range(2000)]
+    lines = [*whole, *(line[: -shingles // 5] for line in whole)]
     batch = pa.record_batch({"node": np.arange(4000), "line": lines, "copies": [1] * 4000})
     keys = np.concatenate([part["key"] for part in line_dedup._bands(Likeness(), [batch])])
     ones, others = keys.reshape(2, len(whole), -1)

@@ -6,10 +6,10 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
-# The multipliers of the SplitMix64 finaliser, and its golden-ratio increment.
+# The multipliers of the SplitMix64 finaliser.
 _SCRAMBLERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
-GOLDEN = 0x9E3779B97F4A7C15
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
@@ -92,8 +92,7 @@ def window_hashes(symbols: np.ndarray, width: int) -> np.ndarray:
     hashes, covered = symbols.astype(np.uint64), 1
     while covered < width:
         step = min(covered, width - covered)
-        left = hashes[:-step] * (GOLDEN + 2 * covered)
-        left ^= left >> 29
+        left = hashes[:-step] * (xxhash.xxh64_intdigest(b"", covered) | 3)
         left += hashes[step:]
         hashes, covered = left, covered + step
     return scramble(hashes)

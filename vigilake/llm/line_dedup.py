@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigilake.llm import arrays, linking
-from vigilake.llm.corpus import ROW_KEY, attach, keyed_texts
+from vigilake.llm.corpus import ROW_KEY, SetAside, attach, keyed_texts
 from vigilake.llm.expressions import let
 from vigilake.llm.linking import LINKS, PAIR, TILE
 from vigilake.llm.packed import Entries, shared_entries
@@ -29,7 +29,8 @@ from vigilake.operators.joins import lookup
 
 _PLACE = [*ROW_KEY, "number"]
 _MARGIN = " \t\r"
-_SLICE_BYTES = 1 << 16
+_EMPTY = np.uint64(2**64 - 1)
+_SLICE_BYTES = 1 << 17
 _SHINGLES_PER_WEIGHT = 1024
 _SHINGLES_AT_ONCE = 4096
 
@@ -38,8 +39,8 @@ _SHINGLES_AT_ONCE = 4096
 class Likeness:
     """When two lines are alike, and how they are found.
 
-    Lines of similarity s become candidates with the chance 1 - (1 - s ** rows) ** bands. With the
-    defaults that is 99.2% at 0.8 and 99.95% at 0.85.
+    Lines of similarity s become candidates with a chance near 1 - (1 - s ** rows) ** bands. With
+    the defaults that is 99% at 0.8 and 99.9% at 0.85.
     """
 
     least_percent: int = 80
@@ -70,37 +71,37 @@ def remove_repeated_lines(docs: DataFrame, likeness: Likeness = Likeness()) -> D
         components = members.groupBy(F.coalesce("component", "node"))
         places = components.agg(F.min("place").alias("place")).select("place.*")
         numbers = places.groupBy(*ROW_KEY).agg(F.collect_list("number"))
-        per_row = scratch.keep(numbers.toDF(*ROW_KEY, "kept_text"))
-    staying = F.coalesce("kept_text", F.array())
-    n_lines = F.zeroifnull(F.array_size(F.filter(_lines(), _has_content)))
-    return attach(docs, per_row).withColumns(
-        {
-            "kept_text": let(_lines(), partial(_rejoin, staying)),
-            "n_lines": n_lines.cast("long"),
-            "n_removed": (n_lines - F.size(staying)).cast("long"),
-        }
-    )
+        per_row = scratch.keep(numbers.toDF(*ROW_KEY, "staying"))
+    own = SetAside(docs, ["kept_text", "n_lines", "n_removed"])
+    rewritten = let(_lines(), partial(_rewrite, F.coalesce("staying", F.array())))
+    joined = attach(own.select("doc_id", "text"), per_row).withColumn("rewritten", rewritten)
+    return own.restore(joined.select("*", "rewritten.*"))
 
 
 def _lines() -> Column:
-    return F.split("text", "\n")
-
-
-def _has_content(line: Column) -> Column:
-    return line.rlike(f"[^{_MARGIN}]")
+    return F.split(F.make_valid_utf8("text"), "\n")
 
 
 def _trimmed(line: Column) -> Column:
     """Spark walks a whole string to trim a set of characters, so that is done only where needed."""
     padded = reduce(or_, (line.startswith(mark) | line.endswith(mark) for mark in _MARGIN))
-    return F.make_valid_utf8(F.when(padded, F.btrim(line, F.lit(_MARGIN))).otherwise(line))
+    return F.when(padded, F.btrim(line, F.lit(_MARGIN))).otherwise(line)
+
+
+def _rewrite(staying: Column, lines: Column) -> Column:
+    """The text made of the blank lines and those whose numbers are `staying`, and the counts."""
 
+    def without_others(blank: Column) -> Column:
+        kept = F.transform(F.sort_array(F.concat(blank, staying)), lambda number: lines[number])
+        n_lines = F.zeroifnull(F.array_size(lines) - F.array_size(blank)).cast("long")
+        return F.struct(
+            F.array_join(kept, "\n").alias("kept_text"),
+            n_lines.alias("n_lines"),
+            (n_lines - F.size(staying)).alias("n_removed"),
+        )
 
-def _rejoin(staying: Column, lines: Column) -> Column:
-    """The text made of the blank lines and those whose numbers are `staying`."""
-    blank = F.array_compact(F.transform(lines, lambda line, i: F.when(~_has_content(line), i)))
-    numbers = F.sort_array(F.concat(blank, staying))
-    return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
+    blank = F.transform(lines, lambda line, number: F.when(_trimmed(line) == "", number))
+    return let(F.array_compact(blank), without_others)
 
 
 def _alike(scratch: Scratch, distinct: Table, likeness: Likeness) -> DataFrame:
@@ -108,7 +109,7 @@ def _alike(scratch: Scratch, distinct: Table, likeness: Likeness) -> DataFrame:
 
     The line with the most copies is a bucket's pivot, since the others tend to be edits of it.
     """
-    lines = distinct.frame.drop("place").where(F.length("line") >= likeness.shingle_chars)
+    lines = distinct.frame.drop("place").where(F.substring("line", likeness.shingle_chars, 1) != "")
     columns, expected = ["key", "node", "copies", "weight"], distinct.rows * likeness.bands
     banded = shared_entries(lines, partial(_bands, likeness), columns, expected)
     banded = scratch.store(banded).frame
@@ -119,14 +120,17 @@ def _alike(scratch: Scratch, distinct: Table, likeness: Likeness) -> DataFrame:
         both = linking.with_both_sides(pairs, suspects)
         return both.mapInArrow(partial(_verify, likeness), LINKS)
 
-    def verify_tile(outsiders: pa.Table, partners: pa.Table) -> pa.Table:
-        return _verify_tile(likeness, outsiders, partners)
-
     member = F.struct((-F.col("copies")).alias("rank"), "node").alias("member")
     first = linking.link_to_pivots(scratch, banded.select("key", member, "weight"), verify)
-    sides = linking.tiles(first.undecided.join(suspects, "node"), "line")
-    outsiders, partners = (side.groupBy(*TILE) for side in sides)
-    links = outsiders.cogroup(partners).applyInArrow(verify_tile, LINKS)
+    outsiders, partners = linking.tiles(first.undecided.join(suspects, "node"), "line")
+    links = (
+        outsiders.withColumn("is_partner", F.lit(0))
+        .union(partners.withColumn("is_partner", F.lit(1)))
+        .select(F.xxhash64(*TILE).alias("tile"), "is_partner", "component", "line")
+        .repartition("tile")
+        .sortWithinPartitions("tile", "is_partner")
+        .mapInArrow(partial(_verify_tiles, likeness), LINKS)
+    )
     return linking.add_links(scratch, first, links)
 
 
@@ -138,19 +142,33 @@ def _shingles(lines: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes, arrays.bounds_of(counts)
 
 
-def _signatures(hashes: np.ndarray, bounds: np.ndarray, length: int) -> np.ndarray:
-    """The minima `[line, permutation]`. Multiplying by an odd number permutes the hashes."""
-    shingles, firsts = hashes.astype(np.uint32), bounds[:-1]
-    multipliers = arrays.scramble(np.arange(1, length + 1)).astype(np.uint32) | 1
-    return np.array([np.minimum.reduceat(shingles * odd, firsts) for odd in multipliers]).T
+def _signatures(hashes: np.ndarray, bounds: np.ndarray, paths: np.ndarray) -> np.ndarray:
+    """The minima `[line, bin]` of one permutation, dealt into a bin for each of `paths`.
+
+    An empty bin borrows from the first full one on its path (Shrivastava, 2017), so two
+    lines agree in any bin with the chance of their similarity.
+    """
+    length = len(paths)
+    minima = np.full((len(bounds) - 1) * length, _EMPTY)
+    bins = ((hashes >> 32) * length >> 32).view(np.int64)
+    np.minimum.at(minima, np.arange(0, len(minima), length).repeat(np.diff(bounds)) + bins, hashes)
+    signatures, (empty,), steps = minima.copy(), (minima == _EMPTY).nonzero(), 1
+    while len(empty) and steps <= length:
+        own = empty % length
+        lent = minima[(empty - own)[:, None] + paths[own, steps - 1 : 2 * steps - 1]]
+        signatures[empty] = lent[np.arange(len(empty)), (lent != _EMPTY).argmax(axis=1)]
+        empty, steps = empty[signatures[empty] == _EMPTY], 2 * steps
+    return signatures.reshape(-1, length)
 
 
 def _bands(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iterator[Entries]:
     """A key for each band of each line."""
+    length = likeness.rows * likeness.bands
+    paths = arrays.scramble(np.arange(length * length)).reshape(length, length).argsort()
     for batch in arrays.slices(batches, "line", _SLICE_BYTES):
         hashes, bounds = _shingles(batch["line"], likeness.shingle_chars)
-        signatures = _signatures(hashes, bounds, likeness.rows * likeness.bands)
-        keys = np.uint64(0)
+        signatures = _signatures(hashes, bounds, paths)
+        keys = np.arange(likeness.bands, dtype=np.uint64)
         for row in np.hsplit(signatures, likeness.rows):
             keys = arrays.scramble(keys + row)
         own = {name: batch[name].to_numpy() for name in ("node", "copies")}
@@ -171,18 +189,22 @@ def _verify(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         yield batch.select(PAIR).filter(100 * common >= likeness.least_percent * either)
 
 
-def _verify_tile(likeness: Likeness, outsiders: pa.Table, partners: pa.Table) -> pa.Table:
-    """Just enough links to connect the components of all alike lines on the two sides."""
-    names = leaders = np.empty(0, np.int64)
-    if len(outsiders) and len(partners):
-        lines = pa.concat_arrays([*outsiders["line"].chunks, *partners["line"].chunks])
-        common, either = _overlaps(*_shingles(lines, likeness.shingle_chars), len(outsiders))
-        alike = (100 * common >= likeness.least_percent * either).nonzero()
-        ends = [side["component"].to_numpy()[at] for side, at in zip((outsiders, partners), alike)]
-        if len(alike[0]):
-            names, numbers = np.unique(ends, return_inverse=True)
-            leaders = names[lowest_linked(*numbers)]
-    return pa.table({"source": names, "target": leaders}).filter(names != leaders)
+def _verify_tiles(likeness: Likeness, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Just enough links to connect the components of all alike outsiders and partners."""
+    for batch in arrays.whole_groups(arrays.slices(rows, "line", _SLICE_BYTES), "tile"):
+        hashes, bounds = _shingles(batch["line"], likeness.shingle_chars)
+        names, components = np.unique(batch["component"].to_numpy(), return_inverse=True)
+        is_partner, links = batch["is_partner"].to_numpy(), []
+        for first, size in zip(*arrays.runs(batch["tile"].to_numpy())):
+            own, split = bounds[first : first + size + 1], size - is_partner[first:][:size].sum()
+            common, either = _overlaps(hashes[own[0] : own[-1]], own - own[0], split)
+            ones, others = (100 * common >= likeness.least_percent * either).nonzero()
+            links.append(components[first + np.stack([ones, split + others])])
+        sources, targets = np.concatenate(links, axis=1)
+        if len(sources):
+            leaders = lowest_linked(sources, targets)
+            (led,) = (leaders != np.arange(len(leaders))).nonzero()
+            yield pa.record_batch({"source": names[led], "target": names[leaders[led]]})
 
 
 def _overlaps(hashes: np.ndarray, bounds: np.ndarray, split: int) -> tuple[np.ndarray, np.ndarray]:
@@ -192,8 +214,8 @@ def _overlaps(hashes: np.ndarray, bounds: np.ndarray, split: int) -> tuple[np.nd
     """
     count = len(bounds) - 1
     numbers = pc.dictionary_encode(hashes).indices.to_numpy().astype(np.int64)
-    cells = arrays.distinct(numbers * count + np.arange(count).repeat(np.diff(bounds)))
-    shingles, lines = np.divmod(cells, count)
+    cells = arrays.distinct(numbers << 32 | np.arange(count).repeat(np.diff(bounds)))
+    shingles, lines = cells >> 32, cells & 0xFFFFFFFF
     sizes = np.bincount(lines)
     firsts, holders = arrays.runs(shingles)
     on_both_sides = (lines[firsts] < split) & (lines[firsts + holders - 1] >= split)

@@ -13,8 +13,12 @@ from vigilake.llm.corpus import shuffle_partitions
 from vigilake.workspace import materialize, staging
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-# Readers can split a file only between row groups, and a writer holds one in memory.
-_PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": str(8 << 20)}
+_PARQUET_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    # Readers can split a file only between row groups, and a writer holds one in memory.
+    "parquet.block.size": str(8 << 20),
+}
 _SOURCE_BYTES_PER_FILE, _FEWEST_FILES = 4 << 20, 8
 
 

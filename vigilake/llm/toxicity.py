@@ -22,7 +22,8 @@ from vigilake.workspace import checkpoint, materialize
 
 _SHORTEST, _LONGEST = 4, 7
 _HASH_BITS = 22
-_MULTIPLIER = np.uint32(arrays.GOLDEN >> 32)
+# 2 ** 32 divided by the golden ratio.
+_MULTIPLIER = np.uint32(0x9E3779B9)
 # The G statistic that chance exceeds once in a thousand n-grams.
 _LEAST_EVIDENCE = 10.83
 _SMOOTHING = 2.0
