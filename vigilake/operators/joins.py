@@ -1,9 +1,11 @@
 """Joining many skewed rows to a table with one row, or a few, per key."""
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
@@ -66,29 +68,26 @@ def salted_join(
     """A shuffle join that spreads each hot key of `rows` over as many tasks as it can fill.
 
     A first pass over the keys of `rows` counts them in hash buckets. A bucket is hot if it has
-    more than one partition's fair share, so there are fewer hot buckets than partitions, which
-    bounds their broadcast. Only the rows of `table` in those buckets are copied.
+    more than one partition's fair share, so there are fewer hot buckets than partitions, and they
+    are written into the plan. Only the rows of `table` in those buckets are copied.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(key).cast(rows.schema[key].dataType) for key in on]
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(partitions * _BUCKETS_PER_PARTITION)).alias("_bucket")
-    counts = checkpoint(rows.groupBy(bucket).count().repartition(1), rows=F.sum("count"))
-    fair_share = max((counts.metrics["rows"] or 0) / partitions, 1)
-    hot_buckets = counts.frame.where(F.col("count") > fair_share).select(
-        "_bucket", F.ceil(F.col("count") * _SALTS_PER_SHARE / fair_share).alias("_ways")
-    )
-
-    def with_ways(side: DataFrame) -> DataFrame:
-        return side.select("*", bucket).join(F.broadcast(hot_buckets), "_bucket", "left")
-
-    ways = F.coalesce("_ways", F.lit(1))
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(partitions * _BUCKETS_PER_PARTITION))
+    counted = Observation()
+    counts = rows.groupBy(bucket).count().observe(counted, F.sum("count").alias("rows"))
+    fullest = counts.orderBy(F.desc("count")).limit(partitions).collect()
+    fair_share = max((counted.get["rows"] or 0) / partitions, 1)
+    hot = defaultdict(list)
+    for number, count in fullest:
+        if count > fair_share:
+            hot[2 ** math.ceil(math.log2(count * _SALTS_PER_SHARE / fair_share))].append(number)
+    ways = F.coalesce(*(F.when(bucket.isin(numbers), n) for n, numbers in hot.items()), F.lit(1))
     content = [column.name for column in rows.schema if isinstance(column.dataType, AtomicType)]
     # The partition id spreads identical rows, and a retried task draws the same salts again.
     salt = F.pmod(F.xxhash64(F.spark_partition_id(), *content), ways)
-    salted = with_ways(rows).select(*rows.columns, salt.alias("_salt"))
-    copied = with_ways(table).select(
-        *table.columns, F.explode(F.sequence(F.lit(0), ways - 1)).alias("_salt")
-    )
+    salted = rows.withColumn("_salt", salt)
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
