@@ -194,11 +194,22 @@ def test_csv_quoting_agrees_with_the_standard_library(either_exports):
     body = io.StringIO()
     csv.writer(body).writerows([list("abc"), *lines])
     read = csv_exports.columns_by_header(either_exports(body.getvalue()), "abc")
-    if either_exports is not exports:
-        lines = [[field.replace("\r\n", "\n") for field in line] for line in lines]
     assert rows(read, *"abc") == in_order([field or None for field in line] for line in lines)
 
 
+def test_quoted_line_breaks_survive_wherever_a_file_is_cut_into_blocks(spark, tmp_path):
+    draw = random.Random(6)
+    written = ["x", '5" disk', '""', '"\r\n"', '"\n\n""\n,"', '"a\r"', '"' + "y\r\n" * 400 + '"']
+    chances = [20] * (len(written) - 1) + [1]
+    lines = [",".join([str(n), *draw.choices(written, chances, k=2)]) for n in range(300)]
+    body = "".join(line + draw.choice(["\n", "\r\n", "\r\n\r\n"]) for line in ["a,b,c", *lines])
+    (tmp_path / "breaks.csv").write_bytes(f"\r\n{body}".encode())
+    expected = [line for line in csv.reader(io.StringIO(body, newline="")) if line][1:]
+    with settings({"spark.sql.files.maxPartitionBytes": "500"}):
+        read = csv_exports.columns_by_header(read_csv_lines(spark, str(tmp_path), "logs"), "abc")
+        assert rows(read, *"abc") == in_order([text or None for text in line] for line in expected)
+
+
 def test_a_quote_inside_a_plain_field_is_text(either_exports):
     read = csv_exports.columns_by_header(either_exports('a,b\n5" disk,1\n3" disk,2\n'), "ab")
     assert rows(read, *"ab") == [('3" disk', "2"), ('5" disk', "1")]

@@ -5,13 +5,15 @@ different sources and years order their columns differently or lack some, so her
 comes with the header of its own file.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from vigilake.functions.delimited import csv_fields, csv_lines, ends_inside_quotes
 from vigilake.operators.joins import lookup
 from vigilake.sources import files
-from vigilake.workspace import checkpoint
+from vigilake.workspace import checkpoint, materialize
+
+_BLOCK = ["file_id", "block"]
 
 
 def read_csv_lines(spark: SparkSession, location: str, kind: str) -> DataFrame:
@@ -35,33 +37,108 @@ def split_bodies(packed: DataFrame) -> DataFrame:
 
 
 def _loose_lines(spark: SparkSession, location: str) -> DataFrame:
-    """Loose files are streamed through Spark's reader, so they may be of any size.
+    """Loose files are read block by block, so they may be of any size.
 
-    A first pass finds each file's header and whether it has line breaks inside quotes. Only such a
-    file must be read by a single task, and a CRLF inside its quotes comes out as a bare line feed.
+    A first pass finds each file's header and whether it has line breaks inside quotes. Only such
+    files are shuffled, to put their lines together again.
     """
+    pieces = spark.read.text(location, lineSep="\n", recursiveFileLookup=True)
     in_first_block = F.col("_metadata.file_block_start") == 0
     order = F.when(in_first_block, F.monotonically_increasing_id()).alias("order")
     scanned = checkpoint(
-        spark.read.text(location, recursiveFileLookup=True)
-        .where("value != ''")
+        pieces.where(_has_content())
         .select(files.loose_file_id(), "value", order)
         .groupBy("file_id")
         .agg(
-            csv_fields(F.min_by("value", "order")).alias("header"),
+            _fields(F.min_by("value", "order")).alias("header"),
             F.bool_or(ends_inside_quotes(F.col("value"))).alias("has_breaks"),
         ),
         width=F.max(F.size("header")),
         with_breaks=F.collect_list(F.when(F.col("has_breaks"), F.col("file_id"))),
     )
+    has_breaks = files.loose_file_id().isin(list(scanned.metrics["with_breaks"]))
     names = [f"field_{place}" for place in range(scanned.metrics["width"] or 1)]
+    schema = ", ".join(f"{name} string" for name in names)
+    plain = spark.read.csv(location, schema, header=True, escape='"', recursiveFileLookup=True)
+    lines = plain.where(~has_breaks).select(files.loose_file_id(), F.array(*names).alias("fields"))
+    if scanned.metrics["with_breaks"]:
+        lines = lines.union(_rejoined(pieces.where(has_breaks)))
+    return lookup(lines, scanned.select("file_id", "header"), ["file_id"])
+
+
+def _rejoined(pieces: DataFrame) -> DataFrame:
+    """The `file_id` and `fields` of the data lines in files that were cut at every line feed.
+
+    Whether a piece ends inside quotes is either `fixed` by the piece alone, or follows from the
+    piece before it and whether this one `flips`. The same holds for a whole block, so one row per
+    block is enough to tell each how it begins and which line it has reached.
+    """
+    value = F.col("value")
+    opens, stays_open = (ends_inside_quotes(F.concat(F.lit(mark), value)) for mark in ("", '"'))
+    steps = pieces.select(
+        files.loose_file_id(),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("order"),
+        value,
+        (opens & ~stays_open).alias("flips"),
+        F.when(opens == stays_open, opens).alias("fixed"),
+    )
+    in_block = Window.partitionBy(*_BLOCK).orderBy("order")
+    steps = materialize(_composed(steps, in_block))
+    placed = lookup(steps, _block_starts(steps), _BLOCK)
+    inside = _ends_inside(F.col("begins_inside"))
+    number = F.col("lines_before") + _sum_before((~inside).cast("int"), in_block)
+    in_order = F.sort_array(F.collect_list(F.struct("block", "order", value)))
+    return (
+        placed.where(inside | _has_content())
+        .withColumn("number", number)
+        .where(F.col("number") > 0)
+        .groupBy("file_id", "number")
+        .agg(F.array_join(in_order["value"], "\n").alias("line"))
+        .select("file_id", _fields(F.col("line")).alias("fields"))
+    )
+
+
+def _block_starts(steps: DataFrame) -> DataFrame:
+    """Per block: whether it `begins_inside` quotes, and the complete `lines_before` it."""
+
+    def lines_ended(begins_inside: bool) -> Column:
+        return F.count_if(~_ends_inside(F.lit(begins_inside)) & _has_content())
+
+    blocks = steps.groupBy(*_BLOCK).agg(
+        *(F.max_by(name, "order").alias(name) for name in ("flips", "fixed")),
+        lines_ended(True).alias("from_inside"),
+        lines_ended(False).alias("from_outside"),
+    )
+    in_file = Window.partitionBy("file_id").orderBy("block")
+    begins_inside = F.lag(_ends_inside(F.lit(False)), default=False).over(in_file)
+    ended = F.when(F.col("begins_inside"), F.col("from_inside")).otherwise(F.col("from_outside"))
+    return (
+        _composed(blocks, in_file)
+        .withColumn("begins_inside", begins_inside)
+        .select(*_BLOCK, "begins_inside", _sum_before(ended, in_file).alias("lines_before"))
+    )
+
+
+def _composed(steps: DataFrame, window: WindowSpec) -> DataFrame:
+    """Let `flips` and `fixed` describe each step together with all before it in `window`."""
+    flips = F.col("flips")
+    flipped = steps.withColumn("flips", F.count_if(flips).over(window) % 2 == 1)
+    last_fixed = F.last(F.col("fixed") != flips, ignorenulls=True).over(window)
+    return flipped.withColumn("fixed", last_fixed != flips)
+
+
+def _ends_inside(begins_inside: Column) -> Column:
+    return F.coalesce("fixed", F.col("flips") != begins_inside)
+
+
+def _sum_before(term: Column, window: WindowSpec) -> Column:
+    return F.sum(term).over(window) - term
+
+
+def _has_content() -> Column:
+    return ~F.col("value").isin("", "\r")
 
-    def read(whole: bool) -> DataFrame:
-        schema = ", ".join(f"{name} string" for name in names)
-        lines = spark.read.csv(
-            location, schema, header=True, escape='"', multiLine=whole, recursiveFileLookup=True
-        )
-        chosen = files.loose_file_id().isin(list(scanned.metrics["with_breaks"])) == whole
-        return lines.where(chosen).select(files.loose_file_id(), F.array(*names).alias("fields"))
 
-    return lookup(read(False).union(read(True)), scanned.select("file_id", "header"), ["file_id"])
+def _fields(line: Column) -> Column:
+    return csv_fields(F.rtrim(line, F.lit("\r")))
