@@ -83,6 +83,11 @@ def test_the_dashboard_filters_and_a_missing_report_ends_the_run(out, capsys):
         main(["dashboard", "--report", str(out / "absent")])
 
 
+def test_the_dashboard_says_when_nothing_is_selected(out, capsys):
+    main(["dashboard", "--report", str(out / "report"), "--rule", "Unknown Rule"])
+    assert "No finding matches" in capsys.readouterr().out
+
+
 def test_a_missing_input_is_named(tmp_path):
     absent = str(tmp_path / "absent")
     with pytest.raises(SystemExit, match="no input at .*absent"):

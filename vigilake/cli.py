@@ -91,7 +91,10 @@ def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
     selection = dashboard.Selection(options.severity, options.rule)
     print(f"Report of {report.summary.first().generated_at}")
     dashboard.panels(report, selection).show(100, truncate=False)
-    dashboard.selected_findings(report, selection).show(options.rows, truncate=False)
+    if report.findings.where(selection.matches()).isEmpty():
+        print("No finding matches the selection.")
+    else:
+        dashboard.selected_findings(report, selection).show(options.rows, truncate=False)
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
