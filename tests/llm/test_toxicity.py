@@ -37,6 +37,22 @@ def test_held_out_accuracy(model):
     assert np.mean([row == label for row, label in zip(found, labels)]) >= 0.99
 
 
+def test_a_repeated_insult_is_told_from_a_passing_mention():
+    def texts(seed, count):
+        draw = random.Random(seed)
+        for number in range(count):
+            split = words(draw, 60)
+            mentions = {0: 6, 1: 1}.get(number % 10, 0)
+            for place in draw.sample(range(0, 60, 3), mentions):
+                split[place] = "grobnak"
+            yield " ".join(split)
+
+    labels = [(number, int(number % 10 == 0)) for number in range(400)]
+    fitted = fit_toxicity(docs(*texts(3, 400)), frame(labels, LABELS))
+    found = score_toxicity(docs(*texts(4, 100)), fitted)
+    assert rows(found, "doc_id", "predicted") == labels[:100]
+
+
 def test_odd_rows_are_scored_on_their_own_whole_texts(model):
     long = "a calm and friendly text " * 100_000
     records = [*enumerate([None, "", long, f"{long}GROBNAK", "gro", "bna"]), *[(None, "snivv")] * 2]

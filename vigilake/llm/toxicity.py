@@ -1,10 +1,14 @@
 """Toxicity scores from a linear classifier on character n-grams.
 
-A feature is the presence of an n-gram, scaled by its naive Bayes log-count ratio between toxic and
+A feature is the strength of an n-gram, scaled by its naive Bayes log-count ratio between toxic and
 clean texts (Wang and Manning, 2012). Logistic regression on the scaled features then pays little
 for trusting the n-grams that naive Bayes finds telling, and much for trusting the others.
+
+Strength is 1 for one occurrence and levels off below 5. So a repeated insult outweighs a chance
+match inside a harmless word, while no n-gram can dominate a text merely because that is long.
 """
 
+import zlib
 from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
@@ -27,13 +31,15 @@ _MULTIPLIER = np.uint32(0x9E3779B9)
 # The G statistic that chance exceeds once in a thousand n-grams.
 _LEAST_EVIDENCE = 10.83
 _SMOOTHING = 2.0
+# Strengths are kept in steps of 1 / _UNIT, so that each fits in a byte and their sums are exact.
+_STRONGEST, _UNIT = 5, 51
 _STEPS, _BATCH, _LEARNING_RATE = 500, 512, 0.03
 # The intercept is the weight of a constant feature as large as a strong ratio.
 _CONSTANT = 10.0
 
 
 class ToxicityModel(NamedTuple):
-    """The hashes of the n-grams that count, what each adds to the log-odds, and the intercept."""
+    """The hashes of the n-grams that count, the log-odds of one occurrence, and the intercept."""
 
     grams: np.ndarray
     weights: np.ndarray
@@ -45,7 +51,7 @@ def fit_toxicity(
     labels: DataFrame,
     max_examples: int = 20_000,
     max_features: int = 4096,
-    penalty: float = 0.5,
+    penalty: float = 4.0,
 ) -> ToxicityModel:
     """Train on the whole texts of the `docs` that `labels` marks as `toxic` 1 or 0, by `doc_id`.
 
@@ -60,9 +66,9 @@ def fit_toxicity(
     examples = materialize(joined.select("toxic", "text"))
     grams, ratios = _telling_grams(examples, max_features)
 
-    bits = partial(_feature_bits, grams)
-    present = with_results(examples, F.col("text"), bits, "bits binary", features=F.col("bits"))
-    sample = present.select("features", "toxic").orderBy(draw("features"), "toxic")
+    vectors = partial(_compressed_vectors, grams)
+    described = with_results(examples, F.col("text"), vectors, "zip binary", features=F.col("zip"))
+    sample = described.select("features", "toxic").orderBy(draw("features"), "toxic")
     weights, intercept = _regress(sample.limit(max_examples).toArrow(), ratios, penalty)
     return ToxicityModel(grams, weights * ratios, intercept)
 
@@ -89,8 +95,8 @@ def _padded_text() -> Column:
     return F.concat(F.lit(" "), F.make_valid_utf8(text_or_empty()), F.lit(" ")).alias("text")
 
 
-def _grams(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text's number and an n-gram's hash, if `wanted[hash]`."""
+def _grams(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """Per text and distinct n-gram, if `wanted[hash]`: the text's number, hash and strength."""
     characters, bounds = arrays.flat_characters(pc.utf8_lower(texts))
     characters = np.maximum(characters, ord(" "))
     owners = np.arange(len(texts)).repeat(np.diff(bounds))
@@ -102,7 +108,10 @@ def _grams(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarra
             starts = np.arange(len(hashes)) if wanted is None else wanted.take(hashes).nonzero()[0]
             starts = starts[owners[starts] == owners[starts + size - 1]]
             pairs.append(owners[starts] << _HASH_BITS | hashes[starts])
-    return np.divmod(arrays.distinct(np.concatenate(pairs)), 1 << _HASH_BITS)
+    ordered = np.sort(np.concatenate(pairs))
+    firsts, counts = arrays.runs(ordered)
+    strengths = _UNIT * _STRONGEST * counts // (counts + _STRONGEST - 1)
+    return *np.divmod(ordered[firsts], 1 << _HASH_BITS), strengths.astype(np.int32)
 
 
 def _telling_grams(examples: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
@@ -118,52 +127,54 @@ def _telling_grams(examples: DataFrame, most: int) -> tuple[np.ndarray, np.ndarr
     for name, total in totals.items():
         count, share = F.col(name), total / sum(totals.values())
         expected = (F.col("clean") + F.col("toxic")) * share
-        evidence += 2 * count * F.log(F.greatest(count, F.lit(1)) / expected)
-        log_rates[name] = F.log((count + _SMOOTHING * share) / total)
+        evidence += 2 * count / _UNIT * F.log(F.greatest(count, F.lit(1)) / expected)
+        log_rates[name] = F.log((count + _UNIT * _SMOOTHING * share) / total)
     best = counts.frame.where(evidence >= _LEAST_EVIDENCE).orderBy(-evidence, "gram").limit(most)
     found = sorted(best.select("gram", log_rates["toxic"] - log_rates["clean"]).collect())
     return np.array([gram for gram, _ in found], np.int64), np.array([ratio for _, ratio in found])
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The number of clean and of toxic examples that have each n-gram."""
+    """The total strength of each n-gram in the clean and in the toxic examples."""
     counts = np.zeros(2 << _HASH_BITS, np.int32)
     for batch in arrays.slices(batches, "text", 1 << 18):
-        owners, hashes = _grams(batch["text"])
-        np.add.at(counts, batch["toxic"].to_numpy()[owners] << _HASH_BITS | hashes, np.int32(1))
+        owners, hashes, strengths = _grams(batch["text"])
+        np.add.at(counts, batch["toxic"].to_numpy()[owners] << _HASH_BITS | hashes, strengths)
     clean, toxic = counts.reshape(2, -1)
     (grams,) = (clean | toxic).nonzero()
     yield pa.record_batch({"gram": grams, "clean": clean[grams], "toxic": toxic[grams]})
 
 
-def _present(grams: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of a text's number and the number of a feature that it has."""
+def _features(grams: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """As `_grams`, for the hashes in `grams` only and with their places there instead."""
     wanted = np.zeros(1 << _HASH_BITS, bool)
     wanted[grams] = True
-    owners, hashes = _grams(texts, wanted)
-    return owners, np.searchsorted(grams, hashes)
+    owners, hashes, strengths = _grams(texts, wanted)
+    return owners, np.searchsorted(grams, hashes), strengths
 
 
-def _feature_bits(grams: np.ndarray, texts: pa.Array) -> list[pa.Array]:
-    present = np.zeros((len(texts), len(grams)), bool)
-    present[_present(grams, texts)] = True
-    return [pa.array(map(bytes, np.packbits(present, axis=1)), pa.binary())]
+def _compressed_vectors(grams: np.ndarray, texts: pa.Array) -> list[pa.Array]:
+    """Per text, a byte of strength for each of `grams`. Most are zero, so they compress well."""
+    owners, features, strengths = _features(grams, texts)
+    vectors = np.zeros((len(texts), len(grams)), np.uint8)
+    vectors[owners, features] = strengths
+    return [pa.array([zlib.compress(vector.tobytes(), 1) for vector in vectors], pa.binary())]
 
 
 def _regress(sample: pa.Table, ratios: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
-    """Penalised logistic regression of `toxic` on the bits `features` times `ratios`."""
+    """Penalised logistic regression of `toxic` on the strengths `features` times `ratios`."""
     if not len(sample):
         return ratios, -np.inf
-    bits = arrays.unpack(sample["features"], np.uint8)[0].reshape(len(sample), -1)
     toxic, random = sample["toxic"].to_numpy(), np.random.default_rng(0)
-    scales = np.append(ratios, _CONSTANT).astype(np.float32)
+    scales = np.append(ratios, _CONSTANT).astype(np.float32) / _UNIT
     weights = np.zeros_like(scales)
+    strengths = np.full((len(sample), len(scales)), _UNIT, np.uint8)
+    for row, vector in zip(strengths, sample["features"].to_pylist()):
+        row[:-1] = np.frombuffer(zlib.decompress(vector), np.uint8)
 
     def gradients() -> list[np.ndarray]:
         chosen = random.choice(len(sample), min(_BATCH, len(sample)), replace=False)
-        present = np.unpackbits(bits[chosen], axis=1, count=len(scales))
-        present[:, -1] = 1
-        features = present * scales
+        features = strengths[chosen] * scales
         errors = (logistic(features @ weights) - toxic[chosen]).astype(np.float32)
         return [errors @ features / len(chosen) + penalty * weights / len(sample)]
 
@@ -172,6 +183,6 @@ def _regress(sample: pa.Table, ratios: np.ndarray, penalty: float) -> tuple[np.n
 
 
 def _scores(model: ToxicityModel, texts: pa.Array) -> list[pa.Array]:
-    owners, features = _present(model.grams, texts)
-    margins = np.bincount(owners, model.weights[features], len(texts)) + model.intercept
-    return [pa.array(logistic(margins))]
+    owners, features, strengths = _features(model.grams, texts)
+    terms = model.weights[features] * strengths / _UNIT
+    return [pa.array(logistic(np.bincount(owners, terms, len(texts)) + model.intercept))]
