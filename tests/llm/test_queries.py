@@ -50,10 +50,12 @@ def test_the_mix_comes_near_every_target(spark, data_dir):
 def test_repeats_match_brute_force(spark, data_root):
     data_dir = f"{data_root}/sf0.001"
     records = select(data_dir, "SELECT doc_id, text FROM documents")
+    passages = dict(test_repeats.brute_force_passages(records, 50))
     expected = [
-        (doc_id, len(kept) + gone, gone, len(spans), hashlib.sha256(kept).hexdigest())
+        (doc_id, len(kept) + gone, gone, len(spans), hashlib.sha256(kept).hexdigest(), repeated)
         for doc_id, spans, kept in test_repeats.brute_force(records, 400)
         for gone in [sum(end - start for start, end in spans)]
+        for repeated in [sum(end - start for start, end in passages[doc_id])]
     ]
     assert rows(queries.suffix_array_dedup(spark, data_dir)) == expected
 
@@ -66,10 +68,21 @@ def test_a_shared_passage_is_judged_by_its_bytes_not_its_words(spark, tmp_path):
     docs(*texts).write.parquet(f"{tmp_path}/documents.parquet")
     digests = [hashlib.sha256(kept.encode()).hexdigest() for kept in (*texts[:2], "##", "%%")]
     assert rows(queries.suffix_array_dedup(spark, str(tmp_path))) == [
-        (0, 401, 0, 0, digests[0]),
-        (1, 401, 0, 0, digests[1]),
-        (2, 402, 400, 1, digests[2]),
-        (3, 402, 400, 1, digests[3]),
+        (0, 401, 0, 0, digests[0], 78),
+        (1, 401, 0, 0, digests[1], 78),
+        (2, 402, 400, 1, digests[2], 78),
+        (3, 402, 400, 1, digests[3], 78),
+    ]
+
+
+def test_a_passage_too_short_to_remove_is_reported_from_50_words(spark, tmp_path):
+    # Passages of 49, 50 and 51 words, made up for the test. All are under 400 bytes.
+    passages = [" ".join(f"{size}w{n}" for n in range(size)) for size in (49, 50, 51)]
+    texts = [f"{mark} {passage} {mark}" for passage in passages for mark in "#%"]
+    docs(*texts).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.suffix_array_dedup(spark, str(tmp_path))
+    assert rows(found, "doc_id", "n_removed", "n_repeated_words") == [
+        (doc_id, 0, repeated) for doc_id, repeated in enumerate([0, 0, 50, 50, 51, 51])
     ]
 
 

@@ -67,3 +67,32 @@ def test_long_texts_and_windows_of_400_bytes():
 
 def test_an_empty_table():
     assert rows(remove_repeats(docs())) == []
+
+
+def brute_force_passages(records, width):
+    texts = [(text or "").encode().split() for _, text in records]
+    windows = [[tuple(one[at : at + width]) for at in range(len(one) - width + 1)] for one in texts]
+    counts = Counter(window for own in windows for window in own)
+    for (doc_id, _), text, own in zip(records, texts, windows):
+        inside = np.zeros(len(text) + 2, bool)
+        for start, window in enumerate(own, 1):
+            inside[start : start + width] |= counts[window] > 1
+        yield doc_id, np.flatnonzero(np.diff(inside)).reshape(-1, 2).tolist()
+
+
+@pytest.mark.parametrize("shard_bytes", [100, 1 << 20])
+def test_passages_match_brute_force(as_if_large, shard_bytes):
+    draw = random.Random(6)
+    pieces = [word + blank for word in ("a", "A", "ab", "ba", "é") for blank in (" ", "\n", "\t ")]
+    texts = ["".join(draw.choices(pieces, k=draw.randint(0, 40))) for _ in range(150)]
+    texts += [None, "", " \n", "z " * 6, "y " * 7, "x w " * 40, "1 2 3 4 5 6", "1 2 3", "4 5 6"]
+    records = [*enumerate(texts), (None, "x w x w x w"), *[(7, "a row that is here twice")] * 2]
+    table = cluttered(frame(records, DOCS), "passages")
+    found = remove_repeats(table, shard_bytes=shard_bytes, passage_words=6)
+    plain = [(n, list(map(list, spans))) for n, spans in checked_rows(found, "doc_id", "passages")]
+    assert by_id(plain) == by_id(brute_force_passages(records, 6))
+
+
+@pytest.mark.parametrize("texts", [(), (None, "", " ")])
+def test_passages_of_a_table_without_words(texts):
+    assert rows(remove_repeats(docs(*texts), passage_words=6), "passages") == [([],)] * len(texts)

@@ -22,6 +22,7 @@ from vigilake.llm.toxicity import fit_toxicity, score_toxicity
 from vigilake.llm.url_filter import judge_urls
 
 SOURCE_WEIGHTS = (5, 2, 1)
+PASSAGE_WORDS = 50
 URL_RULES = (
     ("net", "/", "block"),
     ("example.net", "/en/", "allow"),
@@ -53,13 +54,18 @@ def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of each document without the strings of 400 bytes that occur twice."""
-    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+    """What is left of each document without the strings of 400 bytes that occur twice.
+
+    `n_repeated_words` counts its words in passages of 50 that occur twice, removed or not.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    return remove_repeats(docs, passage_words=PASSAGE_WORDS).select(
         "doc_id",
         F.octet_length(text_or_empty()).cast("long").alias("n_bytes"),
         covered(F.col("removed")).alias("n_removed"),
         _count("removed").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        covered(F.col("passages")).alias("n_repeated_words"),
     )
 
 

@@ -7,6 +7,8 @@ that can be judged alone. Consecutive windows with one anchor travel as a single
 Only anchors that occur twice become shards, and equal segments are counted rather than sent again.
 A suffix array of the shard then puts equal windows side by side. A shard that is too large for one
 task is split again by longer anchors. Hashes only route the windows: bytes decide what is equal.
+
+The same search finds repeated passages of words, once each word is written as a code of fixed size.
 """
 
 from collections.abc import Iterator
@@ -23,6 +25,7 @@ from vigilake.llm.corpus import ROW_KEY, attach, row_key, text_or_empty
 from vigilake.llm.expressions import gaps, let, merged, span
 from vigilake.llm.packed import Entries, shared_entries
 from vigilake.llm.scratch import Scratch, scratch_tables
+from vigilake.llm.shingles import word_hashes
 from vigilake.llm.suffix_array import END, sort_suffixes
 from vigilake.operators.joins import lookup
 from vigilake.workspace import checkpoint
@@ -32,9 +35,12 @@ _PLACE = [*ROW_KEY, "offset"]
 _SLICE_BYTES = 1 << 16
 _SORTED_TOGETHER = 1 << 20
 _COMPARED_TOGETHER = 1 << 10
+_WORD_CODE = np.dtype("<u4")
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, shard_bytes: int = 1 << 20) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = 400, shard_bytes: int = 1 << 20, passage_words: int | None = None
+) -> DataFrame:
     """Every row of `docs` with the spans `removed` from its UTF-8 bytes and the bytes `kept`.
 
     A byte goes if it lies in a string of `length` bytes that also starts anywhere else, in the same
@@ -42,24 +48,65 @@ def remove_repeats(docs: DataFrame, length: int = 400, shard_bytes: int = 1 << 2
     `removed` has the maximal runs (`start`, exclusive `end`). `kept` is binary, since a run may end
     inside a character.
 
+    Many short words can repeat without filling `length` bytes. With `passage_words`, the column
+    `passages` has the maximal runs of words, by position, covered by so many consecutive words that
+    also occur anywhere else. They are only reported. Any ASCII white space parts words, which are
+    compared by a 32-bit hash: no passage is missed, and one pair of words in 2 ** 32 is confused.
+
     A null text is empty, and a text shorter than `length` stays whole. Repeated rows are copies of
-    each other, whatever their ids. The two columns replace any of the same names.
+    each other, whatever their ids. The added columns replace any of the same names.
     """
     content = text_or_empty().cast("binary")
     texts = docs.select(*row_key(), F.lit(0).cast("long").alias("offset"), content.alias("bytes"))
     with scratch_tables(docs, "repeats") as scratch:
         lonely = _lonely_windows(scratch, texts, length, length // 2, shard_bytes)
-        runs = merged(F.collect_list(F.struct("start", "end")))
-        per_row = scratch.keep(lonely.groupBy(*ROW_KEY).agg(runs.alias("removed")))
-    repeated = _other_windows(F.col("removed"), F.octet_length(content), length)
-    covering = F.transform(repeated, lambda run: span(run["start"], run["end"] + length - 1))
+        per_row = scratch.keep(_runs_per_row(lonely, "removed"))
+    if passage_words:
+        with scratch_tables(docs, "passages") as scratch:
+            passages = scratch.keep(_repeated_passages(scratch, texts, passage_words, shard_bytes))
+        per_row = passages.join(per_row, ROW_KEY, "left").select(*per_row.columns, "passages")
     return (
         attach(docs, per_row)
-        .withColumn("removed", merged(covering))
+        .withColumn("removed", _repeated_spans(F.col("removed"), F.octet_length(content), length))
         .withColumn("kept", let(content, lambda whole: _without(whole, F.col("removed"))))
     )
 
 
+def _repeated_passages(
+    scratch: Scratch, texts: DataFrame, words: int, shard_bytes: int
+) -> DataFrame:
+    """Each row key of `texts` with the `passages` that its repeated windows of `words` cover."""
+    schema = "row_id long, row_hash long, offset long, bytes binary, n_words long"
+    coded = scratch.store(texts.mapInArrow(_code_words, schema)).frame
+    length = words * _WORD_CODE.itemsize
+    lonely = _lonely_windows(scratch, coded.drop("n_words"), length, length // 2, shard_bytes)
+    # Rounding up leaves the windows that start on the first byte of a code.
+    in_words = {side: F.ceil(F.col(side) / _WORD_CODE.itemsize) for side in ("start", "end")}
+    lonely = lonely.withColumns(in_words).where(F.col("start") < F.col("end"))
+    sizes = coded.select(*ROW_KEY, "n_words").distinct()
+    return sizes.join(_runs_per_row(lonely, "lonely"), ROW_KEY, "left").select(
+        *ROW_KEY, _repeated_spans(F.col("lonely"), F.col("n_words"), words).alias("passages")
+    )
+
+
+def _code_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in arrays.slices(batches, "bytes", _SLICE_BYTES):
+        hashes, bounds = word_hashes(batch["bytes"])
+        codes = arrays.pack(hashes.astype(_WORD_CODE), bounds)
+        places = {name: batch[name] for name in _PLACE}
+        yield pa.record_batch({**places, "bytes": codes, "n_words": np.diff(bounds)})
+
+
+def _runs_per_row(runs: DataFrame, name: str) -> DataFrame:
+    return runs.groupBy(*ROW_KEY).agg(merged(F.collect_list(F.struct("start", "end"))).alias(name))
+
+
+def _repeated_spans(lonely: Column, size: Column, length: int) -> Column:
+    """The maximal spans of a text of `size` that are covered by windows other than `lonely`."""
+    repeated = _other_windows(lonely, size, length)
+    return merged(F.transform(repeated, lambda run: span(run["start"], run["end"] + length - 1)))
+
+
 def _without(content: Column, spans: Column) -> Column:
     """Cut `spans` out of binary `content`. Joining the rest as strings copies each byte once."""
     pieces = F.transform(

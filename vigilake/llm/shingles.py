@@ -60,7 +60,7 @@ def shingle_sets(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted, distinct shingle hashes of each `text`, one after the other, and their bounds."""
     sets = []
     for batch in arrays.slices(rows.to_batches(), "text", _SLICE_BYTES):
-        words, bounds = _word_hashes(batch["text"])
+        words, bounds = word_hashes(pc.ascii_lower(batch["text"]))
         # Blanks after each text fill up the only shingle of a short one.
         padded = np.insert(words, bounds[1:].repeat(width - 1), 0)
         shingles = arrays.window_hashes(padded, width)
@@ -70,9 +70,9 @@ def shingle_sets(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(sets), arrays.bounds_of([len(one) for one in sets])
 
 
-def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A hash of each word, summed from its bytes and their places, and the bounds of the texts."""
-    data, bounds = arrays.flat_bytes(pc.ascii_lower(texts))
+    data, bounds = arrays.flat_bytes(texts)
     in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
     continues = np.append(False, in_word)
     continues[bounds] = False
